@@ -1,0 +1,153 @@
+"""What makes a video engage, and where its views are heading."""
+
+from datetime import date, datetime, timedelta
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewledger.functions.buckets import DURATION_BUCKETS
+from viewledger.functions.dates import timestamp_literal, utc_date, utc_hour
+from viewledger.marts.star import StarDay
+from viewledger.operators.regression import within_group_equations
+from viewledger.session import small_frame
+from viewledger.sources.scratch import keep
+
+# Below this many views a video's rate is mostly chance.
+MIN_VIEWS = 100
+
+# Added to a rate before its logarithm is taken, so that videos without interactions can be learned from.
+RATE_OFFSET = 0.001
+# How many average videos are imagined beside a channel's own, and beside those of a length or a time of publication.
+CHANNEL_SHRINKAGE, FEATURE_SHRINKAGE = 1, 20
+
+# A class of videos needs this many examples before its own slowdown is trusted.
+MIN_EXAMPLES = 5
+# Until then: the recent pace is taken to hold, and a lifetime average, which includes the launch, to fall to a third.
+DEFAULT_FACTOR = "IF(has_recent_pace, 1, 1 / 3)"
+
+_LENGTHS = [f"duration_bucket = '{label}'" for label in DURATION_BUCKETS.labels]
+
+
+def length_effects(day: StarDay) -> DataFrame:
+    """Each class of length's engagement as a multiple of the shortest's, comparing videos only within a channel.
+
+    The multiplier is null for a class that no chain of channels with several lengths ties to the shortest.
+    """
+    videos = _rated_videos(day)
+    fit = within_group_equations(videos, "channel_key", _LENGTHS, "ln((interactions + 1) / video_views)")
+    present = np.flatnonzero(fit.feature_sums)
+    multipliers = {}
+    if len(present):
+        base = present[0]
+        linked = (fit.matrix < 0) | np.eye(len(_LENGTHS), dtype=bool)
+        tied = [other for other in np.flatnonzero(np.linalg.matrix_power(linked, len(_LENGTHS))[base]) if other != base]
+        effects = np.linalg.solve(fit.matrix[np.ix_(tied, tied)], fit.vector[tied])
+        multipliers = {base: 1.0, **dict(zip(tied, np.exp(effects), strict=True))}
+    rows = [(DURATION_BUCKETS.labels[i], int(fit.feature_sums[i]), multipliers.get(i)) for i in present]
+    return small_frame(videos.sparkSession, rows, "duration_bucket string, videos bigint, multiplier double")
+
+
+def engagement_predictions(day: StarDay, cutoff: datetime) -> DataFrame:
+    """The actual and the predicted rate of the videos published from `cutoff` on, learned from the earlier ones.
+
+    The logarithm of the rate is modelled as the channel's level plus effects of length, time of day and weekend.
+    """
+    videos = _rated_videos(day).withColumns(
+        {"hour": utc_hour("published_at"), "weekday": F.weekday(utc_date("published_at"))}
+    )
+    is_earlier = f"published_at < {timestamp_literal(cutoff)}"
+    features = [*_LENGTHS[1:], *(f"hour div 6 = {quarter}" for quarter in (1, 2, 3)), "weekday >= 5"]
+    target = f"ln(interactions / video_views + {RATE_OFFSET})"
+
+    fit = within_group_equations(videos.where(is_earlier), "channel_key", features, target)
+    slopes = np.linalg.solve(fit.matrix + FEATURE_SHRINKAGE * np.eye(len(features)), fit.vector)
+    level = (fit.target_sum - fit.feature_sums @ slopes) / fit.rows if fit.rows else np.log(RATE_OFFSET)
+    effects = (f"({slope!r}D) * int({feature})" for slope, feature in zip(slopes.tolist(), features, strict=True))
+    typical = f"({float(level)!r}D) + {' + '.join(effects)}"
+    channels = (
+        videos.where(is_earlier)
+        .groupBy("channel_key")
+        .agg(F.expr(f"sum({target} - ({typical})) / (count(*) + {CHANNEL_SHRINKAGE}) AS channel_effect"))
+    )
+    return (
+        videos.where(f"NOT {is_earlier}")
+        .join(channels, "channel_key", "left")
+        .selectExpr(
+            "video_key",
+            "channel_key",
+            "interactions / video_views AS actual_rate",
+            f"round(greatest(exp({typical} + coalesce(channel_effect, 0)) - {RATE_OFFSET}, 0), 9) AS predicted_rate",
+        )
+    )
+
+
+def view_forecasts(facts: DataFrame, dim_video: DataFrame, origin: date, days: int = 7) -> DataFrame:
+    """Each video's views `days` after `origin`, forecast from facts up to `origin`, beside the actual views if known.
+
+    A video's recent pace is carried forward and corrected by a factor for its age, as young videos slow down fast.
+    The factors are learned by making the same forecast one period earlier, where the outcome is known.
+    """
+    earlier = origin - timedelta(days)
+
+    def views_on(day: date) -> str:
+        return f"max(IF(snapshot_date = DATE '{day}', video_views, NULL))"
+
+    def pace_until(day: date) -> str:
+        before = f"snapshot_date BETWEEN DATE '{day - timedelta(days)}' AND DATE '{day - timedelta(1)}'"
+        known = f"IF(video_views >= 0 AND {before}, snapshot_date, NULL)"
+        return f"(double({views_on(day)}) - min_by(video_views, {known})) / datediff(DATE '{day}', min({known}))"
+
+    videos = keep(
+        facts.where(f"snapshot_date BETWEEN DATE '{earlier - timedelta(days)}' AND DATE '{origin}' OR snapshot_date = DATE '{origin + timedelta(days)}'")
+        .groupBy("video_key")
+        .agg(
+            *(
+                F.expr(
+                    f"""struct({views_on(day)} AS base_views, {pace_until(day)} AS recent_pace,
+                               {views_on(day + timedelta(days))} AS actual_views) AS {name}"""
+                )
+                for name, day in (("earlier", earlier), ("latest", origin))
+            )
+        )
+        .join(dim_video.select("video_key", utc_date("published_at").alias("born")), "video_key", "left")
+    )
+
+    def seen_from(name: str, day: date) -> DataFrame:
+        age = f"IF(born IS NULL, NULL, greatest(datediff(DATE '{day}', born), 1))"
+        return (
+            videos.selectExpr("video_key", f"{name}.*", f"{age} AS age")
+            .where("base_views >= 0")
+            .selectExpr(
+                "*",
+                "recent_pace IS NOT NULL AS has_recent_pace",
+                "coalesce(floor(2 * log2(age)), -1) AS age_class",
+                f"{days} * greatest(coalesce(recent_pace, base_views / age), 0) AS steady_gain",
+            )
+        )
+
+    # Clipped and rounded, the ratios take at most 401 values, which bounds the exact median's buffer.
+    ratio = "round(least(greatest((actual_views - base_views) / steady_gain, 0), 4), 2)"
+    factors = (
+        seen_from("earlier", earlier)
+        .where("steady_gain > 0 AND actual_views >= 0")
+        .groupBy("has_recent_pace", "age_class")
+        .agg(F.expr(f"IF(count(*) >= {MIN_EXAMPLES}, median({ratio}), NULL) AS factor"))
+    )
+    return (
+        # Two classes per doubling of age make a few dozen rows at most.
+        seen_from("latest", origin)
+        .join(F.broadcast(factors), ["has_recent_pace", "age_class"], "left")
+        .selectExpr(
+            "video_key",
+            "base_views",
+            f"base_views + steady_gain * coalesce(factor, {DEFAULT_FACTOR}) AS predicted_views",
+            "actual_views",
+        )
+    )
+
+
+def _rated_videos(day: StarDay) -> DataFrame:
+    return day.video_facts.where(f"video_views >= {MIN_VIEWS} AND video_likes >= 0 AND video_comments >= 0").select(
+        "*", DURATION_BUCKETS.of("duration_seconds"), F.expr("double(video_likes) + video_comments AS interactions")
+    )

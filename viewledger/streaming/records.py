@@ -1,0 +1,245 @@
+"""Jobs on the stream of raw records.
+
+A file can be days late and must still count, so no watermark could ever release Spark's own state. These jobs keep
+their state in stored tables instead, and fold each batch into it with merges that don't depend on order. State that
+belongs to a snapshot date is stored by date, and a batch reads and rewrites only the dates that it has.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from viewledger.functions.scores import counter_totals, engagement_score
+from viewledger.quality.gates import ALWAYS_SENT
+from viewledger.schemas import EXTRACTS, RECORD_COLUMNS, Table
+from viewledger.session import run_together
+from viewledger.sources.raw_archive import current_files
+from viewledger.sources.store import Draft, Store
+from viewledger.staging.values import COUNTER_COLUMNS, with_values
+from viewledger.streaming.runner import CATCH_UP, Pace, merge_batches, read_landing
+
+LIVE_FACTS = Table(
+    "live_facts",
+    {
+        "video_id": "string",
+        "snapshot_date": "date",
+        "channel_id": "string",
+        "video_views": "bigint",
+        "video_likes": "bigint",
+        "video_comments": "bigint",
+        "extracted_at": "timestamp",
+    },
+    dated=True,
+)
+MALFORMED_RECORDS = Table("malformed_records", {**EXTRACTS.columns, "malformed_columns": "string"}, dated=True)
+LIVE_CHANNELS = Table(
+    "live_channels",
+    {
+        "channel_id": "string",
+        "channel_name": "string",
+        "subscribers_count": "bigint",
+        "channel_start_date": "date",
+        "first_seen": "date",
+        "last_seen": "date",
+        "extracted_at": "timestamp",
+    },
+)
+CURRENT_RECORDS = Table(
+    "current_records",
+    {
+        "snapshot_date": "date",
+        "extracted_at": "timestamp",
+        "digest": "binary",
+        "channel_id": "string",
+        "has_duration": "boolean",
+        **dict.fromkeys(("views", "likes", "comments"), "bigint"),
+    },
+    dated=True,
+)
+CHANNEL_TOTALS = Table(
+    "channel_totals",
+    {
+        "snapshot_date": "date",
+        "channel_id": "string",
+        **dict.fromkeys(("records", "total_views", "total_likes", "total_comments"), "bigint"),
+        "engagement_score": "double",
+    },
+    dated=True,
+)
+_FILE = {"snapshot_date": "date", "extracted_at": "timestamp"}
+_FILE_COUNTS = dict.fromkeys(("records", "incomplete_records", "malformed_records"), "bigint")
+FILE_VIDEOS = Table("file_videos", {**_FILE, "video_id": "string", **_FILE_COUNTS}, dated=True)
+FILE_VERDICTS = Table("file_verdicts", {**_FILE, **_FILE_COUNTS, "duplicate_videos": "bigint", "passed": "boolean"}, dated=True)
+RUN_DATES = Table("run_dates", {"snapshot_date": "date"})
+VIDEO_ACTIVITY = Table(
+    "video_activity",
+    {
+        "video_id": "string",
+        "first_seen": "date",
+        "last_seen": "date",
+        "is_active": "boolean",
+        "reactivations": "int",
+        "last_views": "bigint",
+        "last_gain": "bigint",
+        "sightings": "map<date, struct<views: bigint>>",
+    },
+)
+
+
+def upsert_facts(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `live_facts`: per video and date, the latest extraction. Malformed rows go to `malformed_records`."""
+    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_facts, pace)
+
+
+def track_channels(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `live_channels`: each channel's newest name and subscribers, which a late file can't overwrite."""
+    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_channels, pace)
+
+
+def total_channels(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `channel_totals` per date. When a date is extracted again, the totals of its former file are withdrawn."""
+    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_totals, pace)
+
+
+def check_files(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `file_verdicts`: whether each raw file is complete, well formed and free of repeated videos so far."""
+    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_verdicts, pace)
+
+
+def track_videos(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `video_activity`: which videos are present, vanished or back, and their latest gain in views."""
+    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_activity, pace)
+
+
+def _dates(batch: DataFrame) -> list[date]:
+    return batch.selectExpr("collect_set(snapshot_date)").collect()[0][0]
+
+
+def _merge_facts(store: Store, batch: DataFrame) -> list[Draft]:
+    dates, rows = _dates(batch), with_values(batch)
+    arrived = rows.where("malformed_columns IS NULL AND duration_seconds > 0").withColumnsRenamed(
+        {"views": "video_views", "likes": "video_likes", "comments": "video_comments"}
+    )
+    winners = (
+        store.read(LIVE_FACTS, dates)
+        .union(LIVE_FACTS.conform(arrived))
+        .groupBy("snapshot_date", "video_id")
+        .agg(F.expr("max(struct(extracted_at, video_views, video_likes, video_comments, channel_id)) AS winner"))
+        .selectExpr("snapshot_date", "video_id", "winner.*")
+    )
+    malformed = store.read(MALFORMED_RECORDS, dates).union(
+        MALFORMED_RECORDS.conform(rows.where("malformed_columns IS NOT NULL"))
+    )
+    return run_together(
+        store.spark, [lambda: store.draft(LIVE_FACTS, winners), lambda: store.draft(MALFORMED_RECORDS, malformed)]
+    )
+
+
+def _merge_channels(store: Store, batch: DataFrame) -> list[Draft]:
+    attributes = batch.selectExpr("channel_id", "channel_name", "subscribers_count", "channel_start_date", *_FILE)
+    arrived = (
+        with_values(attributes.distinct(), "subscribers_count", "channel_start_date")
+        .where("malformed_columns IS NULL")
+        .selectExpr(
+            *("channel_id", "channel_name", "extracted_at"),
+            *("subscribers AS subscribers_count", "start_date AS channel_start_date"),
+            *("snapshot_date AS first_seen", "snapshot_date AS last_seen"),
+        )
+    )
+    channels = (
+        store.read(LIVE_CHANNELS)
+        .unionByName(arrived)
+        .groupBy("channel_id")
+        .agg(
+            F.expr("min(struct(first_seen, channel_start_date IS NULL AS unknown, channel_start_date)) AS first"),
+            F.expr("max(struct(last_seen, extracted_at, subscribers_count, channel_name)) AS last"),
+        )
+        .selectExpr("channel_id", "first.*", "last.*")
+    )
+    return [store.draft(LIVE_CHANNELS, channels)]
+
+
+def _merge_totals(store: Store, batch: DataFrame) -> list[Draft]:
+    # A SHA-256 digest recognises a repeated record without keeping its text.
+    arrived = with_values(batch, "duration_iso", *COUNTER_COLUMNS).selectExpr(
+        "*",
+        f"unhex(sha2(to_json(array({', '.join(RECORD_COLUMNS)})), 256)) AS digest",
+        "duration_seconds > 0 AS has_duration",
+    )
+    dates = _dates(batch)
+    known = store.read(CURRENT_RECORDS, dates).union(CURRENT_RECORDS.conform(arrived))
+    records = store.draft(CURRENT_RECORDS, current_files(known).distinct())
+    totals = (
+        store.read_draft(records)
+        .where("has_duration")
+        .groupBy("snapshot_date", "channel_id")
+        .agg(F.expr("count(*) AS records"), *counter_totals(prefix=""))
+        .select("*", engagement_score())
+    )
+    return [records, store.draft(CHANNEL_TOTALS, totals, dates=dates)]
+
+
+def _merge_verdicts(store: Store, batch: DataFrame) -> list[Draft]:
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _FILE_COUNTS]
+    arrived = with_values(batch).selectExpr(
+        *_FILE,
+        "video_id",
+        "1 AS records",
+        f"int({' OR '.join(f'{name} IS NULL' for name in ALWAYS_SENT)}) AS incomplete_records",
+        "int(malformed_columns IS NOT NULL) AS malformed_records",
+    )
+    counted = store.read(FILE_VIDEOS, _dates(batch)).unionByName(arrived).groupBy(*_FILE, "video_id").agg(*sums)
+    videos = store.draft(FILE_VIDEOS, counted)
+    verdicts = (
+        store.read_draft(videos)
+        .groupBy(*_FILE)
+        .agg(*sums, F.expr("count_if(records > 1) AS duplicate_videos"))
+        .selectExpr("*", "incomplete_records + malformed_records + duplicate_videos = 0 AS passed")
+    )
+    return [videos, store.draft(FILE_VERDICTS, verdicts)]
+
+
+def _merge_activity(store: Store, batch: DataFrame) -> list[Draft]:
+    all_dates = store.read(RUN_DATES).union(batch.select("snapshot_date")).distinct()
+    run_dates = store.draft(RUN_DATES, all_dates, ordered="sort_array(collect_list(string(snapshot_date)))")
+    if not run_dates.row_count:
+        return [run_dates]
+    dates = run_dates.measures["ordered"]
+    arrived = (
+        with_values(batch, "duration_iso", "view_count")
+        .where("duration_seconds > 0")
+        .groupBy("video_id", "snapshot_date")
+        .agg(F.expr("struct(max(views) AS views) AS sighting"))
+        .groupBy("video_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(snapshot_date, sighting))) AS arrived"))
+    )
+    run_numbers = "map(" + ", ".join(f"DATE '{day}', {number}" for number, day in enumerate(dates)) + ")"
+    # A late date can open a gap in any video's past, so all of a video's dates are kept: one entry per calendar day.
+    activity = (
+        store.read(VIDEO_ACTIVITY)
+        .join(arrived, "video_id", "full")
+        .selectExpr(
+            "video_id",
+            "coalesce(map_zip_with(sightings, arrived, (_, old, new) -> greatest(old, new)), sightings, arrived) AS sightings",
+        )
+        .selectExpr(
+            "*",
+            "sort_array(map_entries(sightings), false) AS newest",
+            f"array_compact(map_values(map_zip_with({run_numbers}, sightings, (_, run, seen) -> IF(seen IS NULL, NULL, run)))) AS runs",
+        )
+        .selectExpr(
+            "video_id",
+            "sightings",
+            "element_at(newest, -1).key AS first_seen",
+            "newest[0].key AS last_seen",
+            f"newest[0].key = DATE '{dates[-1]}' AS is_active",
+            "array_size(array_except(transform(runs, run -> run - 1), runs)) - 1 AS reactivations",
+            "newest[0].value.views AS last_views",
+            "newest[0].value.views - get(newest, 1).value.views AS last_gain",
+        )
+    )
+    return [run_dates, store.draft(VIDEO_ACTIVITY, activity)]
