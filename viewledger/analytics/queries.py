@@ -9,141 +9,140 @@ from viewledger.defaults import LATEST_LOADED_DATE
 from viewledger.extract.pages import parse_video_pages
 from viewledger.marts.star import StarDay
 from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS, VIDEO_PAGES
-from viewledger.sources.folder import Folder
 from viewledger.sources.raw_archive import current_files
-from viewledger.sources.store import Store
+from viewledger.sources.store import Store, open_tables
 
 
 def video_daily_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views, likes and comments that each video gained between successive snapshots."""
-    return video_history.snapshot_gains(Folder(spark, data_dir).read(FACTS))
+    return video_history.snapshot_gains(open_tables(spark, data_dir).read(FACTS))
 
 
 def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every date, the videos with the ten greatest gains in views."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return video_history.trending(source.read(FACTS), source.read(DIM_VIDEO))
 
 
 def video_view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a video gained far more views than it usually does."""
-    return video_history.view_spikes(Folder(spark, data_dir).read(FACTS))
+    return video_history.view_spikes(open_tables(spark, data_dir).read(FACTS))
 
 
 def video_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each video was present, vanished and came back."""
-    return video_history.presence_spells(Folder(spark, data_dir).read(FACTS))
+    return video_history.presence_spells(open_tables(spark, data_dir).read(FACTS))
 
 
 def snapshot_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's history as a daily series without gaps."""
-    return video_history.fill_gaps(Folder(spark, data_dir).read(FACTS))
+    return video_history.fill_gaps(open_tables(spark, data_dir).read(FACTS))
 
 
 def video_launch_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How views build up over a video's first 30 days, by class of length."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return video_history.launch_curves(source.read(FACTS), source.read(DIM_VIDEO))
 
 
 def channel_engagement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's totals and engagement score on every snapshot date."""
-    return channel_history.engagement_history(Folder(spark, data_dir).read(FACTS))
+    return channel_history.engagement_history(open_tables(spark, data_dir).read(FACTS))
 
 
 def channel_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that each channel gained per calendar week, and the change from the week before."""
-    return channel_history.weekly_growth(Folder(spark, data_dir).read(FACTS))
+    return channel_history.weekly_growth(open_tables(spark, data_dir).read(FACTS))
 
 
 def channel_rolling_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily gain in views, with trailing 7-day and 28-day totals."""
-    return channel_history.rolling_views(Folder(spark, data_dir).read(FACTS))
+    return channel_history.rolling_views(open_tables(spark, data_dir).read(FACTS))
 
 
 def channel_rank_movement(
     spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE, since: date | None = None
 ) -> DataFrame:
     """Who rose and who fell in the channel ranking, by default since the first of the month."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     then = since or run_date.replace(day=1)
     return channel_history.rank_movement(source.read(FACTS), source.read(DIM_CHANNEL), then, run_date)
 
 
 def channel_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of channels that have passed videos to one another, and so aren't independent partners."""
-    return channel_history.transfer_groups(Folder(spark, data_dir).read(FACTS))
+    return channel_history.transfer_groups(open_tables(spark, data_dir).read(FACTS))
 
 
 def channel_partnership_scorecard(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """A shortlist of partner channels, ranked within each size class."""
-    return channels.partnership_scorecard(StarDay(Folder(spark, data_dir), run_date))
+    return channels.partnership_scorecard(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def channel_top_videos(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """The videos with each channel's three highest view counts."""
-    return channels.top_videos(StarDay(Folder(spark, data_dir), run_date))
+    return channels.top_videos(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def channel_publishing_cadence(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """How often and how regularly each channel publishes."""
-    return channels.publishing_cadence(Folder(spark, data_dir).read(DIM_VIDEO), run_date)
+    return channels.publishing_cadence(open_tables(spark, data_dir).read(DIM_VIDEO), run_date)
 
 
 def channel_view_concentration(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """How much of each channel's views a few hits account for."""
-    return channels.view_concentration(StarDay(Folder(spark, data_dir), run_date))
+    return channels.view_concentration(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def channel_best_format(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Which length of video engages each channel's audience most."""
-    return formats.best_format(StarDay(Folder(spark, data_dir), run_date))
+    return formats.best_format(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def size_format_engagement_totals(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Engagement by channel size and video length, with subtotals for drill-downs."""
-    return formats.size_format_totals(StarDay(Folder(spark, data_dir), run_date))
+    return formats.size_format_totals(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def publish_slot_engagement(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Views and engagement by weekday and hour of publication."""
-    return formats.slot_engagement(StarDay(Folder(spark, data_dir), run_date))
+    return formats.slot_engagement(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def tag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach and engagement by tag, which only the logged video pages have."""
-    return formats.tag_totals(parse_video_pages(Folder(spark, data_dir).read(VIDEO_PAGES), with_tags=True))
+    return formats.tag_totals(parse_video_pages(open_tables(spark, data_dir).read(VIDEO_PAGES), with_tags=True))
 
 
 def raw_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos added, removed, retitled, recut or moved on each archived date."""
-    return archive.day_changes(current_files(Folder(spark, data_dir).read(EXTRACTS)))
+    return archive.day_changes(current_files(open_tables(spark, data_dir).read(EXTRACTS)))
 
 
 def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive titles of each video."""
-    return archive.title_history(current_files(Folder(spark, data_dir).read(EXTRACTS)))
+    return archive.title_history(current_files(open_tables(spark, data_dir).read(EXTRACTS)))
 
 
 def channel_subscriber_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily subscriber count and growth."""
-    return archive.subscriber_growth(current_files(Folder(spark, data_dir).read(EXTRACTS)))
+    return archive.subscriber_growth(current_files(open_tables(spark, data_dir).read(EXTRACTS)))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of views, per date and class of length."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return sketches.view_quantiles(source.read(FACTS), source.read(DIM_VIDEO))
 
 
 def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each archived date, and estimate from them the distinct videos and channels."""
-    source = Folder(spark, data_dir)
-    store = Store.sandbox(source)
+    source = open_tables(spark, data_dir)
+    store = Store.temporary(spark)
     store.write(sketches.DAILY_SKETCHES, sketches.daily_sketches(source.read(EXTRACTS)))
     return sketches.distinct_by_date(store.read(sketches.DAILY_SKETCHES))
 
 
 def approx_heavy_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels that dominate the raw archive, and so the API quota and the load time."""
-    return sketches.heavy_channels(Folder(spark, data_dir).read(EXTRACTS))
+    return sketches.heavy_channels(open_tables(spark, data_dir).read(EXTRACTS))

@@ -17,9 +17,9 @@ from viewledger.sources.store import Store
 def setup_warehouse_tables(spark: SparkSession, data_dir: str, run_date: date = STAGED_DATE) -> DataFrame:
     """Set up a warehouse, import the existing tables, and describe what is stored after the setup has run again."""
     source = Folder(spark, data_dir)
-    warehouse = Store.sandbox(source)
+    warehouse = Store.temporary(spark)
     warehouse.create(WAREHOUSE_TABLES)
-    jobs.import_tables(warehouse, source, WAREHOUSE_TABLES, scheduled_time(run_date))
+    jobs.import_tables(warehouse, {table: source.read(table) for table in WAREHOUSE_TABLES}, scheduled_time(run_date))
     reopened = Store(spark, warehouse.root)
     reopened.create(WAREHOUSE_TABLES)
     return jobs.describe_tables(reopened, WAREHOUSE_TABLES)
@@ -87,7 +87,7 @@ def soft_delete_videos(
 def assign_video_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a surrogate key for every video in the dimension or the raw archive, changing none that exists."""
     source = Folder(spark, data_dir)
-    warehouse = Store.sandbox(source)
+    warehouse = Store.temporary(spark)
     warehouse.write(VIDEO_KEYS, video_key_mapping(source.read(DIM_VIDEO), source.read(EXTRACTS)))
     return warehouse.read(VIDEO_KEYS)
 

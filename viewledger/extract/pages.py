@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 
+from viewledger.operators.strict_json import with_json_object
+
 # The parts of each response that are read. Other keys are ignored.
-CHANNEL_SHAPE = (
-    "items array<struct<snippet struct<title string, publishedAt string>, "
-    "contentDetails struct<relatedPlaylists struct<uploads string>>, statistics struct<subscriberCount string>>>"
+CHANNEL_ITEM_SHAPE = (
+    "snippet struct<title string, publishedAt string>, "
+    "contentDetails struct<relatedPlaylists struct<uploads string>>, statistics struct<subscriberCount string>"
 )
 PLAYLIST_SHAPE = "nextPageToken string, items array<struct<contentDetails struct<videoId string>>>"
 VIDEO_SHAPE = (
@@ -40,21 +40,20 @@ REQUIRED_VIDEO_FIELDS = ("id", "snippet.title", "snippet.publishedAt", "contentD
 
 def parse_channel_pages(responses: DataFrame) -> DataFrame:
     """One row per fetch, with the attributes of its first item. `channel_id` stays the id that was asked for."""
-    first = "get(page.items, 0)"
+    kept = ("fetch_id", "channel_id", "fetched_at")
+    # Further items may be anything, so the list is split before its first item is held to the shape.
+    first = "to_json(get(page.items, 0))"
     problem = _problem(
+        bad_json=f"page IS NULL OR item IS NULL AND {first} <> 'null'",
         not_found="coalesce(array_size(page.items), 0) = 0",
-        missing_field=" OR ".join(f"{first}.{path} IS NULL" for path in CHANNEL_FIELDS.values()),
+        missing_field=" OR ".join(f"item.{path} IS NULL" for path in CHANNEL_FIELDS.values()),
     )
+    attributes = (f"IF(problem IS NULL, item.{path}, NULL) AS {name}" for name, path in CHANNEL_FIELDS.items())
     return (
-        _with_page(responses, CHANNEL_SHAPE, part_read="get({page}.items, 0)")
-        .selectExpr("fetch_id", "channel_id", "fetched_at", "page", problem)
-        .selectExpr(
-            "fetch_id",
-            "channel_id",
-            "fetched_at",
-            "problem",
-            *(f"IF(problem IS NULL, {first}.{path}, NULL) AS {name}" for name, path in CHANNEL_FIELDS.items()),
-        )
+        responses.transform(with_json_object, "body", "items array<variant>", "page")
+        .transform(with_json_object, first, CHANNEL_ITEM_SHAPE, "item")
+        .selectExpr(*kept, "item", problem)
+        .selectExpr(*kept, "problem", *attributes)
     )
 
 
@@ -63,7 +62,7 @@ def parse_playlist_pages(responses: DataFrame) -> DataFrame:
     kept = ("request_id", "fetch_id", "playlist_id", "page_token", "fetched_at")
     problem = _problem(missing_field="exists(page.items, item -> item.contentDetails.videoId IS NULL)")
     return (
-        _with_page(responses, PLAYLIST_SHAPE)
+        with_json_object(responses, "body", PLAYLIST_SHAPE, "page")
         .selectExpr(*kept, "page", problem)
         .selectExpr(
             *kept,
@@ -82,7 +81,7 @@ def parse_video_pages(responses: DataFrame, with_tags: bool = False) -> DataFram
     fields = VIDEO_FIELDS | ({"tags": "snippet.tags"} if with_tags else {})
     video = ", ".join(f"'{name}', item.{path}" for name, path in fields.items())
     return (
-        _with_page(responses, VIDEO_SHAPE)
+        with_json_object(responses, "body", VIDEO_SHAPE, "page")
         .selectExpr(*kept, "page", _problem(missing_field=f"exists(page.items, item -> {incomplete})"))
         .selectExpr(
             *kept, "problem", f"IF(problem IS NULL, transform(page.items, item -> named_struct({video})), NULL) AS videos"
@@ -111,36 +110,3 @@ def _problem(**conditions: str) -> str:
     conditions = {"http_error": "http_status IS DISTINCT FROM 200", "bad_json": "page IS NULL", **conditions}
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
     return f"CASE {cases} END AS problem"
-
-
-def _with_page(responses: DataFrame, shape: str, part_read: str = "{page}") -> DataFrame:
-    """Add `page`: the body as a struct, or null unless it is exactly one JSON object of the shape."""
-
-    def parse(leaf_type: str) -> str:
-        # Spark stops reading after the first JSON value. A closing marker exposes anything that follows the body.
-        return f"""from_json(
-            concat('{{"page":', body, ',"whole":true}}'),
-            'page struct<{shape.replace("string", leaf_type)}>, whole boolean, unparsed string',
-            map('columnNameOfCorruptRecord', 'unparsed', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')
-        )"""
-
-    def rendered(page: str) -> str:
-        return f"to_json(array({part_read.format(page=page)}), map('ignoreNullFields', 'false'))"
-
-    # Spark reads any JSON value into a string field. Reading the leaves again as variants tells the difference, but
-    # is slow, so it is done only where the text suggests a leaf that isn't a string.
-    leaves_are_text = f"""IF(
-        body RLIKE r'{_non_text_leaf_pattern(shape)}', {rendered("page")} = {rendered(parse("variant") + ".page")}, true
-    )"""
-    # Under a generator, the optimizer can't copy the parse into every filter and column that uses it.
-    return responses.selectExpr("*", f"inline(array({parse('string')}))").selectExpr(
-        *responses.columns, f"IF(whole AND unparsed IS NULL AND {leaves_are_text}, page, NULL) AS page"
-    )
-
-
-def _non_text_leaf_pattern(shape: str) -> str:
-    texts = "|".join(re.findall(r"(\w+) string", shape))
-    patterns = [rf'(?:{texts})"\s*+:\s*+[^"n]']
-    for name in re.findall(r"(\w+) array<string>", shape):
-        patterns.append(rf'{name}"\s*+:\s*+\[(?:[\s,]++|null|"(?:[^"\\]++|\\.)*+")*+[^\]]')
-    return f'"(?:{"|".join(patterns)})'

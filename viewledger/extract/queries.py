@@ -7,45 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.defaults import FETCHED_DATE
 from viewledger.extract import listings, pages, snapshot
 from viewledger.schemas import CHANNEL_PAGES, CHANNEL_SCOPE, PLAYLIST_PAGES, VIDEO_PAGES
-from viewledger.sources.folder import Folder
+from viewledger.sources.folder import Tables
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.scratch import keep, new_folder
-from viewledger.sources.store import Store
+from viewledger.sources.store import Store, open_tables
 
 
 def extract_raw_snapshot(spark: SparkSession, data_dir: str, run_date: date = FETCHED_DATE) -> DataFrame:
     """Turn the logged pages into the raw file of a date, and read its records back."""
     archive = RawArchive(spark, new_folder(spark, "raw"))
-    snapshot.extract_snapshot(Folder(spark, data_dir), archive, run_date)
+    snapshot.extract_snapshot(open_tables(spark, data_dir), archive, run_date)
     return archive.read(run_date)
 
 
 def flatten_channel_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel lookup with the channel's attributes, or the way in which it failed."""
-    return pages.parse_channel_pages(Folder(spark, data_dir).read(CHANNEL_PAGES)).selectExpr(
+    return pages.parse_channel_pages(open_tables(spark, data_dir).read(CHANNEL_PAGES)).selectExpr(
         "fetch_id", "channel_id", "coalesce(problem, 'ok') AS outcome", *pages.CHANNEL_FIELDS
     )
 
 
 def flatten_playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetch's video ids in listing order. Broken pages are reported and left out."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     parsed = keep(pages.parse_playlist_pages(source.read(PLAYLIST_PAGES)))
-    snapshot.report_broken_pages(Store.sandbox(source), parsed, "playlists")
+    snapshot.report_broken_pages(Store.temporary(spark), parsed, "playlists")
     return listings.listed_videos(parsed)
 
 
 def flatten_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text record per delivered video. Broken pages are reported and left out."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     parsed = keep(pages.parse_video_pages(source.read(VIDEO_PAGES)))
-    snapshot.report_broken_pages(Store.sandbox(source), parsed, "videos")
+    snapshot.report_broken_pages(Store.temporary(spark), parsed, "videos")
     return pages.video_items(parsed).selectExpr("request_id", "item_no", "fetch_id", *pages.VIDEO_FIELDS)
 
 
 def broken_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response that can't be used, from all three endpoints, with the reason."""
-    channels, playlists, videos = _parse_all(Folder(spark, data_dir))
+    channels, playlists, videos = _parse_all(open_tables(spark, data_dir))
     return (
         pages.broken_pages(channels, "channels")
         .union(pages.broken_pages(playlists, "playlists"))
@@ -55,21 +55,21 @@ def broken_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch succeeded, where it failed, and how many listed videos came without details."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return snapshot.judge_fetches(source.read(CHANNEL_SCOPE), *_parse_all(source))
 
 
 def plan_video_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of 50 ids that are needed to get the details of every listed video."""
-    return listings.video_batches(pages.parse_playlist_pages(Folder(spark, data_dir).read(PLAYLIST_PAGES)))
+    return listings.video_batches(pages.parse_playlist_pages(open_tables(spark, data_dir).read(PLAYLIST_PAGES)))
 
 
 def playlist_token_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each fetch's page tokens, to find lost pages, loops and unfinished listings."""
-    return listings.token_chain(pages.parse_playlist_pages(Folder(spark, data_dir).read(PLAYLIST_PAGES)))
+    return listings.token_chain(pages.parse_playlist_pages(open_tables(spark, data_dir).read(PLAYLIST_PAGES)))
 
 
-def _parse_all(source: Folder) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _parse_all(source: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         pages.parse_channel_pages(source.read(CHANNEL_PAGES)),
         pages.parse_playlist_pages(source.read(PLAYLIST_PAGES)),

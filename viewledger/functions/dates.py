@@ -19,6 +19,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(tzinfo=UTC))
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """The calendar days of a range, both ends included."""
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+
 def timestamp_literal(moment: datetime) -> str:
     """SQL for an instant; a time without zone counts as UTC."""
     return f"TIMESTAMP '{(moment if moment.tzinfo else moment.replace(tzinfo=UTC)).isoformat()}'"

@@ -10,64 +10,64 @@ from viewledger.marts import definitions
 from viewledger.marts.publish import control_totals, draft_mart, publish_marts, read_mart
 from viewledger.marts.star import StarDay
 from viewledger.schemas import CORE_TABLES
-from viewledger.sources.folder import Folder
-from viewledger.sources.store import Store
+from viewledger.sources.folder import Folder, Tables
+from viewledger.sources.store import Store, open_tables
 
 
 def mart_channel_top_views(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Channels by total views."""
-    return _published(Folder(spark, data_dir), definitions.channel_top_views, run_date)
+    return _published(open_tables(spark, data_dir), definitions.channel_top_views, run_date)
 
 
 def mart_channel_top_subscribers(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Channels by audience size."""
-    return _published(Folder(spark, data_dir), definitions.channel_top_subscribers, run_date)
+    return _published(open_tables(spark, data_dir), definitions.channel_top_subscribers, run_date)
 
 
 def mart_channel_top_likes_rate(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Channels with enough views, by likes per view."""
-    return _published(Folder(spark, data_dir), definitions.channel_top_likes_rate, run_date)
+    return _published(open_tables(spark, data_dir), definitions.channel_top_likes_rate, run_date)
 
 
 def mart_channel_size_distribution(
     spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE
 ) -> DataFrame:
     """Subscribers and engagement across the classes of channel size."""
-    return _published(Folder(spark, data_dir), definitions.channel_size_distribution, run_date)
+    return _published(open_tables(spark, data_dir), definitions.channel_size_distribution, run_date)
 
 
 def mart_channel_subscribers_vs_engagement(
     spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE
 ) -> DataFrame:
     """Channels that published recently, by interactions per subscriber."""
-    return _published(Folder(spark, data_dir), definitions.channel_subscribers_vs_engagement, run_date)
+    return _published(open_tables(spark, data_dir), definitions.channel_subscribers_vs_engagement, run_date)
 
 
 def mart_channel_latest_videos(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Each channel's newest active video and its age in days."""
-    return _published(Folder(spark, data_dir), definitions.channel_latest_videos, run_date)
+    return _published(open_tables(spark, data_dir), definitions.channel_latest_videos, run_date)
 
 
 def mart_channel_engagement_active(
     spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE
 ) -> DataFrame:
     """Channels that published recently, by interactions per view."""
-    return _published(Folder(spark, data_dir), definitions.channel_engagement_active, run_date)
+    return _published(open_tables(spark, data_dir), definitions.channel_engagement_active, run_date)
 
 
 def mart_channel_retention(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Channels that published recently, by comments per view."""
-    return _published(Folder(spark, data_dir), definitions.channel_retention, run_date)
+    return _published(open_tables(spark, data_dir), definitions.channel_retention, run_date)
 
 
 def mart_video_top_views(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """The videos with the ten highest view counts."""
-    return _published(Folder(spark, data_dir), definitions.video_top_views, run_date)
+    return _published(open_tables(spark, data_dir), definitions.video_top_views, run_date)
 
 
 def mart_video_format_engagement(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Views and engagement across the classes of video length."""
-    return _published(Folder(spark, data_dir), definitions.video_format_engagement, run_date)
+    return _published(open_tables(spark, data_dir), definitions.video_format_engagement, run_date)
 
 
 def build_all_marts(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
@@ -79,8 +79,8 @@ def build_all_marts(spark: SparkSession, data_dir: str, run_date: date = LATEST_
 
 def publish_mart_swap(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """A drill: what a reader sees before a rebuild, after the rebuild has died unpublished, and after its retry."""
-    source, mart = Folder(spark, data_dir), definitions.channel_top_views
-    root = Store.sandbox(source).root
+    source, mart = open_tables(spark, data_dir), definitions.channel_top_views
+    root = Store.temporary(spark).root
     attempts = (("published", run_date - timedelta(1), True), ("after_stop", run_date, False), ("after_retry", run_date, True))
     readings = []
     for moment, day, goes_live in attempts:
@@ -93,7 +93,7 @@ def publish_mart_swap(spark: SparkSession, data_dir: str, run_date: date = LATES
     return reduce(DataFrame.union, readings)
 
 
-def _published(source: Folder, mart: definitions.Mart, run_date: date) -> DataFrame:
-    warehouse = Store.sandbox(source)
+def _published(source: Tables, mart: definitions.Mart, run_date: date) -> DataFrame:
+    warehouse = Store.temporary(source.spark)
     warehouse.commit(draft_mart(warehouse, mart, StarDay(source, run_date)))
     return read_mart(warehouse, mart)

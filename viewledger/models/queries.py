@@ -9,41 +9,41 @@ from viewledger.functions.dates import midnight
 from viewledger.marts.star import StarDay
 from viewledger.models import channels, videos
 from viewledger.schemas import DIM_VIDEO, FACTS
-from viewledger.sources.folder import Folder
+from viewledger.sources.store import open_tables
 
 
 def channel_segments(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Four segments of channels, learned from audience, reach and engagement."""
-    return channels.segments(StarDay(Folder(spark, data_dir), run_date))
+    return channels.segments(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def approx_lookalike_channels(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """For each channel, five with a similar audience and engagement, as alternative partners."""
-    return channels.lookalikes(StarDay(Folder(spark, data_dir), run_date))
+    return channels.lookalikes(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def views_by_subscribers_fit(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Which channels get more views than their audience size predicts."""
-    return channels.audience_fit(StarDay(Folder(spark, data_dir), run_date))
+    return channels.audience_fit(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def predict_channel_uploads(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """How likely each channel was to publish in the two weeks that end with the run date, and whether it did."""
-    return channels.upload_outlook(Folder(spark, data_dir).read(DIM_VIDEO), midnight(run_date - timedelta(13)))
+    return channels.upload_outlook(open_tables(spark, data_dir).read(DIM_VIDEO), midnight(run_date - timedelta(13)))
 
 
 def format_effect_net_of_channel(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """How video length changes engagement once differences between channels are taken out."""
-    return videos.length_effects(StarDay(Folder(spark, data_dir), run_date))
+    return videos.length_effects(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def predict_video_engagement(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """The engagement of this year's videos, predicted from channel, length and timing of earlier years' videos."""
     new_year = midnight(run_date.replace(month=1, day=1))
-    return videos.engagement_predictions(StarDay(Folder(spark, data_dir), run_date), new_year)
+    return videos.engagement_predictions(StarDay(open_tables(spark, data_dir), run_date), new_year)
 
 
 def forecast_video_views(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Each video's views on the run date, as forecast a week before."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return videos.view_forecasts(source.read(FACTS), source.read(DIM_VIDEO), run_date - timedelta(7))

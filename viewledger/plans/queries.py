@@ -124,7 +124,7 @@ def backfill_raw_dates(
 def rebuild_core_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild core from nothing but the raw archive, and show what it then knows of every video."""
     source = Folder(spark, data_dir)
-    warehouse = Store.sandbox(source)
+    warehouse = Store.temporary(spark)
     rebuild_core(current_files(source.read(EXTRACTS)), warehouse)
     history = (
         warehouse.read(FACTS)
@@ -166,5 +166,5 @@ def _prepare_run(source: Folder, run_date: date) -> tuple[Callable, str]:
 
 def _archived(extracts: DataFrame) -> str:
     root = new_folder(extracts.sparkSession, "raw")
-    RawArchive(extracts.sparkSession, root).write_extracts(extracts)
+    RawArchive(extracts.sparkSession, root).write_dates(current_files(extracts))
     return root

@@ -64,7 +64,7 @@ def run_query_checks(
         try:
             (row,) = spark.sql(f"WITH {views} SELECT double((\n{query}\n))", dict(variables), **tables).collect()
         except (PySparkException, Py4JJavaError) as error:
-            logger.error("check %s is faulty: %s", check.name, str(error).strip().partition("\n")[0])
+            logger.error("check %s is faulty: %s", check.name, _cause(error))
             return check.name, None, check.comparison, None, True
         return check.name, row[0], check.comparison, float(check.threshold), False
 
@@ -76,3 +76,8 @@ def run_query_checks(
     return measured.selectExpr(
         "check_name", "value", f"CASE WHEN faulty THEN 'error' WHEN {holds()} THEN 'pass' ELSE 'fail' END AS outcome"
     )
+
+
+def _cause(error: Exception) -> str:
+    """The one line that says what went wrong, out of a message that may hold whole Java stack traces."""
+    return str(error).rpartition("Caused by: ")[2].strip().partition("\n")[0]

@@ -22,8 +22,8 @@ from viewledger.schemas import (
     QUALITY_RULES,
     STAGING,
 )
-from viewledger.sources.folder import Folder
 from viewledger.sources.scratch import Scratch
+from viewledger.sources.store import open_tables
 
 # A canary: if it ever stops coming out as an error, faulty checks are going unnoticed.
 BROKEN_QUERY = Check("broken_query", "SELECT max(no_such_column) FROM dim_channel", "=", 0)
@@ -31,27 +31,27 @@ BROKEN_QUERY = Check("broken_query", "SELECT max(no_such_column) FROM dim_channe
 
 def staging_quality_gate(spark: SparkSession, data_dir: str, run_date: date = STAGED_DATE) -> DataFrame:
     """The nine checks that staging must pass before anything reaches core."""
-    return gates.staging_gate(Folder(spark, data_dir), run_date)
+    return gates.staging_gate(open_tables(spark, data_dir), run_date)
 
 
 def core_quality_gate(
     spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE, min_videos: int = gates.MIN_VIDEOS
 ) -> DataFrame:
     """The fifteen checks of the star schema: size, bounds, audit order, business rules, keys and freshness."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     size = gates.ExpectedSize(source.read(CHANNEL_SCOPE), min_videos)
     return gates.core_gate(source, gates.fact_profile(source.read(FACTS)), run_date, size)
 
 
 def marts_quality_gate(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """The acceptance checks of all ten marts, as they would be built for the run date."""
-    day = StarDay(Folder(spark, data_dir), run_date).shared(Scratch(spark))
+    day = StarDay(open_tables(spark, data_dir), run_date).shared(Scratch(spark))
     return gates.marts_gate({mart.name: mart.build(day) for mart in MARTS})
 
 
 def declared_checks_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the checks declared in `quality_rules`, telling failed checks from faulty ones."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return scan_rules(source.read(QUALITY_RULES), source)
 
 
@@ -62,39 +62,39 @@ def custom_metric_checks(
     checks: Sequence[Check] = (*LOAD_CHECKS, BROKEN_QUERY),
 ) -> DataFrame:
     """Run one-value SQL queries on core as checks; they get the run date as `:run_date`."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     tables = {table.name: source.read(table) for table in CORE_TABLES}
     return run_query_checks(spark, checks, tables, {"run_date": run_date})
 
 
 def fact_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and freshness of every day's load, to find missed, short and late ones."""
-    return diagnostics.volume_history(Folder(spark, data_dir).read(FACTS))
+    return diagnostics.volume_history(open_tables(spark, data_dir).read(FACTS))
 
 
 def counter_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records with negative counters, or with more likes or comments than views."""
-    return diagnostics.rule_violations(Folder(spark, data_dir).read(EXTRACTS))
+    return diagnostics.rule_violations(open_tables(spark, data_dir).read(EXTRACTS))
 
 
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative counters that went down between snapshots."""
-    return diagnostics.regressions(Folder(spark, data_dir).read(FACTS))
+    return diagnostics.regressions(open_tables(spark, data_dir).read(FACTS))
 
 
 def soft_delete_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the active videos that the staged extract lacks and that the soft delete would deactivate."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return diagnostics.absent_videos_by_channel(*map(source.read, (STAGING, DIM_CHANNEL, DIM_VIDEO)))
 
 
 def scope_missing_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked channels that produced nothing in the staged extract."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return diagnostics.missing_channels(*map(source.read, (CHANNEL_SCOPE, STAGING, DIM_CHANNEL, FACTS)))
 
 
 def channel_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos whose facts are booked to another channel than the video dimension says."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return diagnostics.attribution_drift(source.read(DIM_VIDEO), source.read(FACTS))

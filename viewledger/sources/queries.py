@@ -1,9 +1,10 @@
 """Raw-layer jobs on a folder of tables. They write to the shared scratch folder and leave the input untouched."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewledger.functions.dates import days_between
 from viewledger.schemas import EXTRACTS, RECORD_COLUMNS
 from viewledger.sources.array_files import array_file_inventory, write_array_files
 from viewledger.sources.folder import Folder
@@ -14,7 +15,7 @@ from viewledger.sources.scratch import new_folder
 def raw_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the latest extraction of every date as JSON and read the archive back."""
     archive = RawArchive(spark, new_folder(spark, "raw"))
-    archive.write_extracts(Folder(spark, data_dir).read(EXTRACTS))
+    archive.write_dates(current_files(Folder(spark, data_dir).read(EXTRACTS)))
     return archive.read_all().select("snapshot_date", *RECORD_COLUMNS)
 
 
@@ -23,5 +24,4 @@ def raw_array_files_read(
 ) -> DataFrame:
     """Export the archive as indented JSON arrays and take stock of a range of dates, missing ones included."""
     pattern = write_array_files(current_files(Folder(spark, data_dir).read(EXTRACTS)), new_folder(spark, "arrays"))
-    dates = [first_date + timedelta(offset) for offset in range((last_date - first_date).days + 1)]
-    return array_file_inventory(spark, pattern, dates)
+    return array_file_inventory(spark, pattern, days_between(first_date, last_date))

@@ -38,9 +38,9 @@ class RawArchive:
         self.store.commit(draft)
         return draft.row_count
 
-    def write_extracts(self, extracts: DataFrame) -> int:
-        """Store many dates at once from a table of extractions; the latest extraction of each date wins."""
-        return self.store.write(RAW_RECORDS, current_files(extracts)).row_count
+    def write_dates(self, records: DataFrame) -> int:
+        """Store the records of many dates at once, each under its `snapshot_date`, and count them."""
+        return self.store.write(RAW_RECORDS, records).row_count
 
     def read(self, run_date: date) -> DataFrame:
         """One date's records."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.defaults import STAGED_DATE
 from viewledger.schemas import EXTRACTS, QUARANTINE, STAGING
 from viewledger.sources.folder import Folder
-from viewledger.sources.raw_archive import RawArchive
+from viewledger.sources.raw_archive import RawArchive, current_files
 from viewledger.sources.scratch import new_folder
 from viewledger.sources.store import Store
 from viewledger.staging.load import refresh_staging
@@ -19,7 +19,7 @@ def load_staging(spark: SparkSession, data_dir: str, run_date: date = date(2026,
     """Replace staging with the latest extraction of a date, and read staging back."""
     source = Folder(spark, data_dir)
     archive = RawArchive(spark, new_folder(spark, "raw"))
-    archive.write_extracts(source.read(EXTRACTS, [run_date]))
+    archive.write_dates(current_files(source.read(EXTRACTS, [run_date])))
     warehouse = Store.sandbox(source, STAGING)
     refresh_staging(archive, warehouse, run_date)
     return warehouse.read(STAGING)

@@ -85,7 +85,7 @@ def watch_error_rates(spark: SparkSession, landing: str, root: str, pace: Pace =
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _MINUTE_COUNTS.items()))
         .selectExpr("endpoint", "window.start AS window_start", *_MINUTE_COUNTS)
     )
-    return merge_batches(minutes, root, _merge_minutes, pace)
+    return merge_batches(minutes, root, pace, _merge_minutes, ERROR_RATES)
 
 
 def _merge_minutes(store: Store, changed: DataFrame) -> list[Draft]:

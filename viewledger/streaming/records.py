@@ -92,27 +92,32 @@ VIDEO_ACTIVITY = Table(
 
 def upsert_facts(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `live_facts`: per video and date, the latest extraction. Malformed rows go to `malformed_records`."""
-    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_facts, pace)
+    stream = read_landing(spark, landing, EXTRACTS, pace)
+    return merge_batches(stream, root, pace, _merge_facts, LIVE_FACTS, MALFORMED_RECORDS)
 
 
 def track_channels(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `live_channels`: each channel's newest name and subscribers, which a late file can't overwrite."""
-    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_channels, pace)
+    stream = read_landing(spark, landing, EXTRACTS, pace)
+    return merge_batches(stream, root, pace, _merge_channels, LIVE_CHANNELS)
 
 
 def total_channels(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `channel_totals` per date. When a date is extracted again, the totals of its former file are withdrawn."""
-    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_totals, pace)
+    stream = read_landing(spark, landing, EXTRACTS, pace)
+    return merge_batches(stream, root, pace, _merge_totals, CURRENT_RECORDS, CHANNEL_TOTALS)
 
 
 def check_files(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `file_verdicts`: whether each raw file is complete, well formed and free of repeated videos so far."""
-    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_verdicts, pace)
+    stream = read_landing(spark, landing, EXTRACTS, pace)
+    return merge_batches(stream, root, pace, _merge_verdicts, FILE_VIDEOS, FILE_VERDICTS)
 
 
 def track_videos(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `video_activity`: which videos are present, vanished or back, and their latest gain in views."""
-    return merge_batches(read_landing(spark, landing, EXTRACTS, pace), root, _merge_activity, pace)
+    stream = read_landing(spark, landing, EXTRACTS, pace)
+    return merge_batches(stream, root, pace, _merge_activity, RUN_DATES, VIDEO_ACTIVITY)
 
 
 def _dates(batch: DataFrame) -> list[date]:

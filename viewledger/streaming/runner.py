@@ -43,13 +43,14 @@ def checkpointed(stream: DataFrame, root: str, pace: Pace) -> DataStreamWriter:
 
 
 def merge_batches(
-    stream: DataFrame, root: str, merge: Callable[[Store, DataFrame], Sequence[Draft]], pace: Pace
+    stream: DataFrame, root: str, pace: Pace, merge: Callable[[Store, DataFrame], Sequence[Draft]], *tables: Table
 ) -> StreamingQuery:
-    """Commit what `merge` drafts for each batch, together with the batch's number.
+    """Commit what `merge` drafts of `tables` for each batch, together with the batch's number.
 
     Spark delivers a batch again if the job stopped before its checkpoint. The number shows that it is merged already.
     """
     store = Store(stream.sparkSession, root)
+    store.create(tables)
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > store.note("merged_batch", -1):
