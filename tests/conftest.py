@@ -5,6 +5,7 @@ import pytest
 
 from tests import messy
 from tests.helpers import write_tables
+from viewledger.operators import lookup
 from viewledger.session import build_session
 
 
@@ -23,6 +24,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """Make jobs take their ways for large data: nothing fits a broadcast, and a handful of rows makes a key hot."""
+    monkeypatch.setattr(lookup, "SLICE_ROWS", 2)
+    monkeypatch.setattr(lookup, "MAX_HOT_KEYS", 5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough to judge a model by."""

@@ -9,6 +9,9 @@ from viewledger.staging.values import with_values
 # The kind of change that each watched column stands for.
 WATCHED = {"title": "title", "duration": "duration_iso", "channel": "channel_id"}
 
+# Sets of dates are bit masks. One mask spans this many comparisons, and shares its first date with the mask before.
+_SPAN = 62
+
 
 def day_changes(records: DataFrame) -> DataFrame:
     """The videos added, removed, retitled, recut or moved between each archived date and the one before.
@@ -16,33 +19,35 @@ def day_changes(records: DataFrame) -> DataFrame:
     A video can have several rows on a date, so what is compared is its set of values. The sets are never built: they
     differ exactly if some value is there on one of the two dates only.
     """
-    calendar = run_calendar(records)
-    aspects = ", ".join(f"'{kind}', {column}" for kind, column in WATCHED.items())
-    flips = (
-        records.join(calendar, "snapshot_date")
-        .selectExpr("video_id", "run_no", f"stack({len(WATCHED) + 1}, 'presence', '', {aspects}) AS (kind, value)")
-        .groupBy("video_id", "kind", "value")
-        .agg(F.expr("collect_set(run_no) AS seen"), F.expr("collect_set(run_no + 1) AS seen_before"))
-        .selectExpr(
-            "*", "explode(concat(array_except(seen, seen_before), array_except(seen_before, seen))) AS run_no"
-        )
-        .selectExpr(
-            "video_id",
-            "run_no",
-            "kind",
-            "IF(kind = 'presence', IF(array_contains(seen, run_no), 'added', 'removed'), NULL) AS presence",
-        )
+    spans = f"array_distinct(array(run_no div {_SPAN}, (run_no - 1) div {_SPAN}))"
+    # At most two rows per calendar day.
+    bits = F.broadcast(
+        run_calendar(records)
+        .selectExpr("*", f"explode({spans}) AS span")
+        .selectExpr("snapshot_date", "previous_date", "span", f"shiftleft(1L, int(run_no - span * {_SPAN})) AS bit")
     )
+    changes = {
+        "added": "present & ~(present << 1)",
+        "removed": "~present & (present << 1)",
+        **{kind: f"{kind} & present & (present << 1)" for kind in WATCHED},
+    }
     return (
-        flips.join(calendar.where("previous_date IS NOT NULL"), "run_no")
-        .groupBy("snapshot_date", "previous_date", "video_id")
-        .agg(F.expr("max(presence) AS presence"), F.expr("collect_set(kind) AS kinds"))
-        .selectExpr(
-            "snapshot_date",
-            "video_id",
-            "explode(IF(presence IS NULL, kinds, array(presence))) AS change_kind",
-            "previous_date",
+        # Most videos never change, so their whole history is one row before it is split by kind.
+        records.join(bits, "snapshot_date")
+        .groupBy("video_id", "span", *WATCHED.values())
+        .agg(F.expr("bit_or(bit) AS dates"))
+        .selectExpr("video_id", "span", "dates", f"{_stack(WATCHED)} AS (kind, value)")
+        .groupBy("video_id", "span", "kind", "value")
+        .agg(F.expr("bit_or(dates) AS dates"))
+        .groupBy("video_id", "span")
+        .agg(
+            F.expr("bit_or(dates) AS present"),
+            *(F.expr(f"bit_or(IF(kind = '{kind}', dates ^ (dates << 1), 0)) AS {kind}") for kind in WATCHED),
         )
+        .selectExpr("video_id", "span", f"{_stack(changes)} AS (change_kind, dates)")
+        .join(bits, "span")
+        .where("bit > 1 AND dates & bit <> 0")
+        .selectExpr("snapshot_date", "video_id", "change_kind", "previous_date")
     )
 
 
@@ -80,3 +85,8 @@ def subscriber_growth(records: DataFrame) -> DataFrame:
             "IF(earlier > 0, (subscribers - earlier) / earlier, NULL) AS growth",
         )
     )
+
+
+def _stack(labelled: dict[str, str]) -> str:
+    """SQL that turns a row into one row per entry, holding its label and its expression."""
+    return f"stack({len(labelled)}, {', '.join(f'{label!r}, {sql}' for label, sql in labelled.items())})"

@@ -76,7 +76,7 @@ def presence_spells(facts: DataFrame) -> DataFrame:
     over_spells = "OVER (PARTITION BY video_key ORDER BY first_date)"
     return (
         facts.selectExpr("video_key", "snapshot_date")
-        .join(run_calendar(facts).drop("previous_date"), "snapshot_date")
+        .join(F.broadcast(run_calendar(facts)), "snapshot_date")
         # The number of runs that a video has missed so far is the same throughout a spell.
         .selectExpr("*", f"run_no - row_number() {_OVER_DAYS} AS missed")
         .groupBy("video_key", "missed")

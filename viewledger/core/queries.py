@@ -9,6 +9,7 @@ from viewledger.core.constraints import staging_findings, star_findings, violati
 from viewledger.core.keys import VIDEO_KEYS, video_key_mapping
 from viewledger.defaults import LATEST_LOADED_DATE, STAGED_DATE
 from viewledger.functions.dates import scheduled_time
+from viewledger.operators.lookup import lookup_join
 from viewledger.schemas import CORE_TABLES, DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS, STAGING, WAREHOUSE_TABLES
 from viewledger.sources.folder import Folder
 from viewledger.sources.store import Store
@@ -59,11 +60,11 @@ def transform_core(spark: SparkSession, data_dir: str, run_date: date = STAGED_D
     source = Folder(spark, data_dir)
     warehouse = Store.sandbox(source, *WAREHOUSE_TABLES)
     jobs.merge_staging(warehouse, run_date, scheduled_time(run_date))
+    channels = warehouse.read(DIM_CHANNEL).selectExpr("channel_key", "channel_id", "channel_name", "subscribers_count")
     return (
-        warehouse.read(FACTS, [run_date])
+        lookup_join(warehouse.read(FACTS, [run_date]), channels, "channel_key", spread_by="video_key")
         .join(warehouse.read(DIM_VIDEO).drop("channel_key"), "video_key")
         .join(source.read(DIM_VIDEO).selectExpr("video_key", "true AS was_known"), "video_key", "left")
-        .join(warehouse.read(DIM_CHANNEL), "channel_key")
         .selectExpr(
             *("video_id", "channel_id", "channel_name", "subscribers_count"),
             *("title", "published_at", "duration_seconds", "video_views", "video_likes", "video_comments"),

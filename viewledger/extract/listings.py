@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.graphs import hops_from
+from viewledger.operators.lookup import lookup_join
 from viewledger.operators.ordered import with_running_totals
 from viewledger.sources.scratch import keep
 
@@ -61,8 +62,8 @@ def token_chain(pages: DataFrame) -> DataFrame:
     hops = hops_from(links, "fetch_id", start="start")
     finished = hops.where("node = 'end'").selectExpr("fetch_id", "true AS finished")
     return (
-        links.join(hops.withColumnRenamed("node", "source"), ["fetch_id", "source"], "left")
-        .join(finished, "fetch_id", "left")
+        lookup_join(links, finished, "fetch_id", "left", spread_by="request_id")
+        .join(hops.withColumnRenamed("node", "source"), ["fetch_id", "source"], "left")
         .selectExpr("request_id", "fetch_id", "hops + 1 AS page_no", "finished IS NOT NULL AS chain_complete")
     )
 

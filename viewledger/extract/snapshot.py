@@ -16,6 +16,7 @@ from viewledger.extract.pages import (
     parse_video_pages,
     video_items,
 )
+from viewledger.operators.lookup import lookup_join
 from viewledger.schemas import CHANNEL_PAGES, CHANNEL_SCOPE, PLAYLIST_PAGES, RECORD_COLUMNS, VIDEO_PAGES, Table
 from viewledger.sources.folder import Tables
 from viewledger.sources.raw_archive import RawArchive
@@ -87,7 +88,8 @@ def judge_fetches(scope: DataFrame, channels: DataFrame, playlists: DataFrame, v
 def enrich_videos(video_pages: DataFrame, channels: DataFrame) -> DataFrame:
     """One record per video delivered to the fetches in `channels`, carrying its channel's attributes."""
     attributes = channels.select("fetch_id", "channel_id", "channel_name", "subscribers_count", "channel_start_date")
-    return video_items(video_pages.join(attributes, "fetch_id")).selectExpr(*RECORD_COLUMNS)
+    pages = lookup_join(video_pages, attributes, "fetch_id", spread_by="request_id")
+    return video_items(pages).selectExpr(*RECORD_COLUMNS)
 
 
 def extract_snapshot(source: Tables, archive: RawArchive, run_date: date) -> int:

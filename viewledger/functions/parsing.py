@@ -37,7 +37,7 @@ def parse_duration(text: str) -> Column:
     """The whole seconds of an ISO 8601 duration such as P1DT2H; null from 2^31 seconds on."""
     # Doubles hold every total below 2^31 exactly, and don't overflow however many digits are sent.
     seconds = " + ".join(
-        f"{length} * double(concat('0', regexp_extract({text}, '([0-9]+){unit}')))"
+        f"IF(contains({text}, '{unit}'), {length} * double(regexp_extract({text}, '([0-9]++){unit}')), 0)"
         for unit, length in SECONDS_PER_UNIT.items()
     )
     return _if_formatted(text, DURATION_FORMAT, f"try_cast({seconds} AS int)")

@@ -21,6 +21,7 @@ from viewledger.functions.scores import (
     whole_mean,
 )
 from viewledger.marts.star import StarDay
+from viewledger.operators.lookup import lookup_join
 from viewledger.schemas import Table
 
 # Below this many views a channel's rates say little.
@@ -183,14 +184,13 @@ def channel_retention(day: StarDay) -> DataFrame:
 @_mart(None, channel_name="string", title="string", published_at="timestamp", video_views="bigint", video_likes="bigint")
 def video_top_views(day: StarDay) -> DataFrame:
     """The videos with the ten highest view counts, ties kept. Hidden views count as one value, above all others."""
+    names = day.channels.selectExpr("channel_key", "channel_name")
+    facts = lookup_join(day.facts, names, "channel_key", spread_by="video_key")
+    videos = day.videos.selectExpr("video_key", "title", "published_at")
     # Finding the ten counts first and then their videos spares a global ranking, and leaves ties where they are.
-    counts = day.video_facts.join(day.channels, "channel_key", "left_semi").selectExpr("video_views AS top").distinct()
+    counts = facts.join(videos, "video_key", "left_semi").selectExpr("video_views AS top").distinct()
     top = F.broadcast(counts.orderBy(F.desc_nulls_first("top")).limit(TOP_VIEW_COUNTS))
-    return (
-        day.facts.join(top, F.expr("video_views <=> top"), "left_semi")
-        .join(day.videos.selectExpr("video_key", "title", "published_at"), "video_key")
-        .join(day.channels, "channel_key")
-    )
+    return facts.join(top, F.expr("video_views <=> top"), "left_semi").join(videos, "video_key")
 
 
 @_mart(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.buckets import DURATION_BUCKETS
 from viewledger.functions.dates import timestamp_literal, utc_date, utc_hour
 from viewledger.marts.star import StarDay
+from viewledger.operators.lookup import lookup_join
 from viewledger.operators.regression import within_group_equations
 from viewledger.session import small_frame
 from viewledger.sources.scratch import keep
@@ -70,15 +71,12 @@ def engagement_predictions(day: StarDay, cutoff: datetime) -> DataFrame:
         .groupBy("channel_key")
         .agg(F.expr(f"sum({target} - ({typical})) / (count(*) + {CHANNEL_SHRINKAGE}) AS channel_effect"))
     )
-    return (
-        videos.where(f"NOT {is_earlier}")
-        .join(channels, "channel_key", "left")
-        .selectExpr(
-            "video_key",
-            "channel_key",
-            "interactions / video_views AS actual_rate",
-            f"round(greatest(exp({typical} + coalesce(channel_effect, 0)) - {RATE_OFFSET}, 0), 9) AS predicted_rate",
-        )
+    later = videos.where(f"NOT {is_earlier}")
+    return lookup_join(later, channels, "channel_key", "left", spread_by="video_key", counted_in=day.facts).selectExpr(
+        "video_key",
+        "channel_key",
+        "interactions / video_views AS actual_rate",
+        f"round(greatest(exp({typical} + coalesce(channel_effect, 0)) - {RATE_OFFSET}, 0), 9) AS predicted_rate",
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.operators.lookup import lookup_join
 from viewledger.sources.scratch import Scratch, keep
 
 # A graph of up to this many links is searched inside one row.
@@ -30,13 +31,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of the node and its neighbours."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return lookup_join(edges, least, "low", "left", spread_by="high").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    joined = lookup_join(edges, least, "high", spread_by="low")
+    return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def hops_from(links: DataFrame, graph: str, start: str, small_graph_links: int = SMALL_GRAPH_LINKS) -> DataFrame:
@@ -47,6 +49,7 @@ def hops_from(links: DataFrame, graph: str, start: str, small_graph_links: int =
     large = links.groupBy(graph).count().where(f"count > {small_graph_links}").select(graph)
     if large.isEmpty():
         return _search_in_rows(links, graph, start)
+    large = keep(large)
     return _search_in_rows(links.join(large, graph, "left_anti"), graph, start).unionByName(
         _search_by_doubling(links.join(large, graph, "left_semi"), graph, start)
     )
@@ -101,6 +104,6 @@ def _double(jumps: DataFrame, graph: str) -> DataFrame:
         .where("ways = 1")
         .withColumnRenamed("source", "target")
     )
-    return jumps.join(onward, [graph, "target"], "left").selectExpr(
+    return lookup_join(jumps, onward, [graph, "target"], "left", spread_by="source").selectExpr(
         graph, "source", "coalesce(beyond, target) AS target", "length + coalesce(further, 0) AS length"
     )

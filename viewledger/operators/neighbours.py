@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.operators.lookup import lookup_join
 from viewledger.session import send_with_tasks
 from viewledger.sources.scratch import Scratch
 
@@ -30,7 +31,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each point's `count` nearest others: its bigint `key`, `neighbour_rank`, `neighbour_key`, Euclidean `distance`.
 
-    Ties go to the smaller key. `points` is read twice.
+    Ties go to the smaller key. `points` is read several times.
     """
     send_with_tasks(__name__)
     axes, position = list(features), ", ".join(features)
@@ -83,7 +84,7 @@ def nearest_neighbours(
     )
     others = f"slice(filter(nearest, other -> other.neighbour_key <> {key}), 1, {count})"
     return (
-        points.join(nearest, axes)
+        lookup_join(points, nearest, axes, spread_by=key)
         .selectExpr(key, f"posexplode({others}) AS (place, other)")
         .selectExpr(key, "place + 1 AS neighbour_rank", "other.neighbour_key", "other.distance")
     )

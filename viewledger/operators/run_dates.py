@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 def run_calendar(rows: DataFrame) -> DataFrame:
     """The distinct snapshot dates with their `run_no` from 0, `previous_date` and `next_date`.
 
-    It has at most one row per calendar day however large the table is, so it is marked for broadcast.
+    It has at most one row per calendar day however large the table is, so it is always safe to broadcast.
     """
     dates = rows.select("snapshot_date").distinct().selectExpr("sort_array(collect_list(snapshot_date)) AS dates")
-    return F.broadcast(
-        dates.selectExpr("dates", "posexplode(dates) AS (run_no, snapshot_date)").selectExpr(
-            "snapshot_date", "run_no", "get(dates, run_no - 1) AS previous_date", "get(dates, run_no + 1) AS next_date"
-        )
+    return dates.selectExpr("dates", "posexplode(dates) AS (run_no, snapshot_date)").selectExpr(
+        "snapshot_date", "run_no", "get(dates, run_no - 1) AS previous_date", "get(dates, run_no + 1) AS next_date"
     )

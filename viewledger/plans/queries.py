@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from viewledger.defaults import FETCHED_DATE, STAGED_DATE
 from viewledger.functions.dates import scheduled_time, timestamp_literal, utc_date
 from viewledger.marts.definitions import MARTS, channel_top_views
+from viewledger.operators.lookup import lookup_join
 from viewledger.operators.upsert import compare_rows
 from viewledger.plans.backfill import backfill
 from viewledger.plans.daily import Progress, replay_date, run_daily
@@ -61,9 +62,8 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = FETCH
         )
     )
     return (
-        warehouse.read(DIM_VIDEO)
+        _videos_with_channel_ids(warehouse)
         .join(history, "video_key", "left")
-        .join(warehouse.read(DIM_CHANNEL), "channel_key", "left")
         .selectExpr(
             *("video_id", "channel_id", "title", "is_active", "deleted_at"),
             "coalesce(snapshots, 0) AS snapshots",
@@ -137,9 +137,8 @@ def rebuild_core_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        warehouse.read(DIM_VIDEO)
+        _videos_with_channel_ids(warehouse)
         .join(history, "video_key")
-        .join(warehouse.read(DIM_CHANNEL), "channel_key")
         .withColumn("deleted_on", utc_date("deleted_at"))
         .selectExpr(
             *("video_id", "channel_id", "published_at", "title", "duration_seconds", "video_views"),
@@ -168,3 +167,8 @@ def _archived(extracts: DataFrame) -> str:
     root = new_folder(extracts.sparkSession, "raw")
     RawArchive(extracts.sparkSession, root).write_dates(current_files(extracts))
     return root
+
+
+def _videos_with_channel_ids(warehouse: Store) -> DataFrame:
+    ids = warehouse.read(DIM_CHANNEL).selectExpr("channel_key", "channel_id")
+    return lookup_join(warehouse.read(DIM_VIDEO), ids, "channel_key", "left", spread_by="video_key")

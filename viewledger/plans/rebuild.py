@@ -11,6 +11,7 @@ from viewledger.core.constraints import repeated, star_findings
 from viewledger.core.jobs import audit
 from viewledger.functions.dates import DAILY_RUN_TIME
 from viewledger.operators.keys import assign_keys
+from viewledger.operators.lookup import lookup_join
 from viewledger.operators.run_dates import run_calendar
 from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, QUARANTINE
 from viewledger.session import run_together
@@ -26,7 +27,7 @@ def rebuild_core(records: DataFrame, warehouse: Store) -> None:
     """
     draft = partial(warehouse.draft, all_dates=True)
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep(screen_archive(records))
+        screened = scratch.keep(screen_archive(records, scratch))
         kept = screened.where("reason IS NULL")
         channels, rejects = run_together(
             warehouse.spark,
@@ -77,17 +78,16 @@ def _channels(kept: DataFrame) -> DataFrame:
 
 
 def _videos(kept: DataFrame, dim_channel: DataFrame, calendar: DataFrame) -> DataFrame:
-    videos = kept.groupBy("video_id").agg(
-        F.expr("min(struct(snapshot_date, channel_id, published)) AS first"),
-        F.expr("max(struct(snapshot_date, title, duration_seconds)) AS last"),
-    )
-    return (
-        assign_keys(videos, "video_id", "video_key", above=0)
-        .selectExpr("*", "first.channel_id", "last.snapshot_date")
-        .join(calendar, "snapshot_date")
-        .join(dim_channel.selectExpr("channel_id", "channel_key"), "channel_id")
+    videos = (
+        kept.groupBy("video_id")
+        .agg(
+            F.expr("min(struct(snapshot_date, channel_id, published)) AS first"),
+            F.expr("max(struct(snapshot_date, title, duration_seconds)) AS last"),
+        )
+        .selectExpr("*", "last.snapshot_date")
+        .join(F.broadcast(calendar), "snapshot_date")
         .selectExpr(
-            *("video_key", "video_id", "channel_key", "last.title", "last.duration_seconds"),
+            *("video_id", "first.channel_id", "last.title", "last.duration_seconds"),
             "first.published AS published_at",
             "next_date IS NULL AS is_active",
             f"{_run_time('next_date')} AS deleted_at",
@@ -95,15 +95,18 @@ def _videos(kept: DataFrame, dim_channel: DataFrame, calendar: DataFrame) -> Dat
             f"{_run_time('snapshot_date')} AS dwh_updated_at",
         )
     )
+    return _with_channel_keys(assign_keys(videos, "video_id", "video_key", above=0), dim_channel, kept)
 
 
 def _facts(kept: DataFrame, dim_channel: DataFrame, dim_video: DataFrame) -> DataFrame:
-    return (
-        kept.join(dim_video.selectExpr("video_id", "video_key"), "video_id")
-        .join(dim_channel.selectExpr("channel_id", "channel_key"), "channel_id")
-        .selectExpr(
-            *("video_key", "channel_key", "snapshot_date"),
-            *("views AS video_views", "likes AS video_likes", "comments AS video_comments"),
-            f"{_run_time('snapshot_date')} AS dwh_loaded_at",
-        )
+    facts = kept.join(dim_video.selectExpr("video_id", "video_key"), "video_id").selectExpr(
+        *("video_key", "channel_id", "snapshot_date"),
+        *("views AS video_views", "likes AS video_likes", "comments AS video_comments"),
+        f"{_run_time('snapshot_date')} AS dwh_loaded_at",
     )
+    return _with_channel_keys(facts, dim_channel, kept)
+
+
+def _with_channel_keys(rows: DataFrame, dim_channel: DataFrame, kept: DataFrame) -> DataFrame:
+    keys = dim_channel.selectExpr("channel_id", "channel_key")
+    return lookup_join(rows, keys, "channel_id", spread_by="video_key", counted_in=kept)

@@ -80,4 +80,9 @@ def run_query_checks(
 
 def _cause(error: Exception) -> str:
     """The one line that says what went wrong, out of a message that may hold whole Java stack traces."""
-    return str(error).rpartition("Caused by: ")[2].strip().partition("\n")[0]
+    if isinstance(error, Py4JJavaError):
+        cause = error.java_exception
+        while cause.getCause():
+            cause = cause.getCause()
+        return cause.toString().partition("\n")[0]
+    return str(error).strip().partition("\n")[0]

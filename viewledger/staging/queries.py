@@ -8,7 +8,7 @@ from viewledger.defaults import STAGED_DATE
 from viewledger.schemas import EXTRACTS, QUARANTINE, STAGING
 from viewledger.sources.folder import Folder
 from viewledger.sources.raw_archive import RawArchive, current_files
-from viewledger.sources.scratch import new_folder
+from viewledger.sources.scratch import Scratch, new_folder
 from viewledger.sources.store import Store
 from viewledger.staging.load import refresh_staging
 from viewledger.staging.screening import rejected_rows
@@ -33,5 +33,6 @@ def staging_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_rejects(spark: SparkSession, data_dir: str, run_date: date = STAGED_DATE) -> DataFrame:
     """Quarantine the staged rows that can't become facts, and read the quarantine back."""
     warehouse = Store.sandbox(Folder(spark, data_dir), STAGING)
-    warehouse.write(QUARANTINE, rejected_rows(warehouse.read(STAGING)), on=run_date)
+    with Scratch(spark) as scratch:
+        warehouse.write(QUARANTINE, rejected_rows(warehouse.read(STAGING), scratch), on=run_date)
     return warehouse.read(QUARANTINE, [run_date]).drop("snapshot_date")

@@ -4,16 +4,19 @@ Screened rows are distinct and carry their text, their values, the number of `co
 to leave them out, which is null for a row that may enter.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.operators.lookup import fits_broadcast, lookup_join
 from viewledger.schemas import CHANNEL_ID_LENGTH, RECORD_COLUMNS, VIDEO_ID_LENGTH
+from viewledger.sources.scratch import Scratch
 from viewledger.staging.values import CUT_CHANNEL_ID, CUT_VIDEO_ID, with_values
 
 RULES = {
     "malformed": "malformed_columns IS NOT NULL",
+    "malformed_channel": "malformed_columns IS NOT NULL",
     "no_duration": "coalesce(duration_seconds, 0) = 0",
     "unknown_channel": "channel_key IS NULL",
     "long_channel_id": f"length(channel_id) > {CHANNEL_ID_LENGTH}",
@@ -27,60 +30,89 @@ IS_SET_ASIDE = "reason NOT IN ('no_duration', 'unknown_channel')"
 
 def screen_channels(staged: DataFrame) -> DataFrame:
     """The channel attributes in staging. A channel whose rows disagree about them is set aside whole."""
-    attributes = _distinct(staged.selectExpr("channel_id", "channel_name", "subscribers_count", "channel_start_date"))
-    rows = with_values(attributes, "subscribers_count", "channel_start_date")
+    attributes = staged.selectExpr(
+        "channel_id", "channel_name", "subscribers_count", "channel_start_date", f"{CUT_CHANNEL_ID} AS _identity"
+    )
+    rows = with_values(_distinct(attributes), "subscribers_count", "channel_start_date")
+    values = "struct(channel_name, subscribers, start_date)"
     return _with_conflicts(
-        _with_reason(rows, {"malformed_channel": RULES["malformed"]}),
-        identity=CUT_CHANNEL_ID,
-        reason="channel_conflict",
-        disagree="min(struct(channel_name, subscribers, start_date)) <> max(struct(channel_name, subscribers, start_date))",
+        _with_reason(rows, "malformed_channel"), attributes, "channel_conflict", f"min({values}) <> max({values})"
     )
 
 
-def screen_videos(staged: DataFrame, dim_channel: DataFrame) -> DataFrame:
+def screen_videos(staged: DataFrame, dim_channel: DataFrame, scratch: Scratch) -> DataFrame:
     """The staged rows with their `channel_key`. Differing rows of one video are all set aside: none is known right."""
-    rows = with_values(_distinct(staged)).join(dim_channel.selectExpr("channel_id", "channel_key"), "channel_id", "left")
-    rules = _rules("malformed", "no_duration", "unknown_channel", "missing_required")
-    return _with_conflicts(_with_reason(rows, rules), CUT_VIDEO_ID)
+    keys = dim_channel.selectExpr("channel_id", "channel_key")
+
+    def judge(rows: DataFrame) -> DataFrame:
+        keyed = lookup_join(rows, keys, "channel_id", "left", spread_by=", ".join(RECORD_COLUMNS), counted_in=staged)
+        return _with_reason(with_values(keyed), "malformed", "no_duration", "unknown_channel", "missing_required")
+
+    return _screen(staged, CUT_VIDEO_ID, judge, scratch)
 
 
-def screen_archive(records: DataFrame) -> DataFrame:
-    """The records of many snapshot dates, for a bulk load. A conflict costs a video only the date on which it occurs."""
-    rows = with_values(_distinct(records.selectExpr(*RECORD_COLUMNS, "snapshot_date")))
-    rules = _rules("malformed", "no_duration", "long_channel_id", "missing_required", "long_video_id")
-    return _with_conflicts(_with_reason(rows, rules), "concat(snapshot_date, video_id)")
+def screen_archive(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """The records of many snapshot dates, for a bulk load. A conflict costs a video only the date that has it."""
 
+    def judge(rows: DataFrame) -> DataFrame:
+        rules = ("malformed", "no_duration", "long_channel_id", "missing_required", "long_video_id")
+        return _with_reason(with_values(rows), *rules)
 
-def rejected_rows(staged: DataFrame) -> DataFrame:
+    dated = records.selectExpr(*RECORD_COLUMNS, "snapshot_date")
+    return _screen(dated, "concat(unix_date(snapshot_date), ' ', video_id)", judge, scratch)
+
+
+def rejected_rows(staged: DataFrame, scratch: Scratch) -> DataFrame:
     """The staged rows that can't become facts whatever core holds, as text, with `reason` and `copies`."""
-    rules = _rules("malformed", "no_duration", "long_channel_id", "missing_required")
-    rows = _with_conflicts(_with_reason(with_values(_distinct(staged)), rules), CUT_VIDEO_ID)
+
+    def judge(rows: DataFrame) -> DataFrame:
+        return _with_reason(with_values(rows), "malformed", "no_duration", "long_channel_id", "missing_required")
+
     # An over-long id still competes for its cut id in the video dimension, but never finds that row again as a fact.
     reason = f"coalesce(reason, IF({RULES['long_video_id']}, 'long_video_id', NULL)) AS reason"
-    return rows.selectExpr(*RECORD_COLUMNS, reason, "copies").where("reason IS NOT NULL")
+    screened = _screen(staged, CUT_VIDEO_ID, judge, scratch)
+    return screened.selectExpr(*RECORD_COLUMNS, reason, "copies").where("reason IS NOT NULL")
+
+
+def _screen(records: DataFrame, identity: str, judge: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
+    """The distinct records with the `reason` that `judge` gives them, or 'conflict' if sound ones share an identity.
 
+    Only a repeated identity can have copies or conflicts, and normally few are repeated. So the identities alone are
+    shuffled first, and as long as the repeated ones fit a broadcast, all other records stay where they are.
+    """
+    rows = records.selectExpr("*", f"{identity} AS _identity")
 
-def _rules(*names: str) -> dict[str, str]:
-    return {name: RULES[name] for name in names}
+    def one_by_one(part: DataFrame) -> DataFrame:
+        return judge(part.selectExpr(*records.columns, "1L AS copies"))
+
+    def together(part: DataFrame) -> DataFrame:
+        return _with_conflicts(judge(_distinct(part)), rows, "conflict", "count(*) > 1")
+
+    repeated, measured = scratch.keep_measured(rows.groupBy("_identity").count().where("count > 1"), ids="count(*)")
+    if not measured["ids"]:
+        return one_by_one(rows)
+    if not fits_broadcast(repeated):
+        return together(rows)
+    return one_by_one(rows.join(repeated, "_identity", "left_anti")).unionByName(
+        together(rows.join(repeated, "_identity", "left_semi"))
+    )
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
 
 
-def _with_reason(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in rules.items())
+def _with_reason(rows: DataFrame, *rules: str) -> DataFrame:
+    cases = " ".join(f"WHEN {RULES[rule]} THEN '{rule}'" for rule in rules)
     return rows.selectExpr("*", f"CASE {cases} END AS reason")
 
 
-def _with_conflicts(rows: DataFrame, identity: str, reason: str = "conflict", disagree: str = "count(*) > 1") -> DataFrame:
-    # Aggregating and joining back, unlike a window, doesn't gather the rows of an id that is repeated endlessly.
-    identified = rows.selectExpr("*", f"{identity} AS _identity")
-    conflicts = (
-        identified.where("reason IS NULL").groupBy("_identity").agg(F.expr(f"{disagree} AS _conflict")).where("_conflict")
+def _with_conflicts(judged: DataFrame, records: DataFrame, reason: str, disagree: str) -> DataFrame:
+    """Give `reason` to the sound rows of every `_identity` over which the aggregate `disagree` holds."""
+    conflicts = judged.where("reason IS NULL").groupBy("_identity").agg(F.expr(f"{disagree} AS _conflict"))
+    marked = lookup_join(
+        judged, conflicts.where("_conflict"), "_identity", "left", spread_by=", ".join(records.columns), counted_in=records
     )
-    return (
-        identified.join(conflicts, "_identity", "left")
-        .withColumn("reason", F.expr(f"coalesce(reason, IF(_conflict, '{reason}', NULL))"))
-        .selectExpr(*rows.columns)
+    return marked.selectExpr(
+        "* EXCEPT (_identity, _conflict, reason)", f"coalesce(reason, IF(_conflict, '{reason}', NULL)) AS reason"
     )

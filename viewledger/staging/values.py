@@ -29,12 +29,13 @@ def with_values(records: DataFrame, *text_columns: str) -> DataFrame:
     """
     conversions = {text: CONVERSIONS[text] for text in text_columns or CONVERSIONS}
     values = F.struct(*(convert(text) for text, (_, convert) in conversions.items()))
-    malformed = ", ".join(
-        f"IF({text} IS NOT NULL AND {value} IS NULL, '{text}', NULL)" for text, (value, _) in conversions.items()
-    )
+    malformed = {text: f"{text} IS NOT NULL AND {value} IS NULL" for text, (value, _) in conversions.items()}
+    names = ", ".join(f"IF({condition}, '{text}', NULL)" for text, condition in malformed.items())
     # Under a generator, the optimizer can't copy the regular expressions into every filter that uses a value.
     converted = records.select("*", F.inline(F.array(values)).alias(*(value for value, _ in conversions.values())))
-    return converted.selectExpr("*", f"nullif(concat_ws(',', {malformed}), '') AS malformed_columns")
+    return converted.selectExpr(
+        "*", f"IF({' OR '.join(malformed.values())}, concat_ws(',', {names}), NULL) AS malformed_columns"
+    )
 
 
 def typed_records(records: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from viewledger.streaming.runner import CATCH_UP, Pace, checkpointed, merge_batc
 
 # How long after its channel page a fetch may still deliver videos.
 FETCH_MINUTES = 20
+# A stream can't be counted in advance, so every fetch is spread over this many slices of the join.
+FETCH_SLICES = 8
 
 ENRICHED_VIDEOS = Table(
     "enriched_videos",
@@ -56,9 +58,14 @@ def enrich_videos(spark: SparkSession, landing: str, root: str, pace: Pace = CAT
         parse_channel_pages(read_landing(spark, landing, CHANNEL_PAGES, pace))
         .where("problem IS NULL")
         .selectExpr("fetch_id", "fetched_at AS started_at", "channel_id", "channel_name", "subscribers_count")
+        .selectExpr("*", f"explode(sequence(0, {FETCH_SLICES - 1})) AS slice")
     )
-    pages = parse_video_pages(read_landing(spark, landing, VIDEO_PAGES, pace)).where("problem IS NULL")
-    matched = pages.join(channels, "fetch_id").where(
+    pages = (
+        parse_video_pages(read_landing(spark, landing, VIDEO_PAGES, pace))
+        .where("problem IS NULL")
+        .selectExpr("*", f"pmod(hash(request_id), {FETCH_SLICES}) AS slice")
+    )
+    matched = pages.join(channels, ["fetch_id", "slice"]).where(
         f"fetched_at BETWEEN started_at AND started_at + INTERVAL {FETCH_MINUTES} MINUTES"
     )
     enriched = video_items(matched).selectExpr(*ENRICHED_VIDEOS.columns)
