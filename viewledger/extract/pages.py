@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from viewledger.operators.strict_json import with_json_object
+from viewledger.schemas import CHANNEL_PAGES, PLAYLIST_PAGES, VIDEO_PAGES
+from viewledger.sources.folder import Tables
 
 # The parts of each response that are read. Other keys are ignored.
 CHANNEL_ITEM_SHAPE = (
@@ -90,6 +92,15 @@ def parse_video_pages(responses: DataFrame, with_tags: bool = False) -> DataFram
     )
 
 
+def parse_all_pages(source: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The parsed channel, playlist and video pages."""
+    return (
+        parse_channel_pages(source.read(CHANNEL_PAGES)),
+        parse_playlist_pages(source.read(PLAYLIST_PAGES)),
+        parse_video_pages(source.read(VIDEO_PAGES)),
+    )
+
+
 def video_items(video_pages: DataFrame) -> DataFrame:
     """One row per video of the sound pages: the page's columns, `item_no` from 1, and the video's fields as text."""
     page_columns = [name for name in video_pages.columns if name not in ("videos", "problem")]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.defaults import FETCHED_DATE
 from viewledger.extract import listings, pages, snapshot
 from viewledger.schemas import CHANNEL_PAGES, CHANNEL_SCOPE, PLAYLIST_PAGES, VIDEO_PAGES
-from viewledger.sources.folder import Tables
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.scratch import keep, new_folder
 from viewledger.sources.store import Store, open_tables
@@ -45,7 +44,7 @@ def flatten_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response that can't be used, from all three endpoints, with the reason."""
-    channels, playlists, videos = _parse_all(open_tables(spark, data_dir))
+    channels, playlists, videos = pages.parse_all_pages(open_tables(spark, data_dir))
     return (
         pages.broken_pages(channels, "channels")
         .union(pages.broken_pages(playlists, "playlists"))
@@ -56,7 +55,7 @@ def broken_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch succeeded, where it failed, and how many listed videos came without details."""
     source = open_tables(spark, data_dir)
-    return snapshot.judge_fetches(source.read(CHANNEL_SCOPE), *_parse_all(source))
+    return snapshot.judge_fetches(source.read(CHANNEL_SCOPE), *pages.parse_all_pages(source))
 
 
 def plan_video_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +66,3 @@ def plan_video_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def playlist_token_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each fetch's page tokens, to find lost pages, loops and unfinished listings."""
     return listings.token_chain(pages.parse_playlist_pages(open_tables(spark, data_dir).read(PLAYLIST_PAGES)))
-
-
-def _parse_all(source: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        pages.parse_channel_pages(source.read(CHANNEL_PAGES)),
-        pages.parse_playlist_pages(source.read(PLAYLIST_PAGES)),
-        pages.parse_video_pages(source.read(VIDEO_PAGES)),
-    )

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.errors import EmptyExtract
-from viewledger.extract.pages import (
-    broken_pages,
-    parse_channel_pages,
-    parse_playlist_pages,
-    parse_video_pages,
-    video_items,
-)
+from viewledger.extract.pages import broken_pages, parse_all_pages, video_items
 from viewledger.operators.lookup import lookup_join
-from viewledger.schemas import CHANNEL_PAGES, CHANNEL_SCOPE, PLAYLIST_PAGES, RECORD_COLUMNS, VIDEO_PAGES, Table
+from viewledger.schemas import CHANNEL_SCOPE, RECORD_COLUMNS, Table
+from viewledger.session import run_together
 from viewledger.sources.folder import Tables
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.scratch import Scratch
@@ -98,9 +94,10 @@ def extract_snapshot(source: Tables, archive: RawArchive, run_date: date) -> int
     A fetch counts whole or not at all. The outcome of every fetch is kept beside the raw file, in `fetch_report`.
     """
     with Scratch(source.spark) as scratch:
-        channels = parse_channel_pages(source.read(CHANNEL_PAGES))
-        playlists = parse_playlist_pages(source.read(PLAYLIST_PAGES))
-        videos = scratch.keep(parse_video_pages(source.read(VIDEO_PAGES)))
+        # Parsing is most of the work, so each body is parsed once.
+        channels, playlists, videos = run_together(
+            source.spark, (partial(scratch.keep, pages) for pages in parse_all_pages(source))
+        )
         report = archive.store.write(
             FETCH_REPORT,
             judge_fetches(source.read(CHANNEL_SCOPE), channels, playlists, videos),

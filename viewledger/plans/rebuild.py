@@ -17,7 +17,7 @@ from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, QUARANTINE
 from viewledger.session import run_together
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
-from viewledger.staging.screening import screen_archive
+from viewledger.staging.screening import compacted, screen_archive
 
 
 def rebuild_core(records: DataFrame, warehouse: Store) -> None:
@@ -27,7 +27,7 @@ def rebuild_core(records: DataFrame, warehouse: Store) -> None:
     """
     draft = partial(warehouse.draft, all_dates=True)
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep(screen_archive(records, scratch))
+        screened = scratch.keep(compacted(screen_archive(records, scratch)))
         kept = screened.where("reason IS NULL")
         channels, rejects = run_together(
             warehouse.spark,

@@ -40,7 +40,10 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], **others: DataFrame) ->
             '{check.comparison}' AS comparison, double({check.threshold}) AS threshold)"""
         for check in checks
     )
-    report = rows.sparkSession.sql(f"SELECT array({measured}) AS checks FROM {{rows}}", rows=rows, **others)
+    if others:
+        report = rows.sparkSession.sql(f"SELECT array({measured}) AS checks FROM {{rows}}", rows=rows, **others)
+    else:
+        report = rows.selectExpr(f"array({measured}) AS checks")
     return report.selectExpr("inline(checks)").selectExpr("check_name", "value", f"{holds()} AS passed")
 
 

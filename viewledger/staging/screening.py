@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewledger.operators.lookup import fits_broadcast, lookup_join
 from viewledger.schemas import CHANNEL_ID_LENGTH, RECORD_COLUMNS, VIDEO_ID_LENGTH
 from viewledger.sources.scratch import Scratch
-from viewledger.staging.values import CUT_CHANNEL_ID, CUT_VIDEO_ID, with_values
+from viewledger.staging.values import CONVERSIONS, CUT_CHANNEL_ID, CUT_VIDEO_ID, with_values
 
 RULES = {
     "malformed": "malformed_columns IS NOT NULL",
@@ -74,6 +74,13 @@ def rejected_rows(staged: DataFrame, scratch: Scratch) -> DataFrame:
     return screened.selectExpr(*RECORD_COLUMNS, reason, "copies").where("reason IS NOT NULL")
 
 
+def compacted(screened: DataFrame) -> DataFrame:
+    """Screened rows made cheaper to write: a row that may enter needs its values, but not the text they came from."""
+    return screened.withColumns(
+        {text: F.expr(f"IF(reason IS NULL, NULL, {text})") for text in CONVERSIONS if text in screened.columns}
+    )
+
+
 def _screen(records: DataFrame, identity: str, judge: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
     """The distinct records with the `reason` that `judge` gives them, or 'conflict' if sound ones share an identity.
 

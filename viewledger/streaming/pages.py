@@ -1,6 +1,6 @@
 """Jobs on the streams of logged API pages.
 
-By default no page is ever too late, so Spark keeps every request in its state. These jobs are meant to follow one
+No page is ever too late, so Spark keeps every request in its state. These jobs are meant to follow one
 day's extraction: give each day its own landing folder and root, and the state ends with it.
 """
 
@@ -16,7 +16,7 @@ from viewledger.extract.api import TRANSIENT_STATUSES
 from viewledger.extract.pages import parse_channel_pages, parse_video_pages, video_items
 from viewledger.schemas import CHANNEL_PAGES, PLAYLIST_PAGES, VIDEO_PAGES, Table
 from viewledger.sources.store import Draft, Store
-from viewledger.streaming.runner import CATCH_UP, Pace, checkpointed, merge_batches, read_landing
+from viewledger.streaming.runner import CATCH_UP, Pace, checkpointed, merge_batches, read_landing, state_on_disk
 
 # How long after its channel page a fetch may still deliver videos.
 FETCH_MINUTES = 20
@@ -69,7 +69,8 @@ def enrich_videos(spark: SparkSession, landing: str, root: str, pace: Pace = CAT
         f"fetched_at BETWEEN started_at AND started_at + INTERVAL {FETCH_MINUTES} MINUTES"
     )
     enriched = video_items(matched).selectExpr(*ENRICHED_VIDEOS.columns)
-    return checkpointed(enriched, root, pace).start(f"{root}/{ENRICHED_VIDEOS.name}", format="parquet")
+    with state_on_disk(spark, pace):
+        return checkpointed(enriched, root, pace).start(f"{root}/{ENRICHED_VIDEOS.name}", format="parquet")
 
 
 def read_enriched_videos(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +93,8 @@ def watch_error_rates(spark: SparkSession, landing: str, root: str, pace: Pace =
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _MINUTE_COUNTS.items()))
         .selectExpr("endpoint", "window.start AS window_start", *_MINUTE_COUNTS)
     )
-    return merge_batches(minutes, root, pace, _merge_minutes, ERROR_RATES)
+    with state_on_disk(spark, pace):
+        return merge_batches(minutes, root, pace, _merge_minutes, ERROR_RATES)
 
 
 def _merge_minutes(store: Store, changed: DataFrame) -> list[Draft]:

@@ -98,7 +98,8 @@ def upsert_facts(spark: SparkSession, landing: str, root: str, pace: Pace = CATC
 
 def track_channels(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `live_channels`: each channel's newest name and subscribers, which a late file can't overwrite."""
-    stream = read_landing(spark, landing, EXTRACTS, pace)
+    columns = ("channel_id", "channel_name", "subscribers_count", "channel_start_date", *_FILE)
+    stream = read_landing(spark, landing, EXTRACTS, pace).selectExpr(*columns)
     return merge_batches(stream, root, pace, _merge_channels, LIVE_CHANNELS)
 
 
@@ -116,7 +117,8 @@ def check_files(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH
 
 def track_videos(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `video_activity`: which videos are present, vanished or back, and their latest gain in views."""
-    stream = read_landing(spark, landing, EXTRACTS, pace)
+    columns = ("video_id", "snapshot_date", "duration_iso", "view_count")
+    stream = read_landing(spark, landing, EXTRACTS, pace).selectExpr(*columns)
     return merge_batches(stream, root, pace, _merge_activity, RUN_DATES, VIDEO_ACTIVITY)
 
 
@@ -145,9 +147,8 @@ def _merge_facts(store: Store, batch: DataFrame) -> list[Draft]:
 
 
 def _merge_channels(store: Store, batch: DataFrame) -> list[Draft]:
-    attributes = batch.selectExpr("channel_id", "channel_name", "subscribers_count", "channel_start_date", *_FILE)
     arrived = (
-        with_values(attributes.distinct(), "subscribers_count", "channel_start_date")
+        with_values(batch.distinct(), "subscribers_count", "channel_start_date")
         .where("malformed_columns IS NULL")
         .selectExpr(
             *("channel_id", "channel_name", "extracted_at"),
@@ -176,8 +177,10 @@ def _merge_totals(store: Store, batch: DataFrame) -> list[Draft]:
         "duration_seconds > 0 AS has_duration",
     )
     dates = _dates(batch)
-    known = store.read(CURRENT_RECORDS, dates).union(CURRENT_RECORDS.conform(arrived))
-    records = store.draft(CURRENT_RECORDS, current_files(known).distinct())
+    stored = store.read(CURRENT_RECORDS, dates)
+    files = stored.selectExpr(*_FILE).union(batch.selectExpr(*_FILE))
+    current = current_files(stored.union(CURRENT_RECORDS.conform(arrived)), among=files)
+    records = store.draft(CURRENT_RECORDS, current.distinct())
     totals = (
         store.read_draft(records)
         .where("has_duration")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,13 +17,19 @@ from viewledger.sources.folder import Tables
 from viewledger.sources.scratch import new_folder
 from viewledger.sources.store import Draft, Store
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
-    """A job looks for new files `every` so often ('1 minute'), or by default takes what has landed and then ends."""
+    """A job looks for new files `every` so often ('1 minute'), or by default takes what has landed and then ends.
+
+    Where Spark keeps a job's state, `state_partitions` is fixed by the job's first start; the default is one per core.
+    """
 
     every: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -42,6 +49,27 @@ def checkpointed(stream: DataFrame, root: str, pace: Pace) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, where it isn't limited by the executors' heap."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(pace.state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    former = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def merge_batches(
     stream: DataFrame, root: str, pace: Pace, merge: Callable[[Store, DataFrame], Sequence[Draft]], *tables: Table
 ) -> StreamingQuery:
