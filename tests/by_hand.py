@@ -145,7 +145,8 @@ class Core:
         def at_least(rows, column, bound):
             return min((row[column] for row in rows.values() if row[column] is not None), default=-1) >= bound
 
-        stamps = [(row["dwh_loaded_at"], row["dwh_updated_at"]) for row in (*self.channels.values(), *self.videos.values())]
+        dimension_rows = (*self.channels.values(), *self.videos.values())
+        stamps = [(row["dwh_loaded_at"], row["dwh_updated_at"]) for row in dimension_rows]
         return (
             all(row["channel_name"] is not None for row in self.channels.values())
             and at_least(self.channels, "subscribers_count", 10_000)

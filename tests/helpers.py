@@ -120,7 +120,8 @@ def response(items, **more):
 
 
 def arrow(table, rows):
-    return pa.Table.from_pylist(list(rows), pa.schema({name: ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark, table, rows):
@@ -156,7 +157,8 @@ def assert_same_rows(actual, expected):
     """Compare lists of dictionaries in any order, counting repeats, with floats equal to nine digits."""
 
     def sort_key(row):
-        return [repr(float(f"{value:.6g}") + 0 if isinstance(value, float) else str(value)) for _, value in sorted(row.items())]
+        values = (row[name] for name in sorted(row))
+        return [(value is None, f"{value + 0:.6g}" if isinstance(value, float) else str(value)) for value in values]
 
     def equal(left, right):
         if isinstance(left, float) and isinstance(right, float):
@@ -172,5 +174,5 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, sql, folder):
     """The DataFrame has the statement's columns, in order and of the same types, and its rows."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

@@ -11,7 +11,9 @@ from datetime import date, timedelta
 from tests.helpers import DAY, channel, channel_item, fact, playlist_item, record, utc, video, video_item
 from viewledger import schemas
 
-TEXTS = ["Plain", "plain", " plain ", "", "null", 'a "b" \\ c', "two\nlines\r\n", "é", "é", "😀", "￮", "x" * 3000]
+TEXTS = ["Plain", "plain", " plain ", "", "null", 'a "b" \\ c', "two\nlines\r\n"]
+# One letter in two Unicode forms, and two characters that UTF-16 sorts in the opposite order to their code points.
+TEXTS += ["\u00e9", "e\u0301", "\U0001f600", "\uffee", "x" * 3000]
 COUNTS = [None, "0", " 12 ", "+7", "-3", "007", "", "12x", "1.5", "１２", "\t1", "1\n", "9" * 19, "3000000000"]
 INSTANTS = [
     None,
@@ -26,7 +28,8 @@ INSTANTS = [
     "2026-02-01",
     "",
 ]
-DURATIONS = [None, "P0D", "PT0S", "P1W2DT3H4M5S", "PT2147483647S", "PT2147483648S", "P", "PT", "P1DT", "P1M", "pt1s", ""]
+DURATIONS = [None, "P0D", "PT0S", "P1W2DT3H4M5S", "PT2147483647S"]
+DURATIONS += ["PT2147483648S", "P", "PT", "P1DT", "P1M", "pt1s", ""]
 TAGS = ["Spark", " spark ", "SPARK\t", "ÉTÉ", "ete", "", " ", None, "ΟΔΟΣ", "İz"]
 CHANNEL_KEYS = [-5, *range(1, 24), 2**40]
 ORPHAN_CHANNEL, ORPHAN_VIDEO = 2**41, 2**42
@@ -43,7 +46,9 @@ def tables(seed):
         schemas.EXTRACTS: _extracts(chance),
         schemas.CHANNEL_SCOPE: [{"channel_id": f"c{chance.randrange(45)}"} for _ in range(90)],
         schemas.CHANNEL_PAGES: [_channel_page(chance, fetch) for fetch in range(60)],
-        schemas.PLAYLIST_PAGES: _logged(chance, [page for fetch in range(62) for page in _playlist_pages(chance, fetch)]),
+        schemas.PLAYLIST_PAGES: _logged(
+            chance, [page for fetch in range(62) for page in _playlist_pages(chance, fetch)]
+        ),
         schemas.VIDEO_PAGES: _logged(chance, [_video_page(chance, chance.randrange(62)) for _ in range(120)]),
         schemas.QUALITY_RULES: [_rule(chance, rule_id) for rule_id in range(150)],
     }
@@ -69,7 +74,8 @@ def _channel(chance, key):
 
 
 def _video(chance, key):
-    borders = [utc(2026, 1, 29), utc(2026, 1, 29, 0, 0, 0, 1), utc(2026, 2, 15), utc(2026, 3, 1), utc(1969, 12, 31, 23, 30)]
+    borders = [utc(2026, 1, 29), utc(2026, 1, 29, 0, 0, 0, 1), utc(2026, 2, 15), utc(2026, 3, 1)]
+    borders.append(utc(1969, 12, 31, 23, 30))
     usual = utc(2026, 2, 28) - timedelta(seconds=chance.randrange(10**7))
     return video(
         key,
@@ -103,7 +109,8 @@ def _facts(chance, known):
 def _records(chance, count):
     rows = []
     for number in chance.sample(range(int(count * 1.2)), count):
-        owner = _sometimes(chance, 0.03, ["c" * 24, "c" * 24 + "x", "d" * 30, "C1"], f"c{number % 30 if number % 3 else 1}")
+        usual_owner = f"c{number % 30 if number % 3 else 1}"
+        owner = _sometimes(chance, 0.03, ["c" * 24, "c" * 24 + "x", "d" * 30, "C1"], usual_owner)
         row = record(_sometimes(chance, 0.08, ["v1", "V1", "v" * 11, "v" * 12, f"{number:012}"], f"v{number}"), owner)
         row["view_count"] = str(chance.randrange(300))
         for column, share, odd in (
@@ -176,9 +183,12 @@ def _playlist_pages(chance, fetch):
 def _video_page(chance, fetch):
     items = [video_item(f"v{chance.randrange(200)}") for _ in range(chance.choice([0, 1, 3, 12]))]
     for item in items:
-        item["snippet"] |= {"title": chance.choice([*TEXTS, '"title": 5']), "tags": chance.sample(TAGS, chance.randrange(4))}
+        item["snippet"]["title"] = chance.choice([*TEXTS, '"title": 5'])
+        item["snippet"]["tags"] = chance.sample(TAGS, chance.randrange(4))
         item["statistics"] = {
-            name: _sometimes(chance, 0.2, COUNTS, count) for name, count in item["statistics"].items() if chance.random() < 0.8
+            name: _sometimes(chance, 0.2, COUNTS, count)
+            for name, count in item["statistics"].items()
+            if chance.random() < 0.8
         }
         item["localized"] = _sometimes(chance, 0.1, [{"title": 5, "tags": [1]}], {})
     return {"fetch_id": fetch, **_response(chance, items, 0.12)}

@@ -18,7 +18,8 @@ def call(spark, capsys):
 def test_from_existing_tables_to_a_published_mart(spark, call, small_dir, tmp_path):
     warehouse = tmp_path / "warehouse"
     assert call("import-core", "--data", small_dir, "--warehouse", warehouse) == (0, "")
-    status, output = call("daily", "2026-03-08", "--pages", small_dir, "--raw", tmp_path / "raw", "--warehouse", warehouse)
+    places = ("--pages", small_dir, "--raw", tmp_path / "raw", "--warehouse", warehouse)
+    status, output = call("daily", "2026-03-08", *places)
     assert (status, [json.loads(line)["status"] for line in output.splitlines()]) == (0, ["ok"] * 8)
     assert "total_views" in call("mart", "mart_channel_top_views", "--warehouse", warehouse)[1]
     call("query", "channel_top_videos", "--data", warehouse, "--date", "2026-03-08", "--output", tmp_path / "top")

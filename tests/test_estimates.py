@@ -6,8 +6,18 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_same_rows, channel, fact, read_rows, rows_of, run_sql, utc, video
-from tests.helpers import write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    channel,
+    fact,
+    read_rows,
+    rows_of,
+    run_sql,
+    utc,
+    video,
+    write_tables,
+)
 from viewledger.analytics import sketches
 from viewledger.analytics.queries import approx_distinct_videos, approx_view_quantiles
 from viewledger.analytics.sql import EXACT_DISTINCT_COUNTS, SORTED_VIEWS
@@ -82,7 +92,8 @@ def test_segments_are_settled_and_close_to_the_best(spark, filled_dir):
     points, segments = found[list(FEATURES)].to_numpy(), found["segment"].to_numpy()
 
     def to_means(labels):
-        return squared_distances(points, np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)]))
+        means = [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+        return squared_distances(points, np.array(means))
 
     def cost_from(seed):
         distances = squared_distances(points, np.random.default_rng(seed).choice(points, 4, replace=False))
@@ -97,7 +108,8 @@ def test_segments_are_settled_and_close_to_the_best(spark, filled_dir):
 
 def test_alike_channels_have_no_spread_and_no_power_law(spark, tmp_path):
     keys = (1, 2, 3)
-    folder = write_tables(tmp_path, {DIM_CHANNEL: [channel(key) for key in keys], FACTS: [fact(key, key) for key in keys]})
+    tables = {DIM_CHANNEL: [channel(key) for key in keys], FACTS: [fact(key, key) for key in keys]}
+    folder = write_tables(tmp_path, tables)
     assert {row[1:] for row in queries.channel_segments(spark, folder).collect()} == {(0, 0, 0, 0)}
     assert {row[3:] for row in queries.views_by_subscribers_fit(spark, folder).collect()} == {(None, None, None)}
 
@@ -184,7 +196,8 @@ def test_upload_chances_rank_publishers_first_and_ignore_the_future(spark, sampl
     assert (np.sign(did[:, None] - did_not[None]).mean() + 1) / 2 >= 0.7
 
     def change(row):
-        return row | {"published_at": utc(2026, 2, 15), "channel_key": 1} if row["published_at"] >= utc(2026, 2, 15) else row
+        cutoff = utc(2026, 2, 15)
+        return row | {"published_at": cutoff, "channel_key": 1} if row["published_at"] >= cutoff else row
 
     again = queries.predict_channel_uploads(spark, altered(sample_dir, tmp_path, DIM_VIDEO, change))
     assert sorted(again.drop("did_publish").collect()) == sorted(outlook.drop("did_publish").collect())

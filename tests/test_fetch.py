@@ -38,12 +38,14 @@ def made_up_api(endpoint, parameters):
 
 def test_fetched_pages_extract_to_every_video_of_the_sound_channels(spark, tmp_path):
     send_with_tasks(__name__, record.__module__)
-    scope = frame(spark, CHANNEL_SCOPE, [{"channel_id": name} for name in [*VIDEO_COUNTS, "large", "unknown", "silent"]])
+    tracked = [*VIDEO_COUNTS, "large", "unknown", "silent"]
+    scope = frame(spark, CHANNEL_SCOPE, [{"channel_id": name} for name in tracked])
     log, archive = Store(spark, tmp_path / "pages"), RawArchive(spark, tmp_path / "raw")
     fetch_pages(scope, Api(made_up_api, first_wait_seconds=0), log, connections=3)
     extract_snapshot(log, archive, DAY)
 
-    expected = [record(f"{name}{number}", name) for name in ("large", "looping") for number in range(VIDEO_COUNTS[name])]
+    sound = ("large", "looping")
+    expected = [record(f"{name}{number}", name) for name in sound for number in range(VIDEO_COUNTS[name])]
     assert_same_rows(rows_of(archive.read(DAY)), expected)
     assert (log.read(PLAYLIST_PAGES).count(), log.read(VIDEO_PAGES).count()) == (5 + 1 + 2 + 2 + 1, 4 + 2 + 1)
     assert {row.channel_id: row.outcome for row in archive.store.read(FETCH_REPORT).collect()} == {

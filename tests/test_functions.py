@@ -47,7 +47,7 @@ def test_parsers_agree_with_plain_python_on_mutated_text(spark, parse, convert,
 def test_ratio_rounds_the_exact_quotient_half_away_from_zero(spark):
     chance = random.Random(0)
     pairs = [(29, 2000), (-29, 2000), (29, -2000), (49_999_996, 10**11), (2**63 - 1, 1), (1, 2**63 - 1), (0, 5)]
-    pairs += [(half * scale + nudge, 2000 * scale) for half in (1, 777) for scale in (7, 10**11) for nudge in (-1, 0, 1)]
+    pairs += [(half * size + off, 2000 * size) for half in (1, 777) for size in (7, 10**11) for off in (-1, 0, 1)]
     pairs += [(chance.randrange(-(10**9), 10**9), chance.randrange(1, 10**10)) for _ in range(300)]
 
     def exact(top, bottom):
@@ -85,7 +85,6 @@ def test_dates_and_hours_are_those_of_utc(spark):
 
 
 def test_bucket_limits_are_exclusive_and_null_is_in_the_last_bucket(spark):
-    assert evaluate(spark, DURATION_BUCKETS.of("x"), "int", [179, 180, 1799, 1800, None]) == [
-        *("0-3 min", "3-7 min", "15-30 min", "30+ min", "30+ min")
-    ]
+    lengths = evaluate(spark, DURATION_BUCKETS.of("x"), "int", [179, 180, 1799, 1800, None])
+    assert lengths == ["0-3 min", "3-7 min", "15-30 min", "30+ min", "30+ min"]
     assert evaluate(spark, SIZE_BUCKETS.of("x"), "bigint", [999_999, 10**6, 10**7, None]) == SIZE_BUCKETS.labels

@@ -61,7 +61,7 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, as_if_huge, monkeypatch, how)
     table = spark.range(25_000).selectExpr("id AS key", "-id AS value")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = lookup.lookup_join(rows, table, "key", how, spread_by="id")
+        joined = lookup.lookup_join(rows, table, "key", how, spread_by=["id"])
         tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -31,7 +31,7 @@ def test_drafts_go_live_together_and_only_at_the_commit(spark, tmp_path):
     store.create([DIM_CHANNEL, DIM_VIDEO])
     drafts = store.draft(DIM_CHANNEL, channels(spark, 1)), store.draft(DIM_VIDEO, frame(spark, DIM_VIDEO, [video()]))
     before = Store(spark, tmp_path)
-    store.commit(*drafts, loaded="today")
+    store.commit(*drafts, notes={"loaded": "today"})
     after = open_tables(spark, tmp_path)
     assert (before.read(DIM_CHANNEL).count(), before.read(DIM_VIDEO).count(), before.note("loaded")) == (0, 0, None)
     assert (after.read(DIM_CHANNEL).count(), after.read(DIM_VIDEO).count(), after.note("loaded")) == (1, 1, "today")
@@ -82,7 +82,7 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 def test_the_latest_of_many_commits_is_found(spark, tmp_path):
     store = Store(spark, tmp_path)
     for number in range(40):
-        store.commit(number=number)
+        store.commit(notes={"number": number})
         assert Store(spark, tmp_path).note("number") == number
 
 
@@ -95,7 +95,7 @@ def test_conform_fills_absent_columns_but_keeps_supplied_nulls(spark):
 
 def test_scratch_lies_in_the_shared_folder_and_is_removed_after_its_block(spark):
     with Scratch(spark) as scratch:
-        kept, measured = scratch.keep_measured(spark.range(4), total="sum(id)")
+        kept, measured = scratch.keep_measured(spark.range(4), {"total": "sum(id)"})
         folder = Path(kept.inputFiles()[0].removeprefix("file://")).parent
         assert (kept.count(), measured, str(folder.parent)) == (4, {"total": 6}, shared_folder(spark))
     assert not folder.exists()

@@ -1,92 +1,89 @@
 """The history that the dimensions overwrite, recovered from raw records. All functions take one file per date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.functions.scores import growth
 from viewledger.operators.run_dates import run_calendar
 from viewledger.staging.values import with_values
 
 # The kind of change that each watched column stands for.
-WATCHED = {"title": "title", "duration": "duration_iso", "channel": "channel_id"}
+WATCHED = {"title": "title", "duration_iso": "duration", "channel_id": "channel"}
 
-# Sets of dates are bit masks. One mask spans this many comparisons, and shares its first date with the mask before.
+# A set of archived dates is a bit mask. One mask spans this many dates, after a bit 0 for the date before them.
 _SPAN = 62
 
 
 def day_changes(records: DataFrame) -> DataFrame:
     """The videos added, removed, retitled, recut or moved between each archived date and the one before.
 
-    A video can have several rows on a date, so what is compared is its set of values. The sets are never built: they
-    differ exactly if some value is there on one of the two dates only.
+    A video can have several rows on a date, so what is compared is its set of values. Those sets are never built. They
+    differ exactly if some value is there on only one of the two dates, so it is enough to know each value's dates.
     """
-    spans = f"array_distinct(array(run_no div {_SPAN}, (run_no - 1) div {_SPAN}))"
-    # At most two rows per calendar day.
-    bits = F.broadcast(
-        run_calendar(records)
-        .selectExpr("*", f"explode({spans}) AS span")
-        .selectExpr("snapshot_date", "previous_date", "span", f"shiftleft(1L, int(run_no - span * {_SPAN})) AS bit")
+    bits = F.broadcast(_date_bits(records))
+    value_dates = (
+        records.join(bits, "snapshot_date")
+        # Most videos never change, so their whole history is one row before it is split by column.
+        .groupBy("video_id", "span", *WATCHED)
+        .agg(F.bit_or("bit").alias("dates"))
+        .unpivot(["video_id", "span", "dates"], list(WATCHED), "watched", "value")
+        .groupBy("video_id", "span", "watched", "value")
+        .agg(F.bit_or("dates").alias("dates"))
+    )
+    # Shifting a mask by one lines every date up with the one before it.
+    flips = F.col("dates").bitwiseXOR(F.shiftleft("dates", 1))
+    present, was_present = F.bit_or("dates"), F.shiftleft(F.bit_or("dates"), 1)
+    changes = value_dates.groupBy("video_id", "span").agg(
+        present.bitwiseAND(F.bitwise_not(was_present)).alias("added"),
+        was_present.bitwiseAND(F.bitwise_not(present)).alias("removed"),
+        *(
+            F.bit_or(F.when(F.col("watched") == column, flips)).bitwiseAND(present).bitwiseAND(was_present).alias(kind)
+            for column, kind in WATCHED.items()
+        ),
     )
-    changes = {
-        "added": "present & ~(present << 1)",
-        "removed": "~present & (present << 1)",
-        **{kind: f"{kind} & present & (present << 1)" for kind in WATCHED},
-    }
     return (
-        # Most videos never change, so their whole history is one row before it is split by kind.
-        records.join(bits, "snapshot_date")
-        .groupBy("video_id", "span", *WATCHED.values())
-        .agg(F.expr("bit_or(bit) AS dates"))
-        .selectExpr("video_id", "span", "dates", f"{_stack(WATCHED)} AS (kind, value)")
-        .groupBy("video_id", "span", "kind", "value")
-        .agg(F.expr("bit_or(dates) AS dates"))
-        .groupBy("video_id", "span")
-        .agg(
-            F.expr("bit_or(dates) AS present"),
-            *(F.expr(f"bit_or(IF(kind = '{kind}', dates ^ (dates << 1), 0)) AS {kind}") for kind in WATCHED),
-        )
-        .selectExpr("video_id", "span", f"{_stack(changes)} AS (change_kind, dates)")
+        changes.unpivot(["video_id", "span"], None, "change_kind", "dates")
         .join(bits, "span")
         .where("bit > 1 AND dates & bit <> 0")
-        .selectExpr("snapshot_date", "video_id", "change_kind", "previous_date")
+        .select("snapshot_date", "video_id", "change_kind", "previous_date")
     )
 
 
+def _date_bits(records: DataFrame) -> DataFrame:
+    """Each date's `span` and `bit`. The last date of a span is also bit 0 of the next, so has two rows."""
+    spans = F.expr(f"array_distinct(array(run_no div {_SPAN}, (run_no - 1) div {_SPAN}))")
+    bit = F.expr(f"shiftleft(1L, int(run_no - span * {_SPAN}))")
+    return run_calendar(records).withColumn("span", F.explode(spans)).withColumn("bit", bit)
+
+
 def title_history(records: DataFrame) -> DataFrame:
     """Each video's successive titles with the dates for which they held. A title that comes back is a new version."""
-    over_days = "OVER (PARTITION BY video_id ORDER BY snapshot_date)"
+    days = Window.partitionBy("video_id").orderBy("snapshot_date")
+    versions = Window.partitionBy("video_id").orderBy("version_no")
     return (
         records.where("title IS NOT NULL")
         .groupBy("video_id", "snapshot_date")
-        .agg(F.expr("max(title) AS title"))
-        .selectExpr("*", f"NOT title <=> lag(title) {over_days} AS changed")
-        .selectExpr("*", f"int(count_if(changed) {over_days}) AS version_no")
+        .agg(F.max("title").alias("title"))
+        .withColumn("changed", ~F.col("title").eqNullSafe(F.lag("title").over(days)))
+        .withColumn("version_no", F.count_if("changed").over(days).cast("int"))
         .groupBy("video_id", "version_no", "title")
-        .agg(F.expr("min(snapshot_date) AS valid_from"), F.expr("count(*) AS snapshots"))
-        .selectExpr(
-            *("video_id", "version_no", "title", "valid_from"),
-            "lead(valid_from) OVER (PARTITION BY video_id ORDER BY version_no) AS valid_to",
-            "snapshots",
-        )
+        .agg(F.min("snapshot_date").alias("valid_from"), F.count("*").alias("snapshots"))
+        .withColumn("valid_to", F.lead("valid_from").over(versions))
+        .select("video_id", "version_no", "title", "valid_from", "valid_to", "snapshots")
     )
 
 
 def subscriber_growth(records: DataFrame) -> DataFrame:
     """Each channel's subscribers per date and their growth. Where a date's records disagree, the greatest counts."""
-    over_days = "OVER (PARTITION BY channel_id ORDER BY snapshot_date)"
+    days = Window.partitionBy("channel_id").orderBy("snapshot_date")
+    least, greatest = F.min("subscribers"), F.max("subscribers")
     return (
         with_values(records, "subscribers_count")
         .where("subscribers IS NOT NULL")
         .groupBy("channel_id", "snapshot_date")
-        .agg(F.expr("max(subscribers) AS subscribers"), F.expr("min(subscribers) < max(subscribers) AS is_ambiguous"))
-        .selectExpr("*", f"lag(snapshot_date) {over_days} AS previous_date", f"lag(subscribers) {over_days} AS earlier")
-        .selectExpr(
-            "* EXCEPT (earlier)",
-            "subscribers - earlier AS subscribers_gained",
-            "IF(earlier > 0, (subscribers - earlier) / earlier, NULL) AS growth",
-        )
+        .agg(greatest.alias("subscribers"), (least < greatest).alias("is_ambiguous"))
+        .withColumns({"previous_date": F.lag("snapshot_date").over(days), "earlier": F.lag("subscribers").over(days)})
+        .withColumn("subscribers_gained", F.col("subscribers") - F.col("earlier"))
+        .withColumn("growth", growth("earlier", "subscribers"))
+        .drop("earlier")
     )
-
-
-def _stack(labelled: dict[str, str]) -> str:
-    """SQL that turns a row into one row per entry, holding its label and its expression."""
-    return f"stack({len(labelled)}, {', '.join(f'{label!r}, {sql}' for label, sql in labelled.items())})"

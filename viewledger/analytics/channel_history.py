@@ -2,117 +2,112 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.analytics.video_history import view_gains
 from viewledger.functions.buckets import SIZE_BUCKETS
-from viewledger.functions.scores import INTERACTIONS, fact_totals, rounded_quotient
+from viewledger.functions.scores import INTERACTIONS, fact_totals, growth, rounded_quotient
 from viewledger.operators.graphs import connected_components
+from viewledger.operators.lookup import lookup_join
 from viewledger.operators.ordered import with_dense_rank
-from viewledger.sources.folder import dated_in
 from viewledger.sources.scratch import keep
 
 
 def engagement_history(facts: DataFrame) -> DataFrame:
     """Totals and engagement score per channel and date, with the change since its previous date."""
-    over_days = "OVER (PARTITION BY channel_key ORDER BY snapshot_date)"
+    history, score = Window.partitionBy("channel_key").orderBy("snapshot_date"), F.col("score")
     totals = facts.groupBy("channel_key", "snapshot_date").agg(*fact_totals())
-    return totals.withColumn("score", rounded_quotient(INTERACTIONS, "total_views")).selectExpr(
+    return totals.withColumn("score", rounded_quotient(INTERACTIONS, "total_views")).select(
         *totals.columns,
-        "double(score) AS engagement_score",
-        f"lag(snapshot_date) {over_days} AS previous_date",
-        f"double(score - lag(score) {over_days}) AS score_change",
+        score.cast("double").alias("engagement_score"),
+        F.lag("snapshot_date").over(history).alias("previous_date"),
+        (score - F.lag(score).over(history)).cast("double").alias("score_change"),
     )
 
 
 def weekly_growth(facts: DataFrame) -> DataFrame:
     """Views gained per channel and week from Monday, compared with the calendar week before."""
-    over_weeks = "OVER (PARTITION BY channel_key ORDER BY week_start)"
+    weeks = Window.partitionBy("channel_key").orderBy("week_start")
+    follows_on = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
     return (
         view_gains(facts)
         # The gains are still partitioned by video, so this step counts distinct videos without a shuffle.
-        .groupBy("video_key", "channel_key", F.expr("date_sub(snapshot_date, weekday(snapshot_date)) AS week_start"))
-        .agg(F.expr("sum(views_gained) AS views_gained"))
+        .groupBy("video_key", "channel_key", F.trunc("snapshot_date", "week").alias("week_start"))
+        .agg(F.sum("views_gained").alias("views_gained"))
         .groupBy("channel_key", "week_start")
-        .agg(F.expr("count(*) AS videos"), F.expr("sum(views_gained) AS views_gained"))
-        .selectExpr(
-            "*",
-            f"IF(lag(week_start) {over_weeks} = date_sub(week_start, 7), lag(views_gained) {over_weeks}, NULL) AS previous_gained",
-        )
-        .selectExpr("*", "IF(previous_gained > 0, (views_gained - previous_gained) / previous_gained, NULL) AS growth")
+        .agg(F.count("*").alias("videos"), F.sum("views_gained").alias("views_gained"))
+        .withColumn("previous_gained", F.when(follows_on, F.lag("views_gained").over(weeks)))
+        .withColumn("growth", growth("previous_gained", "views_gained"))
     )
 
 
 def rolling_views(facts: DataFrame) -> DataFrame:
     """Views gained per channel and date, with their sums over the 7 and 28 calendar days up to that date."""
-
-    def trailing(days: int) -> str:
-        return f"OVER (PARTITION BY channel_key ORDER BY snapshot_date RANGE {days - 1} PRECEDING)"
-
+    days = Window.partitionBy("channel_key").orderBy(F.unix_date("snapshot_date"))
+    week, four_weeks = days.rangeBetween(-6, 0), days.rangeBetween(-27, 0)
     return (
         view_gains(facts)
         .groupBy("channel_key", "snapshot_date")
-        .agg(F.expr("sum(views_gained) AS views_gained"))
-        .selectExpr(
+        .agg(F.sum("views_gained").alias("views_gained"))
+        .select(
             "*",
-            f"sum(views_gained) {trailing(7)} AS views_7d",
-            f"sum(views_gained) {trailing(28)} AS views_28d",
-            f"count(*) {trailing(7)} AS days_7d",
+            F.sum("views_gained").over(week).alias("views_7d"),
+            F.sum("views_gained").over(four_weeks).alias("views_28d"),
+            F.count("*").over(week).alias("days_7d"),
         )
     )
 
 
 def rank_movement(facts: DataFrame, dim_channel: DataFrame, then: date, now: date) -> DataFrame:
     """Each channel's total views, dense rank and size class on two dates, and the places that it gained."""
-    totals = (
-        facts.where(dated_in([then, now]))
+    totals = keep(
+        facts.where(F.col("snapshot_date").isin(then, now))
         .groupBy("snapshot_date", "channel_key")
-        .agg(F.expr("sum(video_views) AS views"))
-        .join(dim_channel.selectExpr("channel_key", "channel_name"), "channel_key")
+        .agg(F.sum("video_views").alias("views"))
+        .join(dim_channel.select("channel_key", "channel_name"), "channel_key")
     )
-    standings = with_dense_rank(totals, ["snapshot_date"], "views", "rank").withColumn("bucket", SIZE_BUCKETS.of("views"))
+
+    def on(day: date, measure: str) -> Column:
+        return F.max(F.when(F.col("snapshot_date") == day, F.col(measure)))
+
     return (
-        standings.groupBy("channel_key", "channel_name")
+        with_dense_rank(totals, ["snapshot_date"], "views", "rank", row_id="channel_key")
+        .withColumn("bucket", SIZE_BUCKETS.of("views"))
+        .groupBy("channel_key", "channel_name")
         .agg(
-            *(
-                F.expr(f"max(IF(snapshot_date = DATE '{day}', {measure}, NULL)) AS {measure}_{moment}")
-                for measure in ("views", "rank", "bucket")
-                for moment, day in (("then", then), ("now", now))
-            )
-        )
-        .selectExpr(
-            *("channel_key", "channel_name", "views_then", "views_now", "rank_then", "rank_now"),
-            "rank_then - rank_now AS places_gained",
-            *("bucket_then", "bucket_now"),
+            on(then, "views").alias("views_then"),
+            on(now, "views").alias("views_now"),
+            on(then, "rank").alias("rank_then"),
+            on(now, "rank").alias("rank_now"),
+            (on(then, "rank") - on(now, "rank")).alias("places_gained"),
+            on(then, "bucket").alias("bucket_then"),
+            on(now, "bucket").alias("bucket_now"),
         )
     )
 
 
 def transfer_groups(facts: DataFrame) -> DataFrame:
     """Channels joined by chains of videos that moved between them. A group is named by its smallest key."""
-    # One row per channel and linked channel; a video links all its channels to the smallest of them.
+    # A video ties each of its channels, of which it has at most one per day, to the smallest of them.
+    owners = Window.partitionBy("video_key")
     ties = keep(
-        facts.selectExpr("video_key", "channel_key")
+        facts.select("video_key", "channel_key")
         .distinct()
-        .selectExpr(
-            "channel_key",
-            "min(channel_key) OVER (PARTITION BY video_key) AS linked_key",
-            "count(*) OVER (PARTITION BY video_key) > 1 AS shared",
-        )
+        .withColumns({"linked_key": F.min("channel_key").over(owners), "shared": F.count("*").over(owners) > 1})
         .groupBy("channel_key", "linked_key")
-        .agg(F.expr("count_if(shared) AS shared_videos"))
+        .agg(F.count_if("shared").alias("shared_videos"))
     )
     members = connected_components(ties.selectExpr("channel_key AS source", "linked_key AS target"))
-    groups = members.join(members.groupBy("component").count(), "component").withColumnRenamed("node", "channel_key")
+    groups = lookup_join(members, members.groupBy("component").count(), "component", spread_by=["node"])
     return (
         ties.groupBy("channel_key")
-        .agg(F.expr("sum(shared_videos) AS shared_videos"))
-        .join(groups, "channel_key", "left")
-        .selectExpr(
+        .agg(F.sum("shared_videos").alias("shared_videos"))
+        .join(groups.withColumnRenamed("node", "channel_key"), "channel_key", "left")
+        .select(
             "channel_key",
-            "coalesce(component, channel_key) AS group_key",
-            "coalesce(count, 1) AS group_size",
+            F.coalesce("component", "channel_key").alias("group_key"),
+            F.coalesce("count", F.lit(1)).alias("group_size"),
             "shared_videos",
         )
     )

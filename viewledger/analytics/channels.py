@@ -10,8 +10,10 @@ from viewledger.functions.dates import is_recent
 from viewledger.functions.scores import engagement_score, retention_score
 from viewledger.marts.definitions import MIN_VIEWS_FOR_RATES
 from viewledger.marts.star import StarDay
+from viewledger.operators.lookup import lookup_join
 from viewledger.operators.ordered import counted_median, top_values, with_dense_rank, with_previous, with_running_totals
 from viewledger.quality.gates import MIN_SUBSCRIBERS
+from viewledger.sources.scratch import keep
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -19,66 +21,78 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 def partnership_scorecard(day: StarDay) -> DataFrame:
     """The recent channels with enough subscribers and views, ranked by engagement within their size class."""
     eligible = (
-        day.catalogue_totals.where(f"subscribers_count >= {MIN_SUBSCRIBERS} AND total_views >= {MIN_VIEWS_FOR_RATES}")
+        day.catalogue_totals.where(F.col("subscribers_count") >= MIN_SUBSCRIBERS)
+        .where(F.col("total_views") >= MIN_VIEWS_FOR_RATES)
         .where(is_recent("last_published", day.run_date))
         .select(
-            *("channel_key", "channel_name", "subscribers_count", "total_views", "last_published"),
-            *(engagement_score(), retention_score(), SIZE_BUCKETS.of("total_views")),
+            "channel_key",
+            "channel_name",
+            "subscribers_count",
+            "total_views",
+            "last_published",
+            engagement_score(),
+            retention_score(),
+            SIZE_BUCKETS.of("total_views"),
         )
     )
-    scored = eligible.selectExpr("*", "bigint(round(engagement_score * 1000)) AS thousandths")
-    return with_dense_rank(scored, ["size_bucket"], "thousandths", "bucket_rank").select(*eligible.columns, "bucket_rank")
+    scored = keep(eligible.withColumn("thousandths", F.round(F.col("engagement_score") * 1000).cast("bigint")))
+    ranked = with_dense_rank(scored, ["size_bucket"], "thousandths", "bucket_rank", row_id="channel_key")
+    return ranked.select(*eligible.columns, "bucket_rank")
 
 
 def top_videos(day: StarDay, places: int = 3) -> DataFrame:
     """The videos with each channel's highest view counts, ties kept, and their share of the channel's views."""
     viewed = day.video_facts.where("video_views IS NOT NULL")
-    totals = viewed.groupBy("channel_key").agg(F.expr("sum(video_views) AS total_views"))
+    totals = viewed.groupBy("channel_key").agg(F.sum("video_views").alias("total_views"))
     leaders = top_values(viewed, ["channel_key"], "video_views", places, "view_rank").join(totals, "channel_key")
     return (
-        day.facts.join(leaders, ["channel_key", "video_views"])
-        .join(day.videos.selectExpr("video_key", "video_id", "title"), "video_key")
-        .selectExpr(
-            *("channel_key", "video_id", "title", "video_views", "view_rank"),
-            "try_divide(video_views, total_views) AS views_share",
-        )
+        lookup_join(day.facts, leaders, ["channel_key", "video_views"], spread_by=["video_key"])
+        .join(day.videos.select("video_key", "video_id", "title"), "video_key")
+        .withColumn("views_share", F.try_divide("video_views", "total_views"))
+        .select("channel_key", "video_id", "title", "video_views", "view_rank", "views_share")
     )
 
 
 def publishing_cadence(dim_video: DataFrame, run_date: date) -> DataFrame:
     """How many active videos each channel has, and the exact median and the longest gap between publications."""
-    moments = (
-        dim_video.where("is_active")
-        .groupBy("channel_key", F.expr("unix_micros(published_at) AS moment"))
-        .agg(F.expr("count(*) AS videos"))
-    )
-    # A moment's first video follows the previous moment, and its other videos follow after a gap of zero.
-    gaps = "array(struct(moment - previous_moment AS gap, 1L AS ties), struct(0L AS gap, videos - 1 AS ties))"
     histogram = (
-        with_previous(moments, ["channel_key"], "moment", block_bits=32)
-        .selectExpr("channel_key", "timestamp_micros(moment) AS published_at", f"inline({gaps})")
-        .where("ties > 0")
-        .withColumn("recent", is_recent("published_at", run_date))
+        _publication_gaps(dim_video.where("is_active"))
         .groupBy("channel_key", "gap")
         .agg(
-            F.expr("sum(ties) AS videos"),
-            F.expr("sum(IF(recent, ties, 0)) AS recent_videos"),
-            F.expr("min(published_at) AS first_published"),
-            F.expr("max(published_at) AS last_published"),
+            F.sum("videos").alias("videos"),
+            F.sum(F.when(is_recent("published_at", run_date), F.col("videos")).otherwise(0)).alias("recent_videos"),
+            F.min("published_at").alias("first_published"),
+            F.max("published_at").alias("last_published"),
         )
-        .selectExpr("*", "IF(gap IS NULL, 0, videos) AS gaps")
+        .withColumn("gaps", F.nvl2("gap", "videos", F.lit(0)))
     )
     return (
-        with_running_totals(histogram, ["channel_key"], "gap", ["gaps"], block_bits=20)
+        with_running_totals(histogram, ["channel_key"], "gap", ["gaps"])
         .groupBy("channel_key")
         .agg(
-            F.expr("sum(videos) AS videos"),
-            F.expr("sum(recent_videos) AS recent_videos"),
-            F.expr("min(first_published) AS first_published"),
-            F.expr("max(last_published) AS last_published"),
+            F.sum("videos").alias("videos"),
+            F.sum("recent_videos").alias("recent_videos"),
+            F.min("first_published").alias("first_published"),
+            F.max("last_published").alias("last_published"),
             (counted_median("gap", "gaps") / _MICROSECONDS_PER_DAY).alias("median_gap_days"),
-            F.expr(f"max(gap) / {_MICROSECONDS_PER_DAY} AS longest_gap_days"),
+            (F.max("gap") / _MICROSECONDS_PER_DAY).alias("longest_gap_days"),
+        )
+    )
+
+
+def _publication_gaps(videos: DataFrame) -> DataFrame:
+    """How many `videos` came out at each time after a `gap` in microseconds, which is null for a channel's first."""
+    moments = videos.groupBy("channel_key", F.unix_micros("published_at").alias("moment")).count()
+    return (
+        # Blocks of a quarter of a second, then of 19 hours.
+        with_previous(moments, ["channel_key"], "moment", block_bits=(18, 36))
+        .selectExpr(
+            "channel_key",
+            "timestamp_micros(moment) AS published_at",
+            # A moment's first video follows the previous moment, and its other videos follow without a gap.
+            "stack(2, moment - previous_moment, 1L, 0L, count - 1) AS (gap, videos)",
         )
+        .where("videos > 0")
     )
 
 
@@ -87,21 +101,21 @@ def view_concentration(day: StarDay) -> DataFrame:
     histogram = (
         day.facts.where("video_views >= 0")
         .groupBy("channel_key", "video_views")
-        .agg(F.expr("count(*) AS ties"), F.expr("sum(video_views) AS views"))
+        .agg(F.count("*").alias("ties"), F.sum("video_views").alias("views"))
     )
     # Among all pairs, a video adds its views once per video below it and subtracts them once per video above it.
-    differences = "CAST(views AS decimal(19, 0)) * (2 * ties_before + ties - ties_total)"
+    differences = F.expr("CAST(views AS decimal(19, 0)) * (2 * ties_before + ties - ties_total)")
     # The fewest videos that reach 80% are those left when as many of the least viewed as fit in 20% are taken away.
-    spare = "IF(video_views = 0, ties, least(ties, greatest(views_total div 5 - views_before, 0) div video_views))"
+    spare = F.expr("IF(views = 0, ties, least(ties, greatest(views_total div 5 - views_before, 0) div video_views))")
     return (
         with_running_totals(histogram, ["channel_key"], "video_views", ["ties", "views"])
         .where("views_total > 0")
         .groupBy("channel_key")
         .agg(
-            F.expr("sum(ties) AS videos"),
-            F.expr("sum(views) AS total_views"),
-            F.expr("max(video_views) / sum(views) AS top_share"),
-            F.expr(f"sum(ties - {spare}) AS videos_for_80"),
-            F.expr(f"double(sum({differences})) / sum(ties) / sum(views) AS gini"),
+            F.sum("ties").alias("videos"),
+            F.sum("views").alias("total_views"),
+            (F.max("video_views") / F.sum("views")).alias("top_share"),
+            F.sum(F.col("ties") - spare).alias("videos_for_80"),
+            (F.sum(differences).cast("double") / F.sum("ties") / F.sum("views")).alias("gini"),
         )
     )

@@ -1,6 +1,6 @@
 """What kind of video engages: its length, its time of publication, its subject."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.extract.pages import video_items
@@ -13,12 +13,11 @@ from viewledger.staging.values import COUNTER_COLUMNS, with_values
 
 def best_format(day: StarDay) -> DataFrame:
     """Each channel's engagement per class of length, marking the best; ties are all marked."""
+    best = F.max("engagement_score").over(Window.partitionBy("channel_key"))
     return (
         _channel_formats(day)
         .select("channel_key", "duration_bucket", "total_videos", "total_views", engagement_score())
-        .selectExpr(
-            "*", "coalesce(engagement_score = max(engagement_score) OVER (PARTITION BY channel_key), false) AS is_best"
-        )
+        .withColumn("is_best", F.coalesce(F.col("engagement_score") == best, F.lit(False)))
     )
 
 
@@ -26,12 +25,12 @@ def size_format_totals(day: StarDay) -> DataFrame:
     """Channel size by video length, with subtotals and a grand total under the label 'all'."""
     return (
         _channel_formats(day)
-        .selectExpr("*", "sum(total_views) OVER (PARTITION BY channel_key) AS channel_views")
+        .withColumn("channel_views", F.sum("total_views").over(Window.partitionBy("channel_key")))
         .select("*", SIZE_BUCKETS.of("channel_views"))
         .cube("size_bucket", "duration_bucket")
         .agg(
-            F.expr("count(DISTINCT channel_key) AS channels"),
-            F.expr("sum(total_videos) AS total_videos"),
+            F.count_distinct("channel_key").alias("channels"),
+            F.sum("total_videos").alias("total_videos"),
             *counter_totals("total_"),
         )
         .fillna("all", ["size_bucket", "duration_bucket"])
@@ -44,7 +43,11 @@ def slot_engagement(day: StarDay) -> DataFrame:
     weekday = (F.weekday(utc_date("published_at")) + 1).alias("publish_weekday")
     return (
         day.video_facts.groupBy(weekday, utc_hour("published_at").alias("publish_hour"))
-        .agg(*fact_totals(), F.expr("count(DISTINCT channel_key) AS channels"), whole_mean("video_views").alias("avg_views"))
+        .agg(
+            *fact_totals(),
+            F.count_distinct("channel_key").alias("channels"),
+            whole_mean("video_views").alias("avg_views"),
+        )
         .select("publish_weekday", "publish_hour", "total_videos", "channels", "avg_views", engagement_score())
     )
 
@@ -54,15 +57,15 @@ def tag_totals(video_pages: DataFrame) -> DataFrame:
     latest = (
         video_items(video_pages)
         .groupBy("video_id")
-        .agg(F.expr(f"max_by(struct(tags, {', '.join(COUNTER_COLUMNS)}), struct(request_id, item_no)) AS video"))
+        .agg(F.max_by(F.struct("tags", *COUNTER_COLUMNS), F.struct("request_id", "item_no")).alias("video"))
         .select("video.*")
     )
     return (
         with_values(latest, *COUNTER_COLUMNS)
-        .selectExpr("*", "explode(array_distinct(transform(tags, tag -> lower(trim(tag))))) AS tag")
+        .withColumn("tag", F.explode(F.array_distinct(F.transform("tags", lambda tag: F.lower(F.trim(tag))))))
         .where("tag <> ''")
         .groupBy("tag")
-        .agg(F.expr("count(*) AS videos"), *counter_totals(prefix=""))
+        .agg(F.count("*").alias("videos"), *counter_totals(prefix=""))
         .select("tag", "videos", "total_views", engagement_score())
     )
 

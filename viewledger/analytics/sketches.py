@@ -22,7 +22,7 @@ DAILY_SKETCHES = Table(
 def daily_sketches(records: DataFrame) -> DataFrame:
     """Per date, the number of records and HyperLogLog sketches of their video and channel ids."""
     return records.groupBy("snapshot_date").agg(
-        F.expr("count(*) AS records"),
+        F.count("*").alias("records"),
         F.expr(f"hll_sketch_agg(video_id, {SKETCH_BITS}) AS video_sketch"),
         F.expr(f"hll_sketch_agg(channel_id, {SKETCH_BITS}) AS channel_sketch"),
     )
@@ -52,10 +52,10 @@ def view_quantiles(facts: DataFrame, dim_video: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of views per date and class of length, where means mislead."""
     return (
         facts.where("video_views IS NOT NULL")
-        .join(dim_video.selectExpr("video_key", "duration_seconds"), "video_key")
+        .join(dim_video.select("video_key", "duration_seconds"), "video_key")
         .groupBy("snapshot_date", DURATION_BUCKETS.of("duration_seconds"))
         .agg(
-            F.expr("count(*) AS videos"),
+            F.count("*").alias("videos"),
             F.expr(f"percentile_approx(video_views, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles"),
         )
         .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
@@ -69,7 +69,7 @@ def heavy_channels(records: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     return (
         records.groupBy("channel_id")
-        .agg(F.expr("count(*) AS estimated_records"))
+        .agg(F.count("*").alias("estimated_records"))
         .withColumn("total_records", records.selectExpr("count(*)").scalar())
         .where(f"estimated_records >= {min_share} * total_records")
     )

@@ -79,7 +79,8 @@ LEFT JOIN {_FACTS} USING (video_key, snapshot_date)
 
 LAUNCH_CURVES = f"""
 SELECT {DURATION_BUCKET} AS duration_bucket, (snapshot_date - {utc_date("published_at")})::INTEGER AS age_days,
-    count(*) AS videos, avg(video_views) AS avg_views, median(video_views) AS median_views, max(video_views) AS max_views
+    count(*) AS videos, avg(video_views) AS avg_views, median(video_views) AS median_views,
+    max(video_views) AS max_views
 FROM {_FACTS} JOIN dim_video USING (video_key) WHERE video_views IS NOT NULL AND age_days BETWEEN 0 AND 30 GROUP BY ALL
 """
 
@@ -115,7 +116,8 @@ def _standings(day: str, moment: str) -> str:
             CASE WHEN views IS NOT NULL THEN dense_rank() OVER (ORDER BY views DESC NULLS LAST) END::INTEGER
                 AS rank_{moment}
         FROM (
-            SELECT channel_key, sum(video_views)::BIGINT AS views FROM {_FACTS} SEMI JOIN dim_channel USING (channel_key)
+            SELECT channel_key, sum(video_views)::BIGINT AS views
+            FROM {_FACTS} SEMI JOIN dim_channel USING (channel_key)
             WHERE snapshot_date = {day} GROUP BY 1))"""
 
 
@@ -141,7 +143,8 @@ FROM reach r GROUP BY channel_key
 
 PARTNERSHIP_SCORECARD = f"""
 SELECT *, CASE WHEN engagement_score IS NOT NULL
-    THEN dense_rank() OVER (PARTITION BY size_bucket ORDER BY engagement_score DESC NULLS LAST) END::INTEGER AS bucket_rank
+    THEN dense_rank() OVER (PARTITION BY size_bucket ORDER BY engagement_score DESC NULLS LAST)
+    END::INTEGER AS bucket_rank
 FROM (
     SELECT channel_key, channel_name, subscribers_count, {TOTAL_VIEWS}, max(published_at) AS last_published,
         {ENGAGEMENT} AS engagement_score, {RETENTION} AS retention_score, {size_bucket("total_views")} AS size_bucket
@@ -162,7 +165,8 @@ SELECT channel_key, count(*) AS videos, count(*) FILTER (published_at > {RECENT_
     median(gap) / 86400e6 AS median_gap_days, max(gap) / 86400e6 AS longest_gap_days
 FROM (
     SELECT *,
-        epoch_us(published_at) - lag(epoch_us(published_at)) OVER (PARTITION BY channel_key ORDER BY published_at) AS gap
+        epoch_us(published_at)
+            - lag(epoch_us(published_at)) OVER (PARTITION BY channel_key ORDER BY published_at) AS gap
     FROM dim_video WHERE is_active)
 GROUP BY channel_key
 """
@@ -252,7 +256,8 @@ versions AS (
     WINDOW dated AS (PARTITION BY video_id ORDER BY snapshot_date))
 SELECT *, (
     SELECT count(*) FROM titled
-    WHERE video_id = v.video_id AND snapshot_date >= valid_from AND coalesce(snapshot_date < valid_to, true)) AS snapshots
+    WHERE video_id = v.video_id AND snapshot_date >= valid_from
+        AND coalesce(snapshot_date < valid_to, true)) AS snapshots
 FROM versions v
 """
 

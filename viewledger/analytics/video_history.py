@@ -3,30 +3,30 @@
 A video has at most one fact per day, so a window over one video is bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewledger.functions.buckets import DURATION_BUCKETS
 from viewledger.functions.dates import utc_date
-from viewledger.operators.ordered import counted_median, top_candidates, top_values, with_running_totals
+from viewledger.functions.scores import COUNTERS
+from viewledger.operators.ordered import SO_FAR, counted_median, top_candidates, top_values, with_running_totals
 from viewledger.operators.run_dates import run_calendar
 from viewledger.sources.scratch import keep
 
-_COUNTERS = ("views", "likes", "comments")
-_OVER_DAYS = "OVER (PARTITION BY video_key ORDER BY snapshot_date)"
-
 
 def snapshot_gains(facts: DataFrame) -> DataFrame:
     """What each counter gained since the video's previous fact, however many days ago that was."""
     return (
-        facts.selectExpr(
-            *("video_key", "snapshot_date", "channel_key"),
-            f"lag(snapshot_date) {_OVER_DAYS} AS previous_date",
-            f"datediff(snapshot_date, lag(snapshot_date) {_OVER_DAYS}) AS days_between",
-            *(f"video_{name} - lag(video_{name}) {_OVER_DAYS} AS {name}_gained" for name in _COUNTERS),
+        facts.select(
+            "video_key",
+            "snapshot_date",
+            "channel_key",
+            _previous("snapshot_date").alias("previous_date"),
+            _days_since_previous(),
+            *map(_gained, COUNTERS),
         )
         .where("previous_date IS NOT NULL")
-        .selectExpr("*", "views_gained / days_between AS views_per_day")
+        .withColumn("views_per_day", F.col("views_gained") / F.col("days_between"))
     )
 
 
@@ -34,11 +34,7 @@ def view_gains(facts: DataFrame) -> DataFrame:
     """Views gained since the video's previous known views. A first fact is no gain, and vanishing is no loss."""
     return (
         facts.where("video_views IS NOT NULL")
-        .selectExpr(
-            *("video_key", "snapshot_date", "channel_key", "video_views"),
-            f"video_views - lag(video_views) {_OVER_DAYS} AS views_gained",
-            f"datediff(snapshot_date, lag(snapshot_date) {_OVER_DAYS}) AS days_between",
-        )
+        .select("video_key", "snapshot_date", "channel_key", "video_views", _gained("views"), _days_since_previous())
         .where("views_gained IS NOT NULL")
     )
 
@@ -47,69 +43,67 @@ def trending(facts: DataFrame, dim_video: DataFrame, places: int = 10) -> DataFr
     """For every date, the videos with the greatest gains since the day before; equal gains share a rank."""
     gains = view_gains(facts).where("days_between = 1 AND views_gained > 0").join(dim_video, "video_key", "left_semi")
     candidates = keep(top_candidates(gains, ["snapshot_date"], "views_gained", places))
-    leaders = top_values(candidates, ["snapshot_date"], "views_gained", places, "gain_rank")
+    # At most `places` rows per calendar day.
+    leaders = F.broadcast(top_values(candidates, ["snapshot_date"], "views_gained", places, "gain_rank"))
     return (
-        # At most `places` rows per calendar day.
-        candidates.join(F.broadcast(leaders), ["snapshot_date", "views_gained"])
-        .join(dim_video.selectExpr("video_key", "video_id", "title"), "video_key")
-        .selectExpr("snapshot_date", "video_id", "title", "channel_key", "video_views", "views_gained", "gain_rank")
+        candidates.join(leaders, ["snapshot_date", "views_gained"])
+        .join(dim_video.select("video_key", "video_id", "title"), "video_key")
+        .select("snapshot_date", "video_id", "title", "channel_key", "video_views", "views_gained", "gain_rank")
     )
 
 
 def view_spikes(facts: DataFrame, min_days: int = 7, min_gain: int = 100, factor: float = 5) -> DataFrame:
     """The days on which a video gained at least `min_gain` views and over `factor` times its median daily gain."""
+    video, gain = Window.partitionBy("video_key"), F.col("views_gained")
     return (
         view_gains(facts)
         .where("days_between = 1")
-        .selectExpr(
-            *("video_key", "snapshot_date", "channel_key", "views_gained"),
-            "median(views_gained) OVER (PARTITION BY video_key) AS median_gain",
-            "count(*) OVER (PARTITION BY video_key) AS days",
-        )
-        .where(f"days >= {min_days} AND views_gained >= {min_gain} AND views_gained > {factor} * median_gain")
-        .drop("days")
+        .withColumns({"median_gain": F.median(gain).over(video), "days": F.count("*").over(video)})
+        .where((F.col("days") >= min_days) & (gain >= min_gain) & (gain > factor * F.col("median_gain")))
+        .select("video_key", "snapshot_date", "channel_key", "views_gained", "median_gain")
     )
 
 
 def presence_spells(facts: DataFrame) -> DataFrame:
     """Each video's unbroken stretches of run dates. A day on which nothing at all was loaded interrupts none."""
-    over_spells = "OVER (PARTITION BY video_key ORDER BY first_date)"
+    spells = Window.partitionBy("video_key").orderBy("first_date")
     return (
-        facts.selectExpr("video_key", "snapshot_date")
-        .join(F.broadcast(run_calendar(facts)), "snapshot_date")
+        facts.join(F.broadcast(run_calendar(facts)), "snapshot_date")
         # The number of runs that a video has missed so far is the same throughout a spell.
-        .selectExpr("*", f"run_no - row_number() {_OVER_DAYS} AS missed")
+        .withColumn("missed", F.col("run_no") - F.row_number().over(_history()))
         .groupBy("video_key", "missed")
         .agg(
-            F.expr("min(snapshot_date) AS first_date"),
-            F.expr("max(snapshot_date) AS last_date"),
-            F.expr("count(*) AS snapshots"),
-            F.expr("max_by(next_date, snapshot_date) AS vanished_on"),
+            F.min("snapshot_date").alias("first_date"),
+            F.max("snapshot_date").alias("last_date"),
+            F.count("*").alias("snapshots"),
+            F.max_by("next_date", "snapshot_date").alias("vanished_on"),
         )
-        .selectExpr(
+        .select(
             "video_key",
-            f"row_number() {over_spells} AS spell_no",
-            *("first_date", "last_date", "snapshots", "vanished_on"),
-            f"lead(first_date) {over_spells} AS returned_on",
+            F.row_number().over(spells).alias("spell_no"),
+            "first_date",
+            "last_date",
+            "snapshots",
+            "vanished_on",
+            F.lead("first_date").over(spells).alias("returned_on"),
         )
     )
 
 
 def fill_gaps(facts: DataFrame) -> DataFrame:
     """One row per video and calendar day between its first and last fact, carrying the last known counters forward."""
-    counters = [f"video_{name}" for name in _COUNTERS]
+    counters = [f"video_{name}" for name in COUNTERS]
+    last_known = {name: F.last(name, ignorenulls=True).over(_history().rowsBetween(*SO_FAR)) for name in counters}
+    days_missing = F.coalesce(F.datediff(F.lead("snapshot_date").over(_history()), "snapshot_date") - 1, F.lit(0))
     return (
-        facts.selectExpr(
-            *("video_key", "channel_key", "snapshot_date AS known_date"),
-            f"coalesce(date_sub(lead(snapshot_date) {_OVER_DAYS}, 1), snapshot_date) AS valid_until",
-            *(
-                f"last({name}, true) OVER (PARTITION BY video_key ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS {name}"
-                for name in counters
-            ),
-        )
-        .selectExpr("*", "explode(sequence(0, datediff(valid_until, known_date))) AS days_on")
-        .selectExpr(
-            "video_key", "date_add(known_date, days_on) AS snapshot_date", "channel_key", *counters, "days_on > 0 AS is_filled"
+        facts.withColumns({**last_known, "days_missing": days_missing})
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), "days_missing")))
+        .select(
+            "video_key",
+            F.date_add("snapshot_date", "days_on").alias("snapshot_date"),
+            "channel_key",
+            *counters,
+            (F.col("days_on") > 0).alias("is_filled"),
         )
     )
 
@@ -117,22 +111,39 @@ def fill_gaps(facts: DataFrame) -> DataFrame:
 def launch_curves(facts: DataFrame, dim_video: DataFrame, days: int = 30) -> DataFrame:
     """The mean, exact median and greatest views at each age from 0 to `days`, by class of length."""
     curve_point = ["duration_bucket", "age_days"]
-    videos = dim_video.select("video_key", DURATION_BUCKETS.of("duration_seconds"), utc_date("published_at").alias("born"))
+    videos = dim_video.select("video_key", "published_at", DURATION_BUCKETS.of("duration_seconds"))
     histogram = (
         facts.where("video_views IS NOT NULL")
         .join(videos, "video_key")
-        .selectExpr("*", "datediff(snapshot_date, born) AS age_days")
-        .where(f"age_days BETWEEN 0 AND {days}")
+        .withColumn("age_days", F.datediff("snapshot_date", utc_date("published_at")))
+        .where(F.col("age_days").between(0, days))
         .groupBy(*curve_point, "video_views")
-        .agg(F.expr("count(*) AS ties"))
+        .agg(F.count("*").alias("ties"))
     )
+    views = F.sum(F.col("video_views").cast("decimal(19, 0)") * F.col("ties"))
     return (
         with_running_totals(histogram, curve_point, "video_views", ["ties"])
         .groupBy(*curve_point)
         .agg(
-            F.expr("sum(ties) AS videos"),
-            F.expr("double(sum(CAST(video_views AS decimal(19, 0)) * ties)) / sum(ties) AS avg_views"),
+            F.sum("ties").alias("videos"),
+            (views.cast("double") / F.sum("ties")).alias("avg_views"),
             counted_median("video_views", "ties").alias("median_views"),
-            F.expr("max(video_views) AS max_views"),
+            F.max("video_views").alias("max_views"),
         )
     )
+
+
+def _history() -> WindowSpec:
+    return Window.partitionBy("video_key").orderBy("snapshot_date")
+
+
+def _previous(column: str) -> Column:
+    return F.lag(column).over(_history())
+
+
+def _gained(counter: str) -> Column:
+    return (F.col(f"video_{counter}") - _previous(f"video_{counter}")).alias(f"{counter}_gained")
+
+
+def _days_since_previous() -> Column:
+    return F.datediff("snapshot_date", _previous("snapshot_date")).alias("days_between")

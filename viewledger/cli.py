@@ -15,7 +15,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.core.jobs import import_tables
+from viewledger.core.setup import import_tables
 from viewledger.errors import DataError
 from viewledger.extract.api import Api, HttpTransport
 from viewledger.extract.fetch import fetch_pages
@@ -32,20 +32,31 @@ from viewledger.sources.array_files import read_array_files
 from viewledger.sources.folder import Folder
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store, open_tables
-from viewledger.streaming import pages, records
+from viewledger.streaming import activity, channels, facts, file_quality, pages
 from viewledger.streaming.runner import Pace
 
 logger = logging.getLogger(__name__)
 
 API_KEY_VARIABLE = "VIEWLEDGER_API_KEY"
 
-QUERY_PACKAGES = ("plans", "extract", "sources", "staging", "core", "marts", "quality", "analytics", "models", "streaming")
+QUERY_PACKAGES = (
+    "plans",
+    "extract",
+    "sources",
+    "staging",
+    "core",
+    "marts",
+    "quality",
+    "analytics",
+    "models",
+    "streaming",
+)
 STREAM_JOBS = {
-    "facts": records.upsert_facts,
-    "channels": records.track_channels,
-    "channel-totals": records.total_channels,
-    "file-quality": records.check_files,
-    "video-activity": records.track_videos,
+    "facts": facts.upsert_facts,
+    "channels": channels.track_channels,
+    "channel-totals": channels.total_channels,
+    "file-quality": file_quality.check_files,
+    "video-activity": activity.track_videos,
     "enriched-videos": pages.enrich_videos,
     "error-rates": pages.watch_error_rates,
 }
@@ -182,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         "--pages": {"required": True, "help": "location of one day's API pages"},
         "--raw": {"required": True, "help": "location of the raw archive"},
         "--warehouse": {"required": True, "help": "location of staging, core and the marts"},
-        "--run-time": {"type": datetime.fromisoformat, "help": "audit time (default 14:00 UTC); a new one reruns the day"},
+        "--run-time": {"type": datetime.fromisoformat, "help": "default: 14:00 UTC; a new one reruns the day"},
         "--min-videos": {"type": int, "help": "also require this many videos, and exactly the channels in scope"},
         "--data": {"required": True, "help": "a folder of <table>.parquet; reports also take a warehouse"},
         "--pattern": {"required": True, "help": "path or glob with {date} in it"},

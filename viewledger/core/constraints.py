@@ -1,10 +1,14 @@
-"""The keys and foreign keys that a database would enforce and that files don't."""
+"""The keys and foreign keys that a database would enforce and that files don't.
+
+A rule is counted by a DataFrame of one row, with the column `violations`.
+"""
 
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from viewledger.errors import ConstraintViolation
 from viewledger.staging.screening import RULES
 from viewledger.staging.values import CUT_CHANNEL_ID, CUT_VIDEO_ID
 
@@ -14,44 +18,54 @@ def repeated(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
-def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """One row for each of `rows` whose key no parent has."""
-    # Counting first keeps a channel with very many rows from weighing on one task of the join.
-    return rows.groupBy(key).count().join(parents, key, "left_anti").selectExpr("count AS violations")
+def count_repeated(rows: DataFrame, *key: str) -> DataFrame:
+    """Count the values of a key that occur more than once."""
+    return _count(repeated(rows, *key))
 
 
-def violation_report(findings: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule: `rule`, `violations`, `passed`. A finding counts once, or by its `violations` column."""
-    counts = (
-        rows.selectExpr(
-            f"'{rule}' AS rule",
-            f"coalesce(sum({'violations' if 'violations' in rows.columns else '1'}), 0) AS violations",
-        )
-        for rule, rows in findings.items()
-    )
-    return reduce(DataFrame.union, counts).selectExpr("*", "violations = 0 AS passed")
+def count_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Count the rows whose key no parent has."""
+    # Counting per key first keeps a channel with very many rows from weighing on one task of the join.
+    orphans = rows.groupBy(key).count().join(parents, key, "left_anti")
+    return orphans.selectExpr("coalesce(sum(count), 0) AS violations")
 
 
-def star_findings(dim_channel: DataFrame, dim_video: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
-    """What breaks the natural keys and the foreign keys of the star schema."""
+def star_rules(dim_channel: DataFrame, dim_video: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
+    """The natural keys and the foreign keys of the star schema."""
     return {
-        "video_channel_reference": orphans(dim_video, dim_channel, "channel_key"),
-        "fact_channel_reference": orphans(facts, dim_channel, "channel_key"),
-        "fact_video_reference": orphans(facts, dim_video, "video_key"),
-        "channel_id_unique": repeated(dim_channel, "channel_id"),
-        "video_id_unique": repeated(dim_video, "video_id"),
-        "fact_key_unique": repeated(facts, "video_key", "snapshot_date"),
+        "video_channel_reference": count_orphans(dim_video, dim_channel, "channel_key"),
+        "fact_channel_reference": count_orphans(facts, dim_channel, "channel_key"),
+        "fact_video_reference": count_orphans(facts, dim_video, "video_key"),
+        "channel_id_unique": count_repeated(dim_channel, "channel_id"),
+        "video_id_unique": count_repeated(dim_video, "video_id"),
+        "fact_key_unique": count_repeated(facts, "video_key", "snapshot_date"),
     }
 
 
-def staging_findings(staged: DataFrame) -> dict[str, DataFrame]:
-    """What in staging would break core's constraints if it were merged unscreened."""
+def staging_rules(staged: DataFrame) -> dict[str, DataFrame]:
+    """What staging would have to satisfy to be merged without screening."""
     channels = staged.selectExpr(
         f"{CUT_CHANNEL_ID} AS channel_id", "channel_name", "subscribers_count", "channel_start_date"
     )
     return {
-        "staged_required": staged.where(RULES["missing_required"]),
-        "staged_id_length": staged.where(f"{RULES['long_video_id']} OR {RULES['long_channel_id']}"),
-        "staged_video_once": repeated(staged.selectExpr(f"{CUT_VIDEO_ID} AS video_id"), "video_id"),
-        "staged_channel_once": repeated(channels.distinct(), "channel_id"),
+        "staged_required": _count(staged.where(RULES["missing_required"])),
+        "staged_id_length": _count(staged.where(f"{RULES['long_video_id']} OR {RULES['long_channel_id']}")),
+        "staged_video_once": count_repeated(staged.selectExpr(f"{CUT_VIDEO_ID} AS video_id"), "video_id"),
+        "staged_channel_once": count_repeated(channels.distinct(), "channel_id"),
     }
+
+
+def violation_report(rules: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per rule: `rule`, `violations`, `passed`."""
+    counts = (counted.selectExpr(f"'{rule}' AS rule", "violations") for rule, counted in rules.items())
+    return reduce(DataFrame.union, counts).selectExpr("*", "violations = 0 AS passed")
+
+
+def audit(rules: Mapping[str, DataFrame]) -> None:
+    """Raise `ConstraintViolation`, naming every broken rule, unless all of them hold."""
+    if broken := [f"{row.rule} ({row.violations})" for row in violation_report(rules).collect() if not row.passed]:
+        raise ConstraintViolation(f"broken constraints: {', '.join(broken)}")
+
+
+def _count(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("count(*) AS violations")

@@ -4,8 +4,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.core import jobs
-from viewledger.core.constraints import staging_findings, star_findings, violation_report
+from viewledger.core import jobs, setup
+from viewledger.core.constraints import staging_rules, star_rules, violation_report
 from viewledger.core.keys import VIDEO_KEYS, video_key_mapping
 from viewledger.defaults import LATEST_LOADED_DATE, STAGED_DATE
 from viewledger.functions.dates import scheduled_time
@@ -20,10 +20,10 @@ def setup_warehouse_tables(spark: SparkSession, data_dir: str, run_date: date =
     source = Folder(spark, data_dir)
     warehouse = Store.temporary(spark)
     warehouse.create(WAREHOUSE_TABLES)
-    jobs.import_tables(warehouse, {table: source.read(table) for table in WAREHOUSE_TABLES}, scheduled_time(run_date))
+    setup.import_tables(warehouse, {table: source.read(table) for table in WAREHOUSE_TABLES}, scheduled_time(run_date))
     reopened = Store(spark, warehouse.root)
     reopened.create(WAREHOUSE_TABLES)
-    return jobs.describe_tables(reopened, WAREHOUSE_TABLES)
+    return setup.describe_tables(reopened, WAREHOUSE_TABLES)
 
 
 def dim_channel_upsert(spark: SparkSession, data_dir: str, run_date: date = STAGED_DATE) -> DataFrame:
@@ -60,14 +60,22 @@ def transform_core(spark: SparkSession, data_dir: str, run_date: date = STAGED_D
     source = Folder(spark, data_dir)
     warehouse = Store.sandbox(source, *WAREHOUSE_TABLES)
     jobs.merge_staging(warehouse, run_date, scheduled_time(run_date))
-    channels = warehouse.read(DIM_CHANNEL).selectExpr("channel_key", "channel_id", "channel_name", "subscribers_count")
+    channels = warehouse.read(DIM_CHANNEL).select("channel_key", "channel_id", "channel_name", "subscribers_count")
     return (
-        lookup_join(warehouse.read(FACTS, [run_date]), channels, "channel_key", spread_by="video_key")
+        lookup_join(warehouse.read(FACTS, [run_date]), channels, "channel_key", spread_by=["video_key"])
         .join(warehouse.read(DIM_VIDEO).drop("channel_key"), "video_key")
         .join(source.read(DIM_VIDEO).selectExpr("video_key", "true AS was_known"), "video_key", "left")
         .selectExpr(
-            *("video_id", "channel_id", "channel_name", "subscribers_count"),
-            *("title", "published_at", "duration_seconds", "video_views", "video_likes", "video_comments"),
+            "video_id",
+            "channel_id",
+            "channel_name",
+            "subscribers_count",
+            "title",
+            "published_at",
+            "duration_seconds",
+            "video_views",
+            "video_likes",
+            "video_comments",
             "was_known IS NULL AS is_new_video",
         )
     )
@@ -96,4 +104,4 @@ def assign_video_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what a database would refuse in core and in staging. `quality.checks.enforce` makes it a verdict."""
     source = Folder(spark, data_dir)
-    return violation_report(star_findings(*map(source.read, CORE_TABLES)) | staging_findings(source.read(STAGING)))
+    return violation_report(star_rules(*map(source.read, CORE_TABLES)) | staging_rules(source.read(STAGING)))

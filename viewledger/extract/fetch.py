@@ -69,8 +69,7 @@ def _ask_for_listing(api: Api, request: Any) -> Iterator[dict]:
         used.add(token)
         response = api.get("playlistItems", **parameters, **({"pageToken": token} if token else {}))
         yield {
-            "request_id": (request.fetch_id << REQUEST_BITS) + len(used),
-            "fetch_id": request.fetch_id,
+            **_ids(request.fetch_id, len(used)),
             "playlist_id": request.uploads_playlist_id,
             "page_token": token,
             **response,
@@ -88,4 +87,8 @@ def _next_token(response: dict) -> str | None:
 
 def _ask_for_details(api: Api, request: Any) -> Iterator[dict]:
     response = api.get("videos", part="snippet,contentDetails,statistics", id=request.video_ids)
-    yield {"request_id": (request.fetch_id << REQUEST_BITS) + request.batch_no, "fetch_id": request.fetch_id, **response}
+    yield {**_ids(request.fetch_id, request.batch_no), **response}
+
+
+def _ids(fetch_id: int, request_no: int) -> dict:
+    return {"request_id": (fetch_id << REQUEST_BITS) + request_no, "fetch_id": fetch_id}

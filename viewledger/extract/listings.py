@@ -62,7 +62,7 @@ def token_chain(pages: DataFrame) -> DataFrame:
     hops = hops_from(links, "fetch_id", start="start")
     finished = hops.where("node = 'end'").selectExpr("fetch_id", "true AS finished")
     return (
-        lookup_join(links, finished, "fetch_id", "left", spread_by="request_id")
+        lookup_join(links, finished, "fetch_id", "left", spread_by=["request_id"])
         .join(hops.withColumnRenamed("node", "source"), ["fetch_id", "source"], "left")
         .selectExpr("request_id", "fetch_id", "hops + 1 AS page_no", "finished IS NOT NULL AS chain_complete")
     )

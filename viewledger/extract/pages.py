@@ -86,7 +86,9 @@ def parse_video_pages(responses: DataFrame, with_tags: bool = False) -> DataFram
         with_json_object(responses, "body", VIDEO_SHAPE, "page")
         .selectExpr(*kept, "page", _problem(missing_field=f"exists(page.items, item -> {incomplete})"))
         .selectExpr(
-            *kept, "problem", f"IF(problem IS NULL, transform(page.items, item -> named_struct({video})), NULL) AS videos"
+            *kept,
+            "problem",
+            f"IF(problem IS NULL, transform(page.items, item -> named_struct({video})), NULL) AS videos",
         )
         .dropDuplicates(["request_id"])
     )

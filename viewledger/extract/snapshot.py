@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewledger.errors import EmptyExtract
 from viewledger.extract.pages import broken_pages, parse_all_pages, video_items
 from viewledger.operators.lookup import lookup_join
-from viewledger.schemas import CHANNEL_SCOPE, RECORD_COLUMNS, Table
+from viewledger.schemas import CHANNEL_COLUMNS, CHANNEL_SCOPE, RECORD_COLUMNS, Table
 from viewledger.session import run_together
 from viewledger.sources.folder import Tables
 from viewledger.sources.raw_archive import RawArchive
@@ -21,49 +21,38 @@ from viewledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-_TALLIES = ("listed_videos", "delivered_videos", "undelivered_videos", "broken_pages")
-
 FETCH_REPORT = Table(
     "fetch_report",
     {
         "fetch_id": "bigint",
         "channel_id": "string",
         "outcome": "string",
-        **dict.fromkeys(_TALLIES, "bigint"),
+        "listed_videos": "bigint",
+        "delivered_videos": "bigint",
+        "undelivered_videos": "bigint",
+        "broken_pages": "bigint",
         "snapshot_date": "date",
     },
     dated=True,
 )
 BROKEN_PAGES = Table(
     "broken_pages",
-    {"endpoint": "string", "fetch_id": "bigint", "request_id": "bigint", "fetched_at": "timestamp", "problem": "string"},
+    {
+        "endpoint": "string",
+        "fetch_id": "bigint",
+        "request_id": "bigint",
+        "fetched_at": "timestamp",
+        "problem": "string",
+    },
 )
 
 
 def judge_fetches(scope: DataFrame, channels: DataFrame, playlists: DataFrame, videos: DataFrame) -> DataFrame:
     """From parsed pages, each fetch's `outcome` ('ok', or where it failed) and how many videos it listed and got."""
-    # Every page gives at least one row, and a broken page exactly one, so that pages and ids are counted together.
-    mentions = playlists.selectExpr("fetch_id", "true AS listing", "problem", "explode_outer(video_ids) AS video_id").union(
-        videos.selectExpr("fetch_id", "false", "problem", "explode_outer(videos.video_id)")
-    )
-    tallies = (
-        mentions.groupBy("fetch_id", "video_id")
-        .agg(
-            F.expr("count_if(listing AND video_id IS NOT NULL) AS listed"),
-            F.expr("count_if(NOT listing AND video_id IS NOT NULL) AS delivered"),
-            F.expr("count_if(listing AND problem IS NOT NULL) AS broken_listings"),
-            F.expr("count(problem) AS broken"),
-        )
-        .groupBy("fetch_id")
-        .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("listed", "delivered", "broken_listings", "broken")),
-            F.expr("count_if(listed > 0 AND delivered = 0) AS undelivered"),
-        )
-    )
     tracked = scope.selectExpr("channel_id", "true AS tracked").distinct()
     return (
         channels.join(tracked, "channel_id", "left")
-        .join(tallies, "fetch_id", "left")
+        .join(_tally_pages(playlists, videos), "fetch_id", "left")
         .selectExpr(
             "fetch_id",
             "channel_id",
@@ -81,10 +70,31 @@ def judge_fetches(scope: DataFrame, channels: DataFrame, playlists: DataFrame, v
     )
 
 
+def _tally_pages(playlists: DataFrame, videos: DataFrame) -> DataFrame:
+    # Every page gives at least one row, and a broken page exactly one, so that pages and ids are counted together.
+    listed = playlists.selectExpr("fetch_id", "true AS listing", "problem", "explode_outer(video_ids) AS video_id")
+    delivered = videos.selectExpr("fetch_id", "false AS listing", "problem", "explode_outer(videos.video_id)")
+    return (
+        listed.union(delivered)
+        .groupBy("fetch_id", "video_id")
+        .agg(
+            F.expr("count_if(listing AND video_id IS NOT NULL) AS listed"),
+            F.expr("count_if(NOT listing AND video_id IS NOT NULL) AS delivered"),
+            F.expr("count_if(listing AND problem IS NOT NULL) AS broken_listings"),
+            F.expr("count(problem) AS broken"),
+        )
+        .groupBy("fetch_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("listed", "delivered", "broken_listings", "broken")),
+            F.expr("count_if(listed > 0 AND delivered = 0) AS undelivered"),
+        )
+    )
+
+
 def enrich_videos(video_pages: DataFrame, channels: DataFrame) -> DataFrame:
     """One record per video delivered to the fetches in `channels`, carrying its channel's attributes."""
-    attributes = channels.select("fetch_id", "channel_id", "channel_name", "subscribers_count", "channel_start_date")
-    pages = lookup_join(video_pages, attributes, "fetch_id", spread_by="request_id")
+    attributes = channels.select("fetch_id", *CHANNEL_COLUMNS)
+    pages = lookup_join(video_pages, attributes, "fetch_id", spread_by=["request_id"])
     return video_items(pages).selectExpr(*RECORD_COLUMNS)
 
 
@@ -102,9 +112,11 @@ def extract_snapshot(source: Tables, archive: RawArchive, run_date: date) -> int
             FETCH_REPORT,
             judge_fetches(source.read(CHANNEL_SCOPE), channels, playlists, videos),
             on=run_date,
-            failed="count_if(endswith(outcome, '_failed'))",
-            empty="count_if(outcome = 'no_videos')",
-            records="sum(IF(outcome = 'ok', delivered_videos, 0))",
+            measures={
+                "failed": "count_if(endswith(outcome, '_failed'))",
+                "empty": "count_if(outcome = 'no_videos')",
+                "records": "sum(IF(outcome = 'ok', delivered_videos, 0))",
+            },
         )
         failed, empty = report.measures["failed"], report.measures["empty"]
         summary = f"of {report.row_count} fetches for {run_date}, {failed} failed and {empty} had no videos"

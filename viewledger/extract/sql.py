@@ -31,6 +31,7 @@ _CHANNEL_TEXTS = (
     "statistics.subscriberCount",
 )
 _VIDEO_TEXTS = ("id", "snippet.title", "snippet.publishedAt", "contentDetails.duration")
+_COUNTERS = ("statistics.viewCount", "statistics.likeCount", "statistics.commentCount")
 _SECTIONS = ("snippet", "contentDetails", "statistics")
 
 CHANNEL_PAGES = _pages(
@@ -51,7 +52,7 @@ VIDEO_PAGES = _pages(
         **_kinds(
             "$.items[*]",
             _SECTIONS,
-            (*_VIDEO_TEXTS, "snippet.tags[*]", "statistics.viewCount", "statistics.likeCount", "statistics.commentCount"),
+            (*_VIDEO_TEXTS, "snippet.tags[*]", *_COUNTERS),
         ),
     },
     tuple(f"$.{path}" for path in (*_VIDEO_TEXTS, "statistics")),

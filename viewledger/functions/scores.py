@@ -7,22 +7,23 @@ half and can be rounded the wrong way.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+COUNTERS = ("views", "likes", "comments")
 INTERACTIONS = "CAST(total_likes AS decimal(20, 0)) + total_comments"
 
 
 def counter_totals(prefix: str = "video_") -> list[Column]:
     """The aggregates total_views, total_likes and total_comments over the columns `<prefix>views` and so on."""
-    return [F.expr(f"sum({prefix}{counter}) AS total_{counter}") for counter in ("views", "likes", "comments")]
+    return [F.expr(f"sum({prefix}{counter}) AS total_{counter}") for counter in COUNTERS]
 
 
 def fact_totals() -> list[Column]:
     """The aggregate total_videos, followed by the counter totals of fact rows."""
-    return [F.expr("count(*) AS total_videos"), *counter_totals()]
+    return [F.count("*").alias("total_videos"), *counter_totals()]
 
 
 def rounded_quotient(numerator: str, denominator: str, digits: int = 3) -> Column:
     """A decimal quotient rounded half away from zero; null for a null operand or a zero divisor."""
-    # These widths leave Spark 18 decimals in the quotient. With wider ones it keeps 6 and so rounds twice.
+    # These widths leave Spark 18 decimals in the quotient. With wider ones it keeps only 6, rounding twice.
     return F.expr(
         f"round(try_divide(CAST({numerator} AS decimal(23, 3)), CAST({denominator} AS decimal(20, 0))), {digits})"
     )
@@ -46,3 +47,8 @@ def engagement_score() -> Column:
 def retention_score() -> Column:
     """Comments per view, from the counter totals. A comment takes more effort than a like."""
     return ratio("total_comments", "total_views").alias("retention_score")
+
+
+def growth(earlier: str, later: str) -> Column:
+    """The change relative to the earlier value, unrounded; null unless that is positive."""
+    return F.when(F.col(earlier) > 0, (F.col(later) - F.col(earlier)) / F.col(earlier))

@@ -87,4 +87,5 @@ def typed(records: str) -> str:
         FROM (SELECT *, {", ".join(f"{sql} AS {name}" for name, sql in values.values())} FROM {records}))"""
 
 
-SOUND_CHANNEL = "(subscribers_count IS NULL) = (subscribers IS NULL) AND (channel_start_date IS NULL) = (start_date IS NULL)"
+SOUND_CHANNEL = """(subscribers_count IS NULL) = (subscribers IS NULL)
+    AND (channel_start_date IS NULL) = (start_date IS NULL)"""

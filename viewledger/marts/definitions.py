@@ -76,7 +76,7 @@ def channel_top_views(day: StarDay) -> DataFrame:
 def channel_top_subscribers(day: StarDay) -> DataFrame:
     """Channels by audience. Those equal in name and subscribers count as one."""
     return day.channel_totals.groupBy("channel_name", "subscribers_count").agg(
-        F.expr("sum(total_views) AS total_views"), F.expr("sum(total_videos) AS total_videos")
+        F.sum("total_views").alias("total_views"), F.sum("total_videos").alias("total_videos")
     )
 
 
@@ -102,7 +102,7 @@ def channel_size_distribution(day: StarDay) -> DataFrame:
         .groupBy(SIZE_BUCKETS.of("total_views"))
         .agg(
             whole_mean("subscribers_count").alias("avg_subscribers_count"),
-            F.expr("count(*) AS channel_count"),
+            F.count("*").alias("channel_count"),
             ratio("sum(score)", "count(score)").alias("avg_engagement_score"),
         )
     )
@@ -120,7 +120,7 @@ def channel_subscribers_vs_engagement(day: StarDay) -> DataFrame:
     """Interactions per view and per subscriber of recent channels. Those equal in name and subscribers count as one."""
     return (
         day.catalogue_totals.groupBy("channel_name", "subscribers_count")
-        .agg(*counter_totals("total_"), F.expr("max(last_published) AS last_published"))
+        .agg(*counter_totals("total_"), F.max("last_published").alias("last_published"))
         .where(is_recent("last_published", day.run_date))
         .select("*", engagement_score(), ratio(INTERACTIONS, "subscribers_count").alias("engagement_per_subscriber"))
     )
@@ -140,7 +140,7 @@ def channel_latest_videos(day: StarDay) -> DataFrame:
     return (
         day.videos.where("is_active")
         .groupBy("channel_key")
-        .agg(F.expr("max(struct(published_at, video_key, title)) AS latest"))
+        .agg(F.max(F.struct("published_at", "video_key", "title")).alias("latest"))
         .selectExpr("channel_key", "latest.title AS latest_title", "latest.published_at AS latest_published_at")
         .withColumn("days_since_last_video", F.datediff(F.lit(day.run_date), utc_date("latest_published_at")))
         .join(day.channels, "channel_key")
@@ -181,16 +181,26 @@ def channel_retention(day: StarDay) -> DataFrame:
     )
 
 
-@_mart(None, channel_name="string", title="string", published_at="timestamp", video_views="bigint", video_likes="bigint")
+@_mart(
+    order=None,
+    channel_name="string",
+    title="string",
+    published_at="timestamp",
+    video_views="bigint",
+    video_likes="bigint",
+)
 def video_top_views(day: StarDay) -> DataFrame:
     """The videos with the ten highest view counts, ties kept. Hidden views count as one value, above all others."""
-    names = day.channels.selectExpr("channel_key", "channel_name")
-    facts = lookup_join(day.facts, names, "channel_key", spread_by="video_key")
-    videos = day.videos.selectExpr("video_key", "title", "published_at")
+    names = day.channels.select("channel_key", "channel_name")
+
+    def with_names(facts: DataFrame) -> DataFrame:
+        return lookup_join(facts, names, "channel_key", spread_by=["video_key"], counted_in=day.facts)
+
     # Finding the ten counts first and then their videos spares a global ranking, and leaves ties where they are.
-    counts = facts.join(videos, "video_key", "left_semi").selectExpr("video_views AS top").distinct()
+    counts = with_names(day.video_facts).selectExpr("video_views AS top").distinct()
     top = F.broadcast(counts.orderBy(F.desc_nulls_first("top")).limit(TOP_VIEW_COUNTS))
-    return facts.join(top, F.expr("video_views <=> top"), "left_semi").join(videos, "video_key")
+    winners = with_names(day.facts.join(top, F.expr("video_views <=> top"), "left_semi"))
+    return winners.join(day.videos.select("video_key", "title", "published_at"), "video_key")
 
 
 @_mart(

@@ -1,7 +1,6 @@
 """The marts of a folder of tables. Each is published in the shared scratch folder and read back from there."""
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from viewledger.marts.publish import control_totals, draft_mart, publish_marts,
 from viewledger.marts.star import StarDay
 from viewledger.schemas import CORE_TABLES
 from viewledger.sources.folder import Folder, Tables
+from viewledger.sources.scratch import keep
 from viewledger.sources.store import Store, open_tables
 
 
@@ -80,17 +80,18 @@ def build_all_marts(spark: SparkSession, data_dir: str, run_date: date = LATEST_
 def publish_mart_swap(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """A drill: what a reader sees before a rebuild, after the rebuild has died unpublished, and after its retry."""
     source, mart = open_tables(spark, data_dir), definitions.channel_top_views
-    root = Store.temporary(spark).root
-    attempts = (("published", run_date - timedelta(1), True), ("after_stop", run_date, False), ("after_retry", run_date, True))
-    readings = []
-    for moment, day, goes_live in attempts:
-        writer = Store(spark, root)
-        draft = draft_mart(writer, mart, StarDay(source, day))
-        if goes_live:
-            writer.commit(draft)
-        live = Store(spark, root).read(mart.table)
-        readings.append(live.selectExpr(f"'{moment}' AS moment", "channel_key", "total_videos", "total_views"))
-    return reduce(DataFrame.union, readings)
+    warehouse = Store.temporary(spark)
+
+    def read_afresh(moment: str) -> DataFrame:
+        live = Store(spark, warehouse.root).read(mart.table)
+        return keep(live.selectExpr(f"'{moment}' AS moment", "channel_key", "total_videos", "total_views"))
+
+    warehouse.commit(draft_mart(warehouse, mart, StarDay(source, run_date - timedelta(1))))
+    published = read_afresh("published")
+    draft_mart(Store(spark, warehouse.root), mart, StarDay(source, run_date))
+    after_stop = read_afresh("after_stop")
+    warehouse.commit(draft_mart(warehouse, mart, StarDay(source, run_date)))
+    return published.union(after_stop).union(read_afresh("after_retry"))
 
 
 def _published(source: Tables, mart: definitions.Mart, run_date: date) -> DataFrame:

@@ -16,7 +16,7 @@ from viewledger.sources.scratch import Scratch
 
 
 class StarDay:
-    """Facts are totalled by channel before they meet the channel dimension, so a huge channel is one row in that join."""
+    """Facts are totalled before they meet the channel dimension, so that even a huge channel is one row there."""
 
     def __init__(self, tables: Tables, run_date: date):
         self.run_date = run_date
@@ -37,7 +37,7 @@ class StarDay:
     @cached_property
     def video_facts(self) -> DataFrame:
         """The facts of known videos, active or not, with `published_at` and `duration_seconds`."""
-        return self.facts.join(self.videos.selectExpr("video_key", "published_at", "duration_seconds"), "video_key")
+        return self.facts.join(self.videos.select("video_key", "published_at", "duration_seconds"), "video_key")
 
     @cached_property
     def channel_totals(self) -> DataFrame:
@@ -47,13 +47,14 @@ class StarDay:
     @cached_property
     def catalogue_totals(self) -> DataFrame:
         """Like `channel_totals`, but over known videos only, and with the time of the newest (`last_published`)."""
-        newest = F.expr("max(published_at) AS last_published")
+        newest = F.max("published_at").alias("last_published")
         return self.video_facts.groupBy("channel_key").agg(*fact_totals(), newest).join(self.channels, "channel_key")
 
     def shared(self, scratch: Scratch) -> StarDay:
-        """The same day with both kinds of channel totals computed once, for building many reports."""
+        """The same day with the join to videos and both kinds of totals computed once, for building many reports."""
         day = StarDay(self._tables, self.run_date)
-        day.channel_totals, day.catalogue_totals = run_together(
-            self._tables.spark, [lambda: scratch.keep(self.channel_totals), lambda: scratch.keep(self.catalogue_totals)]
+        day.channel_totals, day.video_facts = run_together(
+            self._tables.spark, [lambda: scratch.keep(day.channel_totals), lambda: scratch.keep(day.video_facts)]
         )
+        day.catalogue_totals = scratch.keep(day.catalogue_totals)
         return day

@@ -1,11 +1,8 @@
-"""How channels compare with one another, and whether they will keep publishing."""
+"""How channels compare with one another."""
 
-from datetime import datetime, timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.dates import timestamp_literal
 from viewledger.marts.star import StarDay
 from viewledger.operators.kmeans import with_clusters
 from viewledger.operators.neighbours import nearest_neighbours
@@ -17,30 +14,23 @@ FEATURES = {
     "z_engagement": "(double(total_likes) + total_comments) / total_views",
 }
 
-# An upload this many days ago counts for 1/e of one today.
-UPLOAD_MEMORY_DAYS = 60
-# What is assumed of a channel before its history is seen: this many uploads in this many days.
-PRIOR_UPLOADS, PRIOR_DAYS = 0.25, 30
-
 
 def channel_features(day: StarDay) -> DataFrame:
     """Audience, views per video and engagement of the channels that have subscribers and views, as z-scores."""
     features = (
         day.channel_totals.fillna(0, ["total_likes", "total_comments"])
         .where("subscribers_count > 0 AND total_views > 0 AND total_likes >= 0 AND total_comments >= 0")
-        .selectExpr("channel_key", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
-    )
-    kept, moments = Scratch(features.sparkSession).keep_measured(
-        features,
-        **{f"{name}_mean": f"avg({name})" for name in FEATURES},
-        **{f"{name}_deviation": f"IF(min({name}) < max({name}), stddev_pop({name}), 0)" for name in FEATURES},
+        .select("channel_key", *(F.expr(sql).alias(name) for name, sql in FEATURES.items()))
     )
+    means = {f"{name}_mean": f"avg({name})" for name in FEATURES}
+    deviations = {f"{name}_deviation": f"IF(min({name}) < max({name}), stddev_pop({name}), 0)" for name in FEATURES}
+    kept, moments = Scratch(features.sparkSession).keep_measured(features, means | deviations)
 
-    def standardised(name: str) -> str:
+    def standardised(name: str) -> Column:
         mean, deviation = moments[f"{name}_mean"], moments[f"{name}_deviation"]
-        return f"({name} - ({mean!r}D)) / {deviation!r}D AS {name}" if deviation else f"0D AS {name}"
+        return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
 
-    return kept.selectExpr("channel_key", *map(standardised, FEATURES))
+    return kept.withColumns({name: standardised(name) for name in FEATURES})
 
 
 def segments(day: StarDay, count: int = 4) -> DataFrame:
@@ -55,42 +45,15 @@ def lookalikes(day: StarDay, count: int = 5) -> DataFrame:
 
 def audience_fit(day: StarDay) -> DataFrame:
     """A power law from subscribers to views, and each channel's `performance`: its views over those expected."""
-    channels = day.channel_totals.where("subscribers_count > 0 AND total_views > 0").selectExpr(
-        "channel_key", "subscribers_count", "total_views"
-    )
-    logs = "ln(total_views), ln(subscribers_count)"
-    fit = channels.selectExpr(
-        f"""IF(min(subscribers_count) < max(subscribers_count),
-               struct(regr_slope({logs}) AS exponent, regr_intercept({logs}) AS intercept), NULL)"""
+    channels = day.channel_totals.where("subscribers_count > 0 AND total_views > 0")
+    views, subscribers = F.log("total_views"), F.log("subscribers_count")
+    line = F.struct(
+        F.regr_slope(views, subscribers).alias("exponent"), F.regr_intercept(views, subscribers).alias("level")
     )
+    fit = channels.agg(F.when(F.min("subscribers_count") < F.max("subscribers_count"), line))
     return (
         channels.withColumn("fit", fit.scalar())
-        .selectExpr(
-            *channels.columns,
-            "fit.exponent",
-            "exp(fit.intercept + fit.exponent * ln(subscribers_count)) AS expected_views",
-        )
-        .selectExpr("*", "try_divide(total_views, expected_views) AS performance")
-    )
-
-
-def upload_outlook(dim_video: DataFrame, cutoff: datetime, days: int = 14) -> DataFrame:
-    """Each channel's chance of publishing in the `days` from `cutoff`, and whether it did.
-
-    Uploads are taken as a Poisson process whose rate has a gamma prior. Past uploads, and the time in which they were
-    observed, fade exponentially, so a channel that has gone quiet loses its standing.
-    """
-    start, end = timestamp_literal(cutoff), timestamp_literal(cutoff + timedelta(days))
-    weight = f"exp((unix_seconds(published_at) - unix_seconds({start})) / {UPLOAD_MEMORY_DAYS * 86400})"
-    shape = f"{PRIOR_UPLOADS} + sum(weight)"
-    exposure = f"{PRIOR_DAYS} + {UPLOAD_MEMORY_DAYS} * (1 - min(weight))"
-    return (
-        dim_video.selectExpr("channel_key", "published_at", f"IF(published_at < {start}, {weight}, NULL) AS weight")
-        .groupBy("channel_key")
-        .agg(
-            F.expr("count(weight) AS past_videos"),
-            F.expr(f"round(1 - pow(1 + {days} / ({exposure}), -({shape})), 9) AS probability"),
-            F.expr(f"bool_or(published_at >= {start} AND published_at < {end}) AS did_publish"),
-        )
-        .where("past_videos > 0")
+        .withColumn("expected_views", F.exp(F.col("fit.level") + F.col("fit.exponent") * subscribers))
+        .withColumn("performance", F.try_divide("total_views", "expected_views"))
+        .select("channel_key", "subscribers_count", "total_views", "fit.exponent", "expected_views", "performance")
     )

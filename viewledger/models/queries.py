@@ -1,4 +1,4 @@
-"""The models, fitted to a folder of tables. Forecasts hold back the latest data and show it beside their predictions."""
+"""The models, fitted to a folder of tables. Forecasts hold back the latest data and show it for comparison."""
 
 from datetime import date, timedelta
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.defaults import LATEST_LOADED_DATE
 from viewledger.functions.dates import midnight
 from viewledger.marts.star import StarDay
-from viewledger.models import channels, videos
+from viewledger.models import channels, engagement, forecasts
 from viewledger.schemas import DIM_VIDEO, FACTS
 from viewledger.sources.store import open_tables
 
@@ -29,21 +29,21 @@ def views_by_subscribers_fit(spark: SparkSession, data_dir: str, run_date: date
 
 def predict_channel_uploads(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """How likely each channel was to publish in the two weeks that end with the run date, and whether it did."""
-    return channels.upload_outlook(open_tables(spark, data_dir).read(DIM_VIDEO), midnight(run_date - timedelta(13)))
+    return forecasts.upload_outlook(open_tables(spark, data_dir).read(DIM_VIDEO), midnight(run_date - timedelta(13)))
 
 
 def format_effect_net_of_channel(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """How video length changes engagement once differences between channels are taken out."""
-    return videos.length_effects(StarDay(open_tables(spark, data_dir), run_date))
+    return engagement.length_effects(StarDay(open_tables(spark, data_dir), run_date))
 
 
 def predict_video_engagement(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """The engagement of this year's videos, predicted from channel, length and timing of earlier years' videos."""
     new_year = midnight(run_date.replace(month=1, day=1))
-    return videos.engagement_predictions(StarDay(open_tables(spark, data_dir), run_date), new_year)
+    return engagement.engagement_predictions(StarDay(open_tables(spark, data_dir), run_date), new_year)
 
 
 def forecast_video_views(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """Each video's views on the run date, as forecast a week before."""
     source = open_tables(spark, data_dir)
-    return videos.view_forecasts(source.read(FACTS), source.read(DIM_VIDEO), run_date - timedelta(7))
+    return forecasts.view_forecasts(source.read(FACTS), source.read(DIM_VIDEO), run_date - timedelta(7))

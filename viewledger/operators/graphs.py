@@ -16,28 +16,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Neither step adds links, and a node's neighbours are only ever aggregated, never gathered.
     """
-    edges = links.where("source <> target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    edges = links.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high > low")
     # A step that changes anything lowers the number of edges or else the sum of their ends.
     progress = {"edges": "count(*)", "ends": "sum(CAST(high AS decimal(20, 0)) + low)"}
     with Scratch(links.sparkSession) as scratch:
-        edges, state = scratch.keep_measured(edges.distinct(), **progress)
+        edges, state = scratch.keep_measured(edges.distinct(), progress)
         before = None
         while state["edges"] and state != before:
             before = state
-            edges, state = scratch.keep_measured(_small_star(scratch.keep(_large_star(edges))), **progress)
+            edges, state = scratch.keep_measured(_small_star(scratch.keep(_large_star(edges))), progress)
         return keep(edges.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of the node and its neighbours."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return lookup_join(edges, least, "low", "left", spread_by="high").selectExpr("high", "coalesce(least, low) AS low")
+    joined = lookup_join(edges, least, "low", "left", spread_by=["high"])
+    return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    joined = lookup_join(edges, least, "high", spread_by="low")
+    joined = lookup_join(edges, least, "high", spread_by=["low"])
     return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
@@ -61,7 +62,7 @@ def _search_in_rows(links: DataFrame, graph: str, start: str) -> DataFrame:
     step = f"(levels, _) -> array_append(levels, array_except({reached}, flatten(levels)))"
     return (
         links.groupBy(graph)
-        .agg(F.expr("collect_list(struct(source, target)) AS links"), F.lit(start).alias("start"))
+        .agg(F.collect_list(F.struct("source", "target")).alias("links"), F.lit(start).alias("start"))
         .selectExpr(graph, f"posexplode(aggregate(links, array(array(start)), {step})) AS (hops, nodes)")
         .selectExpr(graph, "explode(nodes) AS node", "hops")
     )
@@ -78,7 +79,7 @@ def _search_by_doubling(links: DataFrame, graph: str, start: str) -> DataFrame:
         known = single.select(graph, F.lit(start).alias("node"), F.lit(0).alias("hops")).distinct()
         jumps = single
         while True:
-            known, measured = scratch.keep_measured(_shorten(known, jumps, graph), improved="count_if(improved)")
+            known, measured = scratch.keep_measured(_shorten(known, jumps, graph), {"improved": "count_if(improved)"})
             if measured["improved"]:
                 jumps = scratch.keep(_double(jumps, graph))
             elif jumps is single:
@@ -93,17 +94,17 @@ def _shorten(known: DataFrame, jumps: DataFrame, graph: str) -> DataFrame:
         known.selectExpr(graph, "node", "hops", "hops AS former")
         .union(offers.selectExpr(graph, "target", "hops + length", "NULL"))
         .groupBy(graph, "node")
-        .agg(F.expr("min(hops) AS hops"), F.expr("NOT min(hops) <=> min(former) AS improved"))
+        .agg(F.min("hops").alias("hops"), F.expr("NOT min(hops) <=> min(former) AS improved"))
     )
 
 
 def _double(jumps: DataFrame, graph: str) -> DataFrame:
     onward = (
         jumps.groupBy(graph, "source")
-        .agg(F.expr("count(*) AS ways"), F.expr("min(target) AS beyond"), F.expr("min(length) AS further"))
+        .agg(F.count("*").alias("ways"), F.min("target").alias("beyond"), F.min("length").alias("further"))
         .where("ways = 1")
         .withColumnRenamed("source", "target")
     )
-    return lookup_join(jumps, onward, [graph, "target"], "left", spread_by="source").selectExpr(
+    return lookup_join(jumps, onward, [graph, "target"], "left", spread_by=["source"]).selectExpr(
         graph, "source", "coalesce(beyond, target) AS target", "length + coalesce(further, 0) AS length"
     )

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Cells are this wide near the mean and widen exponentially away from it, so that outliers add only a few.
-CELL_WIDTH = 0.2
+# Cells are this wide near the mean and widen exponentially away from it, so that even billions of points with wild
+# outliers span only some dozens of cells along each feature.
+CELL_WIDTH = 0.25
 STARTS = 32
 MAX_PASSES = 100
 # Refinement ends when at most this share of the points is nearer to another cluster's mean than to its own.
@@ -22,54 +23,50 @@ SETTLED_SHARE = 0.002
 
 def with_clusters(points: DataFrame, features: Sequence[str], clusters: int, name: str) -> DataFrame:
     """Add each point's cluster, from 0. All clusters are used if there are enough distinct points."""
-    cells = _means(points, features, *(f"round(asinh({feature}) / {CELL_WIDTH})" for feature in features))
+    cells = _summarise(points, features, F.array(*(F.round(F.asinh(feature) / CELL_WIDTH) for feature in features)))
     if not cells:
-        return points.selectExpr("*", f"0 AS {name}")
-    means, weights = np.array([cell.mean for cell in cells]), np.array([cell.points for cell in cells], float)
-    previous = None
-    centres = _best_start(means, weights, min(clusters, len(cells)))
+        return points.withColumn(name, F.lit(0))
+    weights = np.array([cell.points for cell in cells], float)
+    start = _best_start(np.array([cell.mean for cell in cells]), weights, min(clusters, len(cells)))
+
+    former, current = F.lit(-1), _nearest(features, start)
     for _ in range(MAX_PASSES):
-        nearest = _nearest(features, centres)
-        moved = "true" if previous is None else f"{_nearest(features, previous)} <> {nearest}"
-        found = _means(points, features, nearest, moved=moved)
-        if len(found) < clusters and (more := _split_one(points, features, nearest)) is not None:
-            previous, centres = None, more
+        found = _summarise(points, features, current, F.count_if(former != current).alias("moved"))
+        if len(found) < clusters and (centres := _one_more_centre(points, features, current)):
+            former, current = F.lit(-1), _nearest(features, centres)
         elif sum(cluster.moved for cluster in found) <= SETTLED_SHARE * weights.sum():
-            centres = previous
-            break
+            return points.withColumn(name, former)
         else:
-            previous, centres = centres, np.array([cluster.mean for cluster in found])
-    return points.selectExpr("*", f"{_nearest(features, centres)} AS {name}")
+            former, current = current, _nearest(features, [cluster.mean for cluster in found])
+    return points.withColumn(name, current)
+
+
+def _summarise(points: DataFrame, features: Sequence[str], key: Column, *more: Column) -> list[Row]:
+    """The number of `points` and their `mean` for each value of a key, in the key's order."""
+    mean = F.array(*map(F.avg, features)).alias("mean")
+    return sorted(points.groupBy(key.alias("key")).agg(F.count("*").alias("points"), mean, *more).collect())
 
 
-def _means(points: DataFrame, features: Sequence[str], *keys: str, moved: str = "false") -> list:
-    grouped = points.groupBy(F.expr(f"array({', '.join(f'int({key})' for key in keys)}) AS key")).agg(
-        F.expr("count(*) AS points"),
-        F.expr(f"count_if({moved}) AS moved"),
-        F.expr(f"array({', '.join(f'avg({feature})' for feature in features)}) AS mean"),
-    )
-    return sorted(grouped.collect())
+def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """The number of the nearest centre."""
 
+    def squared_distance(centre: Sequence[float]) -> Column:
+        return sum(F.pow(F.col(name) - value, 2) for name, value in zip(features, centre, strict=True))
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
-    """SQL for the number of the nearest centre."""
-    distances = ", ".join(
-        " + ".join(f"pow({feature} - ({value!r}D), 2)" for feature, value in zip(features, centre, strict=True))
-        for centre in centres.tolist()
-    )
-    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
+    distances = F.array(*map(squared_distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _split_one(points: DataFrame, features: Sequence[str], nearest: str) -> np.ndarray | None:
+def _one_more_centre(points: DataFrame, features: Sequence[str], cluster: Column) -> list | None:
     """A point of each cluster plus a second one of some cluster, or None if no cluster has two distinct points."""
-    point = f"array({', '.join(features)})"
-    ends = sorted(points.groupBy(F.expr(nearest)).agg(F.expr(f"min({point})"), F.expr(f"max({point})")).collect())
+    point = F.array(*features)
+    ends = sorted(points.groupBy(cluster).agg(F.min(point), F.max(point)).collect())
     second = next((high for _, low, high in ends if low != high), None)
-    return None if second is None else np.array([low for _, low, _ in ends] + [second])
+    return None if second is None else [low for _, low, _ in ends] + [second]
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs, with the centres in ascending order."""
+def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> list[list[float]]:
+    """The centres, in ascending order, of the best of several weighted k-means++ runs."""
     random = np.random.default_rng(0)
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
@@ -81,11 +78,11 @@ def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.nd
             centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
             odds = weights * squared_distances(centres).min(axis=1)
         for _ in range(MAX_PASSES):
-            shares = np.eye(clusters)[squared_distances(centres).argmin(axis=1)].T * weights
-            sizes = shares.sum(axis=1, keepdims=True)
-            previous, centres = centres, np.where(sizes > 0, shares @ points / np.maximum(sizes, 1), centres)
-            if np.allclose(previous, centres):
+            members = np.eye(clusters)[squared_distances(centres).argmin(axis=1)].T * weights
+            sizes = members.sum(axis=1, keepdims=True)
+            former, centres = centres, np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
+            if np.allclose(former, centres):
                 break
         return weights @ squared_distances(centres).min(axis=1), sorted(centres.tolist())
 
-    return np.array(min(run() for _ in range(STARTS))[1])
+    return min(run() for _ in range(STARTS))[1]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_ROWS = 20_000
@@ -25,31 +25,31 @@ def lookup_join(
     key: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Sequence[str],
     counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(table, key, how)` for an inner or left join, without sending all rows of a key to one task.
 
-    If a side is small, Spark broadcasts it. Otherwise each hot key is cut into slices by a hash of `spread_by`, SQL for
-    columns that tell its rows apart, and its row of `table` is copied to every slice. Hot keys are found by counting
-    `rows`, or `counted_in` if that has much the same keys and is cheaper to read.
+    If a side is small, this is the plain join. Otherwise it is salted: each hot key is cut into slices by a hash of
+    `spread_by`, columns that tell its rows apart, and its row of `table` is copied to every slice. Hot keys are found
+    by counting `rows`, or `counted_in` if that has much the same keys and is cheaper to read.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    census = rows if counted_in is None else counted_in
-    if fits_broadcast(census) or fits_broadcast(table):
+    counted = rows if counted_in is None else counted_in
+    if fits_broadcast(counted) or fits_broadcast(table):
         return rows.join(table, keys, how)
     hot = F.broadcast(
-        census.groupBy(keys)
-        .agg(F.expr("count(*) AS _rows"))
-        .where(f"_rows > {SLICE_ROWS}")
-        .orderBy(F.desc("_rows"), *keys)
+        counted.groupBy(keys)
+        .agg(F.ceil(F.count("*") / SLICE_ROWS).alias("_slices"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(_rows / {SLICE_ROWS}), {MAX_SLICES}) AS _slices")
     )
+    slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
 
-    def sliced(side: DataFrame, slice_sql: str) -> DataFrame:
-        return side.join(hot, keys, "left").selectExpr(*side.columns, f"{slice_sql} AS _slice")
+    def sliced(side: DataFrame, slice_no: Column) -> DataFrame:
+        return side.join(hot, keys, "left").select(*side.columns, slice_no.alias("_slice"))
 
-    spread = sliced(rows, f"IF(_slices IS NULL, 0, pmod(xxhash64({spread_by}), _slices))")
-    copied = sliced(table, "explode(sequence(0, coalesce(_slices - 1, 0)))")
+    spread = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(copied, [*keys, "_slice"], how).drop("_slice")

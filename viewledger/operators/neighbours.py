@@ -11,20 +11,24 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from viewledger.operators.lookup import lookup_join
 from viewledger.session import send_with_tasks
 from viewledger.sources.scratch import Scratch
 
-TILE_POINTS = 1024
+TILE_POINTS = 512
 SAMPLES_PER_TILE = 16
-# The tree is built in one process, so its sample has a fixed bound; beyond it, tiles grow instead of multiplying.
+# The tree is built in one process and broadcast, so its sample has a fixed bound; beyond it, tiles grow instead.
 MAX_SAMPLE = 1 << 20
 # The most distances that a task holds at a time.
 BLOCK_CELLS = 1 << 21
 
+# A tile's number, or (axis, cut, tree of the points below the cut, tree of the others).
+Tree = int | tuple
+
 
 def nearest_neighbours(
     points: DataFrame, key: str, features: Sequence[str], count: int, tile_points: int = TILE_POINTS
@@ -33,65 +37,70 @@ def nearest_neighbours(
 
     Ties go to the smaller key. `points` is read several times.
     """
-    send_with_tasks(__name__)
-    axes, position = list(features), ", ".join(features)
+    axes = list(features)
+    at_position = Window.partitionBy(axes)
     # A position needs one neighbour more than asked for, as a point isn't its own. Of the points that share a
     # position, only that many can ever be someone's neighbour.
     wanted = count + 1
     candidates, measured = Scratch(points.sparkSession).keep_measured(
-        points.selectExpr(
-            f"{key} AS neighbour_key", *axes, f"row_number() OVER (PARTITION BY {position} ORDER BY {key}) AS twin_no"
-        ).where(f"twin_no <= {wanted}"),
-        positions="count_if(twin_no = 1)",
+        points.select(F.col(key).alias("neighbour_key"), *axes)
+        .withColumn("twin_no", F.row_number().over(at_position.orderBy("neighbour_key")))
+        .where(F.col("twin_no") <= wanted),
+        {"positions": "count_if(twin_no = 1)"},
     )
     share = min(SAMPLES_PER_TILE / tile_points, MAX_SAMPLE / max(measured["positions"], 1), 1.0)
-    sample = candidates.where("twin_no = 1").sample(share, seed=0).select(axes).toArrow().to_pandas().to_numpy()
-    tree = points.sparkSession.sparkContext.broadcast(_build_tree(sample))
-    placed = ", ".join(f"{axis} double" for axis in axes)
+    sample = candidates.where("twin_no = 1").sample(share, seed=0).select(axes).toArrow().to_pandas()
+    tree = points.sparkSession.sparkContext.broadcast(_build_tree(sample.to_numpy()))
+
+    nearest = (
+        _search_tiles(candidates, axes, tree, wanted)
+        .withColumn("place", F.row_number().over(at_position.orderBy("distance", "neighbour_key")))
+        .where(F.col("place") <= wanted)
+        .groupBy(axes)
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_key"))).alias("nearest"))
+    )
+    others = F.slice(F.filter("nearest", lambda other: other.neighbour_key != F.col(key)), 1, count)
+    return (
+        lookup_join(points, nearest, axes, spread_by=[key])
+        .select(key, F.posexplode(others).alias("place", "other"))
+        .select(key, (F.col("place") + 1).alias("neighbour_rank"), "other.neighbour_key", "other.distance")
+    )
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _search_tiles(candidates: DataFrame, axes: list[str], tree: Broadcast, wanted: int) -> DataFrame:
+    """For every position, the `wanted` nearest candidates of each tile that could hold one of its true nearest."""
+    send_with_tasks(__name__)
+    position = ", ".join(f"{axis} double" for axis in axes)
+
+    def to_own_tile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield _to_tiles(batch, axes, tree.value, np.zeros(len(batch)))
+            yield _to_tiles(batch, axes, tree.value, radii=np.zeros(len(batch)))
 
-    def reach_out(tile: pd.DataFrame) -> pd.DataFrame:
+    def to_tiles_in_reach(tile: pd.DataFrame) -> pd.DataFrame:
         seekers = tile.loc[tile["twin_no"] == 1, axes]
         radii = np.full(len(seekers), np.inf)
         if len(tile) >= wanted:
-            radii = np.concatenate([limits for _, _, limits in _blocks(seekers, tile[axes], wanted)])
+            radii = np.concatenate([limits for _, _, limits in _distances(seekers, tile[axes], wanted)])
         return _to_tiles(seekers, axes, tree.value, radii * (1 + 1e-9))
 
     def search(seekers: pd.DataFrame, tile: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for block, distances, limits in _blocks(seekers[axes], tile[axes], min(wanted, len(tile))):
+        for block, distances, limits in _distances(seekers[axes], tile[axes], min(wanted, len(tile))):
             rows, columns = np.nonzero(distances <= limits[:, None])
             keys = tile["neighbour_key"].to_numpy()[columns]
             found.append(block.iloc[rows].assign(neighbour_key=keys, distance=distances[rows, columns]))
         return pd.concat(found)
 
-    def tiles():
-        return candidates.mapInPandas(place, f"neighbour_key bigint, {placed}, twin_no int, tile bigint").groupBy("tile")
+    def tiles() -> GroupedData:
+        schema = f"neighbour_key bigint, {position}, twin_no int, tile bigint"
+        return candidates.mapInPandas(to_own_tile, schema).groupBy("tile")
 
-    nearest = (
-        tiles()
-        .applyInPandas(reach_out, f"{placed}, tile bigint")
-        .groupBy("tile")
-        .cogroup(tiles())
-        .applyInPandas(search, f"{placed}, neighbour_key bigint, distance double")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {position} ORDER BY distance, neighbour_key) AS place")
-        .where(f"place <= {wanted}")
-        .groupBy(axes)
-        .agg(F.expr("sort_array(collect_list(struct(distance, neighbour_key))) AS nearest"))
-    )
-    others = f"slice(filter(nearest, other -> other.neighbour_key <> {key}), 1, {count})"
-    return (
-        lookup_join(points, nearest, axes, spread_by=key)
-        .selectExpr(key, f"posexplode({others}) AS (place, other)")
-        .selectExpr(key, "place + 1 AS neighbour_rank", "other.neighbour_key", "other.distance")
-    )
+    seekers = tiles().applyInPandas(to_tiles_in_reach, f"{position}, tile bigint").groupBy("tile")
+    return seekers.cogroup(tiles()).applyInPandas(search, f"{position}, neighbour_key bigint, distance double")
 
 
-def _build_tree(sample: np.ndarray, first_tile: int = 0) -> int | tuple:
-    """A tile's number, or `(axis, cut, tree of the points below the cut, tree of the others)`."""
+def _build_tree(sample: np.ndarray, first_tile: int = 0) -> Tree:
+    """Halve the sample along its widest axis, never between equal values, until the parts are the size of a tile."""
     if len(sample) < 1.5 * SAMPLES_PER_TILE:
         return first_tile
     axis = int(sample.std(axis=0).argmax())
@@ -103,7 +112,7 @@ def _build_tree(sample: np.ndarray, first_tile: int = 0) -> int | tuple:
     return axis, cut, _build_tree(sample[below], first_tile), _build_tree(sample[~below], first_tile + int(below.sum()))
 
 
-def _to_tiles(rows: pd.DataFrame, axes: list[str], tree: int | tuple, radii: np.ndarray) -> pd.DataFrame:
+def _to_tiles(rows: pd.DataFrame, axes: list[str], tree: Tree, radii: np.ndarray) -> pd.DataFrame:
     """A copy of each row for every tile that lies within the row's radius along all axes."""
     coordinates = rows[axes].to_numpy()
     pending, places, tiles = [(tree, np.arange(len(rows)))], [np.empty(0, int)], [np.empty(0, int)]
@@ -119,10 +128,11 @@ def _to_tiles(rows: pd.DataFrame, axes: list[str], tree: int | tuple, radii: np.
     return rows.iloc[np.concatenate(places)].assign(tile=np.concatenate(tiles))
 
 
-def _blocks(seekers: pd.DataFrame, tile: pd.DataFrame, nth: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Slices of the seekers, each with its distances to the tile's points and the `nth` smallest of those."""
+def _distances(seekers: pd.DataFrame, tile: pd.DataFrame, nth: int) -> Iterator[tuple]:
+    """Blocks of the seekers, each with its distances to the tile's points and the `nth` smallest of those."""
     targets, step = tile.to_numpy(), max(BLOCK_CELLS // len(tile), 1)
     for start in range(0, len(seekers), step):
         block = seekers.iloc[start : start + step]
-        distances = np.sqrt(sum((own[:, None] - other) ** 2 for own, other in zip(block.to_numpy().T, targets.T, strict=True)))
+        squares = ((own[:, None] - other) ** 2 for own, other in zip(block.to_numpy().T, targets.T, strict=True))
+        distances = np.sqrt(sum(squares))
         yield block, distances, np.partition(distances, nth - 1, axis=1)[:, nth - 1].copy()

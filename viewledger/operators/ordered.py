@@ -3,67 +3,80 @@
 A plain window sorts a whole group in one task. Here the order is a bigint that is distinct within its group (count
 repeated values first), and the group is cut into blocks of 2^`block_bits` neighbouring values. A block can't have
 more rows than values, so windows over blocks are bounded. Only the rows at the edge of each block meet in one task,
-to carry totals across.
+to carry results across.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.operators.lookup import lookup_join
+
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+THROUGHOUT = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: str, amounts: Sequence[str], block_bits: int = 16
 ) -> DataFrame:
     """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`, that over all of them."""
-    keys = ", ".join(group)
-    block = f"PARTITION BY {keys}, _block"
-    edges = f"PARTITION BY {keys}, IF(_closes_block, NULL, _block)"
-    so_far = f"ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    whole = f"ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    block = Window.partitionBy(*group, "_block").orderBy(order)
+    # The rows that close a group's blocks share one partition; all others stay with their block.
+    closers = Window.partitionBy(*group, F.when(~F.col("_closes"), F.col("_block"))).orderBy(order)
 
-    within, across, spread = [f"lead({order}) OVER ({block} ORDER BY {order}) IS NULL AS _closes_block"], [], []
+    within_blocks = {"_closes": F.lead(order).over(block).isNull()}
+    across_blocks, results = {}, []
     for name in amounts:
-        block_sum = f"IF(_closes_block, _{name}_within, NULL)"
-        within.append(f"sum({name}) OVER ({block} {so_far}) AS _{name}_within")
-        across.append(f"sum({block_sum}) OVER ({edges} {so_far}) - {block_sum} AS _{name}_offset")
-        across.append(f"sum({block_sum}) OVER ({edges} {whole}) AS _{name}_total")
-        spread.append(f"max(_{name}_offset) OVER ({block}) + _{name}_within - {name} AS {name}_before")
-        spread.append(f"max(_{name}_total) OVER ({block}) AS {name}_total")
+        within, offset, total = (f"_{name}_{part}" for part in ("within", "offset", "total"))
+        block_sum = F.when(F.col("_closes"), F.col(within))
+        within_blocks[within] = F.sum(name).over(block.rowsBetween(*SO_FAR))
+        across_blocks[offset] = F.sum(block_sum).over(closers.rowsBetween(*SO_FAR)) - block_sum
+        across_blocks[total] = F.sum(block_sum).over(closers.rowsBetween(*THROUGHOUT))
+        results += [
+            (F.max(offset).over(block.rowsBetween(*THROUGHOUT)) + F.col(within) - F.col(name)).alias(f"{name}_before"),
+            F.max(total).over(block.rowsBetween(*THROUGHOUT)).alias(f"{name}_total"),
+        ]
     return (
-        rows.selectExpr("*", f"shiftright({order}, {block_bits}) AS _block")
-        .selectExpr("*", *within)
-        .selectExpr("*", *across)
-        .selectExpr(*rows.columns, *spread)
+        rows.withColumn("_block", F.shiftright(order, block_bits))
+        .withColumns(within_blocks)
+        .withColumns(across_blocks)
+        .select(*rows.columns, *results)
     )
 
 
-def with_previous(rows: DataFrame, group: Sequence[str], order: str, block_bits: int = 16) -> DataFrame:
-    """Add `previous_<order>`, the next lower value in the group, null for the lowest."""
-    keys = ", ".join(group)
-    block = f"PARTITION BY {keys}, _block ORDER BY {order}"
-    edges = f"PARTITION BY {keys}, IF(_previous IS NULL OR _next IS NULL, NULL, _block) ORDER BY {order}"
-    return (
-        rows.selectExpr("*", f"shiftright({order}, {block_bits}) AS _block")
-        .selectExpr("*", f"lag({order}) OVER ({block}) AS _previous", f"lead({order}) OVER ({block}) AS _next")
-        .selectExpr(*rows.columns, f"coalesce(_previous, lag({order}) OVER ({edges})) AS previous_{order}")
-    )
+def with_previous(rows: DataFrame, group: Sequence[str], order: str, block_bits: Sequence[int] = (16,)) -> DataFrame:
+    """Add `previous_<order>`, the next lower value in the group, null for the lowest.
+
+    For values that range very widely, give several ascending `block_bits`: edges then meet in ever larger blocks.
+    """
+    previous = f"previous_{order}"
+    result = rows.withColumns({previous: F.lit(None).cast("bigint"), "_edge": F.lit(True)})
+    for block in [*(F.shiftright(order, bits) for bits in block_bits), F.lit(0)]:
+        # A row inside a block is finished, and passes through the later windows alone.
+        window = Window.partitionBy(*group, "_edge", F.when(F.col("_edge"), block).otherwise(F.col(order)))
+        lower, higher = (step(order).over(window.orderBy(order)) for step in (F.lag, F.lead))
+        result = result.withColumns(
+            {previous: F.coalesce(previous, lower), "_edge": F.col("_edge") & (lower.isNull() | higher.isNull())}
+        )
+    return result.drop("_edge")
 
 
 def counted_median(value: str, count: str) -> Column:
     """Aggregate: the exact median of values that each occur `count` times, given the running totals of `count`."""
-    lower = f"max(IF({count}_before <= ({count}_total - 1) div 2, {value}, NULL))"
-    upper = f"max(IF({count}_before <= {count}_total div 2, {value}, NULL))"
-    return F.expr(f"(double({lower}) + {upper}) / 2")
+    twice_before, total = 2 * F.col(f"{count}_before"), F.col(f"{count}_total")
+    lower = F.max(F.when(twice_before < total, F.col(value)))
+    upper = F.max(F.when(twice_before <= total, F.col(value)))
+    return (lower.cast("double") + upper) / 2
 
 
-def with_dense_rank(rows: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Add 1 plus the number of distinct greater values in the group; null for a null value."""
-    values = rows.where(f"{value} IS NOT NULL").select(*group, value).distinct().selectExpr("*", "1 AS places")
-    ranks = with_running_totals(values, group, value, ["places"]).selectExpr(
-        *group, value, f"int(places_total - places_before) AS {rank}"
+def with_dense_rank(rows: DataFrame, group: Sequence[str], value: str, rank: str, *, row_id: str) -> DataFrame:
+    """Add 1 plus the number of distinct greater values in the group, null for null. `rows` is read several times."""
+    values = rows.where(F.col(value).isNotNull()).select(*group, value).distinct().withColumn("places", F.lit(1))
+    ranks = with_running_totals(values, group, value, ["places"]).select(
+        *group, value, (F.col("places_total") - F.col("places_before")).cast("int").alias(rank)
     )
-    return rows.join(ranks, [*group, value], "left")
+    return lookup_join(rows, ranks, [*group, value], "left", spread_by=[row_id])
 
 
 def top_values(rows: DataFrame, group: Sequence[str], value: str, places: int, rank: str) -> DataFrame:
@@ -71,16 +84,16 @@ def top_values(rows: DataFrame, group: Sequence[str], value: str, places: int, r
 
     Ties collapse before ranking, and Spark cuts each task's values to `places` before it shuffles them by group.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {value} DESC)"
-    return rows.select(*group, value).distinct().selectExpr("*", f"{place} AS {rank}").where(f"{rank} <= {places}")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(value)))
+    return rows.select(*group, value).distinct().withColumn(rank, place).where(F.col(rank) <= places)
 
 
 def top_candidates(rows: DataFrame, group: Sequence[str], value: str, places: int) -> DataFrame:
     """The rows that hold a top place, ties kept, within their own partition: a superset of the true top list."""
-    place = f"dense_rank() OVER (PARTITION BY _partition, {', '.join(group)} ORDER BY {value} DESC)"
+    place = F.dense_rank().over(Window.partitionBy("_partition", *group).orderBy(F.desc(value)))
     return (
-        rows.selectExpr("*", "spark_partition_id() AS _partition")
-        .selectExpr("*", f"{place} AS _place")
-        .where(f"_place <= {places}")
+        rows.withColumn("_partition", F.spark_partition_id())
+        .withColumn("_place", place)
+        .where(F.col("_place") <= places)
         .drop("_partition", "_place")
     )

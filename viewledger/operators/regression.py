@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,8 +22,8 @@ class NormalEquations:
     rows: int
 
 
-def within_group_equations(rows: DataFrame, group: str, features: Sequence[str], target: str) -> NormalEquations:
-    """The equations for the slopes of `target` on `features` (SQL expressions) once each group's means are removed.
+def within_group_equations(rows: DataFrame, group: str, features: Sequence[Column], target: Column) -> NormalEquations:
+    """The equations for the slopes of `target` on `features` once each group's means are removed.
 
     Removing the means fits the intercepts without estimating any (the Frisch-Waugh-Lovell theorem). It takes one
     aggregation per group and one over the groups, and leaves a system as small as the number of features.
@@ -32,10 +32,10 @@ def within_group_equations(rows: DataFrame, group: str, features: Sequence[str],
     places = range(len(terms))
     pairs = list(combinations_with_replacement(places, 2))
     (totals,) = (
-        rows.selectExpr(group, *(f"double({term}) AS x{i}" for i, term in enumerate(terms)))
+        rows.select(group, *(term.cast("double").alias(f"x{i}") for i, term in enumerate(terms)))
         .groupBy(group)
         .agg(
-            F.expr("count(*) AS n"),
+            F.count("*").alias("n"),
             *(F.expr(f"sum(x{i}) AS s{i}") for i in places),
             *(F.expr(f"sum(x{i} * x{j}) AS p{i}_{j}") for i, j in pairs),
         )

@@ -1,7 +1,13 @@
 """The dates on which a table has rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+
+def run_dates(rows: DataFrame) -> list[date]:
+    """The distinct snapshot dates, in order."""
+    return sorted(row.snapshot_date for row in rows.select("snapshot_date").distinct().collect())
 
 
 def run_calendar(rows: DataFrame) -> DataFrame:

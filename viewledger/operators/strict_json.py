@@ -4,7 +4,8 @@ import re
 
 from pyspark.sql import DataFrame
 
-_OPTIONS = "map('columnNameOfCorruptRecord', '_corrupt', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = """map(
+    'columnNameOfCorruptRecord', '_corrupt', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
 
 
 def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:

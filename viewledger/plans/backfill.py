@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from viewledger.plans.daily import CORE_STEPS, DateRun, failed_step
+from viewledger.plans.daily import CORE_STEPS, DateRun, failed_step, latest_run_date
 from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store
@@ -35,19 +35,20 @@ def backfill(
     stop later ones. Called again, it starts at the first date that is unfinished or whose raw file has changed.
     """
     archive, store = RawArchive(spark, raw), Store(spark, warehouse)
-    journal = store.note("backfill", {})
+    # A run sets the dimensions back to its own date, so no later date counts as finished after it.
+    latest = str(latest_run_date(store) or date.min)
+    finished = {day: entry for day, entry in store.note("backfill", {}).items() if day <= latest}
     results = {}
     for day, version in archive.versions().items():
         if not first_date <= day <= last_date:
             continue
         key = day.isoformat()
-        if journal.get(key, {}).get("raw") != version:
-            result = _run_date(archive, store, day)
-            # The dimensions now hold this date's values, so whatever follows it has to be merged again.
-            journal = {earlier: entry for earlier, entry in journal.items() if earlier < key}
-            journal[key] = {"raw": version, "result": asdict(result)}
-            store.commit(backfill=journal)
-        results[day] = DateResult(**journal[key]["result"])
+        if finished.get(key, {}).get("raw") != version:
+            finished = {earlier: entry for earlier, entry in finished.items() if earlier < key}
+            store.commit(notes={"backfill": finished})
+            finished[key] = {"raw": version, "result": asdict(_run_date(archive, store, day))}
+            store.commit(notes={"backfill": finished})
+        results[day] = DateResult(**finished[key]["result"])
     return results
 
 

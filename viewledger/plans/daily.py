@@ -87,6 +87,12 @@ def failed_step(results: Sequence[StepResult]) -> StepResult | None:
     return next((result for result in results if result.status == "failed"), None)
 
 
+def latest_run_date(warehouse: Store) -> date | None:
+    """The date that the warehouse was last run for, which needn't be the greatest."""
+    journal = warehouse.note("run")
+    return date.fromisoformat(journal["identity"]["date"]) if journal else None
+
+
 class DateRun:
     """The steps of one date. Each method named after a step performs it and gives the numbers for its result."""
 
@@ -121,7 +127,7 @@ class DateRun:
             try:
                 if step not in done:
                     done[step] = getattr(self, step)()
-                    self.warehouse.commit(run={"identity": self._identity(), "done": done})
+                    self.warehouse.commit(notes={"run": {"identity": self._identity(), "done": done}})
                 results.append(StepResult(step, "ok", **done[step]))
                 logger.info("%s %s: ok %s", self.run_date, step, done[step])
             except DataError as error:
@@ -164,6 +170,7 @@ class DateRun:
     def marts_quality_gate(self) -> dict:
         return {"row_count": enforce(gates.marts_gate({mart.name: self.warehouse.read(mart.table) for mart in MARTS}))}
 
-    def _identity(self) -> list:
+    def _identity(self) -> dict:
         """Steps count as done only for the same date, run time and raw file."""
-        return [self.run_date.isoformat(), self.run_time.isoformat(), self.archive.versions().get(self.run_date)]
+        raw_file = self.archive.versions().get(self.run_date)
+        return {"date": self.run_date.isoformat(), "time": self.run_time.isoformat(), "raw": raw_file}

@@ -45,7 +45,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = FETCHED_DATE)
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = FETCHED_DATE) -> DataFrame:
-    """A drill: stop the run in the middle of the merge and of the marts, resume it, and show every video's end state."""
+    """A drill: stop the run amid the merge and amid the marts, resume it, and show every video's end state."""
     run, root = _prepare_run(Folder(spark, data_dir), run_date)
     for table in (DIM_CHANNEL, MARTS[4].table):
         with suppress(Stopped):
@@ -57,7 +57,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = FETCH
         warehouse.read(FACTS)
         .groupBy("video_key")
         .agg(
-            F.expr("count(*) AS snapshots"),
+            F.count("*").alias("snapshots"),
             F.expr(f"max(IF(snapshot_date = DATE '{run_date}', video_views, NULL)) AS video_views"),
         )
     )
@@ -65,7 +65,11 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = FETCH
         _videos_with_channel_ids(warehouse)
         .join(history, "video_key", "left")
         .selectExpr(
-            *("video_id", "channel_id", "title", "is_active", "deleted_at"),
+            "video_id",
+            "channel_id",
+            "title",
+            "is_active",
+            "deleted_at",
             "coalesce(snapshots, 0) AS snapshots",
             "video_views",
         )
@@ -101,8 +105,9 @@ def replay_raw_date(spark: SparkSession, data_dir: str, run_date: date = STAGED_
     warehouse = Store(spark, root)
     return (
         warehouse.read(channel_top_views.table)
-        .join(warehouse.read(DIM_CHANNEL).selectExpr("channel_key", "channel_id"), "channel_key")
-        .selectExpr("channel_id", "channel_name", "total_videos", "total_views", "total_likes", "total_comments")
+        .join(warehouse.read(DIM_CHANNEL).select("channel_key", "channel_id"), "channel_key")
+        .select("channel_id", "channel_name", "total_videos", "total_views", "total_likes", "total_comments")
+        .orderBy(channel_top_views.order())
     )
 
 
@@ -130,10 +135,10 @@ def rebuild_core_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.read(FACTS)
         .groupBy("video_key")
         .agg(
-            F.expr("max_by(video_views, snapshot_date) AS video_views"),
-            F.expr("min(snapshot_date) AS first_date"),
-            F.expr("max(snapshot_date) AS last_date"),
-            F.expr("count(*) AS snapshots"),
+            F.max_by("video_views", "snapshot_date").alias("video_views"),
+            F.min("snapshot_date").alias("first_date"),
+            F.max("snapshot_date").alias("last_date"),
+            F.count("*").alias("snapshots"),
         )
     )
     return (
@@ -141,8 +146,17 @@ def rebuild_core_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(history, "video_key")
         .withColumn("deleted_on", utc_date("deleted_at"))
         .selectExpr(
-            *("video_id", "channel_id", "published_at", "title", "duration_seconds", "video_views"),
-            *("first_date", "last_date", "snapshots", "is_active", "deleted_on"),
+            "video_id",
+            "channel_id",
+            "published_at",
+            "title",
+            "duration_seconds",
+            "video_views",
+            "first_date",
+            "last_date",
+            "snapshots",
+            "is_active",
+            "deleted_on",
         )
     )
 
@@ -170,5 +184,5 @@ def _archived(extracts: DataFrame) -> str:
 
 
 def _videos_with_channel_ids(warehouse: Store) -> DataFrame:
-    ids = warehouse.read(DIM_CHANNEL).selectExpr("channel_key", "channel_id")
-    return lookup_join(warehouse.read(DIM_VIDEO), ids, "channel_key", "left", spread_by="video_key")
+    ids = warehouse.read(DIM_CHANNEL).select("channel_key", "channel_id")
+    return lookup_join(warehouse.read(DIM_VIDEO), ids, "channel_key", "left", spread_by=["video_key"])

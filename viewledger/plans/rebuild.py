@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.core.constraints import repeated, star_findings
-from viewledger.core.jobs import audit
+from viewledger.core.constraints import audit, count_repeated, star_rules
 from viewledger.functions.dates import DAILY_RUN_TIME
 from viewledger.operators.keys import assign_keys
 from viewledger.operators.lookup import lookup_join
@@ -41,11 +40,11 @@ def rebuild_core(records: DataFrame, warehouse: Store) -> None:
         dim_video = warehouse.read_draft(videos)
         facts = draft(FACTS, _by_date(_facts(kept, dim_channel, dim_video)))
     audit(
-        star_findings(dim_channel, dim_video, warehouse.read_draft(facts))
-        | {"channel_key_unique": repeated(dim_channel, "channel_key")}
-        | {"video_key_unique": repeated(dim_video, "video_key")}
+        star_rules(dim_channel, dim_video, warehouse.read_draft(facts))
+        | {"channel_key_unique": count_repeated(dim_channel, "channel_key")}
+        | {"video_key_unique": count_repeated(dim_video, "video_key")}
     )
-    warehouse.commit(channels, videos, facts, rejects, run={}, backfill={})
+    warehouse.commit(channels, videos, facts, rejects, reset=True)
 
 
 def _run_time(day: str) -> str:
@@ -62,8 +61,8 @@ def _channels(kept: DataFrame) -> DataFrame:
     channels = (
         kept.groupBy("channel_id")
         .agg(
-            F.expr("min(struct(snapshot_date, start_date IS NULL AS unknown, start_date)) AS first"),
-            F.expr("max(struct(snapshot_date, subscribers, channel_name)) AS last"),
+            F.min(F.struct("snapshot_date", F.isnull("start_date"), "start_date")).alias("first"),
+            F.max(F.struct("snapshot_date", "subscribers", "channel_name")).alias("last"),
         )
         .selectExpr(
             "channel_id",
@@ -81,13 +80,16 @@ def _videos(kept: DataFrame, dim_channel: DataFrame, calendar: DataFrame) -> Dat
     videos = (
         kept.groupBy("video_id")
         .agg(
-            F.expr("min(struct(snapshot_date, channel_id, published)) AS first"),
-            F.expr("max(struct(snapshot_date, title, duration_seconds)) AS last"),
+            F.min(F.struct("snapshot_date", "channel_id", "published")).alias("first"),
+            F.max(F.struct("snapshot_date", "title", "duration_seconds")).alias("last"),
         )
         .selectExpr("*", "last.snapshot_date")
         .join(F.broadcast(calendar), "snapshot_date")
         .selectExpr(
-            *("video_id", "first.channel_id", "last.title", "last.duration_seconds"),
+            "video_id",
+            "first.channel_id",
+            "last.title",
+            "last.duration_seconds",
             "first.published AS published_at",
             "next_date IS NULL AS is_active",
             f"{_run_time('next_date')} AS deleted_at",
@@ -99,14 +101,18 @@ def _videos(kept: DataFrame, dim_channel: DataFrame, calendar: DataFrame) -> Dat
 
 
 def _facts(kept: DataFrame, dim_channel: DataFrame, dim_video: DataFrame) -> DataFrame:
-    facts = kept.join(dim_video.selectExpr("video_id", "video_key"), "video_id").selectExpr(
-        *("video_key", "channel_id", "snapshot_date"),
-        *("views AS video_views", "likes AS video_likes", "comments AS video_comments"),
+    facts = kept.join(dim_video.select("video_id", "video_key"), "video_id").selectExpr(
+        "video_key",
+        "channel_id",
+        "snapshot_date",
+        "views AS video_views",
+        "likes AS video_likes",
+        "comments AS video_comments",
         f"{_run_time('snapshot_date')} AS dwh_loaded_at",
     )
     return _with_channel_keys(facts, dim_channel, kept)
 
 
 def _with_channel_keys(rows: DataFrame, dim_channel: DataFrame, kept: DataFrame) -> DataFrame:
-    keys = dim_channel.selectExpr("channel_id", "channel_key")
-    return lookup_join(rows, keys, "channel_id", spread_by="video_key", counted_in=kept)
+    keys = dim_channel.select("channel_id", "channel_key")
+    return lookup_join(rows, keys, "channel_id", spread_by=["video_key"], counted_in=kept)

@@ -9,48 +9,57 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from viewledger.errors import GateFailed
 
 COMPARISONS = ("=", "<", "<=", ">", ">=")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Check:
-    """Holds if `metric`, a SQL aggregate, stands in `comparison` to `threshold`. A null metric fails."""
+    """Holds if `metric`, as SQL or as a column, stands in `comparison` to `threshold`. A null metric fails."""
 
     name: str
-    metric: str
+    metric: str | Column
     comparison: str
-    threshold: float | str
+    threshold: float | Column
 
     def __post_init__(self):
         if self.comparison not in COMPARISONS:
             raise ValueError(f"check {self.name}: comparison must be one of {', '.join(COMPARISONS)}")
 
 
-def run_checks(rows: DataFrame, checks: Sequence[Check], **others: DataFrame) -> DataFrame:
-    """Evaluate all checks in one pass over `rows`, giving `check_name`, `value` and `passed`.
+def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate checks whose metrics are aggregates in one pass over `rows`, giving `check_name`, `value`, `passed`."""
 
-    A metric or threshold can hold subqueries on other DataFrames: `{name}` stands for the keyword argument `name`.
-    """
-    measured = ", ".join(
-        f"""struct('{check.name}' AS check_name, double({check.metric}) AS value,
-            '{check.comparison}' AS comparison, double({check.threshold}) AS threshold)"""
-        for check in checks
+    def measured(check: Check) -> Column:
+        metric = F.expr(check.metric) if isinstance(check.metric, str) else check.metric
+        threshold = F.lit(check.threshold)
+        return F.struct(F.lit(check.name), metric.cast("double"), F.lit(check.comparison), threshold.cast("double"))
+
+    return (
+        rows.agg(F.array(*map(measured, checks)).alias("checks"))
+        .selectExpr("inline(checks) AS (check_name, value, comparison, threshold)")
+        .select("check_name", "value", holds().alias("passed"))
     )
-    if others:
-        report = rows.sparkSession.sql(f"SELECT array({measured}) AS checks FROM {{rows}}", rows=rows, **others)
-    else:
-        report = rows.selectExpr(f"array({measured}) AS checks")
-    return report.selectExpr("inline(checks)").selectExpr("check_name", "value", f"{holds()} AS passed")
 
 
-def holds() -> str:
-    """SQL for whether the column `value` stands in the column `comparison` to the column `threshold`."""
+def row_count(rows: DataFrame) -> Column:
+    """The size of another DataFrame, for use in a metric or a threshold."""
+    return rows.agg(F.count("*")).scalar()
+
+
+def holds() -> Column:
+    """Whether the column `value` stands in the column `comparison` to the column `threshold`."""
     cases = " ".join(f"WHEN '{comparison}' THEN value {comparison} threshold" for comparison in COMPARISONS)
-    return f"coalesce(NOT isnan(value) AND CASE comparison {cases} END, false)"
+    return F.expr(f"coalesce(NOT isnan(value) AND CASE comparison {cases} END, false)")
+
+
+def outcome(faulty: Column) -> Column:
+    """'error' for a check that couldn't be evaluated, otherwise 'pass' or 'fail' by whether it `holds`."""
+    return F.when(faulty, "error").when(holds(), "pass").otherwise("fail").alias("outcome")
 
 
 def enforce(report: DataFrame) -> int:

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.quality.checks import Check, holds
+from viewledger.quality.checks import Check, outcome
 from viewledger.session import run_together, small_frame
 
 logger = logging.getLogger(__name__)
@@ -73,9 +73,7 @@ def run_query_checks(
         run_together(spark, (partial(measure, check) for check in checks)),
         "check_name string, value double, comparison string, threshold double, faulty boolean",
     )
-    return measured.selectExpr(
-        "check_name", "value", f"CASE WHEN faulty THEN 'error' WHEN {holds()} THEN 'pass' ELSE 'fail' END AS outcome"
-    )
+    return measured.select("check_name", "value", outcome(measured.faulty))
 
 
 def _cause(error: Exception) -> str:

@@ -5,15 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from viewledger.core.constraints import repeated
-from viewledger.quality.checks import COMPARISONS, holds
+from viewledger.quality.checks import COMPARISONS, outcome
 from viewledger.schemas import WAREHOUSE_TABLES, Table
 from viewledger.session import small_frame
 from viewledger.sources.folder import Tables
 
-_AGGREGATES = {"row_count": "count(*)", "missing_count": "count_if({} IS NULL)", "min": "min({})", "max": "max({})"}
+_AGGREGATES = {
+    "row_count": F.count,
+    "missing_count": lambda column: F.count_if(F.isnull(column)),
+    "min": F.min,
+    "max": F.max,
+}
 _MEASUREMENT = ["table_name", "metric", "column_name"]
 
 
@@ -23,19 +29,19 @@ def scan_rules(rules: DataFrame, source: Tables, tables: Sequence[Table] = WAREH
     Names from the rules never reach a query: they only select among the measurements that the schemas allow, and each
     of those is taken once however many rules use it.
     """
-    comparisons = ", ".join(f"'{comparison}'" for comparison in COMPARISONS)
-    rules = rules.selectExpr(
-        *("rule_id", "table_name", "metric", "comparison", "threshold"),
-        "IF(metric = 'row_count', '*', column_name) AS column_name",
-        f"coalesce(comparison IN ({comparisons}) AND threshold IS NOT NULL AND NOT isnan(threshold), false) AS bounded",
+    has_bound = F.col("comparison").isin(*COMPARISONS) & F.isnotnull("threshold") & ~F.isnan("threshold")
+    rules = rules.withColumns(
+        {
+            # A rule without a usable bound asks for no measurement, and so ends as an error.
+            "metric": F.when(has_bound, F.col("metric")),
+            "column_name": F.when(F.col("metric") == "row_count", "*").otherwise(F.col("column_name")),
+        }
     )
-    wanted = {tuple(row) for row in rules.where("bounded").select(_MEASUREMENT).collect()}
+    wanted = {tuple(row) for row in rules.select(_MEASUREMENT).collect()}
     nothing = small_frame(source.spark, [], "table_name string, metric string, column_name string, value double")
-    values = reduce(DataFrame.union, (row for table in tables for row in _measure(source, table, wanted)), nothing)
-    return rules.join(values.selectExpr("*", "true AS measured"), _MEASUREMENT, "left").selectExpr(
-        "rule_id",
-        "IF(bounded, value, NULL) AS value",
-        f"CASE WHEN NOT bounded OR measured IS NULL THEN 'error' WHEN {holds()} THEN 'pass' ELSE 'fail' END AS outcome",
+    values = reduce(DataFrame.union, (part for table in tables for part in _measure(source, table, wanted)), nothing)
+    return rules.join(values.withColumn("measured", F.lit(True)), _MEASUREMENT, "left").select(
+        "rule_id", "value", outcome(faulty=F.isnull("measured"))
     )
 
 
@@ -48,14 +54,18 @@ def _possible(table: Table) -> Iterator[tuple[str, str]]:
 
 def _measure(source: Tables, table: Table, wanted: set[tuple]) -> Iterator[DataFrame]:
     """One pass for all plain aggregates of a table, and one over each column whose duplicates are counted."""
+
+    def labelled(metric: str, column: str, value: Column) -> list[Column]:
+        return [F.lit(table.name), F.lit(metric), F.lit(column), value.cast("double")]
+
     asked = [(metric, column) for metric, column in _possible(table) if (table.name, metric, column) in wanted]
-    aggregates = []
+    if not asked:
+        return
+    rows, aggregates = source.read(table), []
     for metric, column in asked:
-        names = (f"'{table.name}'", f"'{metric}'", f"'{column}'")
         if metric in _AGGREGATES:
-            aggregates.append(f"struct({', '.join(names)}, double({_AGGREGATES[metric].format(column)}))")
+            aggregates.append(F.struct(*labelled(metric, column, _AGGREGATES[metric](column))))
         else:
-            values = source.read(table).where(f"{column} IS NOT NULL")
-            yield repeated(values, column).selectExpr(*names, "double(count(*))")
+            yield repeated(rows.where(F.isnotnull(column)), column).agg(*labelled(metric, column, F.count("*")))
     if aggregates:
-        yield source.read(table).selectExpr(f"array({', '.join(aggregates)}) AS measured").selectExpr("inline(measured)")
+        yield rows.agg(F.array(*aggregates).alias("measured")).select(F.inline("measured"))

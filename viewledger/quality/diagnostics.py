@@ -1,10 +1,11 @@
 """Reports that show what lies behind a failed check, or what a run is about to do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import utc_date
 from viewledger.functions.parsing import parse_duration
+from viewledger.functions.scores import COUNTERS
 from viewledger.quality.gates import MIN_VOLUME_RATIO
 from viewledger.staging.values import COUNTER_COLUMNS, with_values
 
@@ -23,7 +24,7 @@ def volume_history(facts: DataFrame) -> DataFrame:
     days = (
         facts.groupBy("snapshot_date", "channel_key")
         .agg(
-            F.expr("count(*) AS fact_rows"),
+            F.count("*").alias("fact_rows"),
             F.count_if(utc_date("dwh_loaded_at") > F.col("snapshot_date")).alias("late_rows"),
         )
         .groupBy("snapshot_date")
@@ -58,31 +59,37 @@ def rule_violations(extracts: DataFrame) -> DataFrame:
         with_values(extracts, *COUNTER_COLUMNS)
         .where(" OR ".join(COUNTER_RULES.values()))
         .selectExpr(
-            *("snapshot_date", "extracted_at", "video_id", "channel_id"),
+            "snapshot_date",
+            "extracted_at",
+            "video_id",
+            "channel_id",
             f"explode(array_compact(array({broken}))) AS rule",
-            *("views", "likes", "comments"),
+            "views",
+            "likes",
+            "comments",
         )
     )
 
 
 def regressions(facts: DataFrame) -> DataFrame:
     """One row per cumulative counter that is lower than the video's last known value of it."""
-    counters = ("views", "likes", "comments")
-    earlier = "OVER (PARTITION BY video_key ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    readings = ", ".join(
-        f"""struct('{name}' AS counter,
-            max(IF(video_{name} IS NULL, NULL, snapshot_date)) {earlier} AS previous_date,
-            last(video_{name}, true) {earlier} AS previous_value, video_{name} AS value)"""
-        for name in counters
-    )
+    earlier = Window.partitionBy("video_key").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def reading(counter: str) -> Column:
+        value = F.col(f"video_{counter}")
+        return F.struct(
+            F.lit(counter).alias("counter"),
+            "channel_key",
+            F.max(F.when(value.isNotNull(), F.col("snapshot_date"))).over(earlier).alias("previous_date"),
+            F.last(value, ignorenulls=True).over(earlier).alias("previous_value"),
+            value.alias("value"),
+        )
+
     return (
-        facts.selectExpr("video_key", "snapshot_date", "channel_key", f"array({readings}) AS readings")
-        .selectExpr("*", "inline(readings)")
+        facts.withColumn("readings", F.array(*map(reading, COUNTERS)))
+        .select("video_key", "snapshot_date", F.inline("readings"))
         .where("value < previous_value")
-        .selectExpr(
-            *("video_key", "snapshot_date", "counter", "channel_key", "previous_date", "previous_value", "value"),
-            "previous_value - value AS decrease",
-        )
+        .withColumn("decrease", F.col("previous_value") - F.col("value"))
     )
 
 
@@ -94,12 +101,15 @@ def absent_videos_by_channel(staged: DataFrame, dim_channel: DataFrame, dim_vide
         dim_video.where("is_active")
         .join(present, "video_id", "left")
         .groupBy("channel_key")
-        .agg(F.expr("count(*) AS active_videos"), F.expr("count_if(present IS NULL) AS absent_videos"))
+        .agg(F.count("*").alias("active_videos"), F.expr("count_if(present IS NULL) AS absent_videos"))
         .where("absent_videos > 0")
         .join(dim_channel, "channel_key", "left")
         .join(extracted, "channel_id", "left")
         .selectExpr(
-            *("channel_key", "channel_id", "active_videos", "absent_videos"),
+            "channel_key",
+            "channel_id",
+            "active_videos",
+            "absent_videos",
             "absent_videos / active_videos AS absent_share",
             "extracted IS NULL AS channel_missing",
         )
@@ -112,7 +122,7 @@ def missing_channels(scope: DataFrame, staged: DataFrame, dim_channel: DataFrame
         facts.groupBy("channel_key", "snapshot_date")
         .count()
         .groupBy("channel_key")
-        .agg(F.expr("max(snapshot_date) AS last_snapshot_date"), F.expr("max_by(count, snapshot_date) AS videos"))
+        .agg(F.max("snapshot_date").alias("last_snapshot_date"), F.max_by("count", "snapshot_date").alias("videos"))
     )
     return (
         scope.select("channel_id")
@@ -130,16 +140,16 @@ def missing_channels(scope: DataFrame, staged: DataFrame, dim_channel: DataFrame
 
 
 def attribution_drift(dim_video: DataFrame, facts: DataFrame) -> DataFrame:
-    """Videos with facts under another channel than their first. Marts built on facts and on the dimension differ there."""
+    """Videos with facts under another channel than their first, which makes marts disagree about who owns them."""
     return (
         facts.withColumnRenamed("channel_key", "fact_channel_key")
         .join(dim_video.selectExpr("video_key", "video_id", "channel_key AS dim_channel_key"), "video_key")
         .where("fact_channel_key <> dim_channel_key")
         .groupBy("video_key", "fact_channel_key", "video_id", "dim_channel_key")
         .agg(
-            F.expr("min(snapshot_date) AS first_date"),
-            F.expr("max(snapshot_date) AS last_date"),
-            F.expr("count(*) AS snapshots"),
-            F.expr("max_by(video_views, snapshot_date) AS last_views"),
+            F.min("snapshot_date").alias("first_date"),
+            F.max("snapshot_date").alias("last_date"),
+            F.count("*").alias("snapshots"),
+            F.max_by("video_views", "snapshot_date").alias("last_views"),
         )
     )

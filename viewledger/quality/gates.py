@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.core.constraints import repeated
 from viewledger.core.summaries import summaries_by_date
-from viewledger.quality.checks import Check, run_checks
+from viewledger.quality.checks import Check, row_count, run_checks
 from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, STAGING
 from viewledger.session import small_frame
 from viewledger.sources.folder import Tables
@@ -41,7 +41,8 @@ MART_BOUNDS = {
 
 _COUNTER_MINIMA = {f"min_{name}": f"min({name})" for name in ("video_views", "video_likes", "video_comments")}
 _COUNTER_EXCESSES = {
-    f"{name}_exceed_views": f"count_if(video_views > 0 AND video_{name} > video_views)" for name in ("likes", "comments")
+    "likes_exceed_views": "count_if(video_views > 0 AND video_likes > video_views)",
+    "comments_exceed_views": "count_if(video_views > 0 AND video_comments > video_views)",
 }
 _DAY_MEASURES = {"fact_rows": "count(*)", **_COUNTER_MINIMA, **_COUNTER_EXCESSES}
 _PROFILE_COLUMNS = (*_DAY_MEASURES, "duplicate_keys")
@@ -57,14 +58,13 @@ class ExpectedSize:
 
 def staging_gate(tables: Tables, run_date: date) -> DataFrame:
     """Check staging for volume, completeness and duplicates."""
-    staged = tables.read(STAGING)
+    staged, yesterday = tables.read(STAGING), tables.read(FACTS, [run_date - timedelta(1)])
     checks = [
-        _volume_check("count(*)", "(SELECT count(*) FROM {yesterday})"),
+        _volume_check(F.count("*"), row_count(yesterday)),
         *(Check(f"missing_{name}", f"count_if({name} IS NULL)", "=", 0) for name in ALWAYS_SENT),
-        Check("duplicate_video_id", "(SELECT count(*) FROM {repeated_ids})", "=", 0),
+        Check("duplicate_video_id", row_count(repeated(staged, "video_id")), "=", 0),
     ]
-    yesterday = tables.read(FACTS, [run_date - timedelta(1)])
-    return run_checks(staged, checks, yesterday=yesterday, repeated_ids=repeated(staged, "video_id"))
+    return run_checks(staged, checks)
 
 
 def fact_profile(facts: DataFrame) -> DataFrame:
@@ -91,14 +91,13 @@ def core_gate(tables: Tables, profile: DataFrame, run_date: date, size: Expected
         audit_order,
     ]
     video_checks = [Check("min_duration_seconds", "min(duration_seconds)", ">=", 0), audit_order]
-    scope = {}
     if size:
-        scope = {"scope": size.scope}
-        channel_checks.insert(0, Check("row_count", "count(*)", "=", "(SELECT count(DISTINCT channel_id) FROM {scope})"))
+        tracked = row_count(size.scope.select("channel_id").distinct())
+        channel_checks.insert(0, Check("row_count", "count(*)", "=", tracked))
         video_checks.insert(0, Check("row_count", "count(*)", ">=", size.min_videos))
 
-    def rows_on(day: date) -> str:
-        return f"coalesce(sum(IF(snapshot_date = DATE '{day}', fact_rows, 0)), 0)"
+    def rows_on(day: date) -> Column:
+        return F.expr(f"coalesce(sum(fact_rows) FILTER (WHERE snapshot_date = DATE '{day}'), 0)")
 
     fact_checks = [
         *(Check(name, f"min({name})", ">=", 0) for name in _COUNTER_MINIMA),
@@ -110,7 +109,7 @@ def core_gate(tables: Tables, profile: DataFrame, run_date: date, size: Expected
     return _stack(
         "table_name",
         {
-            DIM_CHANNEL.name: run_checks(tables.read(DIM_CHANNEL), channel_checks, **scope),
+            DIM_CHANNEL.name: run_checks(tables.read(DIM_CHANNEL), channel_checks),
             DIM_VIDEO.name: run_checks(tables.read(DIM_VIDEO), video_checks),
             FACTS.name: run_checks(profile, fact_checks),
         },
@@ -121,18 +120,20 @@ def marts_gate(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Check that every mart has rows and that its scores lie within their bounds."""
 
     def checks(columns: list[str]) -> list[Check]:
-        bounds = {name: MART_BOUNDS[name] for name in columns if name in MART_BOUNDS}
-        return [
-            Check("row_count", "count(*)", ">", 0),
-            *(Check(f"min_{name}", f"min({name})", ">=", least) for name, (least, _) in bounds.items()),
-            *(Check(f"max_{name}", f"max({name})", "<=", most) for name, (_, most) in bounds.items() if most is not None),
-        ]
+        found = [Check("row_count", "count(*)", ">", 0)]
+        for name in (column for column in columns if column in MART_BOUNDS):
+            least, most = MART_BOUNDS[name]
+            found.append(Check(f"min_{name}", F.min(name), ">=", least))
+            if most is not None:
+                found.append(Check(f"max_{name}", F.max(name), "<=", most))
+        return found
 
     return _stack("mart", {name: run_checks(rows, checks(rows.columns)) for name, rows in marts.items()})
 
 
-def _volume_check(today: str, yesterday: str) -> Check:
-    return Check("volume_ratio", f"coalesce(try_divide({today}, {yesterday}), 1)", ">", MIN_VOLUME_RATIO)
+def _volume_check(today: Column, yesterday: Column) -> Check:
+    """Without rows yesterday there is nothing to fall short of, and the ratio counts as 1."""
+    return Check("volume_ratio", F.coalesce(F.try_divide(today, yesterday), F.lit(1)), ">", MIN_VOLUME_RATIO)
 
 
 def _stack(label: str, reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -84,9 +84,11 @@ RECORD_COLUMNS = (
     "like_count",
     "comment_count",
 )
+CHANNEL_COLUMNS = ("channel_id", "channel_name", "subscribers_count", "channel_start_date")
 _RECORD = dict.fromkeys(RECORD_COLUMNS, "string")
 
-# Every record ever extracted; the rows that share snapshot_date and extracted_at are one file.
+# Every record ever extracted. The rows that share these two columns are one file.
+FILE_COLUMNS = ("snapshot_date", "extracted_at")
 EXTRACTS = Table(
     "raw_video_snapshots",
     {**_RECORD, "snapshot_date": "date", "extracted_at": "timestamp"},

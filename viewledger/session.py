@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [future.result() for future in futures]
 
 
+def observe(rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds named SQL aggregates over them once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few rows, such as a run report, that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)

@@ -56,7 +56,7 @@ def array_file_inventory(spark: SparkSession, pattern: str, dates: Sequence[date
     """For every date asked for, whether it has a file and what the file holds."""
     records, missing = read_array_files(spark, pattern, dates)
     pairs = records.groupBy("snapshot_date", "video_id", "channel_id").agg(
-        F.expr("count(*) AS records"),
+        F.count("*").alias("records"),
         F.expr("count_if(view_count IS NULL) AS null_view_counts"),
         F.expr("sum(char_length(title)) AS title_chars"),
     )

@@ -15,7 +15,7 @@ from viewledger.sources.store import Store
 def current_files(extracts: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The rows of each snapshot date's latest extraction, which is looked for in `among` or else in `extracts`."""
     latest = (extracts if among is None else among).groupBy("snapshot_date").agg(
-        F.expr("max(extracted_at) AS extracted_at")
+        F.max("extracted_at").alias("extracted_at")
     )
     # One row per calendar day is always small, and a shuffle by date would send a whole day to one task.
     return extracts.join(F.broadcast(latest), ["snapshot_date", "extracted_at"], "left_semi")

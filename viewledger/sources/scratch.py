@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from viewledger.session import observe
 from viewledger.sources.files import Files
 
 
@@ -51,11 +52,10 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    def keep_measured(self, rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
         """Like `keep`, and evaluate named SQL aggregates over the rows in the same pass."""
-        observation = Observation()
-        kept = self.keep(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
-        return kept, observation.get
+        observed, observation = observe(rows, measures)
+        return self.keep(observed), observation.get
 
 
 def keep(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.lookup import fits_broadcast, lookup_join
-from viewledger.schemas import CHANNEL_ID_LENGTH, RECORD_COLUMNS, VIDEO_ID_LENGTH
+from viewledger.schemas import CHANNEL_COLUMNS, CHANNEL_ID_LENGTH, RECORD_COLUMNS, VIDEO_ID_LENGTH
 from viewledger.sources.scratch import Scratch
 from viewledger.staging.values import CONVERSIONS, CUT_CHANNEL_ID, CUT_VIDEO_ID, with_values
 
@@ -30,9 +30,7 @@ IS_SET_ASIDE = "reason NOT IN ('no_duration', 'unknown_channel')"
 
 def screen_channels(staged: DataFrame) -> DataFrame:
     """The channel attributes in staging. A channel whose rows disagree about them is set aside whole."""
-    attributes = staged.selectExpr(
-        "channel_id", "channel_name", "subscribers_count", "channel_start_date", f"{CUT_CHANNEL_ID} AS _identity"
-    )
+    attributes = staged.selectExpr(*CHANNEL_COLUMNS, f"{CUT_CHANNEL_ID} AS _identity")
     rows = with_values(_distinct(attributes), "subscribers_count", "channel_start_date")
     values = "struct(channel_name, subscribers, start_date)"
     return _with_conflicts(
@@ -42,10 +40,10 @@ def screen_channels(staged: DataFrame) -> DataFrame:
 
 def screen_videos(staged: DataFrame, dim_channel: DataFrame, scratch: Scratch) -> DataFrame:
     """The staged rows with their `channel_key`. Differing rows of one video are all set aside: none is known right."""
-    keys = dim_channel.selectExpr("channel_id", "channel_key")
+    keys = dim_channel.select("channel_id", "channel_key")
 
     def judge(rows: DataFrame) -> DataFrame:
-        keyed = lookup_join(rows, keys, "channel_id", "left", spread_by=", ".join(RECORD_COLUMNS), counted_in=staged)
+        keyed = lookup_join(rows, keys, "channel_id", "left", spread_by=RECORD_COLUMNS, counted_in=staged)
         return _with_reason(with_values(keyed), "malformed", "no_duration", "unknown_channel", "missing_required")
 
     return _screen(staged, CUT_VIDEO_ID, judge, scratch)
@@ -95,7 +93,8 @@ def _screen(records: DataFrame, identity: str, judge: Callable[[DataFrame], Data
     def together(part: DataFrame) -> DataFrame:
         return _with_conflicts(judge(_distinct(part)), rows, "conflict", "count(*) > 1")
 
-    repeated, measured = scratch.keep_measured(rows.groupBy("_identity").count().where("count > 1"), ids="count(*)")
+    occurrences = rows.groupBy("_identity").count()
+    repeated, measured = scratch.keep_measured(occurrences.where("count > 1"), {"ids": "count(*)"})
     if not measured["ids"]:
         return one_by_one(rows)
     if not fits_broadcast(repeated):
@@ -106,7 +105,7 @@ def _screen(records: DataFrame, identity: str, judge: Callable[[DataFrame], Data
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def _with_reason(rows: DataFrame, *rules: str) -> DataFrame:
@@ -118,7 +117,7 @@ def _with_conflicts(judged: DataFrame, records: DataFrame, reason: str, disagree
     """Give `reason` to the sound rows of every `_identity` over which the aggregate `disagree` holds."""
     conflicts = judged.where("reason IS NULL").groupBy("_identity").agg(F.expr(f"{disagree} AS _conflict"))
     marked = lookup_join(
-        judged, conflicts.where("_conflict"), "_identity", "left", spread_by=", ".join(records.columns), counted_in=records
+        judged, conflicts.where("_conflict"), "_identity", "left", spread_by=records.columns, counted_in=records
     )
     return marked.selectExpr(
         "* EXCEPT (_identity, _conflict, reason)", f"coalesce(reason, IF(_conflict, '{reason}', NULL)) AS reason"

@@ -28,8 +28,13 @@ ENRICHED_VIDEOS = Table(
     {
         "request_id": "bigint",
         "item_no": "int",
-        **dict.fromkeys(("video_id", "title", "duration_iso", "view_count"), "string"),
-        **dict.fromkeys(("channel_id", "channel_name", "subscribers_count"), "string"),
+        "video_id": "string",
+        "title": "string",
+        "duration_iso": "string",
+        "view_count": "string",
+        "channel_id": "string",
+        "channel_name": "string",
+        "subscribers_count": "string",
     },
 )
 
@@ -41,7 +46,12 @@ _MINUTE_COUNTS = {
 }
 ERROR_RATES = Table(
     "api_error_rates",
-    {"endpoint": "string", "window_start": "timestamp", **dict.fromkeys(_MINUTE_COUNTS, "bigint"), "error_rate": "double"},
+    {
+        "endpoint": "string",
+        "window_start": "timestamp",
+        **dict.fromkeys(_MINUTE_COUNTS, "bigint"),
+        "error_rate": "double",
+    },
 )
 
 # Each endpoint's table, and the column that tells its requests apart.

@@ -5,38 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.schemas import CHANNEL_PAGES, EXTRACTS, PLAYLIST_PAGES, VIDEO_PAGES
 from viewledger.sources.folder import Folder
 from viewledger.sources.store import Store
-from viewledger.streaming import pages, records
+from viewledger.streaming import activity, channels, facts, file_quality, pages
 from viewledger.streaming.runner import replay
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot per video and date, from its latest extraction."""
-    root = replay(records.upsert_facts, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(records.LIVE_FACTS)
+    root = replay(facts.upsert_facts, Folder(spark, data_dir), EXTRACTS)
+    return Store(spark, root).read(facts.LIVE_FACTS)
 
 
 def stream_channel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's current attributes and the dates on which it was first and last seen."""
-    root = replay(records.track_channels, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(records.LIVE_CHANNELS).drop("extracted_at")
+    root = replay(channels.track_channels, Folder(spark, data_dir), EXTRACTS)
+    return Store(spark, root).read(channels.LIVE_CHANNELS).drop("extracted_at")
 
 
 def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and engagement per date and channel, from each date's latest file."""
-    root = replay(records.total_channels, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(records.CHANNEL_TOTALS)
+    root = replay(channels.total_channels, Folder(spark, data_dir), EXTRACTS)
+    return Store(spark, root).read(channels.CHANNEL_TOTALS)
 
 
 def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness and duplicate checks of every raw file."""
-    root = replay(records.check_files, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(records.FILE_VERDICTS)
+    root = replay(file_quality.check_files, Folder(spark, data_dir), EXTRACTS)
+    return Store(spark, root).read(file_quality.FILE_VERDICTS)
 
 
 def stream_video_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which videos are present, vanished or back, and their latest gain in views."""
-    root = replay(records.track_videos, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(records.VIDEO_ACTIVITY).drop("sightings")
+    root = replay(activity.track_videos, Folder(spark, data_dir), EXTRACTS)
+    return Store(spark, root).read(activity.VIDEO_ACTIVITY).drop("sightings")
 
 
 def stream_enrich_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:

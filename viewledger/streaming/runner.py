@@ -82,7 +82,7 @@ def merge_batches(
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > store.note("merged_batch", -1):
-            store.commit(*merge(store, batch), merged_batch=number)
+            store.commit(*merge(store, batch), notes={"merged_batch": number})
         else:
             # Stateful operators save their state only while their output is read.
             batch.write.format("noop").mode("append").save()

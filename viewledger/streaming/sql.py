@@ -10,8 +10,8 @@ SELECT video_id, snapshot_date, channel_id, video_views, video_likes, video_comm
 FROM {_RECORDS} WHERE duration_seconds > 0 AND malformed_columns IS NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY video_id, snapshot_date
-    ORDER BY extracted_at DESC, video_views DESC NULLS LAST, video_likes DESC NULLS LAST, video_comments DESC NULLS LAST,
-        channel_id DESC)
+    ORDER BY extracted_at DESC, video_views DESC NULLS LAST, video_likes DESC NULLS LAST,
+        video_comments DESC NULLS LAST, channel_id DESC)
 """
 
 LIVE_CHANNELS = f"""
