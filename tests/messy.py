@@ -149,7 +149,7 @@ def _spoiled(chance, item):
 
 
 def _response(chance, items, share, **more):
-    items = [_spoiled(chance, item) if chance.random() < share / len(items) else item for item in items]
+    items = [_spoiled(chance, item) if chance.random() < share / len(items) and item else item for item in items]
     body = json.dumps({"items": items, **more}, ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, 1]))
     bodies = [None, "", "null", "[]", "{}", '{"items": null}', '{"items": {}}', '{"items": [null]}', '{"items": [1]}']
     bodies += [body[:-9], body + "x", body + "}", f"[{body}]", body.replace('"', "'"), f" {body}\n"]

@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import record
 from viewledger.cli import main, ready_made_queries
+from viewledger.schemas import QUALITY_RULES
 
 
 @pytest.fixture
@@ -24,6 +25,8 @@ def test_from_existing_tables_to_a_published_mart(spark, call, small_dir, tmp_pa
     assert "total_views" in call("mart", "mart_channel_top_views", "--warehouse", warehouse)[1]
     call("query", "channel_top_videos", "--data", warehouse, "--date", "2026-03-08", "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() > 0
+    latest_date = "SELECT max(snapshot_date) FROM fct_video_daily_snapshot"
+    assert "2026-03-08" in call("sql", latest_date, "--root", warehouse)[1]
     assert "dim_video" in call("unused", "--root", warehouse)[1]
 
 
@@ -37,6 +40,24 @@ def test_refused_data_gives_status_one(call, tmp_path):
     assert call("replay", "2026-03-02", *raw, "--warehouse", tmp_path / "warehouse")[0] == 1
 
 
+@pytest.mark.parametrize(
+    ("rule", "step", "message"),
+    [
+        ("7,stg_video_snapshot,missing_count,like_count,=,0", "staging_quality_gate", "failed checks: 7 (1.0)"),
+        ("7,dim_videos,row_count,,>,0", "core_quality_gate", "faulty checks: 7"),
+    ],
+)
+def test_declared_rules_block_the_gate_of_their_layer(call, tmp_path, rule, step, message):
+    (tmp_path / "2026-03-01.json").write_text(json.dumps([record("v1"), record("v2", like_count=None)]))
+    header, sound_rule = ",".join(QUALITY_RULES.columns), "1,dim_video,row_count,,=,2"
+    (tmp_path / "rules.csv").write_text("\n".join([header, sound_rule, rule]))
+    raw = ("--raw", tmp_path / "raw")
+    call("import-raw", "2026-03-01", "2026-03-01", "--pattern", tmp_path / "{date}.json", *raw)
+    _, output = call("replay", "2026-03-01", *raw, "--warehouse", tmp_path / "core", "--rules", tmp_path / "rules.csv")
+    results = [json.loads(line) for line in output.splitlines()]
+    assert [(result["step"], result["message"]) for result in results if result["message"]] == [(step, message)]
+
+
 def test_every_query_is_listed_with_a_description(call):
     lines = call("queries")[1].splitlines()
     assert [line.split()[0] for line in lines] == list(ready_made_queries())

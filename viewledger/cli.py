@@ -21,17 +21,18 @@ from viewledger.extract.api import Api, HttpTransport
 from viewledger.extract.fetch import fetch_pages
 from viewledger.functions.dates import days_between
 from viewledger.marts.definitions import MARTS
-from viewledger.marts.publish import read_mart
+from viewledger.marts.publish import expose_marts, read_mart
 from viewledger.plans.backfill import backfill
-from viewledger.plans.daily import StepResult, failed_step, replay_date, run_daily
+from viewledger.plans.daily import ExtraChecks, StepResult, failed_step, replay_date, run_daily
 from viewledger.plans.rebuild import rebuild_core
 from viewledger.quality.gates import ExpectedSize
-from viewledger.schemas import CHANNEL_SCOPE, CORE_TABLES
+from viewledger.schemas import CHANNEL_SCOPE, CORE_TABLES, QUALITY_RULES, Table
 from viewledger.session import build_session
 from viewledger.sources.array_files import read_array_files
 from viewledger.sources.folder import Folder
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store, open_tables
+from viewledger.sources.views import register_tables
 from viewledger.streaming import activity, channels, facts, file_quality, pages
 from viewledger.streaming.runner import Pace
 
@@ -89,27 +90,26 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
     if API_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"put the API key in the environment variable {API_KEY_VARIABLE}")
     api = Api(HttpTransport(options.base_url, os.environ[API_KEY_VARIABLE]))
-    reader = spark.read.format("csv" if options.scope.endswith(".csv") else "parquet").option("header", True)
-    fetch_pages(reader.load(options.scope), api, Store(spark, options.pages), options.connections)
+    scope = _read_list(spark, options.scope, CHANNEL_SCOPE)
+    fetch_pages(scope, api, Store(spark, options.pages), options.connections)
 
 
 def _daily(spark: SparkSession, options: Namespace) -> int:
     """Run a date from its API pages to the marts, or resume it."""
     source = open_tables(spark, options.pages)
     size = None if options.min_videos is None else ExpectedSize(source.read(CHANNEL_SCOPE), options.min_videos)
-    places = {"pages": source, "raw": options.raw, "warehouse": options.warehouse}
-    return _report(run_daily(spark, options.date, **places, run_time=options.run_time, size=size))
+    settings = _run_settings(spark, options, size)
+    return _report(run_daily(spark, options.date, pages=source, run_time=options.run_time, **settings))
 
 
 def _replay(spark: SparkSession, options: Namespace) -> int:
     """Run a date from its raw file to the marts."""
-    places = {"raw": options.raw, "warehouse": options.warehouse}
-    return _report(replay_date(spark, options.date, **places, run_time=options.run_time))
+    return _report(replay_date(spark, options.date, run_time=options.run_time, **_run_settings(spark, options)))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> int:
     """Catch core up on a range of archived dates."""
-    results = backfill(spark, options.first, options.last, raw=options.raw, warehouse=options.warehouse)
+    results = backfill(spark, options.first, options.last, **_run_settings(spark, options))
     for day, result in results.items():
         print(json.dumps({"date": day.isoformat(), **asdict(result)}))
     return int(any(result.failed_step for result in results.values()))
@@ -140,6 +140,17 @@ def _mart(spark: SparkSession, options: Namespace) -> None:
     _deliver(read_mart(Store(spark, options.warehouse), mart), options.output)
 
 
+def _expose(spark: SparkSession, options: Namespace) -> None:
+    """Point views in Spark's catalog at the live marts, for dashboards."""
+    expose_marts(Store(spark, options.warehouse), options.database)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Show or export the result of a SQL query on the tables of a store."""
+    register_tables(Store(spark, options.root))
+    _deliver(spark.sql(options.statement), options.output)
+
+
 def _queries(spark: SparkSession, options: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in ready_made_queries().items():
@@ -166,6 +177,16 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
+def _run_settings(spark: SparkSession, options: Namespace, size: ExpectedSize | None = None) -> dict:
+    rules = _read_list(spark, options.rules, QUALITY_RULES) if options.rules else None
+    return {"raw": options.raw, "warehouse": options.warehouse, "checks": ExtraChecks(size, rules)}
+
+
+def _read_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A hand-kept table, as CSV with a header or as Parquet."""
+    return table.conform(spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path))
+
+
 def _report(results: Sequence[StepResult]) -> int:
     for result in results:
         print(json.dumps(asdict(result)))
@@ -186,7 +207,10 @@ def _parser() -> argparse.ArgumentParser:
         "first": day,
         "last": day,
         "job": {"choices": STREAM_JOBS},
+        "statement": {"help": "Spark SQL"},
         "--date": day,
+        "--rules": {"help": "Parquet or .csv table of further checks for the gates, like quality_rules"},
+        "--database": {"required": True, "help": "an existing database in Spark's catalog"},
         "--scope": {"required": True, "help": "Parquet or .csv table with a channel_id column"},
         "--base-url": {"required": True, "help": "address of the API, without the endpoint"},
         "--connections": {"type": int, "help": "requests open at a time (default: one per core)"},
@@ -214,13 +238,15 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("fetch", _fetch, "--scope", "--base-url", "--pages", "--connections")
-    command("daily", _daily, "date", "--pages", "--raw", "--warehouse", "--run-time", "--min-videos")
-    command("replay", _replay, "date", "--raw", "--warehouse", "--run-time")
-    command("backfill", _backfill, "first", "last", "--raw", "--warehouse")
+    command("daily", _daily, "date", "--pages", "--raw", "--warehouse", "--run-time", "--rules", "--min-videos")
+    command("replay", _replay, "date", "--raw", "--warehouse", "--run-time", "--rules")
+    command("backfill", _backfill, "first", "last", "--raw", "--warehouse", "--rules")
     command("rebuild", _rebuild, "--raw", "--warehouse")
     command("import-core", _import_core, "--data", "--warehouse")
     command("import-raw", _import_raw, "first", "last", "--pattern", "--raw")
     command("mart", _mart, "--warehouse", "--output").add_argument("name", choices=[mart.name for mart in MARTS])
+    command("expose", _expose, "--warehouse", "--database")
+    command("sql", _sql, "statement", "--root", "--output")
     command("queries", _queries)
     query = command("query", _query, "--data", "--date", "--output")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")

@@ -5,7 +5,8 @@ from viewledger.functions.sql import DAY_FACTS, REPORT_DAY, SOUND_CHANNEL, typed
 _RUN_TIME = "TIMESTAMPTZ '2026-03-01 14:00:00+00'"
 
 
-def _mergeable_videos(channels: str) -> str:
+def mergeable_videos(channels: str) -> str:
+    """The staged rows that may enter core, given a channel dimension."""
     return f"""(
         SELECT s.*, c.channel_key
         FROM {typed("(SELECT DISTINCT * FROM stg_video_snapshot)")} s JOIN {channels} c USING (channel_id)
@@ -15,7 +16,7 @@ def _mergeable_videos(channels: str) -> str:
 
 def _merged_videos(channels: str) -> str:
     return f"""
-    WITH staged AS (SELECT * REPLACE (video_id[:11] AS video_id) FROM {_mergeable_videos(channels)})
+    WITH staged AS (SELECT * REPLACE (video_id[:11] AS video_id) FROM {mergeable_videos(channels)})
     SELECT v.* FROM dim_video v ANTI JOIN staged USING (video_id)
     UNION ALL
     SELECT video_key, video_id, v.channel_key, s.title, v.published_at, s.duration_seconds, true, NULL,
@@ -45,7 +46,7 @@ FROM staged ANTI JOIN dim_channel USING (channel_id)
 MERGED_VIDEOS = _merged_videos("dim_channel")
 
 MERGED_FACTS = f"""
-WITH staged AS (SELECT v.video_key, s.* FROM {_mergeable_videos("dim_channel")} s JOIN dim_video v USING (video_id))
+WITH staged AS (SELECT v.video_key, s.* FROM {mergeable_videos("dim_channel")} s JOIN dim_video v USING (video_id))
 SELECT f.* FROM {DAY_FACTS} f ANTI JOIN staged USING (video_key)
 UNION ALL
 SELECT video_key, coalesce(f.channel_key, s.channel_key), {REPORT_DAY}, s.video_views, s.video_likes, s.video_comments,
@@ -59,7 +60,7 @@ stored AS (
     SELECT v.video_id, c.channel_id, f.video_views, f.video_likes, f.video_comments
     FROM fct_video_daily_snapshot f JOIN dim_video v USING (video_key)
     LEFT JOIN dim_channel c ON c.channel_key = f.channel_key WHERE snapshot_date = DATE '2026-03-01'),
-staged AS (SELECT * FROM {_mergeable_videos("channels")} SEMI JOIN videos USING (video_id)),
+staged AS (SELECT * FROM {mergeable_videos("channels")} SEMI JOIN videos USING (video_id)),
 facts AS (
     SELECT * FROM stored ANTI JOIN staged USING (video_id)
     UNION ALL

@@ -58,6 +58,12 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.judge_fetches(source.read(CHANNEL_SCOPE), *pages.parse_all_pages(source))
 
 
+def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel costs of the API's daily quota, and how much of that brought no records."""
+    source = open_tables(spark, data_dir)
+    return snapshot.quota_usage(fetch_outcomes(spark, data_dir), source.read(PLAYLIST_PAGES), source.read(VIDEO_PAGES))
+
+
 def plan_video_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of 50 ids that are needed to get the details of every listed video."""
     return listings.video_batches(pages.parse_playlist_pages(open_tables(spark, data_dir).read(PLAYLIST_PAGES)))

@@ -91,6 +91,29 @@ def _tally_pages(playlists: DataFrame, videos: DataFrame) -> DataFrame:
     )
 
 
+def quota_usage(outcomes: DataFrame, playlist_responses: DataFrame, video_responses: DataFrame) -> DataFrame:
+    """Per channel, the requests that its fetches cost, and those wasted on fetches whose records weren't kept."""
+    requests = (
+        playlist_responses.select(F.lit("playlists").alias("endpoint"), "fetch_id", "request_id")
+        .union(video_responses.select(F.lit("videos"), "fetch_id", "request_id"))
+        .distinct()
+        .groupBy("fetch_id")
+        .count()
+    )
+    # Every fetch starts with one request for its channel page.
+    cost, kept = 1 + F.coalesce("count", F.lit(0)), F.col("outcome") == "ok"
+    return (
+        outcomes.join(requests, "fetch_id", "left")
+        .groupBy("channel_id")
+        .agg(
+            F.count("*").alias("fetches"),
+            F.sum(cost).alias("requests"),
+            F.sum(F.when(kept, 0).otherwise(cost)).alias("wasted_requests"),
+            F.sum(F.when(kept, F.col("delivered_videos")).otherwise(0)).alias("records"),
+        )
+    )
+
+
 def enrich_videos(video_pages: DataFrame, channels: DataFrame) -> DataFrame:
     """One record per video delivered to the fetches in `channels`, carrying its channel's attributes."""
     attributes = channels.select("fetch_id", *CHANNEL_COLUMNS)

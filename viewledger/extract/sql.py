@@ -114,6 +114,17 @@ SELECT fetch_id, channel_id,
 FROM counted
 """
 
+QUOTA_USAGE = f"""
+SELECT channel_id, count(*) AS fetches, sum(cost)::BIGINT AS requests,
+    coalesce(sum(cost) FILTER (outcome <> 'ok'), 0)::BIGINT AS wasted_requests,
+    coalesce(sum(delivered_videos) FILTER (outcome = 'ok'), 0)::BIGINT AS records
+FROM (
+    SELECT *, 1 + (SELECT count(DISTINCT request_id) FROM api_playlist_pages WHERE fetch_id = f.fetch_id)
+        + (SELECT count(DISTINCT request_id) FROM api_video_pages WHERE fetch_id = f.fetch_id) AS cost
+    FROM ({FETCH_OUTCOMES}) f)
+GROUP BY channel_id
+"""
+
 EXTRACTED_RECORDS = f"""
 SELECT video_id, channel_id, channel_name, subscribers_count, channel_start_date,
     title, published_at, duration_iso, view_count, like_count, comment_count

@@ -13,6 +13,7 @@ from viewledger.marts.star import StarDay
 from viewledger.session import run_together
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Draft, Store
+from viewledger.sources.views import publish_view
 
 
 def draft_mart(warehouse: Store, mart: Mart, day: StarDay) -> Draft:
@@ -56,6 +57,14 @@ def read_mart(warehouse: Store, mart: Mart) -> DataFrame:
     return (rows.orderBy(mart.order()) if mart.order else rows).drop(*mart.hidden)
 
 
+def expose_marts(warehouse: Store, database: str) -> None:
+    """Give every published mart a view in an existing database of Spark's catalog, where dashboards can find it."""
+    for mart in MARTS:
+        if warehouse.versions(mart.table):
+            columns = [name for name in mart.table.columns if name not in mart.hidden]
+            publish_view(warehouse, mart.table, database, columns)
+
+
 def control_totals(warehouse: Store, marts: Sequence[Mart] = MARTS) -> DataFrame:
     """Each published mart's rows, sum of views and sum of scores, to reconcile one build with another."""
 

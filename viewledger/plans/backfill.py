@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from viewledger.plans.daily import CORE_STEPS, DateRun, failed_step, latest_run_date
+from viewledger.plans.daily import CORE_STEPS, NO_EXTRA_CHECKS, DateRun, ExtraChecks, failed_step, latest_run_date
 from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store
@@ -27,7 +27,13 @@ class DateResult:
 
 
 def backfill(
-    spark: SparkSession, first_date: date, last_date: date, *, raw: str, warehouse: str
+    spark: SparkSession,
+    first_date: date,
+    last_date: date,
+    *,
+    raw: str,
+    warehouse: str,
+    checks: ExtraChecks = NO_EXTRA_CHECKS,
 ) -> dict[date, DateResult]:
     """Take the archived dates of a range through staging, the gates, core and the soft delete, oldest first.
 
@@ -46,17 +52,17 @@ def backfill(
         if finished.get(key, {}).get("raw") != version:
             finished = {earlier: entry for earlier, entry in finished.items() if earlier < key}
             store.commit(notes={"backfill": finished})
-            finished[key] = {"raw": version, "result": asdict(_run_date(archive, store, day))}
+            finished[key] = {"raw": version, "result": asdict(_perform(DateRun(archive, store, day, checks=checks)))}
             store.commit(notes={"backfill": finished})
         results[day] = DateResult(**finished[key]["result"])
     return results
 
 
-def _run_date(archive: RawArchive, warehouse: Store, day: date) -> DateResult:
-    steps = DateRun(archive, warehouse, day).perform(CORE_STEPS)
+def _perform(run: DateRun) -> DateResult:
+    steps, warehouse = run.perform(CORE_STEPS), run.warehouse
     failure = failed_step(steps)
     rows = (
-        warehouse.read(FACTS, [day])
+        warehouse.read(FACTS, [run.run_date])
         .selectExpr("'fact' AS kind", "video_views")
         .union(warehouse.read(DIM_CHANNEL).selectExpr("'channel'", "NULL"))
         .union(warehouse.read(DIM_VIDEO).selectExpr("IF(is_active, 'active', 'inactive')", "NULL"))

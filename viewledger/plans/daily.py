@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.core.jobs import merge_staging, soft_delete
 from viewledger.errors import DataError
@@ -22,7 +22,8 @@ from viewledger.marts.definitions import MARTS
 from viewledger.marts.publish import publish_marts
 from viewledger.quality import gates
 from viewledger.quality.checks import enforce
-from viewledger.schemas import WAREHOUSE_TABLES
+from viewledger.quality.declared import scan_rules
+from viewledger.schemas import STAGING, WAREHOUSE_TABLES
 from viewledger.sources.folder import Tables
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store
@@ -49,6 +50,17 @@ class StepResult:
     message: str | None = None
 
 
+@dataclass(frozen=True)
+class ExtraChecks:
+    """What a run's gates check beyond their own: the `size` of core, and `rules` declared like `quality_rules`."""
+
+    size: gates.ExpectedSize | None = None
+    rules: DataFrame | None = None
+
+
+NO_EXTRA_CHECKS = ExtraChecks()
+
+
 def run_daily(
     spark: SparkSession,
     run_date: date,
@@ -57,14 +69,14 @@ def run_daily(
     raw: str,
     warehouse: str,
     run_time: datetime | None = None,
-    size: gates.ExpectedSize | None = None,
+    checks: ExtraChecks = NO_EXTRA_CHECKS,
     on_progress: Progress | None = None,
 ) -> list[StepResult]:
     """Run a date from its logged API `pages` to the marts, keeping raw files under `raw` and tables under `warehouse`.
 
     Bad data fails a step: what earlier steps wrote stays, and later steps are skipped. Any other error is raised.
     """
-    run = DateRun(RawArchive(spark, raw), Store(spark, warehouse), run_date, run_time, pages, size, on_progress)
+    run = DateRun(RawArchive(spark, raw), Store(spark, warehouse), run_date, run_time, pages, checks, on_progress)
     return run.perform(EXTRACT_STEPS + CORE_STEPS + MART_STEPS)
 
 
@@ -75,10 +87,10 @@ def replay_date(
     raw: str,
     warehouse: str,
     run_time: datetime | None = None,
-    size: gates.ExpectedSize | None = None,
+    checks: ExtraChecks = NO_EXTRA_CHECKS,
 ) -> list[StepResult]:
     """Like `run_daily`, but from the date's archived raw file."""
-    run = DateRun(RawArchive(spark, raw), Store(spark, warehouse), run_date, run_time, size=size)
+    run = DateRun(RawArchive(spark, raw), Store(spark, warehouse), run_date, run_time, checks=checks)
     return run.perform(CORE_STEPS + MART_STEPS)
 
 
@@ -103,7 +115,7 @@ class DateRun:
         run_date: date,
         run_time: datetime | None = None,
         pages: Tables | None = None,
-        size: gates.ExpectedSize | None = None,
+        checks: ExtraChecks = NO_EXTRA_CHECKS,
         on_progress: Progress | None = None,
     ):
         self.archive = archive
@@ -111,7 +123,7 @@ class DateRun:
         self.run_date = run_date
         self.run_time = run_time or scheduled_time(run_date)
         self.pages = pages
-        self.size = size
+        self.checks = checks
         self.on_progress = on_progress or (lambda step, table_name: None)
 
     def perform(self, steps: Sequence[str]) -> list[StepResult]:
@@ -142,7 +154,8 @@ class DateRun:
         return {"row_count": refresh_staging(self.archive, self.warehouse, self.run_date)}
 
     def staging_quality_gate(self) -> dict:
-        return {"row_count": enforce(gates.staging_gate(self.warehouse, self.run_date))}
+        report = gates.staging_gate(self.warehouse, self.run_date)
+        return {"row_count": enforce(report, *self._declared_reports(on_staging=True))}
 
     def transform_core(self) -> dict:
         facts = merge_staging(
@@ -156,7 +169,8 @@ class DateRun:
 
     def core_quality_gate(self) -> dict:
         profile = gates.stored_fact_profile(self.warehouse)
-        return {"row_count": enforce(gates.core_gate(self.warehouse, profile, self.run_date, self.size))}
+        report = gates.core_gate(self.warehouse, profile, self.run_date, self.checks.size)
+        return {"row_count": enforce(report, *self._declared_reports(on_staging=False))}
 
     def soft_delete_videos(self) -> dict:
         return {"row_count": soft_delete(self.warehouse, self.run_date, self.run_time)}
@@ -170,6 +184,11 @@ class DateRun:
     def marts_quality_gate(self) -> dict:
         return {"row_count": enforce(gates.marts_gate({mart.name: self.warehouse.read(mart.table) for mart in MARTS}))}
 
+    def _declared_reports(self, on_staging: bool) -> list[DataFrame]:
+        if (rules := self.checks.rules) is None:
+            return []
+        return [scan_rules(rules.where(rules.table_name.eqNullSafe(STAGING.name) == on_staging), self.warehouse)]
+
     def _identity(self) -> dict:
         """Steps count as done only for the same date, run time and raw file."""
         raw_file = self.archive.versions().get(self.run_date)

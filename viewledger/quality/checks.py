@@ -62,13 +62,13 @@ def outcome(faulty: Column) -> Column:
     return F.when(faulty, "error").when(holds(), "pass").otherwise("fail").alias("outcome")
 
 
-def enforce(report: DataFrame) -> int:
-    """Count the checks of a report, or raise `GateFailed` naming every faulty check and then every failed one.
+def enforce(*reports: DataFrame) -> int:
+    """Count the checks of some reports, or raise `GateFailed` naming every faulty check and then every failed one.
 
-    The report's last column is the verdict (`passed` or `outcome`), the one before it the measured value, and the
+    A report's last column is the verdict (`passed` or `outcome`), the one before it the measured value, and the
     others name the check.
     """
-    rows = report.collect()
+    rows = [row for report in reports for row in report.collect()]
     errors, failures = [], []
     for *names, value, verdict in rows:
         name = ".".join(map(str, names))

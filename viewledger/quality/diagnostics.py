@@ -116,6 +116,34 @@ def absent_videos_by_channel(staged: DataFrame, dim_channel: DataFrame, dim_vide
     )
 
 
+def video_changes(screened: DataFrame, dim_video: DataFrame) -> DataFrame:
+    """One row per sound staged video and way in which it differs from the dimension, with both values as text.
+
+    A merge applies all of these but 'moved': the dimension keeps the first channel, and only the facts get the new one.
+    """
+    stored = dim_video.select("video_id", F.struct("*").alias("old"))
+
+    def change(kind: str, applies: Column, column: str = "title") -> Column:
+        values = (F.col(f"old.{column}").cast("string").alias("stored"), F.col(column).cast("string").alias("staged"))
+        return F.when(applies, F.struct(F.lit(kind).alias("change"), *values))
+
+    def differing(kind: str, column: str) -> Column:
+        return change(kind, F.isnotnull("old") & ~F.col(column).eqNullSafe(F.col(f"old.{column}")), column)
+
+    changes = F.array(
+        change("new", F.isnull("old")),
+        change("returning", ~F.col("old.is_active")),
+        differing("retitled", "title"),
+        differing("recut", "duration_seconds"),
+        differing("moved", "channel_key"),
+    )
+    return (
+        screened.where("reason IS NULL")
+        .join(stored, "video_id", "left")
+        .select("video_id", "channel_id", F.inline(F.array_compact(changes)))
+    )
+
+
 def missing_channels(scope: DataFrame, staged: DataFrame, dim_channel: DataFrame, facts: DataFrame) -> DataFrame:
     """The tracked channels without a single staged row, with what the warehouse last knew of them."""
     last_loads = (

@@ -24,6 +24,7 @@ from viewledger.schemas import (
 )
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import open_tables
+from viewledger.staging.screening import screen_videos
 
 # A canary: if it ever stops coming out as an error, faulty checks are going unnoticed.
 BROKEN_QUERY = Check("broken_query", "SELECT max(no_such_column) FROM dim_channel", "=", 0)
@@ -88,6 +89,13 @@ def soft_delete_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.absent_videos_by_channel(*map(source.read, (STAGING, DIM_CHANNEL, DIM_VIDEO)))
 
 
+def video_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged videos of known channels that are new, returning, retitled, recut or moved. Nothing is merged."""
+    source = open_tables(spark, data_dir)
+    screened = screen_videos(source.read(STAGING), source.read(DIM_CHANNEL), Scratch(spark))
+    return diagnostics.video_changes(screened, source.read(DIM_VIDEO))
+
+
 def scope_missing_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked channels that produced nothing in the staged extract."""
     source = open_tables(spark, data_dir)

@@ -1,5 +1,6 @@
 """What the quality reports return, in DuckDB SQL. The marts' checks are stated beside the marts."""
 
+from viewledger.core.sql import mergeable_videos
 from viewledger.functions.sql import DAY_FACTS, REPORT_DAY, duration_value, typed, utc_date
 
 _FACTS = "fct_video_daily_snapshot"
@@ -165,6 +166,22 @@ FROM (
 LEFT JOIN dim_channel c USING (channel_key) WHERE absent_videos > 0
 """
 
+VIDEO_CHANGES = " UNION ALL ".join(
+    f"""SELECT video_id, channel_id, '{change}' AS change, v.{column}::VARCHAR AS stored, s.{column}::VARCHAR AS staged
+    FROM {mergeable_videos("dim_channel")} s LEFT JOIN dim_video v USING (video_id) WHERE {condition}"""
+    for change, column, condition in (
+        ("new", "title", "video_key IS NULL"),
+        ("returning", "title", "NOT is_active"),
+        ("retitled", "title", "s.title <> v.title"),
+        (
+            "recut",
+            "duration_seconds",
+            "video_key IS NOT NULL AND s.duration_seconds IS DISTINCT FROM v.duration_seconds",
+        ),
+        ("moved", "channel_key", "s.channel_key <> v.channel_key"),
+    )
+)
+
 MISSING_CHANNELS = f"""
 WITH missing AS (
     SELECT channel_id, channel_key, channel_name,

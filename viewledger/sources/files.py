@@ -15,6 +15,10 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same to any other process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
