@@ -12,7 +12,8 @@ from viewledger.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A second attempt per task, as on a cluster, so that tests can make tasks die.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -38,6 +38,8 @@ def test_refused_data_gives_status_one(call, tmp_path):
     status, output = call("backfill", *dates, *raw, "--warehouse", tmp_path / "warehouse")
     assert (status, json.loads(output)["failed_step"]) == (1, "staging_quality_gate")
     assert call("replay", "2026-03-02", *raw, "--warehouse", tmp_path / "warehouse")[0] == 1
+    assert call("rebuild", "--raw", tmp_path / "mistyped", "--warehouse", tmp_path / "warehouse")[0] == 1
+    assert call("mart", "mart_channel_retention", "--warehouse", tmp_path / "mistyped")[0] == 1
 
 
 @pytest.mark.parametrize(

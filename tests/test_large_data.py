@@ -5,15 +5,18 @@ import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from tests import by_hand
 from tests.helpers import DAY, assert_matches_sql, assert_same_rows, record, rows_of, utc, write_tables
 from tests.test_against_sql import NEEDING_ROWS, STATEMENTS
 from viewledger.analytics.queries import raw_day_changes
 from viewledger.cli import ready_made_queries
+from viewledger.core.keys import VIDEO_KEYS
 from viewledger.marts.definitions import MARTS, channel_top_views
 from viewledger.marts.star import StarDay
 from viewledger.operators import lookup
+from viewledger.operators.keys import assign_keys
 from viewledger.plans.queries import rebuild_core_from_raw
 from viewledger.schemas import DIM_CHANNEL, EXTRACTS, FACTS, STAGING
 from viewledger.sources.folder import Folder
@@ -69,6 +72,19 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, as_if_huge, monkeypatch, how)
     assert sorted(joined.collect(), key=str) == sorted(rows.join(table, "key", how).collect(), key=str)
 
 
+def test_tasks_that_die_while_writing_change_neither_keys_nor_counts(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped by the test")
+
+    keyed = assign_keys(spark.range(30_000).selectExpr("concat('v', id) AS video_id"), "video_id", "video_key", above=0)
+    store = Store.temporary(spark)
+    draft = store.write(VIDEO_KEYS, keyed.mapInArrow(die_once, keyed.schema))
+    assert draft.row_count == 30_000
+    assert sorted(store.read(VIDEO_KEYS).select(*keyed.columns).collect()) == sorted(keyed.collect())
+
+
 def test_changes_are_found_across_an_archive_of_many_months(spark, tmp_path):
     chance = random.Random(0)
     days = [date(2025, 1, 1) + timedelta(offset) for offset in sorted(chance.sample(range(200), 140))]

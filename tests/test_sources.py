@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import DAY, assert_same_rows, channel, fact, frame, record, rows_of, utc, video, write_tables
 from viewledger.errors import ConcurrentCommit, ConstraintViolation, EmptyExtract, RawDateNotFound
-from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, RAW_RECORDS, STAGING
+from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS, RAW_RECORDS, STAGING
 from viewledger.sources.array_files import read_array_files, write_array_files
 from viewledger.sources.folder import Folder
 from viewledger.sources.raw_archive import RawArchive
@@ -120,6 +120,19 @@ def test_the_archive_replaces_one_date_and_keeps_text_unescaped(spark, tmp_path)
     assert "été 😀" in text and '"view_count":null' in text
 
 
+def test_only_a_later_extraction_replaces_its_date(spark, tmp_path):
+    def arrives(*files):
+        rows = [record(f"v{hour}", snapshot_date=day, extracted_at=utc(2026, 3, 1, hour)) for day, hour in files]
+        return RawArchive(spark, tmp_path).write_extracts(frame(spark, EXTRACTS, rows))
+
+    assert arrives((EARLIER, 8), (DAY, 14)) == [EARLIER, DAY]
+    untouched = RawArchive(spark, tmp_path).versions()[EARLIER]
+    assert arrives((EARLIER, 8), (DAY, 9), (DAY, 22)) == [DAY]
+    assert arrives((DAY, 20)) == []
+    archive = RawArchive(spark, tmp_path)
+    assert (rows_of(archive.read(DAY)), archive.versions()[EARLIER]) == ([record("v22")], untouched)
+
+
 def test_staging_keeps_its_rows_when_a_load_is_refused(spark, tmp_path):
     archive, warehouse = RawArchive(spark, tmp_path / "raw"), Store(spark, tmp_path / "warehouse")
     archive.write(frame(spark, STAGING, [record()]), EARLIER)

@@ -16,7 +16,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.core.setup import import_tables
-from viewledger.errors import DataError
+from viewledger.errors import DataError, RawDateNotFound
 from viewledger.extract.api import Api, HttpTransport
 from viewledger.extract.fetch import fetch_pages
 from viewledger.functions.dates import days_between
@@ -117,7 +117,10 @@ def _backfill(spark: SparkSession, options: Namespace) -> int:
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Replace core with what the whole raw archive says."""
-    rebuild_core(RawArchive(spark, options.raw).read_all(), Store(spark, options.warehouse))
+    archive = RawArchive(spark, options.raw)
+    if not archive.versions():
+        raise RawDateNotFound(f"{options.raw} has no raw files, and rebuilding from it would empty core")
+    rebuild_core(archive.read_all(), Store(spark, options.warehouse))
 
 
 def _import_core(spark: SparkSession, options: Namespace) -> None:

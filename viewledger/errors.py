@@ -13,6 +13,10 @@ class RawDateNotFound(DataError, FileNotFoundError):
     """The raw archive has no file for the date."""
 
 
+class TableNotFound(DataError, LookupError):
+    """A store has no such table."""
+
+
 class ConstraintViolation(DataError):
     """Rows about to be stored break a key, a foreign key or a required column."""
 

@@ -23,22 +23,21 @@ def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataF
         return f"to_json({value}, map('ignoreNullFields', 'false'))"
 
     conforms = "_whole AND _corrupt IS NULL"
-    if suspicious := _non_text_leaf_pattern(shape):
+    if suspicious := " OR ".join(f"{text} RLIKE r'{pattern}'" for pattern in _non_text_leaf_patterns(shape)):
         # Spark reads any JSON value into a string field. Reading the leaves again as variants tells the difference,
         # but is slow, so it is done only where the text suggests such a leaf.
         exact = f"{parse(shape.replace('string', 'variant'))}._value"
-        conforms += f" AND IF({text} RLIKE r'{suspicious}', {rendered('_value')} = {rendered(exact)}, true)"
+        conforms += f" AND IF({suspicious}, {rendered('_value')} = {rendered(exact)}, true)"
     # Under a generator, the optimizer can't copy the parse into every filter and column that uses it.
     return rows.selectExpr("*", f"inline(array({parse(shape)}))").selectExpr(
         *rows.columns, f"IF({conforms}, _value, NULL) AS {name}"
     )
 
 
-def _non_text_leaf_pattern(shape: str) -> str | None:
-    patterns = [
-        rf'{name}"\s*+:\s*+\[(?:[\s,]++|null|"(?:[^"\\]++|\\.)*+")*+[^\]]'
-        for name in re.findall(r"(\w+) array<string>", shape)
+def _non_text_leaf_patterns(shape: str) -> list[str]:
+    """One pattern per leaf: Java skips quickly to a literal start, but not to one of several alternatives."""
+    texts_so_far = r'\[(?:[\s,]++|null|"(?:[^"\\]++|\\.)*+")*+'
+    return [
+        *(rf'"{name}"\s*+:\s*+[^"n]' for name in re.findall(r"(\w+) string", shape)),
+        *(rf'"{name}"\s*+:\s*+{texts_so_far}[^\]]' for name in re.findall(r"(\w+) array<string>", shape)),
     ]
-    if texts := re.findall(r"(\w+) string", shape):
-        patterns.append(rf'(?:{"|".join(texts)})"\s*+:\s*+[^"n]')
-    return f'"(?:{"|".join(patterns)})' if patterns else None

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.errors import EmptyExtract, RawDateNotFound
-from viewledger.schemas import RAW_RECORDS
+from viewledger.schemas import FILE_COLUMNS, RAW_RECORDS
+from viewledger.session import small_frame
+from viewledger.sources.folder import dated_in
 from viewledger.sources.store import Store
 
 
@@ -18,7 +21,7 @@ def current_files(extracts: DataFrame, among: DataFrame | None = None) -> DataFr
         F.max("extracted_at").alias("extracted_at")
     )
     # One row per calendar day is always small, and a shuffle by date would send a whole day to one task.
-    return extracts.join(F.broadcast(latest), ["snapshot_date", "extracted_at"], "left_semi")
+    return extracts.join(F.broadcast(latest), list(FILE_COLUMNS), "left_semi")
 
 
 class RawArchive:
@@ -44,6 +47,19 @@ class RawArchive:
         """Store the records of many dates at once, each under its `snapshot_date`, and count them."""
         return self.store.write(RAW_RECORDS, records).row_count
 
+    def write_extracts(self, extracts: DataFrame) -> list[date]:
+        """Store each date's latest file from a table of extractions, and give the dates that changed.
+
+        A file is skipped unless it is later than the one stored for its date, so files may come in any order.
+        """
+        stored = self.store.note("extracted_at", {})
+        latest = extracts.groupBy("snapshot_date").agg(F.unix_micros(F.max("extracted_at"))).collect()
+        later = {day: micros for day, micros in sorted(latest) if micros > stored.get(str(day), -math.inf)}
+        files = small_frame(self.store.spark, later.items(), "snapshot_date date, extracted_at timestamp")
+        draft = self.store.draft(RAW_RECORDS, current_files(extracts.where(dated_in(later)), among=files))
+        self.store.commit(draft, notes={"extracted_at": stored | {str(day): later[day] for day in later}})
+        return list(later)
+
     def read(self, run_date: date) -> DataFrame:
         """One date's records."""
         if run_date not in self.versions():
