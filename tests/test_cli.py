@@ -30,6 +30,12 @@ def test_from_existing_tables_to_a_published_mart(spark, call, small_dir, tmp_pa
     assert "dim_video" in call("unused", "--root", warehouse)[1]
 
 
+def test_tables_can_be_taken_over_without_a_copy(call, small_dir, tmp_path):
+    call("import-core", "--data", small_dir, "--warehouse", tmp_path, "--in-place")
+    assert [path.name for path in tmp_path.iterdir()] == ["_catalog"]
+    assert "2026-01-25" in call("query", "fact_volume_history", "--data", tmp_path)[1]
+
+
 def test_refused_data_gives_status_one(call, tmp_path):
     (tmp_path / "videos_2026-03-01.json").write_text(json.dumps([record(), record()], indent=2))
     dates, raw = ("2026-03-01", "2026-03-02"), ("--raw", tmp_path / "raw")

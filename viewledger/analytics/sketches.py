@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.buckets import DURATION_BUCKETS
@@ -30,13 +30,21 @@ def daily_sketches(records: DataFrame) -> DataFrame:
 
 def distinct_by_date(sketches: DataFrame) -> DataFrame:
     """From daily sketches, the distinct videos and channels of each date, and the distinct videos up to it."""
-    return sketches.selectExpr(
-        "snapshot_date",
-        "records",
-        "hll_sketch_estimate(video_sketch) AS videos",
-        "hll_sketch_estimate(channel_sketch) AS channels",
-        # This window has no partitions, but only one row per calendar day.
-        "hll_sketch_estimate(hll_union_agg(video_sketch) OVER (ORDER BY snapshot_date)) AS videos_to_date",
+
+    def add_day(so_far: Column, day: Column) -> Column:
+        union = F.hll_union(so_far.union, day.video_sketch)
+        return F.struct(union.alias("union"), F.array_append(so_far.sizes, F.hll_sketch_estimate(union)).alias("sizes"))
+
+    # One small sketch per calendar day fits a single row, however large the archive is.
+    channels = F.hll_sketch_estimate("channel_sketch").alias("channels")
+    days = F.sort_array(F.collect_list(F.struct("snapshot_date", "records", channels, "video_sketch")))
+    start = F.expr("struct(get(days, 0).video_sketch AS union, CAST(array() AS array<bigint>) AS sizes)")
+    return (
+        sketches.agg(days.alias("days"))
+        .withColumn("sizes", F.aggregate("days", start, add_day).sizes)
+        .select(F.inline(F.arrays_zip("days", "sizes")).alias("day", "videos_to_date"))
+        .withColumn("videos", F.hll_sketch_estimate("day.video_sketch"))
+        .select("day.snapshot_date", "day.records", "videos", "day.channels", "videos_to_date")
     )
 
 

@@ -124,10 +124,14 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
 
 
 def _import_core(spark: SparkSession, options: Namespace) -> None:
-    """Copy existing dimensions and facts into the warehouse."""
-    source = Folder(spark, options.data)
-    rows = {table: spark.read.parquet(source.path(table)) for table in CORE_TABLES}
-    import_tables(Store(spark, options.warehouse), rows, datetime.now(UTC))
+    """Start core from existing dimensions and facts."""
+    source, warehouse = Folder(spark, options.data), Store(spark, options.warehouse)
+    paths = {table: source.path(table) for table in CORE_TABLES}
+    rows = {table: spark.read.parquet(path) for table, path in paths.items()}
+    if options.in_place:
+        warehouse.attach(paths)
+    else:
+        import_tables(warehouse, rows, datetime.now(UTC))
 
 
 def _import_raw(spark: SparkSession, options: Namespace) -> None:
@@ -223,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         "--run-time": {"type": datetime.fromisoformat, "help": "default: 14:00 UTC; a new one reruns the day"},
         "--min-videos": {"type": int, "help": "also require this many videos, and exactly the channels in scope"},
         "--data": {"required": True, "help": "a folder of <table>.parquet; reports also take a warehouse"},
+        "--in-place": {"action": "store_true", "help": "read the files where they are; they must never change"},
         "--pattern": {"required": True, "help": "path or glob with {date} in it"},
         "--output": {"help": "new Parquet folder to write instead of showing the first rows"},
         "--landing": {"required": True, "help": "folder with one subfolder of Parquet files per table"},
@@ -245,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     command("replay", _replay, "date", "--raw", "--warehouse", "--run-time", "--rules")
     command("backfill", _backfill, "first", "last", "--raw", "--warehouse", "--rules")
     command("rebuild", _rebuild, "--raw", "--warehouse")
-    command("import-core", _import_core, "--data", "--warehouse")
+    command("import-core", _import_core, "--data", "--warehouse", "--in-place")
     command("import-raw", _import_raw, "first", "last", "--pattern", "--raw")
     command("mart", _mart, "--warehouse", "--output").add_argument("name", choices=[mart.name for mart in MARTS])
     command("expose", _expose, "--warehouse", "--database")

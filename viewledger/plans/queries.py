@@ -9,33 +9,26 @@ from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import astuple
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.defaults import FETCHED_DATE, STAGED_DATE
-from viewledger.functions.dates import scheduled_time, timestamp_literal, utc_date
+from viewledger.functions.dates import scheduled_time, utc_date
 from viewledger.marts.definitions import MARTS, channel_top_views
 from viewledger.operators.lookup import lookup_join
-from viewledger.operators.upsert import compare_rows
 from viewledger.plans.backfill import backfill
-from viewledger.plans.daily import Progress, replay_date, run_daily
+from viewledger.plans.daily import replay_date, run_daily
+from viewledger.plans.drills import Stopped, compare_states, stop_after
 from viewledger.plans.rebuild import rebuild_core
-from viewledger.schemas import CORE_TABLES, DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS, Table
+from viewledger.schemas import CORE_TABLES, DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS
 from viewledger.session import small_frame
 from viewledger.sources.folder import Folder
 from viewledger.sources.raw_archive import RawArchive, current_files
 from viewledger.sources.scratch import new_folder
 from viewledger.sources.store import Store
 
-# The column that a rerun is expected to change in each core table.
-_STAMPS = {DIM_CHANNEL: "dwh_updated_at", DIM_VIDEO: "dwh_updated_at", FACTS: "dwh_loaded_at"}
-
-
-class Stopped(Exception):
-    """Ends a run in mid-step during a drill, as the loss of its machine would."""
-
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = FETCHED_DATE) -> DataFrame:
     """Run a day from the logged API pages to the ten marts, and report each step."""
@@ -58,7 +51,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = FETCH
         .groupBy("video_key")
         .agg(
             F.count("*").alias("snapshots"),
-            F.expr(f"max(IF(snapshot_date = DATE '{run_date}', video_views, NULL)) AS video_views"),
+            F.max(F.when(F.col("snapshot_date") == run_date, F.col("video_views"))).alias("video_views"),
         )
     )
     return (
@@ -83,18 +76,7 @@ def daily_run_rerun(spark: SparkSession, data_dir: str, run_date: date = FETCHED
     run()
     first = Store(spark, root)
     run(run_time=later)
-    second = Store(spark, root)
-
-    def compare(table: Table) -> DataFrame:
-        before, after, restamped = first.read(table), second.read(table), F.expr("0L")
-        if stamp := _STAMPS.get(table):
-            restamped = after.selectExpr(f"count_if({stamp} = {timestamp_literal(later)})").scalar()
-            before, after = before.drop(stamp), after.drop(stamp)
-        return compare_rows(before, after).select(
-            F.lit(table.name).alias("table_name"), "*", restamped.alias("rows_restamped")
-        )
-
-    return reduce(DataFrame.union, map(compare, (*CORE_TABLES, *(mart.table for mart in MARTS))))
+    return compare_states(first, Store(spark, root), [*CORE_TABLES, *(mart.table for mart in MARTS)], later)
 
 
 def replay_raw_date(spark: SparkSession, data_dir: str, run_date: date = STAGED_DATE) -> DataFrame:
@@ -145,7 +127,7 @@ def rebuild_core_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         _videos_with_channel_ids(warehouse)
         .join(history, "video_key")
         .withColumn("deleted_on", utc_date("deleted_at"))
-        .selectExpr(
+        .select(
             "video_id",
             "channel_id",
             "published_at",
@@ -161,16 +143,6 @@ def rebuild_core_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stop_after(table: Table) -> Progress:
-    """A progress listener that stops the run as soon as a step has got `table` done."""
-
-    def listener(step: str, table_name: str) -> None:
-        if table_name == table.name:
-            raise Stopped(f"in {step}, after {table_name}")
-
-    return listener
-
-
 def _prepare_run(source: Folder, run_date: date) -> tuple[Callable, str]:
     root = Store.sandbox(source, *CORE_TABLES).root
     raw = new_folder(source.spark, "raw")

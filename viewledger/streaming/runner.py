@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewledger.schemas import Table
@@ -94,24 +95,24 @@ def merge_batches(
     return checkpointed(stream, root, pace).outputMode("update").foreachBatch(commit).start()
 
 
-def replay(
-    job: Callable[[SparkSession, str, str], StreamingQuery], source: Tables, *tables: Table, deliveries: int = 2
-) -> str:
+def replay(job: Callable[[SparkSession, str, str], StreamingQuery], source: Tables, *tables: Table) -> str:
     """Run a job over stored tables in the shared scratch folder, and give the root of what it wrote.
 
-    The rows land in several deliveries, in no order, and the job is stopped and resumed between them.
+    All rows land, in two deliveries between which the job is stopped and resumed. Rows that were written at one time
+    land together, but those times come in no order.
     """
     spark = source.spark
     work = new_folder(spark, "stream")
     files = Files(spark, work)
 
-    def pack(table: Table, seed: int) -> None:
-        rows = source.read(table).selectExpr("*", f"int(rand({seed}) * {deliveries}) AS delivery")
+    def pack(table: Table) -> None:
+        written_at = F.xxhash64(*(name for name, kind in table.columns.items() if kind == "timestamp"))
+        rows = source.read(table).withColumn("delivery", F.when(written_at < 0, 1).otherwise(2))
         rows.write.partitionBy("delivery").parquet(f"{work}/outbox/{table.name}")
         files.make_folder(f"{work}/landing/{table.name}")
 
-    run_together(spark, (partial(pack, table, seed) for seed, table in enumerate(tables)))
-    for delivery in range(deliveries):
+    run_together(spark, (partial(pack, table) for table in tables))
+    for delivery in (1, 2):
         for table in tables:
             packed = f"{work}/outbox/{table.name}/delivery={delivery}"
             if files.exists(packed):
