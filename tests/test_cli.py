@@ -1,10 +1,13 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import record
+from tests.helpers import DAY, arrow, record, utc
+from viewledger import cli
 from viewledger.cli import main, ready_made_queries
-from viewledger.schemas import QUALITY_RULES
+from viewledger.extract.api import HttpTransport
+from viewledger.schemas import EXTRACTS, QUALITY_RULES
 
 
 @pytest.fixture
@@ -66,6 +69,32 @@ def test_declared_rules_block_the_gate_of_their_layer(call, tmp_path, rule, step
     assert [(result["step"], result["message"]) for result in results if result["message"]] == [(step, message)]
 
 
+def test_core_is_rebuilt_from_imported_raw_files(call, tmp_path):
+    (tmp_path / "2026-03-01.json").write_text(json.dumps([record()]))
+    raw = ("--raw", tmp_path / "raw")
+    call("import-raw", "2026-03-01", "2026-03-01", "--pattern", tmp_path / "{date}.json", *raw)
+    assert call("rebuild", *raw, "--warehouse", tmp_path / "core") == (0, "")
+    assert "title of v1" in call("sql", "SELECT title FROM dim_video", "--root", tmp_path / "core")[1]
+
+
+def test_a_stream_takes_what_has_landed_and_ends(call, tmp_path):
+    (tmp_path / EXTRACTS.name).mkdir()
+    landed = arrow(EXTRACTS, [record(snapshot_date=DAY, extracted_at=utc(2026, 2, 28, 14))])
+    pq.write_table(landed, tmp_path / EXTRACTS.name / "first.parquet")
+    assert call("stream", "channels", "--landing", tmp_path, "--root", tmp_path / "live") == (0, "")
+    assert "name of c1" in call("sql", "SELECT * FROM live_channels", "--root", tmp_path / "live")[1]
+
+
+def test_a_scope_list_is_fetched_with_the_key_from_the_environment(call, tmp_path, monkeypatch):
+    asked = []
+    monkeypatch.setattr(cli, "fetch_pages", lambda scope, api, *_: asked.append((scope.collect(), api.transport)))
+    # The key and the address are made up, and nothing is sent.
+    monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up-key")
+    (tmp_path / "scope.csv").write_text("channel_id\nc1\n")
+    call("fetch", "--scope", tmp_path / "scope.csv", "--base-url", "https://api.invalid", "--pages", tmp_path / "pages")
+    assert asked == [([("c1", None)], HttpTransport("https://api.invalid", "made-up-key"))]
+
+
 def test_every_query_is_listed_with_a_description(call):
     lines = call("queries")[1].splitlines()
     assert [line.split()[0] for line in lines] == list(ready_made_queries())

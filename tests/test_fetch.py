@@ -11,7 +11,7 @@ from viewledger.extract import api
 from viewledger.extract.api import Api, HttpTransport
 from viewledger.extract.fetch import fetch_pages
 from viewledger.extract.snapshot import FETCH_REPORT, extract_snapshot
-from viewledger.schemas import CHANNEL_SCOPE, PLAYLIST_PAGES, VIDEO_PAGES
+from viewledger.schemas import CHANNEL_PAGES, CHANNEL_SCOPE, PLAYLIST_PAGES, VIDEO_PAGES
 from viewledger.session import send_with_tasks
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store
@@ -88,3 +88,14 @@ def test_http_requests_carry_the_key_and_a_timeout_gives_no_status(monkeypatch):
     assert [transport("videos", {"id": "v1"}) for _ in range(2)] == [(200, "été"), (None, None)]
     assert sent[0] == ("https://api.invalid/v1/videos", {"id": "v1", "key": "made-up-key"})
     assert "made-up-key" not in repr(transport)
+
+
+def test_the_http_transport_reaches_the_tasks_and_a_dead_api_fails_no_job(spark, tmp_path):
+    # An address without a host fails before any connection is tried.
+    dead = Api(HttpTransport("https://:443", "made-up-key"), first_wait_seconds=0)
+    log = Store(spark, tmp_path)
+    fetch_pages(frame(spark, CHANNEL_SCOPE, [{"channel_id": "c1"}]), dead, log)
+    assert log.read(CHANNEL_PAGES).select("channel_id", "http_status", "body").collect() == [("c1", None, None)]
+    assert log.read(VIDEO_PAGES).count() == 0
+    with pytest.raises(ValueError, match="HTTP address"):
+        HttpTransport("api.invalid", "made-up-key")

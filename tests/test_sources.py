@@ -64,7 +64,7 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.write(DIM_CHANNEL, channels(spark, 3))
     live = store.write(DIM_CHANNEL, channels(spark, 4))
-    store.discard(inherited)
+    store.discard(inherited, live)
     on_disk = {path.name for path in (tmp_path / "dim_channel").iterdir()}
     assert on_disk == {inherited.version, abandoned.version, live.version}
     assert {Path(path).name for path in store.unused_folders()} == {inherited.version, abandoned.version}

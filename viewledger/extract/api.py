@@ -23,6 +23,11 @@ class HttpTransport:
     api_key: str = field(repr=False)
     timeout_seconds: float = 30
 
+    def __post_init__(self):
+        # Otherwise a mistyped address would pass for a timeout of every single request.
+        if not self.base_url.startswith(("https://", "http://")):
+            raise ValueError(f"not an HTTP address: {self.base_url}")
+
     @cached_property
     def _session(self):
         import requests
