@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Beyond" (2014). Neither step adds links, and a node's neighbours are only ever aggregated, never gathered.
     """
     edges = links.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high > low")
-    # A step that changes anything lowers the number of edges or else the sum of their ends.
-    progress = {"edges": "count(*)", "ends": "sum(CAST(high AS decimal(20, 0)) + low)"}
+    # The steps are repeated until they give back the same edges, which a checksum shows for nodes of any type.
+    progress = {"edges": "count(*)", "checksum": "bit_xor(xxhash64(high, low))"}
     with Scratch(links.sparkSession) as scratch:
         edges, state = scratch.keep_measured(edges.distinct(), progress)
         before = None

@@ -52,6 +52,13 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like `keep`, and then remove everything that was kept here before, as in a loop that needs only its last state."""
+        kept = self.keep(rows)
+        while len(self._written) > 1:
+            self._files.release(self._written.pop(0))
+        return kept
+
     def keep_measured(self, rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
         """Like `keep`, and evaluate named SQL aggregates over the rows in the same pass."""
         observed, observation = observe(rows, measures)
