@@ -16,7 +16,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT_TAGS = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 # What surrounds an article: its elements, its ARIA roles, and the words that its classes and ids are made of.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments consent cookie cookies copyright "
@@ -36,6 +36,7 @@ IMPLIED_ENDS = {
 }
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -48,6 +49,7 @@ class TagPath:
     is_furniture: bool = False
     in_article: bool = False
     in_header: bool = False
+    in_form: bool = False
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> "TagPath":
@@ -59,6 +61,7 @@ class TagPath:
             not is_main and (self.is_furniture or is_own),
             self.in_article or is_main or tag == "article",
             not is_main and (self.in_header or tag == "header"),
+            not is_main and (self.in_form or tag == "form"),
         )
         key = (tag, classes, traits)
         if key not in self.children:
@@ -91,7 +94,7 @@ def read_blocks(html: str) -> tuple[TagPath, list[TextBlock]]:
     """The root of the page's tag paths, and its visible blocks in order, with references decoded and spaces squeezed."""
     reader = _BlockReader()
     # Marked sections other than in SVG and MathML are bogus comments to a browser, but errors to some parser versions.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(_OVERLONG_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     return reader.root, reader.blocks

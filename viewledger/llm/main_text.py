@@ -23,9 +23,11 @@ LAYOUT_TAGS = frozenset(("", "html", "body", "div", "center", "td", "tr", "main"
 SPREAD = 0.1
 # A path with more of its text in links is a list of links, whatever lies around it.
 MAX_LINK_SHARE = 0.8
+# The share of the best ratio that a path needs after smoothing.
+THRESHOLD = 0.3
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add `text`: the blocks of `html` whose path has `threshold` of the best smoothed ratio, joined by blank lines.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out. Character
@@ -43,25 +45,31 @@ def _extract_all(threshold: float, pages: pa.Array) -> pa.Array:
     return pa.array([main_text(html, threshold) for html in sources], pa.string())
 
 
-def main_text(html: str, threshold: float) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     root, blocks = read_blocks(html)
-    by_path = defaultdict(list)
+    blocks, by_path = _without_furniture(blocks), defaultdict(list)
     for block in blocks:
-        # Of an article's own header, only the headline is its text.
-        if not block.path.is_furniture and (block.path.tag in HEADINGS or not block.path.in_header):
-            by_path[block.path].append(block)
-    ratios = {
-        path: _fused_ratio(own) for path, own in by_path.items() if path.tag in HEADINGS or _link_share(own) <= MAX_LINK_SHARE
-    }
+        by_path[block.path].append(block)
+    link_lists = {path for path, own in by_path.items() if path.tag not in HEADINGS and _is_mostly_links(own)}
+    blocks = [block for block in blocks if not (block.path in link_lists and _is_mostly_links([block]))]
+    ratios = {path: _fused_ratio(by_path[path]) for path in {block.path for block in blocks}}
     # Where the page says which part is the article, paths outside it count for little.
     if any(path.in_article for path in ratios):
         ratios = {path: ratio if path.in_article else ratio * SPREAD for path, ratio in ratios.items()}
     smoothed, least = _smoothed(root, ratios), threshold * max(ratios.values(), default=0)
-    return "\n\n".join(block.text for block in blocks if block.path in ratios and smoothed[block.path] >= least)
+    return "\n\n".join(block.text for block in blocks if smoothed[block.path] >= least)
 
 
-def _link_share(blocks: list[TextBlock]) -> float:
-    return sum(block.link_chars for block in blocks) / sum(len(block.text) for block in blocks)
+def _without_furniture(blocks: list[TextBlock]) -> list[TextBlock]:
+    """Of an article's header only the headline stays, and a form only if it wraps the whole page, headline and all."""
+    blocks = [block for block in blocks if not block.path.is_furniture]
+    blocks = [block for block in blocks if block.path.tag in HEADINGS or not block.path.in_header]
+    outside_forms = [block for block in blocks if not block.path.in_form]
+    return blocks if not outside_forms and any(block.path.tag == "h1" for block in blocks) else outside_forms
+
+
+def _is_mostly_links(blocks: list[TextBlock]) -> bool:
+    return sum(block.link_chars for block in blocks) > MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
 
 
 def _fused_ratio(blocks: list[TextBlock]) -> float:
@@ -80,6 +88,8 @@ def _smoothed(root: TagPath, ratios: dict[TagPath, float]) -> dict[TagPath, floa
     for path in reversed(paths[1:]):
         is_boundary = path.tag in LAYOUT_TAGS and (path.tag == "article" or not path.parent.in_article)
         best[path.parent] = max(best[path.parent], best[path] * (SPREAD if is_boundary else 1))
+    # A headline often stands just outside the box that holds its text.
+    best |= {path: best[path.parent] / SPREAD for path in paths if path.tag in HEADINGS and best[path] < best[path.parent]}
     for path in paths[1:]:
         is_boundary = path.tag in LAYOUT_TAGS and path.parent.tag in ("", "html", "body")
         best[path] = max(best[path], best[path.parent] * (SPREAD if is_boundary else 1))
