@@ -16,7 +16,10 @@ from viewledger.sources.scratch import Scratch
 # How much text a task works on at once. Its arrays take some tens of bytes per byte of text.
 SLICE_BYTES = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -79,11 +82,17 @@ def with_lookup(rows: DataFrame, key: Column, table: DataFrame, fields: Callable
 
 @contextmanager
 def written_steps(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for a job of several steps. Once a step is written, Spark frees its shuffle files at once."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Scratch space for a job of several steps. Once a step is written, Spark frees its shuffle files at once.
+
+    Spark also splits the hot keys of the steps' joins, unless one side is aggregated on the join's key in the same step.
+    So such an aggregate is always written first.
+    """
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -56,7 +56,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     """
     with written_steps(docs.sparkSession) as scratch:
         lines = _parsed_lines(docs, tree, scratch)
-        dropped = lines.join(_recurring(lines, tree), "template")
+        dropped = lines.join(scratch.keep(_recurring(lines, tree)), "template")
         if keep_first:
             dropped = dropped.where("coalesce(doc_id != first_id, true)")
         dropped = keep(dropped.groupBy("text_key").agg(F.collect_list("line_no")))
@@ -92,20 +92,21 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree, scratch: Scratch) -> Data
         .where(F.col("line").rlike(r"\S"))
         .withColumn("leaf", leaf)
     )
-    busy_leaves = lines.select("leaf", "text_key").distinct().groupBy("leaf").count()
+    texts_by_leaf = lines.select("leaf", "text_key").distinct().groupBy("leaf").count()
+    busy_leaves = scratch.keep(texts_by_leaf.where(F.col("count") >= tree.min_documents))
     candidates = scratch.keep(
-        lines.join(busy_leaves.where(F.col("count") >= tree.min_documents), "leaf", "left_semi")
+        lines.join(busy_leaves, "leaf", "left_semi")
         .groupBy("text_key", "line_no", "leaf", "line")
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("line", F.array_join(_masked(_tokens("line")), " "))
         .withColumn("variant", F.xxhash64("line"))
     )
     variants = scratch.keep(candidates.groupBy("leaf", "variant", "line").agg(F.countDistinct("text_key").alias("texts")))
-    parsed = candidates.join(_generalised(variants, tree), "variant")
+    parsed = candidates.join(_generalised(variants, tree, scratch), "variant")
     return scratch.keep(parsed.select("doc_id", "text_key", "line_no", "template"))
 
 
-def _generalised(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+def _generalised(variants: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
     """The `template` of each `variant` (distinct line) that has enough well-supported tokens to share one."""
     tokens = (
         variants.withColumn("tokens", F.split("line", " "))
@@ -115,7 +116,7 @@ def _generalised(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     field = ["leaf", "position", "token"]
     support = tokens.groupBy(field).agg(F.sum("texts").alias("support")).where(F.col("support") >= tree.min_documents)
     supported = (
-        tokens.join(support, field)
+        tokens.join(scratch.keep(support), field)
         .groupBy("variant", "size")
         .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("tokens"))
         .withColumn("needed", F.ceil(F.col("size").cast("long") * tree.min_constant_percent / 100).cast("int"))

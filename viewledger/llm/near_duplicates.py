@@ -79,9 +79,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
             .withColumn("member", F.monotonically_increasing_id())
         )
         components = connected_components(_links(keyed, texts, similarity, scratch))
-        linked = scratch.keep(texts.join(components, F.expr("member = node")).select("text_key", "first_id", "component"))
-        least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-        classes = texts.join(linked.join(least, "component").select("text_key", "least_id"), "text_key", "left")
+        linked = texts.join(components, F.expr("member = node"))
+        least = scratch.keep(linked.groupBy("component").agg(F.min("first_id").alias("least_id")))
+        classes = texts.join(components.join(least, "component"), F.expr("member = node"), "left")
         classes = scratch.keep(classes.selectExpr("text_key", "coalesce(least_id, first_id) AS class_id"))
         return keep(
             rows.join(classes, "text_key", "left")
@@ -119,7 +119,8 @@ def _links(keyed: DataFrame, texts: DataFrame, similarity: Similarity, scratch:
     is_crowded, has_many_outside = f"load > {LEAF_WEIGHT}", f"outside > {LEAF_WEIGHT}"
     sets, links, bundles = None, [], []
     for depth in count():
-        members, found = scratch.keep_measured(_in_shared_nodes(members), {"crowded": f"any({is_crowded})"})
+        nodes, found = scratch.keep_measured(_shared_nodes(members), {"crowded": f"any({is_crowded})"})
+        members = scratch.keep(members.join(nodes, "node"))
         if sets is None:
             sets = scratch.keep(_full_sets(keyed, texts.join(members, "member", "left_semi"), similarity))
         # The small nodes with the same least member hold much the same documents, and are compared as one bundle.
@@ -127,9 +128,10 @@ def _links(keyed: DataFrame, texts: DataFrame, similarity: Similarity, scratch:
         bundles.append(members.where(f"NOT {is_crowded}").selectExpr(bundle, "member", "member AS class"))
         if not found["crowded"]:
             break
-        crowds = scratch.keep(_with_pivots(members.where(is_crowded)))
-        links.append(scratch.keep(_linked_to_pivot(crowds, sets, similarity)))
-        crowds, found = scratch.keep_measured(_with_outsiders(crowds, links[-1]), {"open": f"any({has_many_outside})"})
+        crowds = members.join(scratch.keep(_pivots(members.where(is_crowded))), "node")
+        links.append(inside := scratch.keep(_linked_to_pivot(crowds, sets, similarity)))
+        outside, found = scratch.keep_measured(_weight_outside(crowds, inside), {"open": f"any({has_many_outside})"})
+        crowds = crowds.join(outside, "node").join(inside.withColumn("inside", F.lit(True)), ["member", "pivot"], "left")
         bundles.append(_slices(crowds.where(f"NOT {has_many_outside}"), depth))
         if not found["open"]:
             break
@@ -138,12 +140,10 @@ def _links(keyed: DataFrame, texts: DataFrame, similarity: Similarity, scratch:
     return reduce(DataFrame.union, links, compared)
 
 
-def _in_shared_nodes(members: DataFrame) -> DataFrame:
-    """The members that aren't alone in their node, with the node's `load` and its `least` member."""
-    nodes = members.groupBy("node").agg(
-        F.sum("weight").alias("load"), F.min("member").alias("least"), F.count("*").alias("size")
-    )
-    return members.join(nodes.where("size > 1").drop("size"), "node")
+def _shared_nodes(members: DataFrame) -> DataFrame:
+    """The nodes with several members, with their `load` and their `least` member."""
+    measures = F.sum("weight").alias("load"), F.min("member").alias("least"), F.count("*").alias("size")
+    return members.groupBy("node").agg(*measures).where("size > 1").drop("size")
 
 
 def _full_sets(keyed: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,11 +155,10 @@ def _full_sets(keyed: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
     return texts.select("member", batch_function(as_lists, "array<long>")("text").alias("shingles"))
 
 
-def _with_pivots(crowds: DataFrame) -> DataFrame:
+def _pivots(crowds: DataFrame) -> DataFrame:
     """A node's `pivot` is the member that lies in most crowded nodes: the least altered of a group of near copies."""
     centrality = crowds.groupBy("member").count()
-    pivots = crowds.join(centrality, "member").groupBy("node").agg(F.expr("max_by(member, (count, member)) AS pivot"))
-    return crowds.join(pivots, "node")
+    return crowds.join(centrality, "member").groupBy("node").agg(F.expr("max_by(member, (count, member)) AS pivot"))
 
 
 def _linked_to_pivot(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,10 +175,9 @@ def _linked_to_pivot(crowds: DataFrame, sets: DataFrame, similarity: Similarity)
     )
 
 
-def _with_outsiders(crowds: DataFrame, linked: DataFrame) -> DataFrame:
-    """The nodes that have members not linked to the pivot: who is `inside`, and the weight `outside`."""
-    outside = crowds.join(linked, ["member", "pivot"], "left_anti").groupBy("node").agg(F.sum("weight").alias("outside"))
-    return crowds.join(outside, "node").join(linked.withColumn("inside", F.lit(True)), ["member", "pivot"], "left")
+def _weight_outside(crowds: DataFrame, inside: DataFrame) -> DataFrame:
+    """The nodes that have members not linked to their pivot, with the weight of those. All other nodes are settled."""
+    return crowds.join(inside, ["member", "pivot"], "left_anti").groupBy("node").agg(F.sum("weight").alias("outside"))
 
 
 def _slices(crowds: DataFrame, depth: int) -> DataFrame:

@@ -37,7 +37,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         aliases = connected_components(links.dropna()).withColumnRenamed("node", "address")
         addresses = pages.select(address_of(url).alias("address")).union(aliases.select("address"))
         ruled = scratch.keep(_winning_rules(addresses, rules))
-        decisions = keep(ruled.join(_class_rules(aliases, ruled), "address", "full"))
+        inherited = aliases.join(scratch.keep(_class_rules(aliases, ruled)), "component")
+        decisions = keep(ruled.join(inherited, "address", "full"))
 
     def fields(found: Column) -> Column:
         allowed = F.coalesce(found.own.allows, found.inherited.allows, F.lit(True))
@@ -73,6 +74,6 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _class_rules(aliases: DataFrame, ruled: DataFrame) -> DataFrame:
-    """For each alias in a class with a rule, the `inherited` one: an allowing rule if there is any."""
-    deciding = aliases.join(ruled, "address").groupBy("component").agg(F.max(F.struct("own.allows", "own.rule")).alias("inherited"))
-    return aliases.join(deciding, "component").drop("component")
+    """For each class of aliases with a rule, the one that is `inherited`: an allowing rule if there is any."""
+    deciding = F.max(F.struct("own.allows", "own.rule")).alias("inherited")
+    return aliases.join(ruled, "address").groupBy("component").agg(deciding)
