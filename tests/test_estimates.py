@@ -173,6 +173,18 @@ def test_view_forecasts_beat_standing_still_and_ignore_the_future(spark, sample_
     assert sorted(again.drop("actual_views").collect()) == sorted(forecasts.drop("actual_views").collect())
 
 
+def test_view_forecasts_learn_from_the_oldest_facts_and_from_ratios_of_any_size(spark, tmp_path):
+    def forecast(first_views):
+        early = [(date(2026, 1, 26), first_views), (date(2026, 2, 2), 100), (date(2026, 2, 9), 1100)]
+        facts = [fact(1, day=day, views=views) for day, views in early]
+        facts += [fact(2, day=date(2026, 2, 14), views=0), fact(2, day=date(2026, 2, 21), views=36)]
+        return queries.forecast_video_views(spark, write_tables(tmp_path / str(first_views), {FACTS: facts})).first()
+
+    # One example of ratio r, shrunk twice by five examples' worth of the prior 1, gives the factor (11 r + 25) / 36.
+    assert forecast(0).predicted_views == pytest.approx(36 + 11 * 10 + 25, rel=0.001)
+    assert forecast(90).predicted_views == pytest.approx(36 + 11 * 100 + 25, rel=0.001)
+
+
 def test_engagement_predictions_beat_the_mean_and_ignore_their_own_counters(spark, sample_dir, tmp_path):
     predictions = queries.predict_video_engagement(spark, sample_dir)
     found = table(predictions)

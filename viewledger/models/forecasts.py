@@ -2,15 +2,16 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import utc_date
+from viewledger.operators.ordered import counted_median, with_running_totals
 from viewledger.sources.scratch import keep
 
-# A class of videos needs this many examples before its own slowdown is trusted.
-MIN_EXAMPLES = 5
-# Until then a recent pace is taken to hold, and a lifetime average, which includes the launch, to fall to this share.
+# A class's factor is drawn towards that of all classes, and that one towards a prior, as if by this many examples.
+PRIOR_EXAMPLES = 5
+# The prior is that a recent pace holds, and that a lifetime average, which includes the launch, falls to this share.
 LIFETIME_PACE_SHARE = 1 / 3
 
 # An upload this many days ago counts for 1/e of one today.
@@ -20,62 +21,78 @@ PRIOR_UPLOADS = 0.25
 PRIOR_DAYS = 30
 
 _VIDEO_CLASS = ["has_recent_pace", "age_class"]
+# Ratios of any size are counted in these steps of their inverse hyperbolic sine: a thousandth near 0, a per mille far out.
+_RATIO_STEP = 0.001
 
 
 def view_forecasts(facts: DataFrame, dim_video: DataFrame, origin: date, days: int = 7) -> DataFrame:
     """Each video's views `days` after `origin`, forecast from facts up to `origin`, beside the actual views if known.
 
     A video's recent pace is carried forward and corrected by a factor for its age, as young videos slow down fast.
-    The factors are learned by making the same forecast one period earlier, where the outcome is known.
+    The factors are learned by making the same forecast from every earlier date whose outcome is known by `origin`.
     """
     period, day = timedelta(days), F.col("snapshot_date")
-    videos = keep(
-        facts.where(day.between(origin - 2 * period, origin) | (day == origin + period))
-        .groupBy("video_key")
-        .agg(_views_around(origin - period, period).alias("trial"), _views_around(origin, period).alias("latest"))
-        .join(dim_video.select("video_key", utc_date("published_at").alias("published_on")), "video_key", "left")
-    )
-    trial = _with_steady_gain(videos.select("video_key", "published_on", "trial.*"), origin - period, days)
-    latest = _with_steady_gain(videos.select("video_key", "published_on", "latest.*"), origin, days)
-    factor = F.coalesce("factor", F.when(F.col("has_recent_pace"), 1).otherwise(LIFETIME_PACE_SHARE))
+    published = dim_video.select("video_key", utc_date("published_at").alias("published_on"))
+    history = _with_views_around(facts.where((day <= origin) | (day == origin + period)), days)
+    starts = history.where("base_views >= 0").where((day <= origin - period) | (day == origin))
+    starts = keep(_with_steady_gain(starts.join(published, "video_key", "left"), days))
+    factors = keep(_slowdown_factors(starts.where(day < origin)))
+
+    def shrunk(found: str, towards: Column) -> Column:
+        examples, median = (F.coalesce(F.col(found)[name], F.lit(0)) for name in ("examples", "median"))
+        return (examples * median + PRIOR_EXAMPLES * towards) / (examples + PRIOR_EXAMPLES)
+
+    factor = shrunk("of_class", shrunk("overall", F.when(F.col("has_recent_pace"), 1).otherwise(LIFETIME_PACE_SHARE)))
+    overall = factors.where("age_class IS NULL").select("has_recent_pace", F.col("of_class").alias("overall"))
     # Two classes per doubling of age make a few dozen factors at most.
     return (
-        latest.join(F.broadcast(_slowdown_factors(trial)), _VIDEO_CLASS, "left")
-        .withColumn("predicted_views", F.col("base_views") + F.col("steady_gain") * factor)
+        starts.where(day == origin)
+        .join(F.broadcast(factors), _VIDEO_CLASS, "left")
+        .join(F.broadcast(overall), "has_recent_pace", "left")
+        .withColumn("predicted_views", F.greatest(F.col("base_views") + F.col("steady_gain") * factor, F.lit(0)))
         .select("video_key", "base_views", "predicted_views", "actual_views")
     )
 
 
-def _views_around(origin: date, period: timedelta) -> Column:
-    """Aggregate: a video's views on `origin`, its daily pace over the period before, and its views a period later."""
-    day, views = F.col("snapshot_date"), F.col("video_views")
-    base = F.max(F.when(day == origin, views))
-    known_before = F.when((views >= 0) & (day >= origin - period) & (day < origin), day)
-    pace = (base.cast("double") - F.min_by(views, known_before)) / F.datediff(F.lit(origin), F.min(known_before))
-    actual = F.max(F.when(day == origin + period, views))
-    return F.struct(base.alias("base_views"), pace.alias("recent_pace"), actual.alias("actual_views"))
+def _with_views_around(facts: DataFrame, days: int) -> DataFrame:
+    """For each fact: its views, the video's daily pace over the `days` before it, and its views so many days later."""
+    history, views = Window.partitionBy("video_key").orderBy(F.unix_date("snapshot_date")), F.col("video_views")
+    earliest = F.min(F.when(views >= 0, F.struct("snapshot_date", views))).over(history.rangeBetween(-days, -1))
+    return facts.withColumn("earliest", earliest).select(
+        "video_key",
+        "snapshot_date",
+        views.alias("base_views"),
+        F.expr("(double(video_views) - earliest.video_views) / datediff(snapshot_date, earliest.snapshot_date) AS pace"),
+        F.max(views).over(history.rangeBetween(days, days)).alias("actual_views"),
+    )
 
 
-def _with_steady_gain(videos: DataFrame, origin: date, days: int) -> DataFrame:
-    """The videos with views on `origin`, with their class and what they would gain in `days` at an unchanged pace."""
-    age = F.when(F.col("published_on").isNotNull(), F.greatest(F.datediff(F.lit(origin), "published_on"), F.lit(1)))
-    return videos.where("base_views >= 0").withColumns(
+def _with_steady_gain(starts: DataFrame, days: int) -> DataFrame:
+    """Add each video's class on the date, and what it would gain in `days` at an unchanged pace."""
+    age = F.when(F.col("published_on").isNotNull(), F.greatest(F.datediff("snapshot_date", "published_on"), F.lit(1)))
+    return starts.withColumns(
         {
-            "has_recent_pace": F.col("recent_pace").isNotNull(),
+            "has_recent_pace": F.col("pace").isNotNull(),
             "age_class": F.coalesce(F.floor(2 * F.log2(age)), F.lit(-1)),
-            "steady_gain": days * F.greatest(F.coalesce("recent_pace", F.col("base_views") / age), F.lit(0)),
+            "steady_gain": days * F.greatest(F.coalesce("pace", F.col("base_views") / age), F.lit(0)),
         }
-    )
+    ).drop("pace", "published_on")
 
 
-def _slowdown_factors(trial: DataFrame) -> DataFrame:
-    """For each class of videos, the median ratio of the actual gain to the steady one."""
-    # Clipped and rounded, the ratios take at most 401 values, which bounds the exact median's buffer.
-    ratio = F.expr("round(least(greatest((actual_views - base_views) / steady_gain, 0), 4), 2)")
+def _slowdown_factors(trials: DataFrame) -> DataFrame:
+    """The `examples` and their `median` ratio of actual to steady gain, per class and (with a null age) over all ages."""
+    step = F.expr(f"bigint(round(asinh((double(actual_views) - base_views) / steady_gain) / {_RATIO_STEP})) AS step")
+    histogram = (
+        trials.where("steady_gain > 0 AND actual_views >= 0")
+        .select("has_recent_pace", F.explode(F.array("age_class", F.lit(None))).alias("age_class"), step)
+        .groupBy(*_VIDEO_CLASS, "step")
+        .count()
+    )
+    median = F.sinh(counted_median("step", "count") * _RATIO_STEP)
     return (
-        trial.where("steady_gain > 0 AND actual_views >= 0")
+        with_running_totals(histogram, _VIDEO_CLASS, "step", ["count"])
         .groupBy(_VIDEO_CLASS)
-        .agg(F.when(F.count("*") >= MIN_EXAMPLES, F.median(ratio)).alias("factor"))
+        .agg(F.struct(F.sum("count").alias("examples"), median.alias("median")).alias("of_class"))
     )
 
 

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 # outliers span only some dozens of cells along each feature.
 CELL_WIDTH = 0.25
 STARTS = 32
-MAX_PASSES = 100
 # Refinement ends when at most this share of the points is nearer to another cluster's mean than to its own.
 SETTLED_SHARE = 0.002
 
 
 def with_clusters(points: DataFrame, features: Sequence[str], clusters: int, name: str) -> DataFrame:
-    """Add each point's cluster, from 0. All clusters are used if there are enough distinct points."""
+    """Add each point's cluster, from 0. All clusters are used if there are enough distinct points.
+
+    Passes go on until the clustering has settled. Each lowers the summed squared distance, so that point always comes.
+    """
     cells = _summarise(points, features, F.array(*(F.round(F.asinh(feature) / CELL_WIDTH) for feature in features)))
     if not cells:
         return points.withColumn(name, F.lit(0))
@@ -30,7 +32,7 @@ def with_clusters(points: DataFrame, features: Sequence[str], clusters: int, nam
     start = _best_start(np.array([cell.mean for cell in cells]), weights, min(clusters, len(cells)))
 
     former, current = F.lit(-1), _nearest(features, start)
-    for _ in range(MAX_PASSES):
+    while True:
         found = _summarise(points, features, current, F.count_if(former != current).alias("moved"))
         if len(found) < clusters and (centres := _one_more_centre(points, features, current)):
             former, current = F.lit(-1), _nearest(features, centres)
@@ -38,7 +40,6 @@ def with_clusters(points: DataFrame, features: Sequence[str], clusters: int, nam
             return points.withColumn(name, former)
         else:
             former, current = current, _nearest(features, [cluster.mean for cluster in found])
-    return points.withColumn(name, current)
 
 
 def _summarise(points: DataFrame, features: Sequence[str], key: Column, *more: Column) -> list[Row]:
@@ -77,7 +78,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> list[
         for _ in range(clusters):
             centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
             odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(MAX_PASSES):
+        while True:
             members = np.eye(clusters)[squared_distances(centres).argmin(axis=1)].T * weights
             sizes = members.sum(axis=1, keepdims=True)
             former, centres = centres, np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)

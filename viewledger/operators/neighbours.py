@@ -21,8 +21,10 @@ from viewledger.sources.scratch import Scratch
 
 TILE_POINTS = 512
 SAMPLES_PER_TILE = 16
-# The tree is built in one process and broadcast, so its sample has a fixed bound; beyond it, tiles grow instead.
+# The tree is built in one process and broadcast, so its sample has a fixed bound. Beyond it tiles grow, and a task cuts
+# one of over LARGE_TILE points by a tree of its own.
 MAX_SAMPLE = 1 << 20
+LARGE_TILE = 4 * TILE_POINTS
 # The most distances that a task holds at a time.
 BLOCK_CELLS = 1 << 21
 
@@ -78,17 +80,17 @@ def _search_tiles(candidates: DataFrame, axes: list[str], tree: Broadcast, wante
 
     def to_tiles_in_reach(tile: pd.DataFrame) -> pd.DataFrame:
         seekers = tile.loc[tile["twin_no"] == 1, axes]
-        radii = np.full(len(seekers), np.inf)
-        if len(tile) >= wanted:
-            radii = np.concatenate([limits for _, _, limits in _distances(seekers, tile[axes], wanted)])
-        return _to_tiles(seekers, axes, tree.value, radii * (1 + 1e-9))
+        return _to_tiles(seekers, axes, tree.value, _radii(seekers, tile, axes, wanted))
 
     def search(seekers: pd.DataFrame, tile: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for block, distances, limits in _distances(seekers[axes], tile[axes], min(wanted, len(tile))):
-            rows, columns = np.nonzero(distances <= limits[:, None])
-            keys = tile["neighbour_key"].to_numpy()[columns]
-            found.append(block.iloc[rows].assign(neighbour_key=keys, distance=distances[rows, columns]))
+        found, (inner_tree, cells) = [], _cells(tile, axes)
+        radii = _radii(seekers, tile, axes, wanted) if len(cells) > 1 else np.zeros(len(seekers))
+        for number, visitors in _to_tiles(seekers, axes, inner_tree, radii).groupby("tile"):
+            cell = cells[number]
+            for block, distances, limits in _distances(visitors[axes], cell[axes], min(wanted, len(cell))):
+                rows, columns = np.nonzero(distances <= limits[:, None])
+                keys = cell["neighbour_key"].to_numpy()[columns]
+                found.append(block.iloc[rows].assign(neighbour_key=keys, distance=distances[rows, columns]))
         return pd.concat(found)
 
     def tiles() -> GroupedData:
@@ -99,6 +101,23 @@ def _search_tiles(candidates: DataFrame, axes: list[str], tree: Broadcast, wante
     return seekers.cogroup(tiles()).applyInPandas(search, f"{position}, neighbour_key bigint, distance double")
 
 
+def _cells(tile: pd.DataFrame, axes: list[str]) -> tuple[Tree, dict[int, pd.DataFrame]]:
+    """A tree that cuts a large tile into cells of the usual size, and the cells' points. A usual tile is its only cell."""
+    if len(tile) <= LARGE_TILE:
+        return 0, {0: tile}
+    tree = _build_tree(tile[axes].sample(frac=SAMPLES_PER_TILE / TILE_POINTS, random_state=0).to_numpy())
+    return tree, dict(iter(_to_tiles(tile, axes, tree, np.zeros(len(tile))).groupby("tile")))
+
+
+def _radii(seekers: pd.DataFrame, tile: pd.DataFrame, axes: list[str], wanted: int) -> np.ndarray:
+    """For each seeker, a distance within which the tile has `wanted` points, going by the cell that it falls in."""
+    radii, (tree, cells) = np.full(len(seekers), np.inf), _cells(tile, axes)
+    for number, own in _to_tiles(seekers.reset_index(drop=True), axes, tree, np.zeros(len(seekers))).groupby("tile"):
+        if len(cells[number]) >= wanted:
+            radii[own.index] = np.concatenate([limits for _, _, limits in _distances(own[axes], cells[number][axes], wanted)])
+    return radii * (1 + 1e-9)
+
+
 def _build_tree(sample: np.ndarray, first_tile: int = 0) -> Tree:
     """Halve the sample along its widest axis, never between equal values, until the parts are the size of a tile."""
     if len(sample) < 1.5 * SAMPLES_PER_TILE:
