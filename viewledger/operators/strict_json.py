@@ -1,11 +1,17 @@
 """Parsing JSON text against a declared shape, refusing what `from_json` alone lets through."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _OPTIONS = """map(
     'columnNameOfCorruptRecord', '_corrupt', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
+# A key that no text can know, and so can't use to continue or close the frame that it is parsed in.
+_FRAME = f"_{uuid.uuid4().hex}"
+# A letter written as an escape, which hides a key from the patterns below.
+_ESCAPED_LETTER = r"\\u00[4-7]"
 
 
 def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
@@ -15,23 +21,25 @@ def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataF
     """
 
     def parse(fields: str) -> str:
-        # Spark stops reading after the first JSON value. A closing marker exposes anything that follows it.
-        framed = f"""concat('{{"_value":', {text}, ',"_whole":true}}')"""
-        return f"from_json({framed}, '_value struct<{fields}>, _whole boolean, _corrupt string', {_OPTIONS})"
+        # Spark stops reading after the first JSON value. So the text is parsed as the first of two elements of an array,
+        # and anything that follows its value keeps the marker from being the second.
+        framed = f"""concat('{{"{_FRAME}":[', {text}, ',{{"{_FRAME}":true}}]}}')"""
+        schema = f"{_FRAME} array<struct<{fields}, {_FRAME} boolean>>, _corrupt string"
+        return f"from_json({framed}, '{schema}', {_OPTIONS})"
 
     def rendered(value: str) -> str:
         return f"to_json({value}, map('ignoreNullFields', 'false'))"
 
-    conforms = "_whole AND _corrupt IS NULL"
-    if suspicious := " OR ".join(f"{text} RLIKE r'{pattern}'" for pattern in _non_text_leaf_patterns(shape)):
+    conforms = f"get({_FRAME}, 1).{_FRAME} AND _corrupt IS NULL"
+    if patterns := _non_text_leaf_patterns(shape):
         # Spark reads any JSON value into a string field. Reading the leaves again as variants tells the difference,
         # but is slow, so it is done only where the text suggests such a leaf.
-        exact = f"{parse(shape.replace('string', 'variant'))}._value"
-        conforms += f" AND IF({suspicious}, {rendered('_value')} = {rendered(exact)}, true)"
+        suspicious = " OR ".join(f"{text} RLIKE r'{pattern}'" for pattern in [*patterns, _ESCAPED_LETTER])
+        exact = f"{parse(shape.replace('string', 'variant'))}.{_FRAME}"
+        conforms += f" AND IF({suspicious}, {rendered(_FRAME)} = {rendered(exact)}, true)"
+    value = F.when(F.expr(conforms), F.get(_FRAME, 0).dropFields(_FRAME))
     # Under a generator, the optimizer can't copy the parse into every filter and column that uses it.
-    return rows.selectExpr("*", f"inline(array({parse(shape)}))").selectExpr(
-        *rows.columns, f"IF({conforms}, _value, NULL) AS {name}"
-    )
+    return rows.selectExpr("*", f"inline(array({parse(shape)}))").select(*rows.columns, value.alias(name))
 
 
 def _non_text_leaf_patterns(shape: str) -> list[str]:
