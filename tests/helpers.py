@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -17,6 +17,7 @@ INPUT_TABLES = (
     schemas.PLAYLIST_PAGES,
     schemas.VIDEO_PAGES,
     schemas.EXTRACTS,
+    schemas.LOADED_EXTRACTS,
     schemas.QUALITY_RULES,
     *schemas.WAREHOUSE_TABLES,
 )
@@ -145,6 +146,11 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def for_date(statement, day):
+    """A mart's statement for another run date."""
+    return statement.replace("2026-02-28", str(day)).replace("2026-01-29", str(day - timedelta(30)))
+
+
 def run_sql(sql, folder):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

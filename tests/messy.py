@@ -51,6 +51,9 @@ def tables(seed):
         ),
         schemas.VIDEO_PAGES: _logged(chance, [_video_page(chance, chance.randrange(62)) for _ in range(120)]),
         schemas.QUALITY_RULES: [_rule(chance, rule_id) for rule_id in range(150)],
+        schemas.LOADED_EXTRACTS: [
+            row | {"snapshot_date": row["snapshot_date"] - timedelta(15)} for row in _extracts(chance)
+        ],
     }
 
 

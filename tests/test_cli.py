@@ -23,14 +23,16 @@ def test_from_existing_tables_to_a_published_mart(spark, call, small_dir, tmp_pa
     warehouse = tmp_path / "warehouse"
     assert call("import-core", "--data", small_dir, "--warehouse", warehouse) == (0, "")
     places = ("--pages", small_dir, "--raw", tmp_path / "raw", "--warehouse", warehouse)
-    status, output = call("daily", "2026-03-08", *places)
+    status, output = call("daily", "2026-03-08", *places, "--database", "served")
     assert (status, [json.loads(line)["status"] for line in output.splitlines()]) == (0, ["ok"] * 8)
     assert "total_views" in call("mart", "mart_channel_top_views", "--warehouse", warehouse)[1]
     call("query", "channel_top_videos", "--data", warehouse, "--date", "2026-03-08", "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() > 0
     latest_date = "SELECT max(snapshot_date) FROM fct_video_daily_snapshot"
     assert "2026-03-08" in call("sql", latest_date, "--root", warehouse)[1]
-    assert "dim_video" in call("unused", "--root", warehouse)[1]
+    assert call("unused", "--root", warehouse) == (0, "")
+    assert "dim_video" in call("unused", "--root", warehouse, "--grace-hours", 0)[1]
+    assert spark.table("served.mart_channel_top_views").count() > 0
 
 
 def test_tables_can_be_taken_over_without_a_copy(call, small_dir, tmp_path):
@@ -56,6 +58,7 @@ def test_refused_data_gives_status_one(call, tmp_path):
     [
         ("7,stg_video_snapshot,missing_count,like_count,=,0", "staging_quality_gate", "failed checks: 7 (1.0)"),
         ("7,dim_videos,row_count,,>,0", "core_quality_gate", "faulty checks: 7"),
+        ("7,mart_channel_retention,max,retention_score,>,0.5", "marts_quality_gate", "failed checks: 7 (0.001)"),
     ],
 )
 def test_declared_rules_block_the_gate_of_their_layer(call, tmp_path, rule, step, message):
@@ -69,6 +72,17 @@ def test_declared_rules_block_the_gate_of_their_layer(call, tmp_path, rule, step
     assert [(result["step"], result["message"]) for result in results if result["message"]] == [(step, message)]
 
 
+def test_a_gate_takes_bounds_and_sql_checks_and_names_faulty_ones_first(call, tmp_path):
+    (tmp_path / "2026-03-01.json").write_text(json.dumps([record()]))
+    check = {"name": "day", "metric": "SELECT day(:run_date) FROM stg_video_snapshot", "comparison": ">", "threshold": 1}
+    settings = {"staging": {"bounds": {"volume_ratio": 2, "mistyped": 0}, "queries": [check]}}
+    (tmp_path / "gates.json").write_text(json.dumps(settings))
+    raw = ("--raw", tmp_path / "raw")
+    call("import-raw", "2026-03-01", "2026-03-01", "--pattern", tmp_path / "{date}.json", *raw)
+    _, output = call("replay", "2026-03-01", *raw, "--warehouse", tmp_path / "core", "--gates", tmp_path / "gates.json")
+    assert "faulty checks: mistyped; failed checks: volume_ratio (1.0), day (1.0)" in output
+
+
 def test_core_is_rebuilt_from_imported_raw_files(call, tmp_path):
     (tmp_path / "2026-03-01.json").write_text(json.dumps([record()]))
     raw = ("--raw", tmp_path / "raw")

@@ -8,17 +8,20 @@ import pytest
 from pyspark import TaskContext
 
 from tests import by_hand
-from tests.helpers import DAY, assert_matches_sql, assert_same_rows, record, rows_of, utc, write_tables
+from tests.helpers import DAY, assert_matches_sql, assert_same_rows, record, response, rows_of, utc, write_tables
 from tests.test_against_sql import NEEDING_ROWS, STATEMENTS
+from viewledger.analytics.channels import top_videos
 from viewledger.analytics.queries import raw_day_changes
 from viewledger.cli import ready_made_queries
 from viewledger.core.keys import VIDEO_KEYS
-from viewledger.marts.definitions import MARTS, channel_top_views
+from viewledger.extract.queries import playlist_token_chain
+from viewledger.marts.definitions import MARTS, channel_top_views, video_top_views
 from viewledger.marts.star import StarDay
 from viewledger.operators import lookup
 from viewledger.operators.keys import assign_keys
+from viewledger.operators.upsert import upsert
 from viewledger.plans.queries import rebuild_core_from_raw
-from viewledger.schemas import DIM_CHANNEL, EXTRACTS, FACTS, STAGING
+from viewledger.schemas import DIM_CHANNEL, EXTRACTS, FACTS, PLAYLIST_PAGES, STAGING
 from viewledger.sources.folder import Folder
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
@@ -112,6 +115,30 @@ def test_no_mart_funnels_rows_through_one_task(spark, messy_dir, as_if_huge, mar
     assert not re.search("SinglePartition|Window|Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize("build", [video_top_views.build, top_videos], ids=["overall", "per channel"])
+def test_a_top_list_reads_the_facts_once_and_does_not_join_back_to_them(spark, messy_dir, as_if_huge, monkeypatch, build):
+    keep, plans = Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(plan_of(rows)) or keep(scratch, rows))
+    plans.append(plan_of(build(StarDay(Folder(spark, messy_dir), DAY))))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*snapshot_date[^\]]*video_views", "".join(plans))) == 1
+    assert "SinglePartition" not in "".join(plans)
+
+
+def test_an_upsert_is_one_join_of_target_and_source(spark, messy_dir, as_if_huge):
+    facts = Folder(spark, messy_dir).read
+    plan = plan_of(upsert(facts(FACTS, [DAY]), facts(FACTS, [DAY - timedelta(1)]), "video_key", ["video_views"]))
+    assert [plan.count(node) for node in ("Join", "Exchange", "FileScan")] == [1, 2, 2]
+
+
+def test_a_token_chain_of_over_a_thousand_pages_is_followed_to_its_end(spark, tmp_path):
+    def page(number):
+        ids = {"request_id": number, "fetch_id": 1, "playlist_id": "uploads", "page_token": f"t{number}" if number else None}
+        return ids | response([], nextPageToken=f"t{number + 1}" if number < 1099 else None)
+
+    chain = playlist_token_chain(spark, write_tables(tmp_path, {PLAYLIST_PAGES: map(page, range(1100))})).collect()
+    assert sorted((row.request_id, row.page_no, row.chain_complete) for row in chain) == [(n, n + 1, True) for n in range(1100)]
+
+
 def test_an_extract_without_repeats_is_screened_without_a_shuffle_and_parsed_once(spark, tmp_path):
     source = Folder(spark, write_tables(tmp_path, {STAGING: [record("v1"), record("v2")]}))
     screened = screen_videos(source.read(STAGING), source.read(DIM_CHANNEL), Scratch(spark))

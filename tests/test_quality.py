@@ -2,13 +2,14 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import DAY, assert_same_rows, channel, fact, record, rows_of, video, write_tables
+from tests.helpers import DAY, assert_same_rows, channel, fact, record, rows_of, utc, video, write_tables
+from viewledger.core.jobs import merge_staging
 from viewledger.core.queries import core_constraint_report
 from viewledger.errors import GateFailed
 from viewledger.quality import gates, queries
 from viewledger.quality.checks import Check, enforce, run_checks
 from viewledger.quality.custom import run_query_checks
-from viewledger.schemas import CHANNEL_SCOPE, CORE_TABLES, DIM_CHANNEL, DIM_VIDEO, FACTS, STAGING
+from viewledger.schemas import CHANNEL_SCOPE, CORE_TABLES, DIM_CHANNEL, DIM_VIDEO, FACTS, STAGING, WAREHOUSE_TABLES
 from viewledger.sources.folder import Folder
 from viewledger.sources.store import Store
 
@@ -23,10 +24,10 @@ def failures(report):
 
 def test_sound_tables_pass_every_gate(spark, tmp_path):
     folder = write_tables(tmp_path, SOUND | {STAGING: [record()]})
-    assert enforce(queries.staging_quality_gate(spark, folder)) == 9
-    assert enforce(queries.core_quality_gate(spark, folder, min_videos=1)) == 15
-    assert enforce(queries.marts_quality_gate(spark, folder)) == 27
-    assert enforce(core_constraint_report(spark, folder)) == 10
+    assert len(enforce(queries.staging_quality_gate(spark, folder))) == 9
+    assert len(enforce(queries.core_quality_gate(spark, folder, min_videos=1))) == 15
+    assert len(enforce(queries.marts_quality_gate(spark, folder))) == 27
+    assert len(enforce(core_constraint_report(spark, folder))) == 10
 
 
 def test_exactly_95_percent_of_yesterday_is_too_little(spark, tmp_path):
@@ -79,3 +80,25 @@ def test_faulty_queries_are_isolated_and_reported_before_failures(spark):
     assert str(refusal.value) == (
         "faulty checks: no_sql, many_rows, many_columns, dies; failed checks: fails (5.0), no_row (None)"
     )
+
+
+def test_the_bound_of_any_check_can_be_set(spark, tmp_path):
+    source = Folder(spark, write_tables(tmp_path, SOUND | {STAGING: [record()]}))
+    assert failures(gates.staging_gate(source, DAY, {"missing_title": 1})) == ["missing_title"]
+    bounds = {"dim_channel.min_subscribers_count": 10**6, f"{FACTS.name}.rows_for_ds": 1}
+    assert failures(gates.core_gate(source, gates.fact_profile(source.read(FACTS)), DAY, bounds=bounds)) == list(bounds)
+    marts = {"rates": spark.sql("SELECT 0.5 AS likes_rate")}
+    assert failures(gates.marts_gate(marts, {"rates.max_likes_rate": 0.4})) == ["rates.max_likes_rate"]
+
+
+def test_the_preview_lists_what_a_merge_then_changes(spark, filled_dir):
+    warehouse = Store.sandbox(Folder(spark, filled_dir), *WAREHOUSE_TABLES)
+    before = {row.video_id: row for row in warehouse.read(DIM_VIDEO).collect()}
+    merge_staging(warehouse, DAY + timedelta(1), utc(2026, 3, 1, 14))
+    columns, changed = {"returning": "is_active", "retitled": "title", "recut": "duration_seconds"}, []
+    for row in warehouse.read(DIM_VIDEO).collect():
+        old = before.get(row.video_id)
+        kinds = [kind for kind, name in columns.items() if row[name] != old[name]] if old else ["new"]
+        changed += [(row.video_id, kind) for kind in kinds]
+    preview = queries.video_merge_preview(spark, filled_dir).where("change <> 'moved'")
+    assert sorted(preview.select("video_id", "change").collect()) == sorted(changed) != []

@@ -1,5 +1,5 @@
 import json
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,6 +16,7 @@ from viewledger.sources.store import Store, open_tables
 from viewledger.staging.load import refresh_staging
 
 EARLIER = date(2026, 2, 27)
+NO_GRACE = timedelta(0)
 
 
 def channels(spark, *keys):
@@ -57,11 +58,42 @@ def test_a_date_is_replaced_without_touching_others_or_the_attached_files(spark,
     assert_same_rows(rows_of(folder.read(FACTS)), given)
 
 
-def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
+def test_a_query_that_is_open_outlives_the_version_that_it_reads(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    first = store.write(DIM_CHANNEL, channels(spark, 1, 2))
+    opened = store.read(DIM_CHANNEL)
+    for key in (3, 4):
+        store.write(DIM_CHANNEL, channels(spark, key))
+    store.discard(first)
+    assert sorted(row.channel_key for row in opened.collect()) == [1, 2]
+    assert store.unused_folders() == []
+    assert len(Store(spark, tmp_path, NO_GRACE).unused_folders()) == 2
+
+
+def test_a_replaced_date_is_listed_as_unused_though_its_folder_has_live_dates(spark, tmp_path):
+    store = Store(spark, tmp_path, NO_GRACE)
+    both = store.write(FACTS, frame(spark, FACTS, [fact(1, day=EARLIER), fact(1)]))
+    store.write(FACTS, frame(spark, FACTS, [fact(2)]), on=DAY)
+    assert store.unused_folders() == [f"{tmp_path}/{FACTS.name}/{both.version}/snapshot_date={DAY}"]
+
+
+def test_additions_are_compacted_without_rewriting_a_larger_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewledger.sources.store.MAX_LAYERS", 3)
+    store = Store(spark, tmp_path, NO_GRACE)
+    base = store.write(DIM_CHANNEL, channels(spark, *range(5000)))
+    for key in range(5000, 5006):
+        store.commit(store.draft_addition(DIM_CHANNEL, channels(spark, key)))
+        store.compact(DIM_CHANNEL, lambda rows: rows.coalesce(1))
+    (layers,) = Store(spark, tmp_path).layers(DIM_CHANNEL).values()
+    assert layers[0] == base.version and len(layers) <= 3
+    assert channel_keys(store) == list(range(5006)) and store.unused_folders() == []
+
+
+def test_after_the_grace_period_only_versions_of_the_same_run_are_removed(spark, tmp_path):
     earlier_run = Store(spark, tmp_path)
     inherited = earlier_run.write(DIM_CHANNEL, channels(spark, 1))
     abandoned = earlier_run.draft(DIM_CHANNEL, channels(spark, 2))
-    store = Store(spark, tmp_path)
+    store = Store(spark, tmp_path, NO_GRACE)
     store.write(DIM_CHANNEL, channels(spark, 3))
     live = store.write(DIM_CHANNEL, channels(spark, 4))
     store.discard(inherited, live)
@@ -133,6 +165,15 @@ def test_only_a_later_extraction_replaces_its_date(spark, tmp_path):
     assert (rows_of(archive.read(DAY)), archive.versions()[EARLIER]) == ([record("v22")], untouched)
 
 
+def test_an_older_extraction_does_not_replace_a_file_that_was_written_directly(spark, tmp_path):
+    archive = RawArchive(spark, tmp_path)
+    archive.write(frame(spark, STAGING, [record("new")]), DAY)
+    archive.write_dates(frame(spark, RAW_RECORDS, [record("new", snapshot_date=EARLIER)]))
+    old = [record("old", snapshot_date=day, extracted_at=utc(2020, 1, 1)) for day in (EARLIER, DAY)]
+    assert archive.write_extracts(frame(spark, EXTRACTS, old)) == []
+    assert [(row["video_id"], row["extracted_at"] > utc(2020, 1, 1)) for row in rows_of(archive.read_extracts())] == [("new", True)] * 2
+
+
 def test_staging_keeps_its_rows_when_a_load_is_refused(spark, tmp_path):
     archive, warehouse = RawArchive(spark, tmp_path / "raw"), Store(spark, tmp_path / "warehouse")
     archive.write(frame(spark, STAGING, [record()]), EARLIER)

@@ -11,7 +11,14 @@ from viewledger.functions.scores import engagement_score, retention_score
 from viewledger.marts.definitions import MIN_VIEWS_FOR_RATES
 from viewledger.marts.star import StarDay
 from viewledger.operators.lookup import lookup_join
-from viewledger.operators.ordered import counted_median, top_values, with_dense_rank, with_previous, with_running_totals
+from viewledger.operators.ordered import (
+    counted_median,
+    top_candidates,
+    top_values,
+    with_dense_rank,
+    with_previous,
+    with_running_totals,
+)
 from viewledger.quality.gates import MIN_SUBSCRIBERS
 from viewledger.sources.scratch import keep
 
@@ -42,12 +49,13 @@ def partnership_scorecard(day: StarDay) -> DataFrame:
 
 def top_videos(day: StarDay, places: int = 3) -> DataFrame:
     """The videos with each channel's highest view counts, ties kept, and their share of the channel's views."""
-    viewed = day.video_facts.where("video_views IS NOT NULL")
+    facts = day.facts.where("video_views IS NOT NULL").select("video_key", "channel_key", "video_views")
+    viewed = keep(facts.join(day.videos.select("video_key", "video_id", "title"), "video_key"))
+    candidates = keep(top_candidates(viewed, ["channel_key"], F.desc("video_views"), places))
     totals = viewed.groupBy("channel_key").agg(F.sum("video_views").alias("total_views"))
-    leaders = top_values(viewed, ["channel_key"], "video_views", places, "view_rank").join(totals, "channel_key")
+    leaders = top_values(candidates, ["channel_key"], "video_views", places, "view_rank").join(totals, "channel_key")
     return (
-        lookup_join(day.facts, leaders, ["channel_key", "video_views"], spread_by=["video_key"])
-        .join(day.videos.select("video_key", "video_id", "title"), "video_key")
+        lookup_join(candidates, leaders, ["channel_key", "video_views"], spread_by=["video_key"])
         .withColumn("views_share", F.try_divide("video_views", "total_views"))
         .select("channel_key", "video_id", "title", "video_views", "view_rank", "views_share")
     )

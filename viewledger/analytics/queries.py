@@ -8,8 +8,8 @@ from viewledger.analytics import archive, channel_history, channels, formats, sk
 from viewledger.defaults import LATEST_LOADED_DATE
 from viewledger.extract.pages import parse_video_pages
 from viewledger.marts.star import StarDay
-from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS, VIDEO_PAGES
-from viewledger.sources.raw_archive import current_files
+from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, VIDEO_PAGES
+from viewledger.sources.raw_archive import current_files, read_extracts
 from viewledger.sources.store import Store, open_tables
 
 
@@ -116,17 +116,17 @@ def tag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_day_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos added, removed, retitled, recut or moved on each archived date."""
-    return archive.day_changes(current_files(open_tables(spark, data_dir).read(EXTRACTS)))
+    return archive.day_changes(current_files(read_extracts(open_tables(spark, data_dir))))
 
 
 def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive titles of each video."""
-    return archive.title_history(current_files(open_tables(spark, data_dir).read(EXTRACTS)))
+    return archive.title_history(current_files(read_extracts(open_tables(spark, data_dir))))
 
 
 def channel_subscriber_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily subscriber count and growth."""
-    return archive.subscriber_growth(current_files(open_tables(spark, data_dir).read(EXTRACTS)))
+    return archive.subscriber_growth(current_files(read_extracts(open_tables(spark, data_dir))))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +139,10 @@ def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each archived date, and estimate from them the distinct videos and channels."""
     source = open_tables(spark, data_dir)
     store = Store.temporary(spark)
-    store.write(sketches.DAILY_SKETCHES, sketches.daily_sketches(source.read(EXTRACTS)))
+    store.write(sketches.DAILY_SKETCHES, sketches.daily_sketches(read_extracts(source)))
     return sketches.distinct_by_date(store.read(sketches.DAILY_SKETCHES))
 
 
 def approx_heavy_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels that dominate the raw archive, and so the API quota and the load time."""
-    return sketches.heavy_channels(open_tables(spark, data_dir).read(EXTRACTS))
+    return sketches.heavy_channels(read_extracts(open_tables(spark, data_dir)))

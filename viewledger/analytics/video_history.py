@@ -42,7 +42,7 @@ def view_gains(facts: DataFrame) -> DataFrame:
 def trending(facts: DataFrame, dim_video: DataFrame, places: int = 10) -> DataFrame:
     """For every date, the videos with the greatest gains since the day before; equal gains share a rank."""
     gains = view_gains(facts).where("days_between = 1 AND views_gained > 0").join(dim_video, "video_key", "left_semi")
-    candidates = keep(top_candidates(gains, ["snapshot_date"], "views_gained", places))
+    candidates = keep(top_candidates(gains, ["snapshot_date"], F.desc("views_gained"), places))
     # At most `places` rows per calendar day.
     leaders = F.broadcast(top_values(candidates, ["snapshot_date"], "views_gained", places, "gain_rank"))
     return (

@@ -11,7 +11,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +23,17 @@ from viewledger.functions.dates import days_between
 from viewledger.marts.definitions import MARTS
 from viewledger.marts.publish import expose_marts, read_mart
 from viewledger.plans.backfill import backfill
-from viewledger.plans.daily import ExtraChecks, StepResult, failed_step, replay_date, run_daily
+from viewledger.plans.daily import StepResult, failed_step, replay_date, run_daily
 from viewledger.plans.rebuild import rebuild_core
 from viewledger.quality.gates import ExpectedSize
+from viewledger.quality.settings import ExtraChecks, GateSettings
 from viewledger.schemas import CHANNEL_SCOPE, CORE_TABLES, QUALITY_RULES, Table
 from viewledger.session import build_session
 from viewledger.sources.array_files import read_array_files
+from viewledger.sources.files import Files
 from viewledger.sources.folder import Folder
 from viewledger.sources.raw_archive import RawArchive
-from viewledger.sources.store import Store, open_tables
+from viewledger.sources.store import GRACE_PERIOD, Store, open_tables
 from viewledger.sources.views import register_tables
 from viewledger.streaming import activity, channels, facts, file_quality, pages
 from viewledger.streaming.runner import Pace
@@ -52,14 +54,15 @@ QUERY_PACKAGES = (
     "models",
     "streaming",
 )
+# Each streaming job, and the table that it keeps for readers.
 STREAM_JOBS = {
-    "facts": facts.upsert_facts,
-    "channels": channels.track_channels,
-    "channel-totals": channels.total_channels,
-    "file-quality": file_quality.check_files,
-    "video-activity": activity.track_videos,
-    "enriched-videos": pages.enrich_videos,
-    "error-rates": pages.watch_error_rates,
+    "facts": (facts.upsert_facts, facts.LIVE_FACTS),
+    "channels": (channels.track_channels, channels.LIVE_CHANNELS),
+    "channel-totals": (channels.total_channels, channels.CHANNEL_TOTALS),
+    "file-quality": (file_quality.check_files, file_quality.FILE_VERDICTS),
+    "video-activity": (activity.track_videos, activity.VIDEO_ACTIVITY),
+    "enriched-videos": (pages.enrich_videos, pages.ENRICHED_VIDEOS),
+    "error-rates": (pages.watch_error_rates, pages.ERROR_RATES),
 }
 
 
@@ -98,13 +101,14 @@ def _daily(spark: SparkSession, options: Namespace) -> int:
     """Run a date from its API pages to the marts, or resume it."""
     source = open_tables(spark, options.pages)
     size = None if options.min_videos is None else ExpectedSize(source.read(CHANNEL_SCOPE), options.min_videos)
-    settings = _run_settings(spark, options, size)
-    return _report(run_daily(spark, options.date, pages=source, run_time=options.run_time, **settings))
+    settings = {"run_time": options.run_time, "database": options.database, **_run_settings(spark, options, size)}
+    return _report(run_daily(spark, options.date, pages=source, **settings))
 
 
 def _replay(spark: SparkSession, options: Namespace) -> int:
     """Run a date from its raw file to the marts."""
-    return _report(replay_date(spark, options.date, run_time=options.run_time, **_run_settings(spark, options)))
+    settings = {"run_time": options.run_time, "database": options.database, **_run_settings(spark, options)}
+    return _report(replay_date(spark, options.date, **settings))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> int:
@@ -148,13 +152,17 @@ def _mart(spark: SparkSession, options: Namespace) -> None:
 
 
 def _expose(spark: SparkSession, options: Namespace) -> None:
-    """Point views in Spark's catalog at the live marts, for dashboards."""
+    """Give the live marts views in Spark's catalog, which later runs keep current."""
     expose_marts(Store(spark, options.warehouse), options.database)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Show or export the result of a SQL query on the tables of a store."""
-    register_tables(Store(spark, options.root))
+    store = Store(spark, options.root)
+    register_tables(store)
+    for _, ledger in STREAM_JOBS.values():
+        if store.has(ledger.table):
+            ledger.read(store).createOrReplaceTempView(ledger.table.name)
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -174,19 +182,21 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on a landing folder."""
-    pace = Pace(options.every, options.files_per_batch)
-    STREAM_JOBS[options.job](spark, options.landing, options.root, pace).awaitTermination()
+    job, _ = STREAM_JOBS[options.job]
+    job(spark, options.landing, options.root, Pace(options.every, options.files_per_batch)).awaitTermination()
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of a store that no table uses any more."""
-    for folder in Store(spark, options.root).unused_folders():
+    """List the folders of a store that no table, view or recent query uses any more."""
+    for folder in Store(spark, options.root, timedelta(hours=options.grace_hours)).unused_folders():
         print(folder)
 
 
 def _run_settings(spark: SparkSession, options: Namespace, size: ExpectedSize | None = None) -> dict:
     rules = _read_list(spark, options.rules, QUALITY_RULES) if options.rules else None
-    return {"raw": options.raw, "warehouse": options.warehouse, "checks": ExtraChecks(size, rules)}
+    by_gate = json.loads(Files(spark, options.gates).read_text(options.gates)) if options.gates else {}
+    gates = {gate: GateSettings.from_json(settings) for gate, settings in by_gate.items()}
+    return {"raw": options.raw, "warehouse": options.warehouse, "checks": ExtraChecks(size, rules, **gates)}
 
 
 def _read_list(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -217,7 +227,9 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {"help": "Spark SQL"},
         "--date": day,
         "--rules": {"help": "Parquet or .csv table of further checks for the gates, like quality_rules"},
-        "--database": {"required": True, "help": "an existing database in Spark's catalog"},
+        "--gates": {"help": "JSON file with other bounds and further SQL checks, by gate"},
+        "--database": {"help": "database of Spark's catalog for the marts' views; the warehouse remembers it"},
+        "--grace-hours": {"type": float, "default": GRACE_PERIOD / timedelta(hours=1), "help": "time left to open queries"},
         "--scope": {"required": True, "help": "Parquet or .csv table with a channel_id column"},
         "--base-url": {"required": True, "help": "address of the API, without the endpoint"},
         "--connections": {"type": int, "help": "requests open at a time (default: one per core)"},
@@ -246,18 +258,19 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("fetch", _fetch, "--scope", "--base-url", "--pages", "--connections")
-    command("daily", _daily, "date", "--pages", "--raw", "--warehouse", "--run-time", "--rules", "--min-videos")
-    command("replay", _replay, "date", "--raw", "--warehouse", "--run-time", "--rules")
-    command("backfill", _backfill, "first", "last", "--raw", "--warehouse", "--rules")
+    run = ("--raw", "--warehouse", "--rules", "--gates")
+    command("daily", _daily, "date", "--pages", *run, "--run-time", "--database", "--min-videos")
+    command("replay", _replay, "date", *run, "--run-time", "--database")
+    command("backfill", _backfill, "first", "last", *run)
     command("rebuild", _rebuild, "--raw", "--warehouse")
     command("import-core", _import_core, "--data", "--warehouse", "--in-place")
     command("import-raw", _import_raw, "first", "last", "--pattern", "--raw")
     command("mart", _mart, "--warehouse", "--output").add_argument("name", choices=[mart.name for mart in MARTS])
-    command("expose", _expose, "--warehouse", "--database")
+    command("expose", _expose, "--warehouse").add_argument("--database", required=True, **arguments["--database"])
     command("sql", _sql, "statement", "--root", "--output")
     command("queries", _queries)
     query = command("query", _query, "--data", "--date", "--output")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     command("stream", _stream, "job", "--landing", "--root", "--every", "--files-per-batch")
-    command("unused", _unused, "--root")
+    command("unused", _unused, "--root", "--grace-hours")
     return parser

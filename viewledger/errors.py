@@ -26,12 +26,13 @@ class RowsSetAside(DataError):
 
 
 class GateFailed(DataError):
-    """Quality checks could not be evaluated (`errors`) or did not hold (`failures`)."""
+    """Quality checks could not be evaluated (`errors`) or did not hold (`failures`). `values` is what all of them measured."""
 
-    def __init__(self, errors: list[str], failures: list[str]):
-        super().__init__(errors, failures)
+    def __init__(self, errors: list[str], failures: list[str], values: dict[str, float | None]):
+        super().__init__(errors, failures, values)
         self.errors = errors
         self.failures = failures
+        self.values = values
 
     def __str__(self) -> str:
         findings = (("faulty checks", self.errors), ("failed checks", self.failures))

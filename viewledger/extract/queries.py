@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.defaults import FETCHED_DATE
-from viewledger.extract import listings, pages, snapshot
+from viewledger.extract import drift, listings, pages, snapshot
 from viewledger.schemas import CHANNEL_PAGES, CHANNEL_SCOPE, PLAYLIST_PAGES, VIDEO_PAGES
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.scratch import keep, new_folder
@@ -52,6 +52,11 @@ def broken_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that the API returned, to notice those that the extraction ignores or fails on."""
+    return drift.schema_drift(open_tables(spark, data_dir))
+
+
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch succeeded, where it failed, and how many listed videos came without details."""
     source = open_tables(spark, data_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.buckets import DURATION_BUCKETS, SIZE_BUCKETS
 from viewledger.functions.dates import completed_years, is_recent, utc_date
 from viewledger.functions.scores import (
+    COUNTERS,
     INTERACTIONS,
     counter_totals,
     engagement_score,
@@ -22,6 +23,7 @@ from viewledger.functions.scores import (
 )
 from viewledger.marts.star import StarDay
 from viewledger.operators.lookup import lookup_join
+from viewledger.operators.ordered import top_candidates
 from viewledger.schemas import Table
 
 # Below this many views a channel's rates say little.
@@ -191,16 +193,13 @@ def channel_retention(day: StarDay) -> DataFrame:
 )
 def video_top_views(day: StarDay) -> DataFrame:
     """The videos with the ten highest view counts, ties kept. Hidden views count as one value, above all others."""
-    names = day.channels.select("channel_key", "channel_name")
-
-    def with_names(facts: DataFrame) -> DataFrame:
-        return lookup_join(facts, names, "channel_key", spread_by=["video_key"], counted_in=day.facts)
-
-    # Finding the ten counts first and then their videos spares a global ranking, and leaves ties where they are.
-    counts = with_names(day.video_facts).selectExpr("video_views AS top").distinct()
-    top = F.broadcast(counts.orderBy(F.desc_nulls_first("top")).limit(TOP_VIEW_COUNTS))
-    winners = with_names(day.facts.join(top, F.expr("video_views <=> top"), "left_semi"))
-    return winners.join(day.videos.select("video_key", "title", "published_at"), "video_key")
+    names, order = day.channels.select("channel_key", "channel_name"), F.desc_nulls_first("video_views")
+    named = lookup_join(day.facts.drop("video_comments"), names, "channel_key", spread_by=["video_key"])
+    videos = named.join(day.videos.select("video_key", "title", "published_at"), "video_key")
+    # Each task keeps its own top places. Picking the ten counts among those spares a global ranking of all ties.
+    candidates = day.scratch.keep(top_candidates(videos, [], order, TOP_VIEW_COUNTS))
+    top = candidates.select("video_views").distinct().orderBy(order).limit(TOP_VIEW_COUNTS).toDF("top")
+    return candidates.join(F.broadcast(top), F.expr("video_views <=> top"), "left_semi")
 
 
 @_mart(
@@ -212,8 +211,11 @@ def video_top_views(day: StarDay) -> DataFrame:
 )
 def video_format_engagement(day: StarDay) -> DataFrame:
     """The classes of length. The score is that of the class's totals, so much-viewed videos weigh more."""
+    # Only quotients of the totals are published, so the totals may outgrow a bigint.
+    widened = {f"video_{counter}": F.col(f"video_{counter}").cast("decimal(20, 0)") for counter in COUNTERS}
     return (
-        day.video_facts.groupBy(DURATION_BUCKETS.of("duration_seconds"))
+        day.video_facts.withColumns(widened)
+        .groupBy(DURATION_BUCKETS.of("duration_seconds"))
         .agg(*fact_totals(), whole_mean("video_views").alias("avg_views"))
         .withColumn("avg_engagement_score", engagement_score())
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from viewledger.marts.definitions import MARTS, Mart
 from viewledger.marts.star import StarDay
+from viewledger.schemas import Table
 from viewledger.session import run_together
+from viewledger.sources.folder import Tables
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Draft, Store
-from viewledger.sources.views import publish_view
+from viewledger.sources.views import publish_view, served_databases
 
 
 def draft_mart(warehouse: Store, mart: Mart, day: StarDay) -> Draft:
@@ -26,9 +28,15 @@ def publish_marts(
     run_date: date,
     marts: Sequence[Mart] = MARTS,
     on_published: Callable[[str], None] = lambda mart_name: None,
+    *,
+    database: str | None = None,
+    core: Tables | None = None,
 ) -> dict[str, int]:
     """Rebuild marts side by side from one state of core, publish each, and give their row counts.
 
+    Dashboards find each mart as the view `<database>.<mart>`. A warehouse remembers its databases, so that every later
+    build switches the same views. The marts are built from the warehouse's own core, unless another `core` is given.
+
     A mart that fails keeps its previous version and doesn't hold up the others; its error is raised at the end.
     """
 
@@ -40,15 +48,17 @@ def publish_marts(
             return error
 
     with Scratch(warehouse.spark) as scratch:
-        day = StarDay(warehouse, run_date).shared(scratch)
+        day = StarDay(core or warehouse, run_date).shared(scratch)
         outcomes = run_together(warehouse.spark, (partial(attempt, mart, day) for mart in marts))
-    drafts = [outcome for outcome in outcomes if isinstance(outcome, Draft)]
-    for draft in drafts:
+    drafts = {mart: outcome for mart, outcome in zip(marts, outcomes) if isinstance(outcome, Draft)}
+    databases = served_databases(warehouse) | ({database} if database else set())
+    for mart, draft in drafts.items():
         warehouse.commit(draft)
-        on_published(draft.table.name)
+        _switch_views(warehouse, mart, databases)
+        on_published(mart.name)
     if errors := [outcome for outcome in outcomes if isinstance(outcome, Exception)]:
         raise ExceptionGroup("some marts could not be built", errors)
-    return {draft.table.name: draft.row_count for draft in drafts}
+    return {mart.name: draft.row_count for mart, draft in drafts.items()}
 
 
 def read_mart(warehouse: Store, mart: Mart) -> DataFrame:
@@ -58,15 +68,19 @@ def read_mart(warehouse: Store, mart: Mart) -> DataFrame:
 
 
 def expose_marts(warehouse: Store, database: str) -> None:
-    """Give every published mart a view in an existing database of Spark's catalog, where dashboards can find it."""
+    """Give the marts that are published already their views in a database of Spark's catalog, without a build."""
     for mart in MARTS:
         if warehouse.versions(mart.table):
-            columns = [name for name in mart.table.columns if name not in mart.hidden]
-            publish_view(warehouse, mart.table, database, columns)
+            _switch_views(warehouse, mart, [database])
+
+
+def _switch_views(warehouse: Store, mart: Mart, databases: Iterable[str]) -> None:
+    for database in databases:
+        publish_view(warehouse, mart.table, database, [name for name in mart.table.columns if name not in mart.hidden])
 
 
-def control_totals(warehouse: Store, marts: Sequence[Mart] = MARTS) -> DataFrame:
-    """Each published mart's rows, sum of views and sum of scores, to reconcile one build with another."""
+def control_totals(read: Callable[[Table], DataFrame], marts: Sequence[Mart] = MARTS) -> DataFrame:
+    """Each mart's rows, sum of views and sum of scores as `read` gives it, to reconcile one build with another."""
 
     def totals(mart: Mart) -> DataFrame:
         def first_of(*names: str) -> str:
@@ -74,7 +88,7 @@ def control_totals(warehouse: Store, marts: Sequence[Mart] = MARTS) -> DataFrame
 
         views = first_of("total_views", "video_views", "avg_views")
         score = first_of("engagement_score", "avg_engagement_score", "likes_rate")
-        return warehouse.read(mart.table).selectExpr(
+        return read(mart.table).selectExpr(
             f"'{mart.name}' AS mart",
             "count(*) AS row_count",
             f"sum(bigint({views})) AS views_sum",

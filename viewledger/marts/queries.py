@@ -1,5 +1,6 @@
 """The marts of a folder of tables. Each is published in the shared scratch folder and read back from there."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,7 @@ def build_all_marts(spark: SparkSession, data_dir: str, run_date: date = LATEST_
     """Publish all ten marts from one state of core, and give the control totals of each."""
     warehouse = Store.sandbox(Folder(spark, data_dir), *CORE_TABLES)
     publish_marts(warehouse, run_date)
-    return control_totals(warehouse)
+    return control_totals(warehouse.read)
 
 
 def publish_mart_swap(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
@@ -94,6 +95,20 @@ def publish_mart_swap(spark: SparkSession, data_dir: str, run_date: date = LATES
     return published.union(after_stop).union(read_afresh("after_retry"))
 
 
+def serve_marts_by_name(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
+    """A drill: what dashboards get under the marts' SQL names around a rebuild, and what a query held open across it gets."""
+    warehouse, database = Store.sandbox(Folder(spark, data_dir), *CORE_TABLES), f"marts_{uuid.uuid4().hex}"
+
+    def open_query(moment: str) -> DataFrame:
+        totals = control_totals(lambda table: spark.sql(f"SELECT * FROM {database}.{table.name}"))
+        return totals.selectExpr(f"'{moment}' AS moment", "*")
+
+    publish_marts(warehouse, run_date - timedelta(1), database=database)
+    first, held = keep(open_query("first")), open_query("held")
+    publish_marts(warehouse, run_date)
+    return first.union(held).union(open_query("second"))
+
+
 def _published(source: Tables, mart: definitions.Mart, run_date: date) -> DataFrame:
     warehouse = Store.temporary(source.spark)
     warehouse.commit(draft_mart(warehouse, mart, StarDay(source, run_date)))

@@ -18,8 +18,9 @@ from viewledger.sources.scratch import Scratch
 class StarDay:
     """Facts are totalled before they meet the channel dimension, so that even a huge channel is one row there."""
 
-    def __init__(self, tables: Tables, run_date: date):
+    def __init__(self, tables: Tables, run_date: date, scratch: Scratch | None = None):
         self.run_date = run_date
+        self.scratch = scratch or Scratch(tables.spark)
         self._tables = tables
 
     @cached_property
@@ -52,7 +53,7 @@ class StarDay:
 
     def shared(self, scratch: Scratch) -> StarDay:
         """The same day with the join to videos and both kinds of totals computed once, for building many reports."""
-        day = StarDay(self._tables, self.run_date)
+        day = StarDay(self._tables, self.run_date, scratch)
         day.channel_totals, day.video_facts = run_together(
             self._tables.spark, [lambda: scratch.keep(day.channel_totals), lambda: scratch.keep(day.video_facts)]
         )

@@ -88,9 +88,9 @@ def top_values(rows: DataFrame, group: Sequence[str], value: str, places: int, r
     return rows.select(*group, value).distinct().withColumn(rank, place).where(F.col(rank) <= places)
 
 
-def top_candidates(rows: DataFrame, group: Sequence[str], value: str, places: int) -> DataFrame:
+def top_candidates(rows: DataFrame, group: Sequence[str], order: Column, places: int) -> DataFrame:
     """The rows that hold a top place, ties kept, within their own partition: a superset of the true top list."""
-    place = F.dense_rank().over(Window.partitionBy("_partition", *group).orderBy(F.desc(value)))
+    place = F.dense_rank().over(Window.partitionBy("_partition", *group).orderBy(order))
     return (
         rows.withColumn("_partition", F.spark_partition_id())
         .withColumn("_place", place)

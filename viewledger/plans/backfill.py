@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from viewledger.plans.daily import CORE_STEPS, NO_EXTRA_CHECKS, DateRun, ExtraChecks, failed_step, latest_run_date
+from viewledger.plans.daily import CORE_STEPS, DateRun, failed_step, latest_run_date
+from viewledger.quality.settings import NO_EXTRA_CHECKS, ExtraChecks
 from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store

@@ -1,29 +1,27 @@
 """The daily run: API pages, raw file, staging, core, marts, with a blocking gate after each of the last three.
 
 Every step is idempotent and commits all or nothing, and the warehouse remembers which steps of the latest run are
-done. So after a stop, calling the run again with the same date and run time carries on where it was. A new run time
-repeats the whole day.
+done. So after a stop, calling the run again with the same arguments carries on where it was. Other pages, another raw
+file, other checks or a new run time repeat the whole day.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from viewledger.core.jobs import merge_staging, soft_delete
-from viewledger.errors import DataError
+from viewledger.errors import DataError, GateFailed
 from viewledger.extract.snapshot import extract_snapshot
 from viewledger.functions.dates import scheduled_time
 from viewledger.marts.definitions import MARTS
 from viewledger.marts.publish import publish_marts
-from viewledger.quality import gates
-from viewledger.quality.checks import enforce
-from viewledger.quality.declared import scan_rules
-from viewledger.schemas import STAGING, WAREHOUSE_TABLES
+from viewledger.quality.settings import NO_EXTRA_CHECKS, ExtraChecks
+from viewledger.schemas import CHANNEL_SCOPE, PAGE_TABLES, QUALITY_RULES, WAREHOUSE_TABLES
 from viewledger.sources.folder import Tables
 from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store
@@ -41,24 +39,17 @@ Progress = Callable[[str, str], None]
 
 @dataclass(frozen=True)
 class StepResult:
-    """`status` is 'ok', 'failed' (see `message`) or 'skipped'. A gate's `row_count` is its number of checks."""
+    """`status` is 'ok', 'failed' (see `message`) or 'skipped'.
+
+    A gate gives the values that its checks `measured`, and if it passed, their number as its `row_count`.
+    """
 
     step: str
     status: str
     row_count: int | None = None
     total_views: int | None = None
     message: str | None = None
-
-
-@dataclass(frozen=True)
-class ExtraChecks:
-    """What a run's gates check beyond their own: the `size` of core, and `rules` declared like `quality_rules`."""
-
-    size: gates.ExpectedSize | None = None
-    rules: DataFrame | None = None
-
-
-NO_EXTRA_CHECKS = ExtraChecks()
+    measured: dict[str, float | None] = field(default_factory=dict)
 
 
 def run_daily(
@@ -70,13 +61,16 @@ def run_daily(
     warehouse: str,
     run_time: datetime | None = None,
     checks: ExtraChecks = NO_EXTRA_CHECKS,
+    database: str | None = None,
     on_progress: Progress | None = None,
 ) -> list[StepResult]:
     """Run a date from its logged API `pages` to the marts, keeping raw files under `raw` and tables under `warehouse`.
 
+    The marts get views in `database`, and in any database that an earlier build of this warehouse was given.
     Bad data fails a step: what earlier steps wrote stays, and later steps are skipped. Any other error is raised.
     """
-    run = DateRun(RawArchive(spark, raw), Store(spark, warehouse), run_date, run_time, pages, checks, on_progress)
+    archive, store = RawArchive(spark, raw), Store(spark, warehouse)
+    run = DateRun(archive, store, run_date, run_time, pages, checks, database, on_progress)
     return run.perform(EXTRACT_STEPS + CORE_STEPS + MART_STEPS)
 
 
@@ -88,9 +82,10 @@ def replay_date(
     warehouse: str,
     run_time: datetime | None = None,
     checks: ExtraChecks = NO_EXTRA_CHECKS,
+    database: str | None = None,
 ) -> list[StepResult]:
     """Like `run_daily`, but from the date's archived raw file."""
-    run = DateRun(RawArchive(spark, raw), Store(spark, warehouse), run_date, run_time, checks=checks)
+    run = DateRun(RawArchive(spark, raw), Store(spark, warehouse), run_date, run_time, checks=checks, database=database)
     return run.perform(CORE_STEPS + MART_STEPS)
 
 
@@ -116,6 +111,7 @@ class DateRun:
         run_time: datetime | None = None,
         pages: Tables | None = None,
         checks: ExtraChecks = NO_EXTRA_CHECKS,
+        database: str | None = None,
         on_progress: Progress | None = None,
     ):
         self.archive = archive
@@ -124,11 +120,16 @@ class DateRun:
         self.run_time = run_time or scheduled_time(run_date)
         self.pages = pages
         self.checks = checks
+        self.database = database
         self.on_progress = on_progress or (lambda step, table_name: None)
+        self._inputs = {
+            "pages": pages and [pages.stamp(table) for table in (CHANNEL_SCOPE, *PAGE_TABLES)],
+            "checks": checks.stamp(),
+        }
 
     def perform(self, steps: Sequence[str]) -> list[StepResult]:
         """Perform those of the steps that aren't done yet, in order, until one fails."""
-        self.warehouse.create([*WAREHOUSE_TABLES, *(mart.table for mart in MARTS)])
+        self._prepare_warehouse()
         journal = self.warehouse.note("run", {})
         done = journal["done"] if journal.get("identity") == self._identity() else {}
         results = []
@@ -141,21 +142,22 @@ class DateRun:
                     done[step] = getattr(self, step)()
                     self.warehouse.commit(notes={"run": {"identity": self._identity(), "done": done}})
                 results.append(StepResult(step, "ok", **done[step]))
-                logger.info("%s %s: ok %s", self.run_date, step, done[step])
+                logger.info("%s %s: ok, %s", self.run_date, step, done[step]["row_count"])
             except DataError as error:
-                results.append(StepResult(step, "failed", message=str(error)))
+                measured = error.values if isinstance(error, GateFailed) else {}
+                results.append(StepResult(step, "failed", message=str(error), measured=measured))
                 logger.error("%s %s: %s", self.run_date, step, error)
         return results
 
     def extract_raw_snapshot(self) -> dict:
+        self.warehouse.write(CHANNEL_SCOPE, self.pages.read(CHANNEL_SCOPE))
         return {"row_count": extract_snapshot(self.pages, self.archive, self.run_date)}
 
     def load_staging(self) -> dict:
         return {"row_count": refresh_staging(self.archive, self.warehouse, self.run_date)}
 
     def staging_quality_gate(self) -> dict:
-        report = gates.staging_gate(self.warehouse, self.run_date)
-        return {"row_count": enforce(report, *self._declared_reports(on_staging=True))}
+        return _passed(self.checks.enforce_on_staging(self.warehouse, self.run_date))
 
     def transform_core(self) -> dict:
         facts = merge_staging(
@@ -168,28 +170,35 @@ class DateRun:
         return {"row_count": facts.row_count, "total_views": facts.measures["total_views"]}
 
     def core_quality_gate(self) -> dict:
-        profile = gates.stored_fact_profile(self.warehouse)
-        report = gates.core_gate(self.warehouse, profile, self.run_date, self.checks.size)
-        return {"row_count": enforce(report, *self._declared_reports(on_staging=False))}
+        return _passed(self.checks.enforce_on_core(self.warehouse, self.run_date))
 
     def soft_delete_videos(self) -> dict:
         return {"row_count": soft_delete(self.warehouse, self.run_date, self.run_time)}
 
     def build_all_marts(self) -> dict:
         rows = publish_marts(
-            self.warehouse, self.run_date, on_published=lambda name: self.on_progress("build_all_marts", name)
+            self.warehouse,
+            self.run_date,
+            on_published=lambda name: self.on_progress("build_all_marts", name),
+            database=self.database,
         )
         return {"row_count": sum(rows.values())}
 
     def marts_quality_gate(self) -> dict:
-        return {"row_count": enforce(gates.marts_gate({mart.name: self.warehouse.read(mart.table) for mart in MARTS}))}
+        return _passed(self.checks.enforce_on_marts(self.warehouse, self.run_date))
 
-    def _declared_reports(self, on_staging: bool) -> list[DataFrame]:
-        if (rules := self.checks.rules) is None:
-            return []
-        return [scan_rules(rules.where(rules.table_name.eqNullSafe(STAGING.name) == on_staging), self.warehouse)]
+    def _prepare_warehouse(self) -> None:
+        """Declare its tables, and leave in it what the reports that explain a failed run will need."""
+        self.warehouse.create([*WAREHOUSE_TABLES, CHANNEL_SCOPE, QUALITY_RULES, *(mart.table for mart in MARTS)])
+        self.archive.link(self.warehouse)
+        if self.checks.rules is not None:
+            self.warehouse.write(QUALITY_RULES, self.checks.rules)
 
     def _identity(self) -> dict:
-        """Steps count as done only for the same date, run time and raw file."""
+        """Steps count as done only for the same date, run time, raw file, pages and checks."""
         raw_file = self.archive.versions().get(self.run_date)
-        return {"date": self.run_date.isoformat(), "time": self.run_time.isoformat(), "raw": raw_file}
+        return {"date": self.run_date.isoformat(), "time": self.run_time.isoformat(), "raw": raw_file, **self._inputs}
+
+
+def _passed(measured: dict) -> dict:
+    return {"row_count": len(measured), "measured": measured}

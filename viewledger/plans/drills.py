@@ -6,13 +6,17 @@ from collections.abc import Iterable
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.marts.definitions import MARTS
 from viewledger.operators.upsert import count_differences
-from viewledger.plans.daily import Progress
+from viewledger.plans.daily import Progress, failed_step, run_daily
 from viewledger.quality.checks import row_count
-from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, Table
+from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, STAGING, Table
+from viewledger.session import small_frame
+from viewledger.sources.folder import Tables
+from viewledger.sources.raw_archive import RawArchive
 from viewledger.sources.store import Store
 
 # The column that a rerun is expected to change in each core table.
@@ -33,6 +37,37 @@ def stop_after(table: Table) -> Progress:
     return listener
 
 
+def take_stock(warehouse: Store, run_date: date) -> Row:
+    """What a run has left: `staged_rows`, the date's `fact_rows` and `total_views`, `active_videos` and `mart_rows`."""
+    counted = [("staged", warehouse.read(STAGING)), ("active", warehouse.read(DIM_VIDEO).where("is_active"))]
+    counted += [("mart", warehouse.read(mart.table)) for mart in MARTS]
+    facts = warehouse.read(FACTS, [run_date]).selectExpr("'fact' AS kind", "video_views")
+    rows = reduce(DataFrame.union, (rows.selectExpr(f"'{kind}'", "NULL") for kind, rows in counted), facts)
+    return rows.selectExpr(
+        "count_if(kind = 'staged') AS staged_rows",
+        "count_if(kind = 'fact') AS fact_rows",
+        "sum(video_views) AS total_views",
+        "count_if(kind = 'active') AS active_videos",
+        "count_if(kind = 'mart') AS mart_rows",
+    ).first()
+
+
+def run_on_each(spark: SparkSession, run_date: date, extractions: Iterable[Tables], raw: str, warehouse: str) -> DataFrame:
+    """Run one date on several extractions' pages in turn, as after an outage, and report what each attempt left stored."""
+    attempts = []
+    for attempt, pages in enumerate(extractions, 1):
+        failure = failed_step(run_daily(spark, run_date, pages=pages, raw=raw, warehouse=warehouse))
+        archive = RawArchive(spark, raw)
+        records = archive.read(run_date).count() if run_date in archive.versions() else 0
+        attempts.append((attempt, failure and failure.step, records, *take_stock(Store(spark, warehouse), run_date)))
+    return small_frame(
+        spark,
+        attempts,
+        "attempt int, failed_step string, raw_records bigint, staged_rows bigint, fact_rows bigint, total_views bigint, "
+        "active_videos bigint, mart_rows bigint",
+    )
+
+
 def compare_states(first: Store, second: Store, tables: Iterable[Table], rerun_time: datetime) -> DataFrame:
     """Compare two states of one warehouse, table by table and row by row.
 

@@ -6,8 +6,8 @@ a blocking verdict.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ class Check:
             raise ValueError(f"check {self.name}: comparison must be one of {', '.join(COMPARISONS)}")
 
 
+def with_bounds(checks: Sequence[Check], bounds: Mapping[str, float], prefix: str = "") -> list[Check]:
+    """The checks with other thresholds, where `bounds` has one under the check's name after `prefix`."""
+    return [replace(check, threshold=bounds.get(prefix + check.name, check.threshold)) for check in checks]
+
+
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Evaluate checks whose metrics are aggregates in one pass over `rows`, giving `check_name`, `value`, `passed`."""
 
@@ -62,20 +67,21 @@ def outcome(faulty: Column) -> Column:
     return F.when(faulty, "error").when(holds(), "pass").otherwise("fail").alias("outcome")
 
 
-def enforce(*reports: DataFrame) -> int:
-    """Count the checks of some reports, or raise `GateFailed` naming every faulty check and then every failed one.
+def enforce(*reports: DataFrame, expected: Sequence[str] = ()) -> dict[str, float | None]:
+    """Give each check's value by its name, or raise `GateFailed` naming every faulty check and then every failed one.
 
     A report's last column is the verdict (`passed` or `outcome`), the one before it the measured value, and the
-    others name the check.
+    others name the check. An `expected` check that no report has is faulty, so a mistyped name can't go unnoticed.
     """
-    rows = [row for report in reports for row in report.collect()]
-    errors, failures = [], []
-    for *names, value, verdict in rows:
+    values, errors, failures = {}, [], []
+    for *names, value, verdict in (row for report in reports for row in report.collect()):
         name = ".".join(map(str, names))
+        values[name] = value
         if verdict == "error":
             errors.append(name)
         elif verdict not in (True, "pass"):
             failures.append(f"{name} ({value})")
+    errors += [name for name in expected if name not in values]
     if errors or failures:
-        raise GateFailed(errors, failures)
-    return len(rows)
+        raise GateFailed(errors, failures, values)
+    return values

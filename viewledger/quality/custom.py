@@ -48,6 +48,12 @@ LOAD_CHECKS = (
     ),
 )
 
+# The share of the active videos that the soft delete is about to deactivate: worth a check at the core gate.
+VANISHED_SHARE = """
+    SELECT avg(int(f.video_key IS NULL)) FROM dim_video v
+    LEFT JOIN fct_video_daily_snapshot f ON f.video_key = v.video_key AND f.snapshot_date = :run_date
+    WHERE v.is_active"""
+
 
 def run_query_checks(
     spark: SparkSession, checks: Sequence[Check], tables: Mapping[str, DataFrame], variables: Mapping[str, Any]

@@ -48,7 +48,7 @@ def scan_rules(rules: DataFrame, source: Tables, tables: Sequence[Table] = WAREH
 def _possible(table: Table) -> Iterator[tuple[str, str]]:
     yield "row_count", "*"
     for column, kind in table.columns.items():
-        metrics = ("missing_count", "duplicate_count") + (("min", "max") if kind in ("int", "bigint") else ())
+        metrics = ("missing_count", "duplicate_count") + (("min", "max") if kind in ("int", "bigint", "double") else ())
         yield from ((metric, column) for metric in metrics)
 
 

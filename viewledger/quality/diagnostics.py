@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from viewledger.functions.dates import utc_date
 from viewledger.functions.parsing import parse_duration
 from viewledger.functions.scores import COUNTERS
+from viewledger.operators.lookup import lookup_join
 from viewledger.quality.gates import MIN_VOLUME_RATIO
-from viewledger.staging.values import COUNTER_COLUMNS, with_values
+from viewledger.sources.scratch import Scratch
+from viewledger.staging.screening import screen_channels, screen_videos
+from viewledger.staging.values import COUNTER_COLUMNS, CUT_CHANNEL_ID, CUT_VIDEO_ID, with_values
 
 COUNTER_RULES = {
     "negative_views": "views < 0",
@@ -116,12 +119,17 @@ def absent_videos_by_channel(staged: DataFrame, dim_channel: DataFrame, dim_vide
     )
 
 
-def video_changes(screened: DataFrame, dim_video: DataFrame) -> DataFrame:
-    """One row per sound staged video and way in which it differs from the dimension, with both values as text.
+def video_changes(staged: DataFrame, dim_channel: DataFrame, dim_video: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per video that a merge would take and way in which it differs from the dimension, with both values as text.
 
-    A merge applies all of these but 'moved': the dimension keeps the first channel, and only the facts get the new one.
+    As in a merge, the staged channels enter first, and a video is known by its cut id. A merge applies all changes but
+    'moved': the dimension keeps the first channel, and only the facts get the new one.
     """
-    stored = dim_video.select("video_id", F.struct("*").alias("old"))
+    entering = screen_channels(staged).where("reason IS NULL").selectExpr(f"{CUT_CHANNEL_ID} AS channel_id")
+    # Screening only asks whether a channel has a key, so none needs to be given out here.
+    channels = scratch.keep(entering.union(dim_channel.select("channel_id")).distinct().selectExpr("*", "0 AS channel_key"))
+    owners = dim_channel.select("channel_key", "channel_id")
+    stored = lookup_join(dim_video, owners, "channel_key", "left", spread_by=["video_key"])
 
     def change(kind: str, applies: Column, column: str = "title") -> Column:
         values = (F.col(f"old.{column}").cast("string").alias("stored"), F.col(column).cast("string").alias("staged"))
@@ -135,11 +143,13 @@ def video_changes(screened: DataFrame, dim_video: DataFrame) -> DataFrame:
         change("returning", ~F.col("old.is_active")),
         differing("retitled", "title"),
         differing("recut", "duration_seconds"),
-        differing("moved", "channel_key"),
+        differing("moved", "channel_id"),
     )
     return (
-        screened.where("reason IS NULL")
-        .join(stored, "video_id", "left")
+        screen_videos(staged, channels, scratch)
+        .where("reason IS NULL")
+        .withColumn("video_id", F.expr(CUT_VIDEO_ID))
+        .join(stored.select("video_id", F.struct("*").alias("old")), "video_id", "left")
         .select("video_id", "channel_id", F.inline(F.array_compact(changes)))
     )
 

@@ -1,4 +1,8 @@
-"""The checks that guard staging, core and the marts. Pass a gate's report to `checks.enforce` to block on it."""
+"""The checks that guard staging, core and the marts. Pass a gate's report to `checks.enforce` to block on it.
+
+Each gate takes `bounds`: other thresholds for any of its checks, by the names that a verdict gives them, such as
+`volume_ratio`, `dim_channel.min_subscribers_count` or `mart_channel_retention.max_retention_score`.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.core.constraints import repeated
 from viewledger.core.summaries import summaries_by_date
-from viewledger.quality.checks import Check, row_count, run_checks
+from viewledger.quality.checks import Check, row_count, run_checks, with_bounds
 from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, STAGING
 from viewledger.session import small_frame
 from viewledger.sources.folder import Tables
@@ -39,6 +44,9 @@ MART_BOUNDS = {
     "days_since_last_video": (0, None),
 }
 
+Bounds = Mapping[str, float]
+USUAL_BOUNDS: Bounds = MappingProxyType({})
+
 _COUNTER_MINIMA = {f"min_{name}": f"min({name})" for name in ("video_views", "video_likes", "video_comments")}
 _COUNTER_EXCESSES = {
     "likes_exceed_views": "count_if(video_views > 0 AND video_likes > video_views)",
@@ -56,7 +64,7 @@ class ExpectedSize:
     min_videos: int = MIN_VIDEOS
 
 
-def staging_gate(tables: Tables, run_date: date) -> DataFrame:
+def staging_gate(tables: Tables, run_date: date, bounds: Bounds = USUAL_BOUNDS) -> DataFrame:
     """Check staging for volume, completeness and duplicates."""
     staged, yesterday = tables.read(STAGING), tables.read(FACTS, [run_date - timedelta(1)])
     checks = [
@@ -64,7 +72,7 @@ def staging_gate(tables: Tables, run_date: date) -> DataFrame:
         *(Check(f"missing_{name}", f"count_if({name} IS NULL)", "=", 0) for name in ALWAYS_SENT),
         Check("duplicate_video_id", row_count(repeated(staged, "video_id")), "=", 0),
     ]
-    return run_checks(staged, checks)
+    return run_checks(staged, with_bounds(checks, bounds))
 
 
 def fact_profile(facts: DataFrame) -> DataFrame:
@@ -82,7 +90,9 @@ def stored_fact_profile(warehouse: Store) -> DataFrame:
     return small_frame(warehouse.spark, rows, f"snapshot_date date, {columns}")
 
 
-def core_gate(tables: Tables, profile: DataFrame, run_date: date, size: ExpectedSize | None = None) -> DataFrame:
+def core_gate(
+    tables: Tables, profile: DataFrame, run_date: date, size: ExpectedSize | None = None, bounds: Bounds = USUAL_BOUNDS
+) -> DataFrame:
     """Check both dimensions, and the facts of all dates through their `profile`. Sizes are checked only if given."""
     audit_order = Check("updated_before_loaded", "count_if(dwh_updated_at < dwh_loaded_at)", "=", 0)
     channel_checks = [
@@ -106,17 +116,15 @@ def core_gate(tables: Tables, profile: DataFrame, run_date: date, size: Expected
         Check("rows_for_ds", rows_on(run_date), ">", 0),
         _volume_check(rows_on(run_date), rows_on(run_date - timedelta(1))),
     ]
-    return _stack(
-        "table_name",
-        {
-            DIM_CHANNEL.name: run_checks(tables.read(DIM_CHANNEL), channel_checks),
-            DIM_VIDEO.name: run_checks(tables.read(DIM_VIDEO), video_checks),
-            FACTS.name: run_checks(profile, fact_checks),
-        },
-    )
+    checked = {
+        DIM_CHANNEL.name: (tables.read(DIM_CHANNEL), channel_checks),
+        DIM_VIDEO.name: (tables.read(DIM_VIDEO), video_checks),
+        FACTS.name: (profile, fact_checks),
+    }
+    return _check_each("table_name", checked, bounds)
 
 
-def marts_gate(marts: Mapping[str, DataFrame]) -> DataFrame:
+def marts_gate(marts: Mapping[str, DataFrame], bounds: Bounds = USUAL_BOUNDS) -> DataFrame:
     """Check that every mart has rows and that its scores lie within their bounds."""
 
     def checks(columns: list[str]) -> list[Check]:
@@ -128,7 +136,7 @@ def marts_gate(marts: Mapping[str, DataFrame]) -> DataFrame:
                 found.append(Check(f"max_{name}", F.max(name), "<=", most))
         return found
 
-    return _stack("mart", {name: run_checks(rows, checks(rows.columns)) for name, rows in marts.items()})
+    return _check_each("mart", {name: (rows, checks(rows.columns)) for name, rows in marts.items()}, bounds)
 
 
 def _volume_check(today: Column, yesterday: Column) -> Check:
@@ -136,5 +144,9 @@ def _volume_check(today: Column, yesterday: Column) -> Check:
     return Check("volume_ratio", F.coalesce(F.try_divide(today, yesterday), F.lit(1)), ">", MIN_VOLUME_RATIO)
 
 
-def _stack(label: str, reports: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (report.selectExpr(f"'{name}' AS {label}", "*") for name, report in reports.items()))
+def _check_each(label: str, tables: Mapping[str, tuple[DataFrame, list[Check]]], bounds: Bounds) -> DataFrame:
+    reports = (
+        run_checks(rows, with_bounds(checks, bounds, f"{name}.")).selectExpr(f"'{name}' AS {label}", "*")
+        for name, (rows, checks) in tables.items()
+    )
+    return reduce(DataFrame.union, reports)

@@ -7,24 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.defaults import LATEST_LOADED_DATE, STAGED_DATE
 from viewledger.marts.definitions import MARTS
-from viewledger.marts.star import StarDay
+from viewledger.marts.publish import publish_marts
 from viewledger.quality import diagnostics, gates
 from viewledger.quality.checks import Check
 from viewledger.quality.custom import LOAD_CHECKS, run_query_checks
 from viewledger.quality.declared import scan_rules
+from viewledger.quality.reconciliation import reconcile
 from viewledger.schemas import (
     CHANNEL_SCOPE,
     CORE_TABLES,
     DIM_CHANNEL,
     DIM_VIDEO,
-    EXTRACTS,
     FACTS,
+    LOADED_EXTRACTS,
     QUALITY_RULES,
     STAGING,
 )
+from viewledger.sources.raw_archive import read_extracts
 from viewledger.sources.scratch import Scratch
-from viewledger.sources.store import open_tables
-from viewledger.staging.screening import screen_videos
+from viewledger.sources.store import Store, open_tables
 
 # A canary: if it ever stops coming out as an error, faulty checks are going unnoticed.
 BROKEN_QUERY = Check("broken_query", "SELECT max(no_such_column) FROM dim_channel", "=", 0)
@@ -46,8 +47,9 @@ def core_quality_gate(
 
 def marts_quality_gate(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
     """The acceptance checks of all ten marts, as they would be built for the run date."""
-    day = StarDay(open_tables(spark, data_dir), run_date).shared(Scratch(spark))
-    return gates.marts_gate({mart.name: mart.build(day) for mart in MARTS})
+    marts = Store.temporary(spark)
+    publish_marts(marts, run_date, core=open_tables(spark, data_dir))
+    return gates.marts_gate({mart.name: marts.read(mart.table) for mart in MARTS})
 
 
 def declared_checks_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def fact_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records with negative counters, or with more likes or comments than views."""
-    return diagnostics.rule_violations(open_tables(spark, data_dir).read(EXTRACTS))
+    return diagnostics.rule_violations(read_extracts(open_tables(spark, data_dir)))
 
 
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +92,15 @@ def soft_delete_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged videos of known channels that are new, returning, retitled, recut or moved. Nothing is merged."""
+    """The staged videos that the next merge would find new, returning, retitled, recut or moved. Nothing is merged."""
     source = open_tables(spark, data_dir)
-    screened = screen_videos(source.read(STAGING), source.read(DIM_CHANNEL), Scratch(spark))
-    return diagnostics.video_changes(screened, source.read(DIM_VIDEO))
+    return diagnostics.video_changes(*map(source.read, (STAGING, DIM_CHANNEL, DIM_VIDEO)), Scratch(spark))
+
+
+def raw_core_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, whether the facts agree with the raw file that they were loaded from, and by how much they don't."""
+    source = open_tables(spark, data_dir)
+    return reconcile(read_extracts(source, LOADED_EXTRACTS), source.read(DIM_VIDEO), source.read(FACTS), Scratch(spark))
 
 
 def scope_missing_channels(spark: SparkSession, data_dir: str) -> DataFrame:

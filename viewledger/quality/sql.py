@@ -1,6 +1,6 @@
 """What the quality reports return, in DuckDB SQL. The marts' checks are stated beside the marts."""
 
-from viewledger.core.sql import mergeable_videos
+from viewledger.core.sql import MERGED_CHANNELS, mergeable_videos
 from viewledger.functions.sql import DAY_FACTS, REPORT_DAY, duration_value, typed, utc_date
 
 _FACTS = "fct_video_daily_snapshot"
@@ -166,9 +166,11 @@ FROM (
 LEFT JOIN dim_channel c USING (channel_key) WHERE absent_videos > 0
 """
 
+_ENTERING_VIDEOS = f"(SELECT * REPLACE (video_id[:11] AS video_id) FROM {mergeable_videos(f'({MERGED_CHANNELS})')})"
 VIDEO_CHANGES = " UNION ALL ".join(
-    f"""SELECT video_id, channel_id, '{change}' AS change, v.{column}::VARCHAR AS stored, s.{column}::VARCHAR AS staged
-    FROM {mergeable_videos("dim_channel")} s LEFT JOIN dim_video v USING (video_id) WHERE {condition}"""
+    f"""SELECT video_id, s.channel_id, '{change}' AS change, v.{column}::VARCHAR AS stored, s.{column}::VARCHAR AS staged
+    FROM {_ENTERING_VIDEOS} s LEFT JOIN (FROM dim_video LEFT JOIN dim_channel USING (channel_key)) v USING (video_id)
+    WHERE {condition}"""
     for change, column, condition in (
         ("new", "title", "video_key IS NULL"),
         ("returning", "title", "NOT is_active"),
@@ -178,10 +180,43 @@ VIDEO_CHANGES = " UNION ALL ".join(
             "duration_seconds",
             "video_key IS NOT NULL AND s.duration_seconds IS DISTINCT FROM v.duration_seconds",
         ),
-        ("moved", "channel_key", "s.channel_key <> v.channel_key"),
+        ("moved", "channel_id", "video_key IS NOT NULL AND s.channel_id IS DISTINCT FROM v.channel_id"),
     )
 )
 
+_COUNTER_SUMS = ", ".join(
+    f"(SELECT sum(video_{counter})::BIGINT FROM {rows} WHERE snapshot_date = day) AS {side}_{counter}"
+    for counter in ("views", "likes", "comments")
+    for side, rows in (("raw", "loadable"), ("fact", _FACTS))
+)
+RECONCILED_DATES = f"""
+WITH files AS (FROM raw_video_history QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY snapshot_date)),
+loadable AS (
+    FROM {typed("(SELECT DISTINCT * FROM files)")}
+    WHERE malformed_columns IS NULL AND duration_seconds > 0 AND length(channel_id) <= 24
+        AND title IS NOT NULL AND published_at IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY snapshot_date, video_id[:11]) = 1 AND length(video_id) <= 11),
+matched AS (
+    SELECT snapshot_date,
+        [r.video_views, r.video_likes, r.video_comments]::VARCHAR
+            <> [f.video_views, f.video_likes, f.video_comments]::VARCHAR AS differs
+    FROM {_FACTS} f JOIN dim_video USING (video_key) JOIN loadable r USING (snapshot_date, video_id)),
+counted AS (
+    SELECT day AS snapshot_date,
+        (SELECT count(*) FROM files WHERE snapshot_date = day) AS raw_rows,
+        (SELECT count(*) FROM loadable WHERE snapshot_date = day) AS loadable_rows,
+        (SELECT count(*) FROM {_FACTS} WHERE snapshot_date = day) AS fact_rows,
+        {_COUNTER_SUMS},
+        (SELECT count(*) FROM matched WHERE snapshot_date = day) AS pairs,
+        (SELECT count(*) FROM matched WHERE snapshot_date = day AND differs) AS differing
+    FROM (SELECT snapshot_date AS day FROM files UNION SELECT snapshot_date FROM {_FACTS}))
+SELECT * EXCLUDE (pairs, differing), loadable_rows - pairs AS missing_facts, fact_rows - pairs AS extra_facts,
+    differing AS differing_facts,
+    CASE WHEN raw_rows = 0 THEN 'no_raw' WHEN fact_rows = 0 THEN 'not_loaded'
+        WHEN missing_facts + extra_facts + differing_facts > 0 THEN 'mismatch' ELSE 'ok' END AS status
+FROM counted
+"""
+
 MISSING_CHANNELS = f"""
 WITH missing AS (
     SELECT channel_id, channel_key, channel_name,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,13 @@ VIDEO_PAGES = Table(
     {"request_id": "bigint", "fetch_id": "bigint", **_RESPONSE},
     required=("request_id", "fetch_id", "fetched_at"),
 )
+PAGE_TABLES = (CHANNEL_PAGES, PLAYLIST_PAGES, VIDEO_PAGES)
+# Each endpoint's table, and the column that tells its requests apart.
+ENDPOINTS = {
+    "channels": (CHANNEL_PAGES, "fetch_id"),
+    "playlists": (PLAYLIST_PAGES, "request_id"),
+    "videos": (VIDEO_PAGES, "request_id"),
+}
 
 # A record is one video with its channel's attributes. It is all text, so that no API change can break a load.
 RECORD_COLUMNS = (
@@ -95,6 +102,8 @@ EXTRACTS = Table(
     required=("video_id", "channel_id", "snapshot_date", "extracted_at"),
     dated=True,
 )
+# The same for the older dates, which core has loaded already.
+LOADED_EXTRACTS = replace(EXTRACTS, name="raw_video_history")
 RAW_RECORDS = Table("raw_records", {**_RECORD, "snapshot_date": "date"}, dated=True, format="json")
 STAGING = Table("stg_video_snapshot", _RECORD, required=("video_id", "channel_id"))
 QUARANTINE = Table(

@@ -32,6 +32,15 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def stamp(self, path: str) -> str:
+        """A file's or folder's place, size and time of change, by which one can tell that it was written again."""
+        changed_at = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return f"{self.absolute(path)} {self.size(path)} {changed_at}"
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

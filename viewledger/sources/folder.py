@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.schemas import Table
+from viewledger.sources.files import Files
 
 
 class Tables(Protocol):
@@ -20,6 +21,9 @@ class Tables(Protocol):
     def read(self, table: Table, dates: Iterable[date] | None = None) -> DataFrame:
         """The table's rows, or only those of some snapshot dates."""
 
+    def stamp(self, table: Table) -> str:
+        """A text that differs between copies of the table and changes when it is written. Reads no rows."""
+
 
 def dated_in(dates: Iterable[date | str]) -> str:
     """A SQL condition on `snapshot_date` that scans can prune by."""
@@ -41,3 +45,6 @@ class Folder:
         """The table's rows, or only those of some snapshot dates."""
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
         return rows if dates is None else rows.where(dated_in(dates))
+
+    def stamp(self, table: Table) -> str:
+        return Files(self.spark, str(self.root)).stamp(self.path(table))

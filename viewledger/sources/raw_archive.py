@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+import time
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.errors import EmptyExtract, RawDateNotFound
-from viewledger.schemas import FILE_COLUMNS, RAW_RECORDS
+from viewledger.schemas import EXTRACTS, FILE_COLUMNS, RAW_RECORDS, Table
 from viewledger.session import small_frame
-from viewledger.sources.folder import dated_in
-from viewledger.sources.store import Store
+from viewledger.sources.folder import Tables, dated_in
+from viewledger.sources.store import Draft, Store
 
 
 def current_files(extracts: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -40,12 +42,11 @@ class RawArchive:
         if not draft.row_count:
             self.store.discard(draft)
             raise EmptyExtract(f"no channel gave a record for {run_date}")
-        self.store.commit(draft)
-        return draft.row_count
+        return self._commit(draft)
 
     def write_dates(self, records: DataFrame) -> int:
         """Store the records of many dates at once, each under its `snapshot_date`, and count them."""
-        return self.store.write(RAW_RECORDS, records).row_count
+        return self._commit(self.store.draft(RAW_RECORDS, records))
 
     def write_extracts(self, extracts: DataFrame) -> list[date]:
         """Store each date's latest file from a table of extractions, and give the dates that changed.
@@ -55,9 +56,8 @@ class RawArchive:
         stored = self.store.note("extracted_at", {})
         latest = extracts.groupBy("snapshot_date").agg(F.unix_micros(F.max("extracted_at"))).collect()
         later = {day: micros for day, micros in sorted(latest) if micros > stored.get(str(day), -math.inf)}
-        files = small_frame(self.store.spark, later.items(), "snapshot_date date, extracted_at timestamp")
-        draft = self.store.draft(RAW_RECORDS, current_files(extracts.where(dated_in(later)), among=files))
-        self.store.commit(draft, notes={"extracted_at": stored | {str(day): later[day] for day in later}})
+        records = current_files(extracts.where(dated_in(later)), among=self._file_times(later))
+        self._commit(self.store.draft(RAW_RECORDS, records), {str(day): micros for day, micros in later.items()})
         return list(later)
 
     def read(self, run_date: date) -> DataFrame:
@@ -69,3 +69,30 @@ class RawArchive:
     def read_all(self) -> DataFrame:
         """The records of all dates, with their `snapshot_date`."""
         return self.store.read(RAW_RECORDS)
+
+    def read_extracts(self) -> DataFrame:
+        """The records of all dates, with their `snapshot_date` and the time at which their file was `extracted_at`."""
+        times = self.store.note("extracted_at", {})
+        files = self._file_times({day: times.get(str(day), 0) for day in self.versions()})
+        return EXTRACTS.conform(self.read_all().join(F.broadcast(files), "snapshot_date"))
+
+    def link(self, warehouse: Store) -> None:
+        """Note in a warehouse that it is loaded from this archive, so that reports on it find the raw records."""
+        if warehouse.note("raw_archive") != self.store.location:
+            warehouse.commit(notes={"raw_archive": self.store.location})
+
+    def _commit(self, draft: Draft, extracted_at: dict[str, int] | None = None) -> int:
+        """Files count as extracted now, unless their times are given in microseconds."""
+        times = extracted_at or dict.fromkeys(draft.parts, time.time_ns() // 1000)
+        self.store.commit(draft, notes={"extracted_at": self.store.note("extracted_at", {}) | times})
+        return draft.row_count
+
+    def _file_times(self, micros_by_date: Mapping[date, int]) -> DataFrame:
+        return small_frame(self.store.spark, micros_by_date.items(), "snapshot_date date, extracted_at timestamp")
+
+
+def read_extracts(source: Tables, table: Table = EXTRACTS) -> DataFrame:
+    """Raw records with their files' dates and times: those of an archive, of a warehouse's archive, or else `table`."""
+    if isinstance(source, Store) and not source.has(table):
+        return RawArchive(source.spark, source.note("raw_archive", source.root)).read_extracts()
+    return source.read(table)

@@ -13,11 +13,17 @@ def register_tables(store: Store) -> None:
 
 
 def publish_view(store: Store, table: Table, database: str, columns: Iterable[str]) -> None:
-    """Point the lasting view `<database>.<table>` at the live version of a table without dates.
+    """Point the lasting view `<database>.<table>` at the live version of a table without dates, and pin that version.
 
-    Replacing a view is one step in Spark's catalog, so its readers get either the old version or the new one.
+    Altering a view is one step in Spark's catalog, unlike replacing it, so its readers get the old version or the new one.
     """
-    (path,) = store.live_paths(table)
-    store.spark.sql(
-        f"CREATE OR REPLACE VIEW {database}.{table.name} AS SELECT {', '.join(columns)} FROM {table.format}.`{path}`"
-    )
+    (path,), spark, name = store.live_paths(table), store.spark, f"{database}.{table.name}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": f"{store.location}/_views"})
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT {', '.join(columns)} FROM {table.format}.`{path}`")
+    store.pin(name, table)
+
+
+def served_databases(store: Store) -> set[str]:
+    """The databases in which the store's tables have been given views."""
+    return {name.rpartition(".")[0] for name in store.pins()}

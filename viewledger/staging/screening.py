@@ -60,15 +60,18 @@ def screen_archive(records: DataFrame, scratch: Scratch) -> DataFrame:
     return _screen(dated, "concat(unix_date(snapshot_date), ' ', video_id)", judge, scratch)
 
 
-def rejected_rows(staged: DataFrame, scratch: Scratch) -> DataFrame:
-    """The staged rows that can't become facts whatever core holds, as text, with `reason` and `copies`."""
+def loadable_records(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct records of many snapshot dates that `rejected_rows` would pass, each date taken alone, with their values."""
+    dated = records.selectExpr(*RECORD_COLUMNS, "snapshot_date")
+    screened = _screen(dated, f"concat(unix_date(snapshot_date), ' ', {CUT_VIDEO_ID})", _judge_without_core, scratch)
+    return screened.where(f"reason IS NULL AND NOT {RULES['long_video_id']}")
 
-    def judge(rows: DataFrame) -> DataFrame:
-        return _with_reason(with_values(rows), "malformed", "no_duration", "long_channel_id", "missing_required")
 
+def rejected_rows(staged: DataFrame, scratch: Scratch) -> DataFrame:
+    """The staged rows that can't become facts whatever core holds, as text, with `reason` and `copies`."""
     # An over-long id still competes for its cut id in the video dimension, but never finds that row again as a fact.
     reason = f"coalesce(reason, IF({RULES['long_video_id']}, 'long_video_id', NULL)) AS reason"
-    screened = _screen(staged, CUT_VIDEO_ID, judge, scratch)
+    screened = _screen(staged, CUT_VIDEO_ID, _judge_without_core, scratch)
     return screened.selectExpr(*RECORD_COLUMNS, reason, "copies").where("reason IS NOT NULL")
 
 
@@ -104,6 +107,10 @@ def _screen(records: DataFrame, identity: str, judge: Callable[[DataFrame], Data
     )
 
 
+def _judge_without_core(rows: DataFrame) -> DataFrame:
+    return _with_reason(with_values(rows), "malformed", "no_duration", "long_channel_id", "missing_required")
+
+
 def _distinct(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 

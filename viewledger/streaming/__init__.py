@@ -3,7 +3,7 @@
 Every job is a function `(spark, landing, root, pace)` that reads `<landing>/<table>/`, keeps its tables and its
 progress under `root`, and returns the running query. No result depends on arrival order, batch sizes or restarts.
 
-A raw file can be days late and must still count, so no watermark could ever release Spark's own state. The jobs on raw
-records keep their state in stored tables instead, and fold each batch into it with merges that don't depend on order.
-State that belongs to a snapshot date is stored by date, and a batch reads and rewrites only the dates that it has.
+A file can be days late and must still count, so no watermark could ever release Spark's own state. The jobs keep their
+state in stored tables instead. A batch appends only its changes (see `ledger`), and looks up what it needs to know in the
+key columns of the dates that it has.
 """

@@ -1,4 +1,8 @@
-"""Which videos are present, vanished or back, following the raw records."""
+"""Which videos are present, vanished or back, following the raw records.
+
+Sightings are stored by date, and each video has a summary of fixed size. Whether a sighting starts a spell of presence
+depends only on the run date before it. So even a late batch needs no more history than the run dates next to its own.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,26 +11,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.operators.run_dates import run_dates
 from viewledger.schemas import EXTRACTS, Table
+from viewledger.session import run_together
+from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Draft, Store
 from viewledger.staging.values import with_values
-from viewledger.streaming.runner import CATCH_UP, Pace, merge_batches, read_landing
-
-RUN_DATES = Table("run_dates", {"snapshot_date": "date"})
-VIDEO_ACTIVITY = Table(
-    "video_activity",
-    {
-        "video_id": "string",
-        "first_seen": "date",
-        "last_seen": "date",
-        "is_active": "boolean",
-        "reactivations": "int",
-        "last_views": "bigint",
-        "last_gain": "bigint",
-        # A late file can open or close a gap anywhere in a video's past, so all its dates are kept: one entry a day.
-        "sightings": "map<date, struct<views: bigint>>",
-    },
+from viewledger.streaming.ledger import Ledger
+from viewledger.streaming.runner import CATCH_UP, Pace, keep_with_dates, merge_batches, read_landing
+
+
+def _greatest_views(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("video_id", "snapshot_date").agg(F.max("views").alias("views"))
+
+
+def _summed(summaries: DataFrame) -> DataFrame:
+    """`latest` keeps a video's two newest dates, each with its greatest views."""
+    return (
+        summaries.groupBy("video_id")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.sum("spells").alias("spells"),
+            F.sort_array(F.flatten(F.collect_list("latest")), asc=False).alias("latest"),
+        )
+        .withColumn("latest", F.expr("slice(filter(latest, (one, i) -> NOT one.day <=> get(latest, i - 1).day), 1, 2)"))
+    )
+
+
+def _described(summaries: DataFrame, store: Store) -> DataFrame:
+    return summaries.selectExpr(
+        "video_id",
+        "first_seen",
+        "latest[0].day AS last_seen",
+        f"latest[0].day = DATE '{max(_run_dates(store), default=date.min)}' AS is_active",
+        "int(spells - 1) AS reactivations",
+        "latest[0].views AS last_views",
+        "latest[0].views - get(latest, 1).views AS last_gain",
+    )
+
+
+SIGHTINGS = Ledger(
+    Table("sightings", {"video_id": "string", "views": "bigint", "snapshot_date": "date"}, dated=True), _greatest_views
+)
+VIDEO_ACTIVITY = Ledger(
+    Table(
+        "video_activity",
+        {"video_id": "string", "first_seen": "date", "spells": "bigint", "latest": "array<struct<day: date, views: bigint>>"},
+    ),
+    _summed,
+    _described,
 )
 
 
@@ -34,50 +66,46 @@ def track_videos(spark: SparkSession, landing: str, root: str, pace: Pace = CATC
     """Keep `video_activity`: when each video was seen, how often it came back, and its latest gain in views."""
     columns = ("video_id", "snapshot_date", "duration_iso", "view_count")
     stream = read_landing(spark, landing, EXTRACTS, pace).select(*columns)
-    return merge_batches(stream, root, pace, _merge, RUN_DATES, VIDEO_ACTIVITY)
-
-
-def _merge(store: Store, batch: DataFrame) -> list[Draft]:
-    calendar = store.draft(RUN_DATES, store.read(RUN_DATES).union(batch.select("snapshot_date")).distinct())
-    if not calendar.row_count:
-        return [calendar]
-    arrived = (
-        with_values(batch, "duration_iso", "view_count")
-        .where("duration_seconds > 0")
-        .groupBy("video_id", "snapshot_date")
-        .agg(F.struct(F.max("views").alias("views")).alias("sighting"))
-        .groupBy("video_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "sighting"))).alias("arrived"))
-    )
-    both = F.map_zip_with("sightings", "arrived", lambda _, stored, new: F.greatest(stored, new))
-    videos = (
-        store.read(VIDEO_ACTIVITY)
-        .join(arrived, "video_id", "full")
-        .select("video_id", F.coalesce(both, "sightings", "arrived").alias("sightings"))
-    )
-    return [calendar, store.draft(VIDEO_ACTIVITY, _describe(videos, run_dates(store.read_draft(calendar))))]
+    return merge_batches(stream, root, pace, _merge, SIGHTINGS, VIDEO_ACTIVITY)
 
 
-def _describe(videos: DataFrame, dates: Sequence[date]) -> DataFrame:
-    return videos.select(
-        "*",
-        F.sort_array(F.map_entries("sightings"), asc=False).alias("newest"),
-        _run_numbers("sightings", dates).alias("runs"),
-    ).selectExpr(
-        "video_id",
-        "sightings",
-        "element_at(newest, -1).key AS first_seen",
-        "newest[0].key AS last_seen",
-        f"newest[0].key = DATE '{dates[-1]}' AS is_active",
-        # Every run whose predecessor is missing starts a spell, and every spell but the first is a return.
-        "array_size(array_except(transform(runs, run -> run - 1), runs)) - 1 AS reactivations",
-        "newest[0].value.views AS last_views",
-        "newest[0].value.views - get(newest, 1).value.views AS last_gain",
+def _run_dates(store: Store) -> list[date]:
+    return sorted(map(date.fromisoformat, store.versions(SIGHTINGS.table)))
+
+
+def _merge(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
+    typed = with_values(batch, "duration_iso", "view_count")
+    rows, dates = keep_with_dates(scratch, typed.select(*SIGHTINGS.table.columns, "duration_seconds"))
+    arrived = rows.where("duration_seconds > 0").drop("duration_seconds")
+    known = _run_dates(store)
+    calendar = sorted({*known, *dates})
+    around = [day for place, day in enumerate(calendar) if {*calendar[max(place - 1, 0) : place + 2]} & {*dates}]
+    # A new date between two known ones interrupts every video that it lacks; otherwise only the batch's videos change.
+    if any(known[0] < day < known[-1] for day in dates if known and day not in known):
+        stored = store.read(SIGHTINGS.table, around)
+    else:
+        stored = SIGHTINGS.about(store, arrived, ["video_id"], around)
+    day = F.col("snapshot_date")
+    changes = (
+        stored.withColumn("was_stored", F.lit(True))
+        .unionByName(arrived.withColumn("was_stored", F.lit(False)))
+        .groupBy("video_id", day)
+        .agg(F.max("views").alias("views"), F.max("was_stored").alias("was_stored"))
+        .groupBy("video_id")
+        .agg(
+            F.min(day).alias("first_seen"),
+            (_spells(day, calendar, around) - _spells(F.when(F.col("was_stored"), day), known, around)).alias("spells"),
+            F.collect_list(F.when(F.col("snapshot_date").isin(dates), F.struct(day.alias("day"), "views"))).alias("latest"),
+        )
+        .where("spells <> 0 OR size(latest) > 0")
+    )
+    return run_together(
+        store.spark, [lambda: SIGHTINGS.add(store, arrived, dates), lambda: VIDEO_ACTIVITY.add(store, changes)]
     )
 
 
-def _run_numbers(by_date: str, dates: Sequence[date]) -> Column:
-    """The places in `dates` of a map's keys."""
-    places = F.expr(f"""map({", ".join(f"DATE '{day}', {place}" for place, day in enumerate(dates))})""")
-    found = F.map_zip_with(places, by_date, lambda _, place, entry: F.when(entry.isNotNull(), place))
-    return F.array_compact(F.map_values(found))
+def _spells(day: Column, calendar: Sequence[date], among: Sequence[date]) -> Column:
+    """Aggregate: the number of unbroken stretches of the calendar that the days, all `among` some dates, form."""
+    places = [F.lit(value) for place, run in enumerate(calendar) if run in among for value in (run, place)]
+    runs = F.collect_set(F.create_map(*places).cast("map<date, int>")[day])
+    return F.size(F.array_except(F.transform(runs, lambda run: run - 1), runs))

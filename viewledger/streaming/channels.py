@@ -4,53 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.functions.scores import counter_totals, engagement_score
-from viewledger.operators.run_dates import run_dates
+from viewledger.functions.scores import COUNTERS, engagement_score
 from viewledger.schemas import CHANNEL_COLUMNS, EXTRACTS, FILE_COLUMNS, RECORD_COLUMNS, Table
+from viewledger.session import run_together
 from viewledger.sources.raw_archive import current_files
+from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Draft, Store
 from viewledger.staging.values import COUNTER_COLUMNS, with_values
-from viewledger.streaming.runner import CATCH_UP, Pace, merge_batches, read_landing
-
-LIVE_CHANNELS = Table(
-    "live_channels",
-    {
-        "channel_id": "string",
-        "channel_name": "string",
-        "subscribers_count": "bigint",
-        "channel_start_date": "date",
-        "first_seen": "date",
-        "last_seen": "date",
-        "extracted_at": "timestamp",
-    },
-)
-# The distinct records of each date's latest file so far.
-CURRENT_RECORDS = Table(
-    "current_records",
-    {
-        "snapshot_date": "date",
-        "extracted_at": "timestamp",
-        "digest": "binary",
-        "channel_id": "string",
-        "has_duration": "boolean",
-        "views": "bigint",
-        "likes": "bigint",
-        "comments": "bigint",
-    },
-    dated=True,
+from viewledger.streaming.ledger import Ledger
+from viewledger.streaming.runner import CATCH_UP, Pace, keep_with_dates, merge_batches, read_landing
+
+_FILE = {"snapshot_date": "date", "extracted_at": "timestamp"}
+_TOTALS = ("records", *(f"total_{counter}" for counter in COUNTERS))
+
+
+def _first_and_last(channels: DataFrame) -> DataFrame:
+    return (
+        channels.groupBy("channel_id")
+        .agg(
+            F.min(F.struct("first_seen", F.isnull("channel_start_date"), "channel_start_date")).alias("first"),
+            F.max(F.struct("last_seen", "extracted_at", "subscribers_count", "channel_name")).alias("last"),
+        )
+        .select("channel_id", "first.*", "last.*")
+        .select(channels.columns)
+    )
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    return current_files(totals).groupBy(*FILE_COLUMNS, "channel_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
+LIVE_CHANNELS = Ledger(
+    Table(
+        "live_channels",
+        {
+            "channel_id": "string",
+            "channel_name": "string",
+            "subscribers_count": "bigint",
+            "channel_start_date": "date",
+            "first_seen": "date",
+            "last_seen": "date",
+            "extracted_at": "timestamp",
+        },
+    ),
+    _first_and_last,
+    lambda channels, store: channels.drop("extracted_at"),
 )
-CHANNEL_TOTALS = Table(
-    "channel_totals",
-    {
-        "snapshot_date": "date",
-        "channel_id": "string",
-        "records": "bigint",
-        "total_views": "bigint",
-        "total_likes": "bigint",
-        "total_comments": "bigint",
-        "engagement_score": "double",
-    },
-    dated=True,
+# The records that have been counted. A SHA-256 digest recognises a repeated one without keeping its text.
+COUNTED_RECORDS = Ledger(Table("counted_records", {**_FILE, "digest": "binary"}, dated=True))
+CHANNEL_TOTALS = Ledger(
+    Table("channel_totals", {**_FILE, "channel_id": "string", **dict.fromkeys(_TOTALS, "bigint")}, dated=True),
+    _summed,
+    lambda totals, store: totals.where("records > 0").drop("extracted_at").select("*", engagement_score()),
 )
 
 
@@ -60,7 +65,7 @@ def track_channels(spark: SparkSession, landing: str, root: str, pace: Pace = CA
     return merge_batches(stream, root, pace, _merge_attributes, LIVE_CHANNELS)
 
 
-def _merge_attributes(store: Store, batch: DataFrame) -> list[Draft]:
+def _merge_attributes(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
     arrived = (
         with_values(batch.distinct(), "subscribers_count", "channel_start_date")
         .where("malformed_columns IS NULL")
@@ -74,41 +79,25 @@ def _merge_attributes(store: Store, batch: DataFrame) -> list[Draft]:
             "extracted_at",
         )
     )
-    channels = (
-        store.read(LIVE_CHANNELS)
-        .unionByName(arrived)
-        .groupBy("channel_id")
-        .agg(
-            F.min(F.struct("first_seen", F.isnull("channel_start_date"), "channel_start_date")).alias("first"),
-            F.max(F.struct("last_seen", "extracted_at", "subscribers_count", "channel_name")).alias("last"),
-        )
-        .select("channel_id", "first.*", "last.*")
-    )
-    return [store.draft(LIVE_CHANNELS, channels)]
+    return [LIVE_CHANNELS.add(store, arrived)]
 
 
 def total_channels(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `channel_totals` per date. When a date is extracted again, the totals of its former file are withdrawn."""
     stream = read_landing(spark, landing, EXTRACTS, pace)
-    return merge_batches(stream, root, pace, _merge_totals, CURRENT_RECORDS, CHANNEL_TOTALS)
+    return merge_batches(stream, root, pace, _merge_totals, COUNTED_RECORDS, CHANNEL_TOTALS)
 
 
-def _merge_totals(store: Store, batch: DataFrame) -> list[Draft]:
-    # A SHA-256 digest recognises a repeated record without keeping its text.
-    digest = F.unhex(F.sha2(F.to_json(F.array(*RECORD_COLUMNS)), 256))
-    arrived = with_values(batch, "duration_iso", *COUNTER_COLUMNS).withColumns(
-        {"digest": digest, "has_duration": F.col("duration_seconds") > 0}
-    )
-    dates = run_dates(batch)
-    stored = store.read(CURRENT_RECORDS, dates)
-    files = stored.select(*FILE_COLUMNS).union(batch.select(*FILE_COLUMNS))
-    current = current_files(stored.union(CURRENT_RECORDS.conform(arrived)), among=files)
-    records = store.draft(CURRENT_RECORDS, current.distinct())
-    totals = (
-        store.read_draft(records)
-        .where("has_duration")
-        .groupBy("snapshot_date", "channel_id")
-        .agg(F.count("*").alias("records"), *counter_totals(prefix=""))
-        .select("*", engagement_score())
+def _merge_totals(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
+    # A record without a duration adds nothing, but still shows that its file has superseded the one before.
+    counts, key = F.col("duration_seconds") > 0, list(COUNTED_RECORDS.table.columns)
+    records = with_values(batch, "duration_iso", *COUNTER_COLUMNS).select(
+        *FILE_COLUMNS,
+        F.unhex(F.sha2(F.to_json(F.array(*RECORD_COLUMNS)), 256)).alias("digest"),
+        "channel_id",
+        F.when(counts, 1).otherwise(0).alias("records"),
+        *(F.when(counts, F.col(counter)).alias(f"total_{counter}") for counter in COUNTERS),
     )
-    return [records, store.draft(CHANNEL_TOTALS, totals, dates=dates)]
+    arrived, dates = keep_with_dates(scratch, records.distinct())
+    new = scratch.keep(arrived.join(COUNTED_RECORDS.about(store, arrived, key, dates), key, "left_anti"))
+    return run_together(store.spark, [lambda: COUNTED_RECORDS.add(store, new), lambda: CHANNEL_TOTALS.add(store, new)])

@@ -5,27 +5,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.scores import COUNTERS
-from viewledger.operators.run_dates import run_dates
 from viewledger.schemas import EXTRACTS, Table
 from viewledger.session import run_together
+from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Draft, Store
 from viewledger.staging.values import with_values
+from viewledger.streaming.ledger import Ledger
 from viewledger.streaming.runner import CATCH_UP, Pace, merge_batches, read_landing
 
-LIVE_FACTS = Table(
-    "live_facts",
-    {
-        "video_id": "string",
-        "snapshot_date": "date",
-        "channel_id": "string",
-        "video_views": "bigint",
-        "video_likes": "bigint",
-        "video_comments": "bigint",
-        "extracted_at": "timestamp",
-    },
-    dated=True,
+
+def _winners(facts: DataFrame) -> DataFrame:
+    # Among rows of one extraction the greater counters win, so that the choice never depends on order.
+    precedence = F.struct("extracted_at", "video_views", "video_likes", "video_comments", "channel_id")
+    won = facts.groupBy("video_id", "snapshot_date").agg(F.max(precedence).alias("winner"))
+    return won.select("video_id", "snapshot_date", "winner.*").select(facts.columns)
+
+
+LIVE_FACTS = Ledger(
+    Table(
+        "live_facts",
+        {
+            "video_id": "string",
+            "snapshot_date": "date",
+            "channel_id": "string",
+            "video_views": "bigint",
+            "video_likes": "bigint",
+            "video_comments": "bigint",
+            "extracted_at": "timestamp",
+        },
+        dated=True,
+    ),
+    _winners,
 )
-MALFORMED_RECORDS = Table("malformed_records", {**EXTRACTS.columns, "malformed_columns": "string"}, dated=True)
+MALFORMED_RECORDS = Ledger(Table("malformed_records", {**EXTRACTS.columns, "malformed_columns": "string"}, dated=True))
 
 
 def upsert_facts(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -34,21 +46,8 @@ def upsert_facts(spark: SparkSession, landing: str, root: str, pace: Pace = CATC
     return merge_batches(stream, root, pace, _merge, LIVE_FACTS, MALFORMED_RECORDS)
 
 
-def _merge(store: Store, batch: DataFrame) -> list[Draft]:
-    dates, rows = run_dates(batch), with_values(batch)
+def _merge(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
+    rows = scratch.keep(with_values(batch)).withColumnsRenamed({name: f"video_{name}" for name in COUNTERS})
     sound = rows.where("malformed_columns IS NULL AND duration_seconds > 0")
-    # Among rows of one extraction the greater counters win, so that the choice never depends on order.
-    precedence = F.struct("extracted_at", "video_views", "video_likes", "video_comments", "channel_id")
-    winners = (
-        store.read(LIVE_FACTS, dates)
-        .union(LIVE_FACTS.conform(sound.withColumnsRenamed({name: f"video_{name}" for name in COUNTERS})))
-        .groupBy("video_id", "snapshot_date")
-        .agg(F.max(precedence).alias("winner"))
-        .select("video_id", "snapshot_date", "winner.*")
-    )
-    malformed = store.read(MALFORMED_RECORDS, dates).union(
-        MALFORMED_RECORDS.conform(rows.where("malformed_columns IS NOT NULL"))
-    )
-    return run_together(
-        store.spark, [lambda: store.draft(LIVE_FACTS, winners), lambda: store.draft(MALFORMED_RECORDS, malformed)]
-    )
+    malformed = rows.where("malformed_columns IS NOT NULL")
+    return run_together(store.spark, [lambda: LIVE_FACTS.add(store, sound), lambda: MALFORMED_RECORDS.add(store, malformed)])

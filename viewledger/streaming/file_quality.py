@@ -1,23 +1,36 @@
 """The completeness and duplicate checks, applied to every raw file while its records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.operators.run_dates import run_dates
 from viewledger.quality.gates import ALWAYS_SENT
 from viewledger.schemas import EXTRACTS, FILE_COLUMNS, Table
+from viewledger.session import run_together
+from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Draft, Store
 from viewledger.staging.values import with_values
-from viewledger.streaming.runner import CATCH_UP, Pace, merge_batches, read_landing
+from viewledger.streaming.ledger import Ledger
+from viewledger.streaming.runner import CATCH_UP, Pace, keep_with_dates, merge_batches, read_landing
 
 _FILE = {"snapshot_date": "date", "extracted_at": "timestamp"}
-_COUNTS = {"records": "bigint", "incomplete_records": "bigint", "malformed_records": "bigint"}
+_VIDEO = [*FILE_COLUMNS, "video_id"]
+_FAULTS = ("incomplete_records", "malformed_records", "duplicate_videos")
 
-# The counts per video, which reveal a duplicate however far apart its copies arrive.
-FILE_VIDEOS = Table("file_videos", {**_FILE, "video_id": "string", **_COUNTS}, dated=True)
-FILE_VERDICTS = Table(
-    "file_verdicts", {**_FILE, **_COUNTS, "duplicate_videos": "bigint", "passed": "boolean"}, dated=True
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+# The records per video, which reveal a duplicate however far apart its copies arrive.
+FILE_VIDEOS = Ledger(
+    Table("file_videos", {**_FILE, "video_id": "string", "records": "bigint"}, dated=True),
+    lambda counts: counts.groupBy(_VIDEO).agg(*_sums("records")),
+)
+FILE_VERDICTS = Ledger(
+    Table("file_verdicts", _FILE | dict.fromkeys(("records", *_FAULTS), "bigint"), dated=True),
+    lambda counts: counts.groupBy(*FILE_COLUMNS).agg(*_sums("records", *_FAULTS)),
+    lambda totals, store: totals.withColumn("passed", F.greatest(*_FAULTS) == 0),
 )
 
 
@@ -27,21 +40,14 @@ def check_files(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH
     return merge_batches(stream, root, pace, _merge, FILE_VIDEOS, FILE_VERDICTS)
 
 
-def _merge(store: Store, batch: DataFrame) -> list[Draft]:
-    arrived = with_values(batch).select(
-        *FILE_COLUMNS,
-        "video_id",
-        F.lit(1).alias("records"),
-        F.greatest(*map(F.isnull, ALWAYS_SENT)).cast("int").alias("incomplete_records"),
-        F.isnotnull("malformed_columns").cast("int").alias("malformed_records"),
-    )
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    known = store.read(FILE_VIDEOS, run_dates(batch)).unionByName(arrived)
-    videos = store.draft(FILE_VIDEOS, known.groupBy(*FILE_COLUMNS, "video_id").agg(*sums))
-    verdicts = (
-        store.read_draft(videos)
-        .groupBy(*FILE_COLUMNS)
-        .agg(*sums, F.count_if(F.col("records") > 1).alias("duplicate_videos"))
-        .withColumn("passed", F.greatest("incomplete_records", "malformed_records", "duplicate_videos") == 0)
+def _merge(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
+    videos = with_values(batch).groupBy(_VIDEO).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.greatest(*map(F.isnull, ALWAYS_SENT))).alias("incomplete_records"),
+        F.count("malformed_columns").alias("malformed_records"),
     )
-    return [videos, store.draft(FILE_VERDICTS, verdicts)]
+    arrived, dates = keep_with_dates(scratch, videos)
+    earlier = FILE_VIDEOS.about(store, arrived, _VIDEO, dates).groupBy(_VIDEO).agg(F.sum("records").alias("earlier"))
+    # A video counts as a duplicate in the batch that brings its second record.
+    changes = arrived.join(earlier, _VIDEO, "left").selectExpr("*", "int(coalesce(earlier = 1, records > 1)) AS duplicate_videos")
+    return run_together(store.spark, [lambda: FILE_VIDEOS.add(store, arrived), lambda: FILE_VERDICTS.add(store, changes)])

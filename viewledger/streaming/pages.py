@@ -1,12 +1,12 @@
 """Jobs on the streams of logged API pages.
 
-No page is ever too late, so Spark keeps every request in its state. These jobs are meant to follow one
+No page is ever too late, so every request is remembered. These jobs are meant to follow one
 day's extraction: give each day its own landing folder and root, and the state ends with it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,29 +14,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.extract.api import TRANSIENT_STATUSES
 from viewledger.extract.pages import parse_channel_pages, parse_video_pages, video_items
-from viewledger.schemas import CHANNEL_PAGES, PLAYLIST_PAGES, VIDEO_PAGES, Table
+from viewledger.operators.lookup import lookup_join
+from viewledger.schemas import CHANNEL_PAGES, ENDPOINTS, VIDEO_PAGES, Table
+from viewledger.session import run_together
+from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Draft, Store
-from viewledger.streaming.runner import CATCH_UP, Pace, checkpointed, merge_batches, read_landing, state_on_disk
+from viewledger.streaming.ledger import Ledger
+from viewledger.streaming.runner import CATCH_UP, Pace, merge_batches, read_landing, state_on_disk
 
 # How long after its channel page a fetch may still deliver videos.
 FETCH_MINUTES = 20
-# A stream can't be counted in advance, so every fetch is spread over this many slices of the join.
-FETCH_SLICES = 8
-
-ENRICHED_VIDEOS = Table(
-    "enriched_videos",
-    {
-        "request_id": "bigint",
-        "item_no": "int",
-        "video_id": "string",
-        "title": "string",
-        "duration_iso": "string",
-        "view_count": "string",
-        "channel_id": "string",
-        "channel_name": "string",
-        "subscribers_count": "string",
-    },
-)
+
+_VIDEO = {"request_id": "bigint", "item_no": "int"} | dict.fromkeys(("video_id", "title", "duration_iso", "view_count"), "string")
+_CHANNEL = dict.fromkeys(("channel_id", "channel_name", "subscribers_count"), "string")
+
+ENRICHED_VIDEOS = Ledger(Table("enriched_videos", _VIDEO | _CHANNEL))
+# What is remembered: each fetch's channel page, the id of each video page, and the videos whose channel page is yet to come.
+FETCHES = Ledger(Table("fetches", {"fetch_id": "bigint", "started_at": "timestamp", "problem": "string", **_CHANNEL}))
+SEEN_REQUESTS = Ledger(Table("seen_requests", {"request_id": "bigint"}), lambda requests: requests.distinct())
+WAITING_VIDEOS = Ledger(Table("waiting_videos", {"fetch_id": "bigint", "fetched_at": "timestamp", **_VIDEO}))
 
 _MINUTE_COUNTS = {
     "requests": "count(*)",
@@ -44,48 +40,50 @@ _MINUTE_COUNTS = {
     "transient_errors": f"count_if(http_status IN {TRANSIENT_STATUSES})",
     "other_errors": f"count_if(http_status NOT IN {(200, *TRANSIENT_STATUSES)})",
 }
-ERROR_RATES = Table(
-    "api_error_rates",
-    {
-        "endpoint": "string",
-        "window_start": "timestamp",
-        **dict.fromkeys(_MINUTE_COUNTS, "bigint"),
-        "error_rate": "double",
-    },
+# A batch holds the new totals of the minutes that changed, and totals only grow.
+ERROR_RATES = Ledger(
+    Table("api_error_rates", {"endpoint": "string", "window_start": "timestamp", **dict.fromkeys(_MINUTE_COUNTS, "bigint")}),
+    lambda minutes: minutes.groupBy("endpoint", "window_start").agg(*(F.max(name).alias(name) for name in _MINUTE_COUNTS)),
+    lambda minutes, store: minutes.selectExpr("*", "(timeouts + transient_errors + other_errors) / requests AS error_rate"),
 )
 
-# Each endpoint's table, and the column that tells its requests apart.
-ENDPOINTS = {
-    "channels": (CHANNEL_PAGES, "fetch_id"),
-    "playlists": (PLAYLIST_PAGES, "request_id"),
-    "videos": (VIDEO_PAGES, "request_id"),
-}
-
 
 def enrich_videos(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Join video pages to their channel page, whichever lands first, and append each enriched video exactly once."""
-    channels = (
-        parse_channel_pages(read_landing(spark, landing, CHANNEL_PAGES, pace))
-        .where("problem IS NULL")
-        .selectExpr("fetch_id", "fetched_at AS started_at", "channel_id", "channel_name", "subscribers_count")
-        .selectExpr("*", f"explode(sequence(0, {FETCH_SLICES - 1})) AS slice")
-    )
-    pages = (
-        parse_video_pages(read_landing(spark, landing, VIDEO_PAGES, pace))
-        .where("problem IS NULL")
-        .selectExpr("*", f"pmod(hash(request_id), {FETCH_SLICES}) AS slice")
+    channels, videos = (read_landing(spark, landing, table, pace) for table in (CHANNEL_PAGES, VIDEO_PAGES))
+    both = channels.unionByName(videos, allowMissingColumns=True)
+    return merge_batches(both, root, pace, _merge_pages, ENRICHED_VIDEOS, FETCHES, SEEN_REQUESTS, WAITING_VIDEOS)
+
+
+def _merge_pages(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
+    def unseen(rows: DataFrame, ledger: Ledger, key: str) -> DataFrame:
+        rows = scratch.keep(rows)
+        return rows.join(ledger.about(store, rows, [key]), key, "left_anti")
+
+    lookups = parse_channel_pages(batch.where("request_id IS NULL")).withColumnRenamed("fetched_at", "started_at")
+    items = video_items(parse_video_pages(batch.where("request_id IS NOT NULL")))
+    fetches, videos = run_together(
+        store.spark,
+        [
+            lambda: unseen(FETCHES.table.conform(lookups).dropDuplicates(["fetch_id"]), FETCHES, "fetch_id"),
+            lambda: unseen(WAITING_VIDEOS.table.conform(items), SEEN_REQUESTS, "request_id"),
+        ],
     )
-    matched = pages.join(channels, ["fetch_id", "slice"]).where(
-        f"fetched_at BETWEEN started_at AND started_at + INTERVAL {FETCH_MINUTES} MINUTES"
-    )
-    enriched = video_items(matched).selectExpr(*ENRICHED_VIDEOS.columns)
-    with state_on_disk(spark, pace):
-        return checkpointed(enriched, root, pace).start(f"{root}/{ENRICHED_VIDEOS.name}", format="parquet")
+    released = WAITING_VIDEOS.about(store, fetches, ["fetch_id"]).withColumn("waited", F.lit(True))
+    candidates = videos.unionByName(released, allowMissingColumns=True)
+    matched = lookup_join(candidates, FETCHES.read(store).unionByName(fetches), "fetch_id", "left", spread_by=["request_id"])
+    matched, measured = scratch.keep_measured(matched, {"released": "count(waited)"})
+    in_time = f"problem IS NULL AND fetched_at BETWEEN started_at AND started_at + INTERVAL {FETCH_MINUTES} MINUTES"
 
+    def draft_waiting() -> Draft:
+        unmatched = WAITING_VIDEOS.table.conform(matched.where("started_at IS NULL"))
+        if not measured["released"]:
+            return WAITING_VIDEOS.add(store, unmatched)
+        still_waiting = WAITING_VIDEOS.read(store).join(fetches, "fetch_id", "left_anti")
+        return store.draft(WAITING_VIDEOS.table, still_waiting.unionByName(unmatched))
 
-def read_enriched_videos(spark: SparkSession, root: str) -> DataFrame:
-    """What `enrich_videos` has committed under `root`."""
-    return spark.read.schema(ENRICHED_VIDEOS.ddl).parquet(f"{root}/{ENRICHED_VIDEOS.name}")
+    additions = ((ENRICHED_VIDEOS, matched.where(in_time)), (FETCHES, fetches), (SEEN_REQUESTS, matched.where("waited IS NULL")))
+    return run_together(store.spark, [draft_waiting, *(partial(ledger.add, store, rows) for ledger, rows in additions)])
 
 
 def watch_error_rates(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -104,17 +102,4 @@ def watch_error_rates(spark: SparkSession, landing: str, root: str, pace: Pace =
         .selectExpr("endpoint", "window.start AS window_start", *_MINUTE_COUNTS)
     )
     with state_on_disk(spark, pace):
-        return merge_batches(minutes, root, pace, _merge_minutes, ERROR_RATES)
-
-
-def _merge_minutes(store: Store, changed: DataFrame) -> list[Draft]:
-    # A batch holds the new totals of the minutes that changed, and totals only grow.
-    minutes = (
-        store.read(ERROR_RATES)
-        .drop("error_rate")
-        .unionByName(changed)
-        .groupBy("endpoint", "window_start")
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in _MINUTE_COUNTS))
-        .selectExpr("*", "(timeouts + transient_errors + other_errors) / requests AS error_rate")
-    )
-    return [store.draft(ERROR_RATES, minutes)]
+        return merge_batches(minutes, root, pace, lambda store, changed, _: [ERROR_RATES.add(store, changed)], ERROR_RATES)

@@ -12,40 +12,40 @@ from viewledger.streaming.runner import replay
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot per video and date, from its latest extraction."""
     root = replay(facts.upsert_facts, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(facts.LIVE_FACTS)
+    return facts.LIVE_FACTS.read(Store(spark, root))
 
 
 def stream_channel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's current attributes and the dates on which it was first and last seen."""
     root = replay(channels.track_channels, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(channels.LIVE_CHANNELS).drop("extracted_at")
+    return channels.LIVE_CHANNELS.read(Store(spark, root))
 
 
 def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and engagement per date and channel, from each date's latest file."""
     root = replay(channels.total_channels, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(channels.CHANNEL_TOTALS)
+    return channels.CHANNEL_TOTALS.read(Store(spark, root))
 
 
 def stream_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness and duplicate checks of every raw file."""
     root = replay(file_quality.check_files, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(file_quality.FILE_VERDICTS)
+    return file_quality.FILE_VERDICTS.read(Store(spark, root))
 
 
 def stream_video_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which videos are present, vanished or back, and their latest gain in views."""
     root = replay(activity.track_videos, Folder(spark, data_dir), EXTRACTS)
-    return Store(spark, root).read(activity.VIDEO_ACTIVITY).drop("sightings")
+    return activity.VIDEO_ACTIVITY.read(Store(spark, root))
 
 
 def stream_enrich_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video that was delivered within 20 minutes of its channel page, with the channel's attributes."""
     root = replay(pages.enrich_videos, Folder(spark, data_dir), CHANNEL_PAGES, VIDEO_PAGES)
-    return pages.read_enriched_videos(spark, root)
+    return pages.ENRICHED_VIDEOS.read(Store(spark, root))
 
 
 def stream_api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and timeouts per API endpoint and minute."""
     root = replay(pages.watch_error_rates, Folder(spark, data_dir), CHANNEL_PAGES, PLAYLIST_PAGES, VIDEO_PAGES)
-    return Store(spark, root).read(pages.ERROR_RATES)
+    return pages.ERROR_RATES.read(Store(spark, root))

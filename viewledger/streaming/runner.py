@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from viewledger.schemas import Table
 from viewledger.session import run_together
 from viewledger.sources.files import Files
 from viewledger.sources.folder import Tables
-from viewledger.sources.scratch import new_folder
+from viewledger.sources.scratch import Scratch, new_folder
 from viewledger.sources.store import Draft, Store
+from viewledger.streaming.ledger import Ledger
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
@@ -75,19 +77,32 @@ def state_on_disk(spark: SparkSession, pace: Pace) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
+def keep_with_dates(scratch: Scratch, rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    """Read and parse a batch once, for all that is made of it, and find its snapshot dates in the same pass."""
+    kept, measured = scratch.keep_measured(rows, {"days": "concat_ws(' ', collect_set(string(snapshot_date)))"})
+    return kept, sorted(map(date.fromisoformat, measured["days"].split()))
+
+
 def merge_batches(
-    stream: DataFrame, root: str, pace: Pace, merge: Callable[[Store, DataFrame], Sequence[Draft]], *tables: Table
+    stream: DataFrame,
+    root: str,
+    pace: Pace,
+    merge: Callable[[Store, DataFrame, Scratch], Sequence[Draft]],
+    *ledgers: Ledger,
 ) -> StreamingQuery:
-    """Commit what `merge` drafts of `tables` for each batch, together with the batch's number.
+    """Commit what `merge` drafts of `ledgers` for each batch, together with the batch's number, and compact them if due.
 
     Spark delivers a batch again if the job stopped before its checkpoint. The number shows that it is merged already.
     """
     store = Store(stream.sparkSession, root)
-    store.create(tables)
+    store.create(ledger.table for ledger in ledgers)
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > store.note("merged_batch", -1):
-            store.commit(*merge(store, batch), notes={"merged_batch": number})
+            with Scratch(store.spark) as scratch:
+                store.commit(*merge(store, batch, scratch), notes={"merged_batch": number})
+            for ledger in ledgers:
+                store.compact(ledger.table, ledger.combine)
         else:
             # Stateful operators save their state only while their output is read.
             batch.write.format("noop").mode("append").save()
