@@ -2,7 +2,7 @@
 
 No suffix array of a whole corpus fits a machine, so the windows are dealt out to many small ones in such a way that equal
 windows meet. A window's anchor is the least hash of the shorter strings inside it, and neighbouring windows with the same
-anchor travel together as a piece. A piece whose anchor occurs nowhere else can't hold a repeat and stays behind; equal
+anchor travel together as a piece. A piece whose anchor occurs only once can't hold a repeat and stays behind; equal
 pieces travel once, with their number. The rest is indexed shard by shard (see `burrows_wheeler`).
 
 An anchor with too many different pieces, such as the edge of a popular passage, is dealt out again by longer anchors.
@@ -66,12 +66,12 @@ def _repeated_runs(texts: DataFrame, width: int, choices: int, scratch: Scratch)
     """The `start` and `end` of the runs of repeated windows in each text. Anchors are the least of `choices` hashes."""
     cut = batch_function(
         partial(_cut_into_pieces, width, choices),
-        "array<struct<anchor: long, piece: long, offset: int, size: int>>",
+        "array<struct<anchor: long, piece: long, offset: int, size: int, periodic: boolean>>",
         SHARD_BYTES,
     )
     with Scratch(texts.sparkSession) as briefly:
         places = briefly.keep(texts.select(*_TEXT, "copies", F.inline(cut("data"))))
-        shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
+        shared = places.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) AS times")).where("times > 1")
         places = scratch.keep(places.join(shared, "anchor", "left_semi"))
     pieces, measured = scratch.keep_measured(_distinct_pieces(texts, places), {"bytes": "coalesce(sum(size), 0)"})
     loads = pieces.groupBy("anchor").agg((F.sum("size") - F.max("size")).alias("load"))
@@ -92,18 +92,22 @@ def _cut_into_pieces(width: int, choices: int, texts: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(texts)
     windows = np.maximum(np.diff(offsets) - width + 1, 0)
     places, first_windows = ranges(offsets[:-1], windows), offsets_of(windows)
-    anchors = window_minima(window_hashes(data, width - choices + 1), choices)[places]
+    hashes = window_hashes(data, width - choices + 1)
+    anchors = window_minima(hashes, choices)[places]
     edges = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, first_windows)
     # In periodic text one anchor goes on for ever, so long runs are cut.
     _, firsts, counts = chop(edges[:-1], np.diff(edges), choices)
     starts, sizes, raw = places[firsts], counts + width - 1, data.tobytes()
     contents = pa.array([raw[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
     by_text = np.searchsorted(firsts, first_windows)
+    # Two windows of one piece can be equal only if the anchor comes up again as the window slides.
+    arrivals = np.flatnonzero(hashes[places + choices - 1] == anchors)
     pieces = struct_array(
         anchor=anchors[firsts].view(np.int64),
         piece=hash_each(contents).view(np.int64),
         offset=starts - np.repeat(offsets[:-1], np.diff(by_text)),
         size=sizes,
+        periodic=np.searchsorted(arrivals, firsts + counts) > np.searchsorted(arrivals, firsts + 1),
     )
     return list_array(pieces, by_text)
 
