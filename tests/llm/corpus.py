@@ -60,7 +60,8 @@ def assert_passed_through(result, *names):
 
 
 def assert_same(actual, expected):
-    assert Counter(map(repr, map(tuple, actual))) == Counter(map(repr, map(tuple, expected)))
+    found, wanted = (Counter(repr(tuple(row)) for row in rows) for rows in (actual, expected))
+    assert found == wanted, f"surplus {[row[:150] for row in found - wanted]}, missing {[row[:150] for row in wanted - found]}"
 
 
 def read_table(folder, name):

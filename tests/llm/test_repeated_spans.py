@@ -73,6 +73,7 @@ def test_crowded_anchors_are_dealt_out_again_to_the_same_result(spark, as_if_hug
     monkeypatch.setattr(repeated_spans, "ANCHOR_BYTES", 100)
     monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 2000)
     rows = [(n, f"{prose(12, n)} {prose(6 + n % 9, 'shared')} {prose(12, -n)}") for n in range(1, 90)]
+    rows += [(100 + n, f"{prose(3, n)}{(str(1000 + n) * 40)[: 56 + n]}{prose(3, -n)}") for n in range(1, 40)]
     assert_like_counting(remove_repeated_spans(documents(spark, rows), width).collect(), rows, width)
 
 
@@ -80,10 +81,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
 
-def test_the_query_reports_what_counting_windows_leaves(spark, small_dir):
-    docs = read_table(small_dir, "documents")
+def test_the_query_reports_what_counting_windows_leaves(spark, sample_dir):
+    docs = read_table(sample_dir, "documents")
     expected = [
         (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc, (spans, kept) in zip(docs, by_counting_windows([doc["text"] for doc in docs], 400))
     ]
-    assert_same(queries.repeated_span_removal(spark, small_dir).collect(), expected)
+    assert_same(queries.repeated_span_removal(spark, sample_dir).collect(), expected)
