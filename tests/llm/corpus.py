@@ -61,7 +61,8 @@ def assert_passed_through(result, *names):
 
 def assert_same(actual, expected):
     found, wanted = (Counter(repr(tuple(row)) for row in rows) for rows in (actual, expected))
-    assert found == wanted, f"surplus {[row[:150] for row in found - wanted]}, missing {[row[:150] for row in wanted - found]}"
+    surplus, missing = ([row[:150] for row in rows] for rows in (found - wanted, wanted - found))
+    assert found == wanted, f"surplus {surplus}, missing {missing}"
 
 
 def read_table(folder, name):

@@ -4,7 +4,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, assert_matches_sql, assert_passed_through, assert_same, clashing, documents, prose
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_matches_sql,
+    assert_passed_through,
+    assert_same,
+    clashing,
+    documents,
+    prose,
+)
 from viewledger.llm import queries, sql
 from viewledger.llm.decontamination import decontaminate
 from viewledger.llm.suffix_automaton import SuffixAutomaton
@@ -38,7 +46,15 @@ def test_the_automaton_finds_every_window_and_the_longest_matches(items, text, w
 @pytest.mark.parametrize("part_bytes", [1 << 20, 400], ids=["one automaton", "in parts"])
 def test_hits_equal_those_of_comparing_every_window(spark, part_bytes):
     item = prose(30, "item")
-    items = [(10, item), (10, item), (9, item[20:]), (2, "Short, item!"), (3, None), (4, "?!"), (None, prose(20, "no id"))]
+    items = [
+        (10, item),
+        (10, item),
+        (9, item[20:]),
+        (2, "Short, item!"),
+        (3, None),
+        (4, "?!"),
+        (None, prose(20, "no id")),
+    ]
     rows = [
         (1, f"{prose(100, 1)} {item.replace(' ', ' - ').replace('a', 'A')} {prose(100, 2)}"),
         (2, " ".join(item.split()[:12])),

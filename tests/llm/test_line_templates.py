@@ -50,7 +50,10 @@ def test_variable_fields_are_generalised(spark):
     docs = documents(spark, [(n, with_byline(n)) for n in range(1, 6)])
     template = "Posted by <*> in the weekly letter to all our readers on day <*>"
     assert recurring_templates(docs).collect() == [(template, 5, 1)]
-    assert_same(drop_template_lines(docs).select("doc_id", "clean_text").collect(), [(n, f"\n{prose(40, n)}") for n in range(1, 6)])
+    assert_same(
+        drop_template_lines(docs).select("doc_id", "clean_text").collect(),
+        [(n, f"\n{prose(40, n)}") for n in range(1, 6)],
+    )
 
 
 def test_copies_and_repeats_within_a_text_count_once(spark):
@@ -69,7 +72,9 @@ def test_random_lines_and_odd_rows_are_parsed_like_by_hand(spark, as_if_huge, tr
     pick = random.Random(0)
 
     def line():
-        return pick.choice([" ", "\t "]).join(pick.choices("a b c d e f g7 @h".split(), [30, 9, 3, 1, 1, 1, 1, 1], k=pick.randrange(8)))
+        return pick.choice([" ", "\t "]).join(
+            pick.choices("a b c d e f g7 @h".split(), [30, 9, 3, 1, 1, 1, 1, 1], k=pick.randrange(8))
+        )
 
     rows = [(n, "\n".join(line() for _ in range(5))) for n in range(120)] + ODD_ROWS
     result = drop_template_lines(documents(spark, rows, **clashing("line", "leaf", "n_lines")), tree).collect()

@@ -15,8 +15,8 @@ BODY = f"<p>{FIRST}</p><h2>A part</h2><ul><li>one<li>two</ul><p>{SECOND}"
 ARTICLE = ["Title", FIRST, "A part", "one", "two", SECOND]
 
 LAYOUTS = {
-    "semantic": f"""<title>Site</title><style>p {{}}</style><header><h1>Site</h1><p>Our motto.</p></header><nav>{MENU}</nav>
-        <main><article><header><h1>Title</h1><p>By someone</p></header><div class=text>{BODY}</div>
+    "semantic": f"""<title>Site</title><style>p {{}}</style><header><h1>Site</h1><p>Our motto.</p></header>
+        <nav>{MENU}</nav><main><article><header><h1>Title</h1><p>By someone</p></header><div class=text>{BODY}</div>
         <aside>{CHATTER}</aside><footer>Filed under things.</footer></article>
         <section id=comments><article><p>{CHATTER * 5}</p></article></section></main>
         <form><label>Your name.</label><button>Send</button></form><footer>{CHATTER}</footer>""",
@@ -26,7 +26,8 @@ LAYOUTS = {
     "nameless boxes": f"""<div>{MENU}</div><div>Welcome, visitor.</div><div><h1>Title</h1><div>{BODY}</div></div>
         <div><span>Made by us, 2026.</span></div>""",
     "table": f"<table><tr><td>{MENU}<td class=c><h1>Title</h1>{BODY}<td>Weather: fine</table>",
-    "flat": f"""<body><div>{MENU}</div><div>Special offer!</div><h1>Title</h1><script>say("<p>no</p>")</script>{BODY}</p>
+    "flat": f"""<body><div>{MENU}</div><div>Special offer!</div><h1>Title</h1><script>say("<p>no</p>")</script>
+        {BODY}</p>
         <p hidden>{CHATTER}</p><div style="display: none">{CHATTER}</div><!-- <p>{CHATTER}</p> --><div>Imprint</div>""",
     "one form around all": f"<form><div>{MENU}</div><div><h1>Title</h1>{BODY}</div><input name=q></form>",
 }
@@ -38,12 +39,17 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_inline_markup_references_and_white_space():
-    page = "<p> Fish&nbsp;&amp;\n <b>ch</b>ips, <a href=x>&#8364;5</a>.<br>Or &lt;less&gt;.<br> <br>Next <i>one.<p>Last</i> one."
+    page = "<p> Fish&nbsp;&amp;\n <b>ch</b>ips, <a href=x>&#8364;5</a>.<br>Or &lt;less&gt;.<br> <br>"
+    page += "Next <i>one.<p>Last</i> one."
     assert main_text(page) == "Fish & chips, €5. Or <less>.\n\nNext one.\n\nLast one."
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< </ > <p> </p> <li> <td> <svg> </div> <div> <![ <!-- <? &# &#x ; a . = ' <a href".split())))
+@given(
+    st.lists(
+        st.sampled_from("< </ > <p> </p> <li> <td> <svg> </div> <div> <![ <!-- <? &# &#x ; a . = ' <a href".split())
+    )
+)
 def test_no_markup_is_too_broken(parts):
     assert "\n\n\n" not in main_text("".join(parts))
 

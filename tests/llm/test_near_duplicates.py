@@ -47,7 +47,9 @@ def test_links_at_the_threshold_chains_and_odd_rows(spark):
     ]
     classes = near_duplicate_classes(documents(spark, rows, **clashing("member", "nodes"))).drop("text_key").collect()
     assert_same(classes, by_all_pairs(rows, 5))
-    assert [row.component_id for row in sorted(row for row in classes if row.doc_id in range(1, 9))] == [1, 1, 1, 4, 5, 5, 7, 8]
+    assert [
+        row.component_id for row in sorted(row for row in classes if row.doc_id in range(1, 9))
+    ] == [1, 1, 1, 4, 5, 5, 7, 8]
 
 
 def test_crowded_nodes_lose_no_link(spark, as_if_huge, monkeypatch):
@@ -65,10 +67,18 @@ def test_crowded_nodes_lose_no_link(spark, as_if_huge, monkeypatch):
 def test_pairs_at_the_threshold_stay_together_as_often_as_promised(similarity):
     pairs, shared, generator = 20_000, similarity.min_percent // 5, np.random.default_rng(0)
     larger = generator.integers(2**63, size=(pairs, 20), dtype=np.uint64)
-    pair, nodes = np.repeat(np.arange(pairs), similarity.trees), np.tile(np.arange(similarity.trees, dtype=np.uint64), pairs)
+    pair, nodes = np.repeat(np.arange(pairs), similarity.trees), np.tile(
+        np.arange(similarity.trees, dtype=np.uint64), pairs
+    )
     for _ in range(4):
         one, other = (
-            children(larger[pair, :size].ravel(), size * np.arange(len(pair) + 1), nodes, FAN_OUT, similarity.tokens_per_branch)
+            children(
+                larger[pair, :size].ravel(),
+                size * np.arange(len(pair) + 1),
+                nodes,
+                FAN_OUT,
+                similarity.tokens_per_branch,
+            )
             for size in (20, shared)
         )
         pair, nodes = pair[np.nonzero(one == other)[0]], one[one == other]

@@ -32,7 +32,9 @@ def planted(spark, tmp_path_factory):
         (122, prose(400, "popular")),
     ]
     labels = [(n, int(n < 30)) for n in range(50)]
-    return write_inputs(spark, tmp_path_factory.mktemp("planted"), clean + junk + cases + ODD_ROWS[:3] + ODD_ROWS[5:], labels)
+    return write_inputs(
+        spark, tmp_path_factory.mktemp("planted"), clean + junk + cases + ODD_ROWS[:3] + ODD_ROWS[5:], labels
+    )
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, planted, tmp_path):

@@ -32,7 +32,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     good, steps, partition = np.zeros(9), np.zeros((2, 2)), 0.0
     for start, end in pairwise(offsets):
         paths = list(product((0, 1), repeat=end - start))
-        weights = np.exp([evidence[start:end] @ path + sum(transitions[pair] for pair in pairwise(path)) for path in paths])
+        weights = np.exp(
+            [evidence[start:end] @ path + sum(transitions[pair] for pair in pairwise(path)) for path in paths]
+        )
         partition += np.log(weights.sum())
         for path, share in zip(paths, weights / weights.sum()):
             good[start:end] += share * np.array(path)
@@ -82,6 +84,10 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
 
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     flipped = "IF(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
-    queries.read_table(spark, small_dir, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    queries.read_table(spark, small_dir, "labels").selectExpr("doc_id", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     queries.read_table(spark, small_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(queries.quality_scores(spark, tmp_path).collect()) == sorted(queries.quality_scores(spark, small_dir).collect())
+    assert sorted(queries.quality_scores(spark, tmp_path).collect()) == sorted(
+        queries.quality_scores(spark, small_dir).collect()
+    )

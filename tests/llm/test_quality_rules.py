@@ -31,7 +31,12 @@ def measured(doc_id, text):
 
 def test_measures_equal_a_plain_count(spark):
     rows = [(n, " ".join(words(3 * n, n, vocabulary=2 + n % 3))) for n in range(30)]
-    rows += [(40, "a\n\na\n \n \na\r\na\n<#>"), (41, "x " * 6), (42, "a b c d e " * 2 + " ".join(map(str, range(40)))), *ODD_ROWS]
+    rows += [
+        (40, "a\n\na\n \n \na\r\na\n<#>"),
+        (41, "x " * 6),
+        (42, "a b c d e " * 2 + " ".join(map(str, range(40)))),
+        *ODD_ROWS,
+    ]
     result = clean_lines(documents(spark, rows, **clashing("n_words", "kept"))).collect()
     assert_same([[row[name] for name in MEASURES] for row in result], [measured(*row) for row in rows])
     assert not any(row.kept for row in result if row.base_failed)
@@ -40,7 +45,13 @@ def test_measures_equal_a_plain_count(spark):
 
 def test_each_rule_removes_its_lines_and_prose_stays(spark):
     staying = [prose(40, 1), "", 'She asked, "Why?"', "It costs $5, or 10% more.", prose(16, 2) + " And then it breaks"]
-    removed = ["Home | News | About us", "Back to top", "© 2026. All rights reserved.", "BUY!!! NOW!!!", "cheap shoes sale"]
+    removed = [
+        "Home | News | About us",
+        "Back to top",
+        "© 2026. All rights reserved.",
+        "BUY!!! NOW!!!",
+        "cheap shoes sale",
+    ]
     text = "\n".join(line for pair in zip(staying, removed) for line in pair)
     row = clean_lines(documents(spark, [(1, text)])).first()
     assert (row.clean_text, row.n_removed_lines, row.lost_chars) == ("\n".join(staying), 5, len("".join(removed)))
@@ -62,5 +73,7 @@ def test_the_query_matches_its_statement_and_agrees_with_the_labels(spark, sampl
     verdicts = queries.line_rule_verdicts(spark, sample_dir)
     assert_matches_sql(verdicts, sql.TEXT_MEASURES, sample_dir)
     quality = {row["doc_id"]: row["quality"] for row in read_table(sample_dir, "labels")}
-    agreed = [row.kept == quality[row.doc_id] for row in verdicts.collect() if row.doc_id in quality and not row.base_failed]
+    agreed = [
+        row.kept == quality[row.doc_id] for row in verdicts.collect() if row.doc_id in quality and not row.base_failed
+    ]
     assert sum(agreed) >= 0.98 * len(agreed)

@@ -84,7 +84,13 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_reports_what_counting_windows_leaves(spark, sample_dir):
     docs = read_table(sample_dir, "documents")
     expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc["doc_id"],
+            size := len(doc["text"].encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc, (spans, kept) in zip(docs, by_counting_windows([doc["text"] for doc in docs], 400))
     ]
     assert_same(queries.repeated_span_removal(spark, sample_dir).collect(), expected)

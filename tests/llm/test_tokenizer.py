@@ -14,7 +14,9 @@ from tests.llm.corpus import ODD_ROWS, assert_passed_through, assert_same, clash
 from viewledger.llm import queries, tokenizer
 from viewledger.llm.piece_codec import Decoder, Encoder
 
-fragments = st.sampled_from([" ", "    ", "▁", "\n", "\r", "a", "aa", "the", "ing", "=", "--", "é", "<s>", "0", "😀", "語"])
+fragments = st.sampled_from(
+    [" ", "    ", "▁", "\n", "\r", "a", "aa", "the", "ing", "=", "--", "é", "<s>", "0", "😀", "語"]
+)
 texts = st.text() | st.lists(fragments, max_size=60).map("".join)
 
 
@@ -30,7 +32,9 @@ def codec(model):
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"), add_bos=True, add_eos=True)
+    return SentencePieceProcessor(
+        str(Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"), add_bos=True, add_eos=True
+    )
 
 
 @settings(deadline=None, database=None, max_examples=200)
@@ -40,7 +44,11 @@ def test_any_text_is_encoded_like_the_library(codec, library, batch):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(batch=st.lists(st.lists(st.integers(0, 280) | st.sampled_from([1, 198, 172, 28705]) | st.integers(0, 31999)), max_size=5))
+@given(
+    batch=st.lists(
+        st.lists(st.integers(0, 280) | st.sampled_from([1, 198, 172, 28705]) | st.integers(0, 31999)), max_size=5
+    )
+)
 def test_any_ids_are_decoded_like_the_library(codec, library, batch):
     assert codec[1].decode(pa.array(batch, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in batch]
 
@@ -78,4 +86,6 @@ def test_the_query_reports_the_digests_of_the_library(spark, sample_dir, library
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
         return doc["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    assert_same(queries.token_round_trip(spark, sample_dir).collect(), map(expected, read_table(sample_dir, "documents")))
+    assert_same(
+        queries.token_round_trip(spark, sample_dir).collect(), map(expected, read_table(sample_dir, "documents"))
+    )

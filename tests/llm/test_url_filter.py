@@ -73,7 +73,21 @@ def test_blocks_spread_along_aliases_unless_a_rule_allows(spark, as_if_huge):
 
 
 def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g", "/g", "//g/h", "?y", "#s", "", ".", "..", "../g?x/../y", "../../../g", "g/./h/..", "ftp://x/"]
+    references = [
+        "g",
+        "./g",
+        "/g",
+        "//g/h",
+        "?y",
+        "#s",
+        "",
+        ".",
+        "..",
+        "../g?x/../y",
+        "../../../g",
+        "g/./h/..",
+        "ftp://x/",
+    ]
     cases = [(base, reference) for base in ("http://a/b/c/d?q", "https://a") for reference in references]
     rows = small_frame(spark, cases, "base string, reference string").select(resolve(F.col("base"), F.col("reference")))
     assert [row[0] for row in rows.collect()] == [urljoin(*case) for case in cases]

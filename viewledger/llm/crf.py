@@ -30,7 +30,10 @@ class ChainModel:
 
 
 def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each row's features, then those of the rows before and after it. At a chain's ends, a row is its own neighbour."""
+    """Each row's features, then those of the rows before and after it.
+
+    At a chain's ends, a row is its own neighbour.
+    """
     rows, sizes = np.arange(len(features)), np.diff(offsets)
     before = np.maximum(rows - 1, np.repeat(offsets[:-1], sizes))
     after = np.minimum(rows + 1, np.repeat(offsets[1:] - 1, sizes))
@@ -53,7 +56,9 @@ def forward_backward(
         rows = firsts[:running] + step
         forward[rows] += np.logaddexp(forward[rows - 1, :1] + transitions[0], forward[rows - 1, 1:] + transitions[1])
         rows = lasts[:running] - step
-        backward[rows] += np.logaddexp(backward[rows + 1, :1] + transitions.T[0], backward[rows + 1, 1:] + transitions.T[1])
+        backward[rows] += np.logaddexp(
+            backward[rows + 1, :1] + transitions.T[0], backward[rows + 1, 1:] + transitions.T[1]
+        )
 
     through = forward + backward - unary
     partition = np.logaddexp(through[:, 0], through[:, 1])

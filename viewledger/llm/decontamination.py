@@ -47,9 +47,9 @@ def decontaminate(
     consecutive words of an item, or all of a shorter item. A word inside any occurrence of a window is hit. At most
     `part_bytes` of items, or one item, are held by the driver and the tasks at a time.
 
-    Adds `n_words`, `n_hit`, `longest_match` (in words; 0 without hits), `item_ids` (distinct, as sorted strings), `spans`
-    (the byte ranges of the runs of hit words), `clean_text` (without them) and `contaminated`: whether there are hits and
-    they make up `max_percent` of the words or more, so that the document should go altogether.
+    Adds `n_words`, `n_hit`, `longest_match` (in words; 0 without hits), `item_ids` (distinct, as sorted strings),
+    `spans` (the byte ranges of the runs of hit words), `clean_text` (without them) and `contaminated`: whether there
+    are hits and they make up `max_percent` of the words or more, so that the document should go altogether.
 
     A null text has no words, and its clean text is empty. An item without words matches nothing; one with a null id
     matches but isn't listed. Repeated items count once, and repeated documents get the same result each. Columns of the

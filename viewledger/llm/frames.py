@@ -84,8 +84,8 @@ def with_lookup(rows: DataFrame, key: Column, table: DataFrame, fields: Callable
 def written_steps(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a job of several steps. Once a step is written, Spark frees its shuffle files at once.
 
-    Spark also splits the hot keys of the steps' joins, unless one side is aggregated on the join's key in the same step.
-    So such an aggregate is always written first.
+    Spark also splits the hot keys of the steps' joins, unless one side is aggregated on the join's key in the same
+    step. So such an aggregate is always written first.
     """
     before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:

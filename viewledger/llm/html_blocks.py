@@ -9,19 +9,22 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start and end a block of text. All others run on within one.
 BLOCK_TAGS = HEADINGS | frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form header hgroup hr html li main menu nav ol p pre section summary "
+    "table tbody td tfoot th thead tr ul".split()
 )
 # Elements that have no content, and elements whose content is no text of the page.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT_TAGS = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+SILENT_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # What surrounds an article: its elements, its ARIA roles, and the words that its classes and ids are made of.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments consent cookie cookies copyright "
-    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments consent cookie cookies "
+    "copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 # Classes such as "has-sidebar" or "tag-social" describe a page, and don't name a part of it.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
@@ -56,7 +59,8 @@ class TagPath:
         role, classes = attributes.get("role"), attributes.get("class") or ""
         is_main = tag == "main" or role == "main"
         is_named = tag not in ("html", "body") and _names_furniture(f"{classes} {attributes.get('id') or ''}")
-        is_own = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_named or (tag == "header" and not self.in_article)
+        is_page_header = tag == "header" and not self.in_article
+        is_own = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_named or is_page_header
         traits = (
             not is_main and (self.is_furniture or is_own),
             self.in_article or is_main or tag == "article",
@@ -91,7 +95,7 @@ class _Open(NamedTuple):
 
 
 def read_blocks(html: str) -> tuple[TagPath, list[TextBlock]]:
-    """The root of the page's tag paths, and its visible blocks in order, with references decoded and spaces squeezed."""
+    """The root of the tag paths, and the visible blocks in order, with references decoded and spaces squeezed."""
     reader = _BlockReader()
     # Marked sections other than in SVG and MathML are bogus comments to a browser, but errors to some parser versions.
     reader.feed(_OVERLONG_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<! [")))

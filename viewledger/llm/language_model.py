@@ -1,9 +1,9 @@
 """Scoring documents with an n-gram language model that is learnt from the corpus itself.
 
 The model keeps every n-gram, so it is as large as the corpus and no machine ever holds it. Texts are tokenized once
-into blocks. Order by order, each block sends its distinct n-grams with its own counts to shards chosen by hash, and gets
-back their counts in the whole corpus. From these it builds the part of the backoff automaton that its texts can reach.
-A frequent word or phrase costs a shard one entry per block, so there are no hot keys.
+into blocks. Order by order, each block sends its distinct n-grams with its own counts to shards chosen by hash, and
+gets back their counts in the whole corpus. From these it builds the part of the backoff automaton that its texts can
+reach. A frequent word or phrase costs a shard one entry per block, so there are no hot keys.
 """
 
 from collections.abc import Iterator
@@ -48,7 +48,7 @@ def score_documents(
         raise ValueError("order, strength and pseudocount must be positive")
     rows = docs.select("doc_id", whole_text().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    block_columns = f"doc_ids array<{id_type}>, word_hashes binary, tokens binary, sizes binary, training binary, size long"
+    block_columns = ", ".join([f"doc_ids array<{id_type}>", *(f"{name} binary" for name in Block._fields), "size long"])
     with written_steps(docs.sparkSession) as scratch:
         blocks = rows.mapInArrow(partial(_tokenize, BLOCK_BYTES), block_columns)
         blocks, corpus = scratch.keep_measured(

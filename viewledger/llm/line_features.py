@@ -24,7 +24,7 @@ FEATURES = (*BYTE_KINDS, "length", "word_length", "distinct_words", "distinct_tr
 
 
 class Lines(NamedTuple):
-    """The lines that have words: their `features`, `sizes` in bytes and `numbers` in their texts, and offsets by text."""
+    """The lines with words: their `features`, `sizes` in bytes and `numbers` in their texts, and offsets by text."""
 
     features: np.ndarray
     sizes: np.ndarray

@@ -1,9 +1,10 @@
 """Dropping the lines that many documents fill in from one template, such as bylines, licences and notices.
 
-Lines are parsed with a tree of fixed depth, as log messages are in He et al., "Drain: An Online Log Parsing Approach with
-Fixed Depth Tree" (2017): the first level is a line's number of tokens, and the next ones are its leading tokens. Within a
-leaf, counts take the place of that paper's order of arrival, so that the work is parallel and the result doesn't depend on
-row order: a token is constant if enough documents have it in that position, and a variable field otherwise.
+Lines are parsed with a tree of fixed depth, as log messages are in He et al., "Drain: An Online Log Parsing Approach
+with Fixed Depth Tree" (2017): the first level is a line's number of tokens, and the next ones are its leading tokens.
+Within a leaf, counts take the place of that paper's order of arrival, so that the work is parallel and the result
+doesn't depend on row order: a token is constant if enough documents have it in that position, and a variable field
+otherwise.
 
 Only built-in expressions are used. Every count is pre-aggregated, and equal lines are generalised once.
 """
@@ -39,7 +40,7 @@ class TemplateTree:
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Each recurring `template`, with `<*>` for its fields, its number of different texts (`documents`) and `first_id`."""
+    """Each recurring `template`, with `<*>` for its fields, its number of texts (`documents`) and their `first_id`."""
     with written_steps(docs.sparkSession) as scratch:
         return keep(_recurring(_parsed_lines(docs, tree, scratch), tree))
 
@@ -50,9 +51,9 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     Lines end at line feeds, and tokens lie between ASCII white space. With `keep_first`, a template's lines stay in the
     text that has the least id, so that an article with many near copies isn't lost along with them.
 
-    A null text is empty and has no lines. Lines without tokens stay. Equal texts get the same result whatever their ids,
-    and repeats within one text count once. With `keep_first`, texts that tie for the least id all keep the lines, and a
-    null id is never the least. Columns of the added names are replaced, and an empty table gives no rows.
+    A null text is empty and has no lines. Lines without tokens stay. Equal texts get the same result whatever their
+    ids, and repeats within one text count once. With `keep_first`, texts that tie for the least id all keep the lines,
+    and a null id is never the least. Columns of the added names are replaced, and an empty table gives no rows.
     """
     with written_steps(docs.sparkSession) as scratch:
         lines = _parsed_lines(docs, tree, scratch)
@@ -85,12 +86,15 @@ def _masked(tokens: Column) -> Column:
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
     """The `template` of each line that may recur, by `text_key` and `line_no`, with the text's least `doc_id`."""
-    leaf = let(_tokens("line"), lambda tokens: F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, tree.leading_tokens))))
+
+    def leaf(tokens: Column) -> Column:
+        return F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, tree.leading_tokens)))
+
     lines = (
         docs.select("doc_id", text_key().alias("text_key"), whole_text().alias("text"))
         .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
-        .withColumn("leaf", leaf)
+        .withColumn("leaf", let(_tokens("line"), leaf))
     )
     texts_by_leaf = lines.select("leaf", "text_key").distinct().groupBy("leaf").count()
     busy_leaves = scratch.keep(texts_by_leaf.where(F.col("count") >= tree.min_documents))
@@ -101,7 +105,9 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree, scratch: Scratch) -> Data
         .withColumn("line", F.array_join(_masked(_tokens("line")), " "))
         .withColumn("variant", F.xxhash64("line"))
     )
-    variants = scratch.keep(candidates.groupBy("leaf", "variant", "line").agg(F.countDistinct("text_key").alias("texts")))
+    variants = scratch.keep(
+        candidates.groupBy("leaf", "variant", "line").agg(F.countDistinct("text_key").alias("texts"))
+    )
     parsed = candidates.join(_generalised(variants, tree, scratch), "variant")
     return scratch.keep(parsed.select("doc_id", "text_key", "line_no", "template"))
 
@@ -138,5 +144,7 @@ def _spelled_out(constants: Column) -> Column:
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    counted = lines.groupBy("template").agg(F.countDistinct("text_key").alias("documents"), F.min("doc_id").alias("first_id"))
+    counted = lines.groupBy("template").agg(
+        F.countDistinct("text_key").alias("documents"), F.min("doc_id").alias("first_id")
+    )
     return counted.where(F.col("documents") >= tree.min_documents)

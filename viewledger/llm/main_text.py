@@ -1,8 +1,9 @@
 """Extracting the article from a web page by tag-path ratios. Each page is judged alone, so nothing is shuffled.
 
-After Wu, Li, Hu and Wu, "Web News Extraction via Path Ratios" (2013): the blocks of an article share a few tag paths that
-carry much text and punctuation per block, and the rest of a page doesn't. Headings, lists and short quotations have poor
-ratios of their own, so ratios are smoothed among the paths that share a container before the threshold is applied.
+After Wu, Li, Hu and Wu, "Web News Extraction via Path Ratios" (2013): the blocks of an article share a few tag paths
+that carry much text and punctuation per block, and the rest of a page doesn't. Headings, lists and short quotations
+have poor ratios of their own, so ratios are smoothed among the paths that share a container before the threshold is
+applied.
 """
 
 import math
@@ -30,12 +31,12 @@ THRESHOLD = 0.3
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add `text`: the blocks of `html` whose path has `threshold` of the best smoothed ratio, joined by blank lines.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out. Character
-    references are decoded, and white space within a block becomes one space.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
+    Character references are decoded, and white space within a block becomes one space.
 
-    Null or empty html, and a page without such blocks, give an empty text. Markup may be broken, cut off or absent. Paths
-    that tie are kept alike. Every row is read on its own, repeated or not. A column `text` is replaced, and an empty table
-    gives no rows.
+    Null or empty html, and a page without such blocks, give an empty text. Markup may be broken, cut off or absent.
+    Paths that tie are kept alike. Every row is read on its own, repeated or not. A column `text` is replaced, and an
+    empty table gives no rows.
     """
     return pages.withColumn("text", batch_function(partial(_extract_all, threshold), "string")(whole_text("html")))
 
@@ -89,7 +90,9 @@ def _smoothed(root: TagPath, ratios: dict[TagPath, float]) -> dict[TagPath, floa
         is_boundary = path.tag in LAYOUT_TAGS and (path.tag == "article" or not path.parent.in_article)
         best[path.parent] = max(best[path.parent], best[path] * (SPREAD if is_boundary else 1))
     # A headline often stands just outside the box that holds its text.
-    best |= {path: best[path.parent] / SPREAD for path in paths if path.tag in HEADINGS and best[path] < best[path.parent]}
+    best |= {
+        path: best[path.parent] / SPREAD for path in paths if path.tag in HEADINGS and best[path] < best[path.parent]
+    }
     for path in paths[1:]:
         is_boundary = path.tag in LAYOUT_TAGS and path.parent.tag in ("", "html", "body")
         best[path] = max(best[path], best[path.parent] * (SPREAD if is_boundary else 1))

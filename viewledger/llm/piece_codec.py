@@ -132,7 +132,9 @@ class Encoder:
 
 def _split_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words, each with the spaces before it, once a dummy space leads every text that isn't empty."""
-    spaced = [" " + _as_text(text).replace(SPACE_MARK, " ") if text else "" for text in texts.cast(pa.binary()).to_pylist()]
+    spaced = [
+        " " + _as_text(text).replace(SPACE_MARK, " ") if text else "" for text in texts.cast(pa.binary()).to_pylist()
+    ]
     data, offsets = flat_bytes(pa.array(spaced, pa.large_string()))
     opens = np.zeros(len(data) + 1, bool)
     opens[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)

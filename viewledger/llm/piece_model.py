@@ -13,13 +13,23 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _BPE = 2
 _MODEL_FIELDS = {1: "piece", 2: "trainer", 3: "normalizer", 5: "denormalizer"}
 _PIECE_FIELDS = {1: "text", 2: "score", 3: "kind"}
-_TRAINER_FIELDS = {3: "type", 24: "space_as_suffix", 35: "byte_fallback", 41: "begin_id", 42: "end_id", 44: "unknown_text"}
+_TRAINER_FIELDS = {
+    3: "type",
+    24: "space_as_suffix",
+    35: "byte_fallback",
+    41: "begin_id",
+    42: "end_id",
+    44: "unknown_text",
+}
 _NORMALIZER_FIELDS = {2: "character_map", 3: "dummy_prefix", 4: "squeezes_spaces", 5: "escapes_spaces"}
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces by id, with their scores and kinds. Of two possible merges, the one with the higher score goes first."""
+    """The pieces by id, with their scores and kinds.
+
+    Of two possible merges, the one with the higher score goes first.
+    """
 
     pieces: list[str]
     scores: list[float]

@@ -19,15 +19,17 @@ from viewledger.llm.line_features import FEATURES, describe_lines
 RUN_LINES, CHAIN_LINES = 8, 32
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_lines: int = 30_000) -> ChainModel:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_lines: int = 30_000
+) -> ChainModel:
     """Fit the model to `labels` (`doc_id`, `quality`: 1 for good, 0 for bad), on a sample chosen by hash.
 
     The sample has at most `max_documents` labelled documents and `max_lines` of their lines; only those lines' features
     leave the executors. Lines inherit their document's label. Splicing runs of different documents into one chain shows
     the model changes of label, which whole documents never would.
 
-    Labels that are null, neither 0 nor 1, contradictory or without a document are ignored, and repeated ones count once.
-    With no label left, the model gives every line the probability one half.
+    Labels that are null, neither 0 nor 1, contradictory or without a document are ignored, and repeated ones count
+    once. With no label left, the model gives every line the probability one half.
     """
     sample = (
         labels.where(F.col("quality").isin(0, 1))
@@ -54,11 +56,12 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000
 
 
 def score_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.7) -> DataFrame:
-    """Add `score`, the mean probability of the lines being good, weighted by their lengths. It depends on the text alone.
+    """Add `score`, the mean probability of the lines being good, weighted by their lengths.
 
-    Also adds `predicted` (1 if the score is `threshold` or more, else 0) and `bad_lines` (the numbers, from 0, of the lines
-    more likely bad than good). Lines without words are skipped, and a text that is null or has none scores 0. Every row is
-    scored on its own, repeated or not. Columns of the added names are replaced, and an empty table gives no rows.
+    It depends on the text alone. Also adds `predicted` (1 if the score is `threshold` or more, else 0) and `bad_lines`
+    (the numbers, from 0, of the lines more likely bad than good). Lines without words are skipped, and a text that is
+    null or has none scores 0. Every row is scored on its own, repeated or not. Columns of the added names are replaced,
+    and an empty table gives no rows.
     """
     scored = batch_function(partial(_score, model), "score double, bad_lines array<int>")(whole_text())
     return with_fields(docs, scored).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -66,7 +69,9 @@ def score_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.7) ->
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
     lines = describe_lines(texts)
-    return list_array(list_array(lines.features.ravel(), len(FEATURES) * np.arange(len(lines.sizes) + 1)), lines.offsets)
+    return list_array(
+        list_array(lines.features.ravel(), len(FEATURES) * np.arange(len(lines.sizes) + 1)), lines.offsets
+    )
 
 
 def _score(model: ChainModel, texts: pa.Array) -> pa.Array:

@@ -1,4 +1,7 @@
-"""Cleaning documents line by line, and rejecting those that lose too much. Built-in expressions only, and no shuffle."""
+"""Cleaning documents line by line, and rejecting those that lose too much.
+
+Built-in expressions only, and no shuffle.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -14,7 +17,17 @@ SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*"""
 SYMBOL = "[#*$%&|<>]"
 MENU_SEPARATOR = r"\s[|>»›·•/]\s"
 # Lines that are a single menu entry, and the phrases of notices.
-MENU_ENTRIES = ("home", "menu", "log in", "sign in", "sign up", "next page", "previous page", "back to top", "read more")
+MENU_ENTRIES = (
+    "home",
+    "menu",
+    "log in",
+    "sign in",
+    "sign up",
+    "next page",
+    "previous page",
+    "back to top",
+    "read more",
+)
 NOTICES = (
     "all rights reserved",
     "cookie policy",
@@ -76,10 +89,10 @@ def clean_lines(
     """Remove the lines that break a rule, then judge the document. Words lie between ASCII white space.
 
     Adds the measures of the uncleaned text: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that
-    equal an earlier one), `n_repeat_words` (words in five-word windows that occur twice or more) and `base_failed` (under
-    `min_words`, or over `max_repeat_percent` repeated words). Then `clean_text`, `broken_rules` (the first that each removed
-    line broke, distinct and sorted), `n_removed_lines`, `lost_chars` (in them) and `kept`: the base didn't fail, and no
-    more than `max_lost_percent` of the characters were lost.
+    equal an earlier one), `n_repeat_words` (words in five-word windows that occur twice or more) and `base_failed`
+    (under `min_words`, or over `max_repeat_percent` repeated words). Then `clean_text`, `broken_rules` (the first that
+    each removed line broke, distinct and sorted), `n_removed_lines`, `lost_chars` (in them) and `kept`: the base didn't
+    fail, and no more than `max_lost_percent` of the characters were lost.
 
     A null text is empty, and fails. Lines without words stay. A share exactly at a limit passes. Every row is judged on
     its own, repeated or not. Columns of the added names are replaced, and an empty table gives no rows.
@@ -99,8 +112,12 @@ def clean_lines(
         )
 
     text = whole_text()
-    judged = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("text"), first_broken(line).alias("rule")))
-    measured = with_fields(docs, let(F.regexp_extract_all(text, F.lit(r"\S+"), 0), lambda words: _measures(text, words)))
+    judged = F.transform(
+        F.split(text, "\n"), lambda line: F.struct(line.alias("text"), first_broken(line).alias("rule"))
+    )
+    measured = with_fields(
+        docs, let(F.regexp_extract_all(text, F.lit(r"\S+"), 0), lambda words: _measures(text, words))
+    )
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     lost_little = 100 * F.col("lost_chars") <= max_lost_percent * F.length(text).cast("long")
     measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
@@ -135,9 +152,13 @@ def _repeated_words(words: Column) -> Column:
         return _sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
     def if_any(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, i: F.struct(window.alias("words"), i.alias("start"))))
+        ordered = F.sort_array(
+            F.transform(windows, lambda window, i: F.struct(window.alias("words"), i.alias("start")))
+        )
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(let(ordered, starts_of_repeats), covered))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return let(F.transform(firsts, lambda _, i: F.concat_ws(" ", *(words[i + k] for k in range(REPEAT_WINDOW)))), if_any)
+    return let(
+        F.transform(firsts, lambda _, i: F.concat_ws(" ", *(words[i + k] for k in range(REPEAT_WINDOW)))), if_any
+    )

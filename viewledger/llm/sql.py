@@ -1,7 +1,8 @@
 """DuckDB SQL for those columns of the corpus queries that SQL can state, as an independent check of them."""
 
 _LOWERED = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_NORMALISED_WORDS = rf"""regexp_extract_all({_LOWERED.format("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_NORMALISED_WORDS = f"""regexp_extract_all({_LOWERED.format("coalesce(text, '')")}, '{_WORD}')"""
 
 URL_RULES_THAT_FIT = f"""
 WITH rules(domain, prefix) AS (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')),
@@ -17,7 +18,7 @@ FROM parts
 
 CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents),
-items AS (SELECT item_id, words, least(len(words), 13) AS size FROM (SELECT *, {_NORMALISED_WORDS} AS words FROM benchmark)),
+items AS (SELECT *, least(len(words), 13) AS size FROM (SELECT *, {_NORMALISED_WORDS} AS words FROM benchmark)),
 windows AS (
     SELECT item_id, size,
         unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run

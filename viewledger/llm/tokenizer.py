@@ -11,7 +11,10 @@ from viewledger.llm.piece_model import PieceModel
 
 
 def load_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> PieceModel:
-    """A model from `folder`, by default the one that TOKENIZER_DIR names. Only the submitting machine needs the file."""
+    """A model from `folder`, by default the one that TOKENIZER_DIR names.
+
+    Only the submitting machine needs the file.
+    """
     return PieceModel.load(str(Path(folder or os.environ["TOKENIZER_DIR"]) / name))
 
 

@@ -1,7 +1,8 @@
 """Allowing and blocking pages by URL, so that a blocked page can't come back under an alias.
 
-Rules decide the URLs that they fit. Redirects and canonical links join URLs into classes of aliases, and a URL without a
-rule of its own is blocked if a rule blocks one of its class and no rule allows any. Only built-in expressions are used.
+Rules decide the URLs that they fit. Redirects and canonical links join URLs into classes of aliases, and a URL without
+a rule of its own is blocked if a rule blocks one of its class and no rule allows any. Only built-in expressions are
+used.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     long ones an allowing one. Aliases come from the pages' canonical links and refresh tags, and from a crawler's
     `redirects` (`source`, `target`). They are judged by the rules even if they are no page.
 
-    Adds `host`, `path`, `rule` (its host and path, or null), `verdict` and `alias_rule`: for a URL without a rule, the one
-    that decided its class of aliases, if any. What nothing decides is allowed.
+    Adds `host`, `path`, `rule` (its host and path, or null), `verdict` and `alias_rule`: for a URL without a rule, the
+    one that decided its class of aliases, if any. What nothing decides is allowed.
 
-    A URL that is null or lacks `://` has an empty host and path, fits no rule and has no aliases. Null html declares none.
-    A rule's null path is empty; a rule without a host or a known verdict is ignored. Equal URLs get the same result each.
-    Columns of the added names are replaced. Without rules everything is allowed, and an empty table gives no rows.
+    A URL that is null or lacks `://` has an empty host and path, fits no rule and has no aliases. Null html declares
+    none. A rule's null path is empty; a rule without a host or a known verdict is ignored. Equal URLs get the same
+    result each. Columns of the added names are replaced. Without rules everything is allowed, and an empty table gives
+    no rows.
     """
     url = F.col("url")
     links = pages.select(url.alias("source"), F.explode(declared_aliases(F.col("html"))).alias("target"))
@@ -57,12 +59,16 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """For each address that a rule fits, its `own` rule. A host meets the rules of each domain that it lies in."""
     prefix = F.coalesce("path", F.lit(""))
     rules = rules.where(F.col("verdict").isin("allow", "block") & (F.col("host") != "")).select(
-        ascii_lower(F.col("host")).alias("domain"), prefix.alias("prefix"), (F.col("verdict") == "allow").alias("allows")
+        ascii_lower(F.col("host")).alias("domain"),
+        prefix.alias("prefix"),
+        (F.col("verdict") == "allow").alias("allows"),
     )
     # No domain with more labels than any rule has can fit, however many a hostile host name holds.
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     host, path = (F.regexp_extract("address", "^([^/?]*)([^?]*)", part) for part in (1, 2))
-    domains = F.array_distinct(F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, most_labels + 1))))
+    domains = F.array_distinct(
+        F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, most_labels + 1)))
+    )
     rule = F.concat("domain", "prefix")
     return (
         addresses.select("address", path.alias("path"), F.explode(domains).alias("domain"))

@@ -73,7 +73,9 @@ def declared_aliases(html: Column) -> Column:
     def reference(tag: Column) -> Column:
         is_canonical = tag.rlike("(?i)^link") & attribute(tag, "rel").rlike(r"(?i)(?<!\S)canonical(?!\S)")
         is_refresh = tag.rlike("(?i)^meta") & attribute(tag, "http-equiv").rlike(r"(?i)^refresh\s*$")
-        refreshed = F.regexp_extract(attribute(tag, "content"), r"""(?i)^[\d.]+\s*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)""", 1)
+        refreshed = F.regexp_extract(
+            attribute(tag, "content"), r"""(?i)^[\d.]+\s*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)""", 1
+        )
         written = F.when(is_canonical, attribute(tag, "href")).when(is_refresh, refreshed)
         return F.replace(F.trim(written), F.lit("&amp;"), F.lit("&"))
 
