@@ -61,7 +61,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents.parquet`. Each result is written to the shared folder and read by the next stage."""
+    """Apply the stages to `documents.parquet`.
+
+    Each result is written to the shared folder and read by the next stage.
+    """
     docs, results = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
         docs = results.replace(stage(spark, docs, sf_dir))
