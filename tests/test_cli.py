@@ -74,7 +74,12 @@ def test_declared_rules_block_the_gate_of_their_layer(call, tmp_path, rule, step
 
 def test_a_gate_takes_bounds_and_sql_checks_and_names_faulty_ones_first(call, tmp_path):
     (tmp_path / "2026-03-01.json").write_text(json.dumps([record()]))
-    check = {"name": "day", "metric": "SELECT day(:run_date) FROM stg_video_snapshot", "comparison": ">", "threshold": 1}
+    check = {
+        "name": "day",
+        "metric": "SELECT day(:run_date) FROM stg_video_snapshot",
+        "comparison": ">",
+        "threshold": 1,
+    }
     settings = {"staging": {"bounds": {"volume_ratio": 2, "mistyped": 0}, "queries": [check]}}
     (tmp_path / "gates.json").write_text(json.dumps(settings))
     raw = ("--raw", tmp_path / "raw")

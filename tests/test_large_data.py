@@ -116,7 +116,9 @@ def test_no_mart_funnels_rows_through_one_task(spark, messy_dir, as_if_huge, mar
 
 
 @pytest.mark.parametrize("build", [video_top_views.build, top_videos], ids=["overall", "per channel"])
-def test_a_top_list_reads_the_facts_once_and_does_not_join_back_to_them(spark, messy_dir, as_if_huge, monkeypatch, build):
+def test_a_top_list_reads_the_facts_once_and_does_not_join_back_to_them(
+    spark, messy_dir, as_if_huge, monkeypatch, build
+):
     keep, plans = Scratch.keep, []
     monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(plan_of(rows)) or keep(scratch, rows))
     plans.append(plan_of(build(StarDay(Folder(spark, messy_dir), DAY))))
@@ -132,11 +134,18 @@ def test_an_upsert_is_one_join_of_target_and_source(spark, messy_dir, as_if_huge
 
 def test_a_token_chain_of_over_a_thousand_pages_is_followed_to_its_end(spark, tmp_path):
     def page(number):
-        ids = {"request_id": number, "fetch_id": 1, "playlist_id": "uploads", "page_token": f"t{number}" if number else None}
+        ids = {
+            "request_id": number,
+            "fetch_id": 1,
+            "playlist_id": "uploads",
+            "page_token": f"t{number}" if number else None,
+        }
         return ids | response([], nextPageToken=f"t{number + 1}" if number < 1099 else None)
 
     chain = playlist_token_chain(spark, write_tables(tmp_path, {PLAYLIST_PAGES: map(page, range(1100))})).collect()
-    assert sorted((row.request_id, row.page_no, row.chain_complete) for row in chain) == [(n, n + 1, True) for n in range(1100)]
+    assert sorted((row.request_id, row.page_no, row.chain_complete) for row in chain) == [
+        (n, n + 1, True) for n in range(1100)
+    ]
 
 
 def test_an_extract_without_repeats_is_screened_without_a_shuffle_and_parsed_once(spark, tmp_path):

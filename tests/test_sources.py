@@ -171,7 +171,9 @@ def test_an_older_extraction_does_not_replace_a_file_that_was_written_directly(s
     archive.write_dates(frame(spark, RAW_RECORDS, [record("new", snapshot_date=EARLIER)]))
     old = [record("old", snapshot_date=day, extracted_at=utc(2020, 1, 1)) for day in (EARLIER, DAY)]
     assert archive.write_extracts(frame(spark, EXTRACTS, old)) == []
-    assert [(row["video_id"], row["extracted_at"] > utc(2020, 1, 1)) for row in rows_of(archive.read_extracts())] == [("new", True)] * 2
+    assert [
+        (row["video_id"], row["extracted_at"] > utc(2020, 1, 1)) for row in rows_of(archive.read_extracts())
+    ] == [("new", True)] * 2
 
 
 def test_staging_keeps_its_rows_when_a_load_is_refused(spark, tmp_path):

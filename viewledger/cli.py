@@ -229,7 +229,11 @@ def _parser() -> argparse.ArgumentParser:
         "--rules": {"help": "Parquet or .csv table of further checks for the gates, like quality_rules"},
         "--gates": {"help": "JSON file with other bounds and further SQL checks, by gate"},
         "--database": {"help": "database of Spark's catalog for the marts' views; the warehouse remembers it"},
-        "--grace-hours": {"type": float, "default": GRACE_PERIOD / timedelta(hours=1), "help": "time left to open queries"},
+        "--grace-hours": {
+            "type": float,
+            "default": GRACE_PERIOD / timedelta(hours=1),
+            "help": "time left to open queries",
+        },
         "--scope": {"required": True, "help": "Parquet or .csv table with a channel_id column"},
         "--base-url": {"required": True, "help": "address of the API, without the endpoint"},
         "--connections": {"type": int, "help": "requests open at a time (default: one per core)"},

@@ -26,7 +26,10 @@ class RowsSetAside(DataError):
 
 
 class GateFailed(DataError):
-    """Quality checks could not be evaluated (`errors`) or did not hold (`failures`). `values` is what all of them measured."""
+    """Quality checks could not be evaluated (`errors`) or did not hold (`failures`).
+
+    `values` is what all of them measured.
+    """
 
     def __init__(self, errors: list[str], failures: list[str], values: dict[str, float | None]):
         super().__init__(errors, failures, values)

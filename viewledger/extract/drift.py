@@ -37,8 +37,12 @@ def schema_drift(pages: Tables) -> DataFrame:
         .select(F.lit(endpoint).alias("endpoint"), "fetched_at", F.inline("profile"))
         for endpoint, (table, request) in ENDPOINTS.items()
     )
-    declared = [(endpoint, *field) for endpoint, shape in _SHAPES.items() for field in _declared(DataType.fromDDL(shape))]
-    status = "CASE WHEN declared_type IS NULL THEN 'undeclared' WHEN declared_type = json_type THEN 'expected' ELSE 'retyped' END"
+    declared = [
+        (endpoint, *field) for endpoint, shape in _SHAPES.items() for field in _declared(DataType.fromDDL(shape))
+    ]
+    shapes = small_frame(pages.spark, declared, "endpoint string, path string, declared_type string")
+    status = """CASE WHEN declared_type IS NULL THEN 'undeclared'
+                     WHEN declared_type = json_type THEN 'expected' ELSE 'retyped' END"""
     return (
         reduce(DataFrame.union, values)
         .groupBy("endpoint", "path", "json_type")
@@ -48,7 +52,7 @@ def schema_drift(pages: Tables) -> DataFrame:
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-        .join(small_frame(pages.spark, declared, "endpoint string, path string, declared_type string"), ["endpoint", "path"], "left")
+        .join(shapes, ["endpoint", "path"], "left")
         .selectExpr("* EXCEPT (declared_type)", f"{status} AS status")
     )
 
@@ -66,7 +70,7 @@ def _declared(kind: DataType, path: str = "") -> Iterator[tuple[str, str]]:
 
 
 def _profiles(bodies: pa.Array) -> pa.Array:
-    """Nesting of any depth is beyond built-in expressions, so bodies are walked here, and only their profiles are shuffled."""
+    """No built-in expression walks nesting of any depth, so that is done here. Only the profiles are shuffled."""
     counted = (Counter(_values(body)) for body in bodies.to_pylist())
     profiles = [[(path.encode(errors="replace"), kind, n) for (path, kind), n in counts.items()] for counts in counted]
     return pa.array(profiles, _PROFILE)

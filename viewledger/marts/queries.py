@@ -96,7 +96,7 @@ def publish_mart_swap(spark: SparkSession, data_dir: str, run_date: date = LATES
 
 
 def serve_marts_by_name(spark: SparkSession, data_dir: str, run_date: date = LATEST_LOADED_DATE) -> DataFrame:
-    """A drill: what dashboards get under the marts' SQL names around a rebuild, and what a query held open across it gets."""
+    """A drill: what the marts' SQL names give before a rebuild, to a query held open across it, and after it."""
     warehouse, database = Store.sandbox(Folder(spark, data_dir), *CORE_TABLES), f"marts_{uuid.uuid4().hex}"
 
     def open_query(moment: str) -> DataFrame:

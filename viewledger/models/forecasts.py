@@ -21,7 +21,7 @@ PRIOR_UPLOADS = 0.25
 PRIOR_DAYS = 30
 
 _VIDEO_CLASS = ["has_recent_pace", "age_class"]
-# Ratios of any size are counted in these steps of their inverse hyperbolic sine: a thousandth near 0, a per mille far out.
+# Ratios are counted in these steps of their inverse hyperbolic sine, which keeps three digits at any size.
 _RATIO_STEP = 0.001
 
 
@@ -58,11 +58,12 @@ def _with_views_around(facts: DataFrame, days: int) -> DataFrame:
     """For each fact: its views, the video's daily pace over the `days` before it, and its views so many days later."""
     history, views = Window.partitionBy("video_key").orderBy(F.unix_date("snapshot_date")), F.col("video_views")
     earliest = F.min(F.when(views >= 0, F.struct("snapshot_date", views))).over(history.rangeBetween(-days, -1))
+    pace = F.expr("(double(video_views) - earliest.video_views) / datediff(snapshot_date, earliest.snapshot_date)")
     return facts.withColumn("earliest", earliest).select(
         "video_key",
         "snapshot_date",
         views.alias("base_views"),
-        F.expr("(double(video_views) - earliest.video_views) / datediff(snapshot_date, earliest.snapshot_date) AS pace"),
+        pace.alias("pace"),
         F.max(views).over(history.rangeBetween(days, days)).alias("actual_views"),
     )
 
@@ -80,7 +81,7 @@ def _with_steady_gain(starts: DataFrame, days: int) -> DataFrame:
 
 
 def _slowdown_factors(trials: DataFrame) -> DataFrame:
-    """The `examples` and their `median` ratio of actual to steady gain, per class and (with a null age) over all ages."""
+    """The `examples` and their `median` ratio of actual to steady gain, per class; a null age stands for all."""
     step = F.expr(f"bigint(round(asinh((double(actual_views) - base_views) / steady_gain) / {_RATIO_STEP})) AS step")
     histogram = (
         trials.where("steady_gain > 0 AND actual_views >= 0")

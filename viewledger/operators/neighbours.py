@@ -102,7 +102,10 @@ def _search_tiles(candidates: DataFrame, axes: list[str], tree: Broadcast, wante
 
 
 def _cells(tile: pd.DataFrame, axes: list[str]) -> tuple[Tree, dict[int, pd.DataFrame]]:
-    """A tree that cuts a large tile into cells of the usual size, and the cells' points. A usual tile is its only cell."""
+    """A tree that cuts a large tile into cells of the usual size, and the cells' points.
+
+    A usual tile is its only cell.
+    """
     if len(tile) <= LARGE_TILE:
         return 0, {0: tile}
     tree = _build_tree(tile[axes].sample(frac=SAMPLES_PER_TILE / TILE_POINTS, random_state=0).to_numpy())
@@ -114,7 +117,9 @@ def _radii(seekers: pd.DataFrame, tile: pd.DataFrame, axes: list[str], wanted: i
     radii, (tree, cells) = np.full(len(seekers), np.inf), _cells(tile, axes)
     for number, own in _to_tiles(seekers.reset_index(drop=True), axes, tree, np.zeros(len(seekers))).groupby("tile"):
         if len(cells[number]) >= wanted:
-            radii[own.index] = np.concatenate([limits for _, _, limits in _distances(own[axes], cells[number][axes], wanted)])
+            radii[own.index] = np.concatenate(
+                [limits for _, _, limits in _distances(own[axes], cells[number][axes], wanted)]
+            )
     return radii * (1 + 1e-9)
 
 

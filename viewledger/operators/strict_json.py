@@ -21,8 +21,8 @@ def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataF
     """
 
     def parse(fields: str) -> str:
-        # Spark stops reading after the first JSON value. So the text is parsed as the first of two elements of an array,
-        # and anything that follows its value keeps the marker from being the second.
+        # Spark stops reading after the first JSON value. So the text is parsed as the first of two elements of an
+        # array, and anything that follows its value keeps the marker from being the second.
         framed = f"""concat('{{"{_FRAME}":[', {text}, ',{{"{_FRAME}":true}}]}}')"""
         schema = f"{_FRAME} array<struct<{fields}, {_FRAME} boolean>>, _corrupt string"
         return f"from_json({framed}, '{schema}', {_OPTIONS})"

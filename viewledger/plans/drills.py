@@ -52,8 +52,10 @@ def take_stock(warehouse: Store, run_date: date) -> Row:
     ).first()
 
 
-def run_on_each(spark: SparkSession, run_date: date, extractions: Iterable[Tables], raw: str, warehouse: str) -> DataFrame:
-    """Run one date on several extractions' pages in turn, as after an outage, and report what each attempt left stored."""
+def run_on_each(
+    spark: SparkSession, run_date: date, extractions: Iterable[Tables], raw: str, warehouse: str
+) -> DataFrame:
+    """Run one date on several extractions' pages in turn, as after an outage, and report what each left stored."""
     attempts = []
     for attempt, pages in enumerate(extractions, 1):
         failure = failed_step(run_daily(spark, run_date, pages=pages, raw=raw, warehouse=warehouse))
@@ -63,8 +65,8 @@ def run_on_each(spark: SparkSession, run_date: date, extractions: Iterable[Table
     return small_frame(
         spark,
         attempts,
-        "attempt int, failed_step string, raw_records bigint, staged_rows bigint, fact_rows bigint, total_views bigint, "
-        "active_videos bigint, mart_rows bigint",
+        "attempt int, failed_step string, raw_records bigint, staged_rows bigint, fact_rows bigint, "
+        "total_views bigint, active_videos bigint, mart_rows bigint",
     )
 
 

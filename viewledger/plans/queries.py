@@ -99,7 +99,10 @@ def replay_raw_date(spark: SparkSession, data_dir: str, run_date: date = STAGED_
 def user_checks_gate_run(spark: SparkSession, data_dir: str, run_date: date = STAGED_DATE) -> DataFrame:
     """A drill: replay a date under a bound, a SQL check and a mart rule of the caller's, easing one after the other."""
     source, rule_id = Folder(spark, data_dir), 1
-    places = {"raw": _archived(source.read(EXTRACTS, [run_date])), "warehouse": Store.sandbox(source, *CORE_TABLES).root}
+    places = {
+        "raw": _archived(source.read(EXTRACTS, [run_date])),
+        "warehouse": Store.sandbox(source, *CORE_TABLES).root,
+    }
 
     def attempt(min_volume_ratio: float, max_vanished_share: float, longest_silence: int) -> tuple:
         rule = (rule_id, channel_latest_videos.name, "max", "days_since_last_video", "<=", longest_silence)

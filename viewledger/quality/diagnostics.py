@@ -120,14 +120,16 @@ def absent_videos_by_channel(staged: DataFrame, dim_channel: DataFrame, dim_vide
 
 
 def video_changes(staged: DataFrame, dim_channel: DataFrame, dim_video: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per video that a merge would take and way in which it differs from the dimension, with both values as text.
+    """One row per video that a merge would take and way in which it differs from the dimension, with both values.
 
     As in a merge, the staged channels enter first, and a video is known by its cut id. A merge applies all changes but
     'moved': the dimension keeps the first channel, and only the facts get the new one.
     """
     entering = screen_channels(staged).where("reason IS NULL").selectExpr(f"{CUT_CHANNEL_ID} AS channel_id")
     # Screening only asks whether a channel has a key, so none needs to be given out here.
-    channels = scratch.keep(entering.union(dim_channel.select("channel_id")).distinct().selectExpr("*", "0 AS channel_key"))
+    channels = scratch.keep(
+        entering.union(dim_channel.select("channel_id")).distinct().selectExpr("*", "0 AS channel_key")
+    )
     owners = dim_channel.select("channel_key", "channel_id")
     stored = lookup_join(dim_video, owners, "channel_key", "left", spread_by=["video_key"])
 

@@ -27,7 +27,8 @@ def reconcile(extracts: DataFrame, dim_video: DataFrame, facts: DataFrame, scrat
     files = scratch.keep(extracts.groupBy(*FILE_COLUMNS).count())
     records = loadable_records(current_files(extracts, among=files), scratch)
     raw = records.select("snapshot_date", "video_id", F.struct(*COUNTERS).alias("raw"))
-    # A fact of an unknown video gets an id that is too long for any record, rather than a null that all such would share.
+    # A fact of an unknown video gets an id that is too long for any record, rather than a null that all such would
+    # share.
     loaded = facts.join(dim_video.select("video_key", "video_id"), "video_key", "left").select(
         "snapshot_date",
         F.expr("coalesce(video_id, concat('unknown video ', video_key)) AS video_id"),

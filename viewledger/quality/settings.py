@@ -82,5 +82,5 @@ NO_EXTRA_CHECKS = ExtraChecks()
 
 
 def _layer_of_rule() -> Column:
-    name = F.col("table_name")
-    return F.when(name == STAGING.name, "staging").when(name.isin([mart.name for mart in MARTS]), "marts").otherwise("core")
+    name, marts = F.col("table_name"), [mart.name for mart in MARTS]
+    return F.when(name == STAGING.name, "staging").when(name.isin(marts), "marts").otherwise("core")

@@ -168,7 +168,8 @@ LEFT JOIN dim_channel c USING (channel_key) WHERE absent_videos > 0
 
 _ENTERING_VIDEOS = f"(SELECT * REPLACE (video_id[:11] AS video_id) FROM {mergeable_videos(f'({MERGED_CHANNELS})')})"
 VIDEO_CHANGES = " UNION ALL ".join(
-    f"""SELECT video_id, s.channel_id, '{change}' AS change, v.{column}::VARCHAR AS stored, s.{column}::VARCHAR AS staged
+    f"""SELECT video_id, s.channel_id, '{change}' AS change,
+        v.{column}::VARCHAR AS stored, s.{column}::VARCHAR AS staged
     FROM {_ENTERING_VIDEOS} s LEFT JOIN (FROM dim_video LEFT JOIN dim_channel USING (channel_key)) v USING (video_id)
     WHERE {condition}"""
     for change, column, condition in (

@@ -53,7 +53,7 @@ class Scratch:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Like `keep`, and then remove everything that was kept here before, as in a loop that needs only its last state."""
+        """Like `keep`, and then remove all that was kept here before, for a loop that needs only its last state."""
         kept = self.keep(rows)
         while len(self._written) > 1:
             self._files.release(self._written.pop(0))

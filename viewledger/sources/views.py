@@ -15,7 +15,8 @@ def register_tables(store: Store) -> None:
 def publish_view(store: Store, table: Table, database: str, columns: Iterable[str]) -> None:
     """Point the lasting view `<database>.<table>` at the live version of a table without dates, and pin that version.
 
-    Altering a view is one step in Spark's catalog, unlike replacing it, so its readers get the old version or the new one.
+    Altering a view is one step in Spark's catalog, unlike replacing it, so its readers get the old version or the new
+    one.
     """
     (path,), spark, name = store.live_paths(table), store.spark, f"{database}.{table.name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": f"{store.location}/_views"})

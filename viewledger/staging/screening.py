@@ -61,7 +61,7 @@ def screen_archive(records: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def loadable_records(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """The distinct records of many snapshot dates that `rejected_rows` would pass, each date taken alone, with their values."""
+    """The distinct records of many dates that `rejected_rows` would pass, each date taken alone, with values."""
     dated = records.selectExpr(*RECORD_COLUMNS, "snapshot_date")
     screened = _screen(dated, f"concat(unix_date(snapshot_date), ' ', {CUT_VIDEO_ID})", _judge_without_core, scratch)
     return screened.where(f"reason IS NULL AND NOT {RULES['long_video_id']}")

@@ -4,6 +4,6 @@ Every job is a function `(spark, landing, root, pace)` that reads `<landing>/<ta
 progress under `root`, and returns the running query. No result depends on arrival order, batch sizes or restarts.
 
 A file can be days late and must still count, so no watermark could ever release Spark's own state. The jobs keep their
-state in stored tables instead. A batch appends only its changes (see `ledger`), and looks up what it needs to know in the
-key columns of the dates that it has.
+state in stored tables instead. A batch appends only its changes (see `ledger`), and looks up what it needs to know in
+the key columns of the dates that it has.
 """

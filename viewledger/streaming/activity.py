@@ -55,7 +55,12 @@ SIGHTINGS = Ledger(
 VIDEO_ACTIVITY = Ledger(
     Table(
         "video_activity",
-        {"video_id": "string", "first_seen": "date", "spells": "bigint", "latest": "array<struct<day: date, views: bigint>>"},
+        {
+            "video_id": "string",
+            "first_seen": "date",
+            "spells": "bigint",
+            "latest": "array<struct<day: date, views: bigint>>",
+        },
     ),
     _summed,
     _described,
@@ -95,7 +100,9 @@ def _merge(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
         .agg(
             F.min(day).alias("first_seen"),
             (_spells(day, calendar, around) - _spells(F.when(F.col("was_stored"), day), known, around)).alias("spells"),
-            F.collect_list(F.when(F.col("snapshot_date").isin(dates), F.struct(day.alias("day"), "views"))).alias("latest"),
+            F.collect_list(
+                F.when(F.col("snapshot_date").isin(dates), F.struct(day.alias("day"), "views"))
+            ).alias("latest"),
         )
         .where("spells <> 0 OR size(latest) > 0")
     )

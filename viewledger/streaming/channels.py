@@ -31,7 +31,8 @@ def _first_and_last(channels: DataFrame) -> DataFrame:
 
 
 def _summed(totals: DataFrame) -> DataFrame:
-    return current_files(totals).groupBy(*FILE_COLUMNS, "channel_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    sums = [F.sum(name).alias(name) for name in _TOTALS]
+    return current_files(totals).groupBy(*FILE_COLUMNS, "channel_id").agg(*sums)
 
 
 LIVE_CHANNELS = Ledger(

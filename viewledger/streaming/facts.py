@@ -50,4 +50,6 @@ def _merge(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
     rows = scratch.keep(with_values(batch)).withColumnsRenamed({name: f"video_{name}" for name in COUNTERS})
     sound = rows.where("malformed_columns IS NULL AND duration_seconds > 0")
     malformed = rows.where("malformed_columns IS NOT NULL")
-    return run_together(store.spark, [lambda: LIVE_FACTS.add(store, sound), lambda: MALFORMED_RECORDS.add(store, malformed)])
+    return run_together(
+        store.spark, [lambda: LIVE_FACTS.add(store, sound), lambda: MALFORMED_RECORDS.add(store, malformed)]
+    )

@@ -49,5 +49,9 @@ def _merge(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft]:
     arrived, dates = keep_with_dates(scratch, videos)
     earlier = FILE_VIDEOS.about(store, arrived, _VIDEO, dates).groupBy(_VIDEO).agg(F.sum("records").alias("earlier"))
     # A video counts as a duplicate in the batch that brings its second record.
-    changes = arrived.join(earlier, _VIDEO, "left").selectExpr("*", "int(coalesce(earlier = 1, records > 1)) AS duplicate_videos")
-    return run_together(store.spark, [lambda: FILE_VIDEOS.add(store, arrived), lambda: FILE_VERDICTS.add(store, changes)])
+    changes = arrived.join(earlier, _VIDEO, "left").selectExpr(
+        "*", "int(coalesce(earlier = 1, records > 1)) AS duplicate_videos"
+    )
+    return run_together(
+        store.spark, [lambda: FILE_VIDEOS.add(store, arrived), lambda: FILE_VERDICTS.add(store, changes)]
+    )

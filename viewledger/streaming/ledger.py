@@ -30,5 +30,8 @@ class Ledger:
         return self.finish(self.combine(store.read(self.table, dates)), store)
 
     def about(self, store: Store, rows: DataFrame, key: list[str], dates: Iterable[date] | None = None) -> DataFrame:
-        """The stored changes under the keys that `rows` have. If those are few, Spark shuffles nothing that is stored."""
+        """The stored changes under the keys that `rows` have.
+
+        If those are few, Spark shuffles nothing that is stored.
+        """
         return store.read(self.table, dates).join(rows.select(key), key, "left_semi")

@@ -25,11 +25,13 @@ from viewledger.streaming.runner import CATCH_UP, Pace, merge_batches, read_land
 # How long after its channel page a fetch may still deliver videos.
 FETCH_MINUTES = 20
 
-_VIDEO = {"request_id": "bigint", "item_no": "int"} | dict.fromkeys(("video_id", "title", "duration_iso", "view_count"), "string")
+_ITEM = {"request_id": "bigint", "item_no": "int"}
+_VIDEO = _ITEM | dict.fromkeys(("video_id", "title", "duration_iso", "view_count"), "string")
 _CHANNEL = dict.fromkeys(("channel_id", "channel_name", "subscribers_count"), "string")
 
 ENRICHED_VIDEOS = Ledger(Table("enriched_videos", _VIDEO | _CHANNEL))
-# What is remembered: each fetch's channel page, the id of each video page, and the videos whose channel page is yet to come.
+# What is remembered: each fetch's channel page, the id of each video page, and the videos whose channel page is yet to
+# come.
 FETCHES = Ledger(Table("fetches", {"fetch_id": "bigint", "started_at": "timestamp", "problem": "string", **_CHANNEL}))
 SEEN_REQUESTS = Ledger(Table("seen_requests", {"request_id": "bigint"}), lambda requests: requests.distinct())
 WAITING_VIDEOS = Ledger(Table("waiting_videos", {"fetch_id": "bigint", "fetched_at": "timestamp", **_VIDEO}))
@@ -42,9 +44,16 @@ _MINUTE_COUNTS = {
 }
 # A batch holds the new totals of the minutes that changed, and totals only grow.
 ERROR_RATES = Ledger(
-    Table("api_error_rates", {"endpoint": "string", "window_start": "timestamp", **dict.fromkeys(_MINUTE_COUNTS, "bigint")}),
-    lambda minutes: minutes.groupBy("endpoint", "window_start").agg(*(F.max(name).alias(name) for name in _MINUTE_COUNTS)),
-    lambda minutes, store: minutes.selectExpr("*", "(timeouts + transient_errors + other_errors) / requests AS error_rate"),
+    Table(
+        "api_error_rates",
+        {"endpoint": "string", "window_start": "timestamp", **dict.fromkeys(_MINUTE_COUNTS, "bigint")},
+    ),
+    lambda minutes: minutes.groupBy("endpoint", "window_start").agg(
+        *(F.max(name).alias(name) for name in _MINUTE_COUNTS)
+    ),
+    lambda minutes, store: minutes.selectExpr(
+        "*", "(timeouts + transient_errors + other_errors) / requests AS error_rate"
+    ),
 )
 
 
@@ -71,7 +80,9 @@ def _merge_pages(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft
     )
     released = WAITING_VIDEOS.about(store, fetches, ["fetch_id"]).withColumn("waited", F.lit(True))
     candidates = videos.unionByName(released, allowMissingColumns=True)
-    matched = lookup_join(candidates, FETCHES.read(store).unionByName(fetches), "fetch_id", "left", spread_by=["request_id"])
+    matched = lookup_join(
+        candidates, FETCHES.read(store).unionByName(fetches), "fetch_id", "left", spread_by=["request_id"]
+    )
     matched, measured = scratch.keep_measured(matched, {"released": "count(waited)"})
     in_time = f"problem IS NULL AND fetched_at BETWEEN started_at AND started_at + INTERVAL {FETCH_MINUTES} MINUTES"
 
@@ -82,7 +93,11 @@ def _merge_pages(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft
         still_waiting = WAITING_VIDEOS.read(store).join(fetches, "fetch_id", "left_anti")
         return store.draft(WAITING_VIDEOS.table, still_waiting.unionByName(unmatched))
 
-    additions = ((ENRICHED_VIDEOS, matched.where(in_time)), (FETCHES, fetches), (SEEN_REQUESTS, matched.where("waited IS NULL")))
+    additions = (
+        (ENRICHED_VIDEOS, matched.where(in_time)),
+        (FETCHES, fetches),
+        (SEEN_REQUESTS, matched.where("waited IS NULL")),
+    )
     return run_together(store.spark, [draft_waiting, *(partial(ledger.add, store, rows) for ledger, rows in additions)])
 
 
@@ -102,4 +117,6 @@ def watch_error_rates(spark: SparkSession, landing: str, root: str, pace: Pace =
         .selectExpr("endpoint", "window.start AS window_start", *_MINUTE_COUNTS)
     )
     with state_on_disk(spark, pace):
-        return merge_batches(minutes, root, pace, lambda store, changed, _: [ERROR_RATES.add(store, changed)], ERROR_RATES)
+        return merge_batches(
+            minutes, root, pace, lambda store, changed, _: [ERROR_RATES.add(store, changed)], ERROR_RATES
+        )

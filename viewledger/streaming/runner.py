@@ -90,7 +90,7 @@ def merge_batches(
     merge: Callable[[Store, DataFrame, Scratch], Sequence[Draft]],
     *ledgers: Ledger,
 ) -> StreamingQuery:
-    """Commit what `merge` drafts of `ledgers` for each batch, together with the batch's number, and compact them if due.
+    """Commit what `merge` drafts of `ledgers` for each batch, with the batch's number, and compact them if due.
 
     Spark delivers a batch again if the job stopped before its checkpoint. The number shows that it is merged already.
     """
