@@ -25,6 +25,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "array<int>": pa.list_(pa.int32()),
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "date": pa.date32(),

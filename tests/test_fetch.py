@@ -10,6 +10,7 @@ from tests.helpers import DAY, assert_same_rows, channel_item, frame, playlist_i
 from viewledger.extract import api
 from viewledger.extract.api import Api, HttpTransport
 from viewledger.extract.fetch import fetch_pages
+from viewledger.extract.queries import api_quota_usage
 from viewledger.extract.snapshot import FETCH_REPORT, extract_snapshot
 from viewledger.schemas import CHANNEL_PAGES, CHANNEL_SCOPE, PLAYLIST_PAGES, VIDEO_PAGES
 from viewledger.session import send_with_tasks
@@ -58,6 +59,9 @@ def test_fetched_pages_extract_to_every_video_of_the_sound_channels(spark, tmp_p
         "silent": "channel_failed",
     }
 
+    costs = {row.channel_id: row.requests for row in api_quota_usage(spark, log.root).collect()}
+    assert (costs["large"], costs["silent"], costs["failing details"]) == (1 + 5 + 4, 4, 1 + 1 + 4)
+
     versions = log.versions(VIDEO_PAGES)
     fetch_pages(scope, Api(transport=None), log)
     assert log.versions(VIDEO_PAGES) == versions
@@ -71,7 +75,7 @@ def test_only_transient_errors_are_retried_with_growing_waits(monkeypatch, statu
     waited, answers = [], iter(statuses)
     monkeypatch.setattr(api, "time", SimpleNamespace(sleep=waited.append))
     response = Api(lambda endpoint, parameters: (next(answers), "{}")).get("videos", id="v1")
-    assert (response["http_status"], waited) == (statuses[-1], waits)
+    assert ([*response["retried_statuses"], response["http_status"]], waited) == (statuses, waits)
 
 
 def test_http_requests_carry_the_key_and_a_timeout_gives_no_status(monkeypatch):

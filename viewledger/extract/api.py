@@ -52,11 +52,10 @@ class Api:
     first_wait_seconds: float = 1
 
     def get(self, endpoint: str, **parameters: str) -> dict:
-        """The last attempt's response, as the columns `fetched_at`, `http_status` and `body`."""
-        status, body = self.transport(endpoint, parameters)
-        for attempt in range(self.retries):
-            if status is not None and status not in TRANSIENT_STATUSES:
-                break
-            time.sleep(self.first_wait_seconds * 2**attempt)
+        """The last attempt's `fetched_at`, `http_status` and `body`, and the `retried_statuses` before it."""
+        (status, body), retried = self.transport(endpoint, parameters), []
+        while len(retried) < self.retries and (status is None or status in TRANSIENT_STATUSES):
+            time.sleep(self.first_wait_seconds * 2 ** len(retried))
+            retried.append(status)
             status, body = self.transport(endpoint, parameters)
-        return {"fetched_at": datetime.now(UTC), "http_status": status, "body": body}
+        return {"fetched_at": datetime.now(UTC), "http_status": status, "body": body, "retried_statuses": retried}

@@ -65,8 +65,7 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each channel costs of the API's daily quota, and how much of that brought no records."""
-    source = open_tables(spark, data_dir)
-    return snapshot.quota_usage(fetch_outcomes(spark, data_dir), source.read(PLAYLIST_PAGES), source.read(VIDEO_PAGES))
+    return snapshot.quota_usage(fetch_outcomes(spark, data_dir), open_tables(spark, data_dir))
 
 
 def plan_video_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewledger.errors import EmptyExtract
 from viewledger.extract.pages import broken_pages, parse_all_pages, video_items
 from viewledger.operators.lookup import lookup_join
-from viewledger.schemas import CHANNEL_COLUMNS, CHANNEL_SCOPE, RECORD_COLUMNS, Table
+from viewledger.schemas import CHANNEL_COLUMNS, CHANNEL_SCOPE, ENDPOINTS, RECORD_COLUMNS, Table
 from viewledger.session import run_together
 from viewledger.sources.folder import Tables
 from viewledger.sources.raw_archive import RawArchive
@@ -91,17 +91,15 @@ def _tally_pages(playlists: DataFrame, videos: DataFrame) -> DataFrame:
     )
 
 
-def quota_usage(outcomes: DataFrame, playlist_responses: DataFrame, video_responses: DataFrame) -> DataFrame:
-    """Per channel, the requests that its fetches cost, and those wasted on fetches whose records weren't kept."""
-    requests = (
-        playlist_responses.select(F.lit("playlists").alias("endpoint"), "fetch_id", "request_id")
-        .union(video_responses.select(F.lit("videos"), "fetch_id", "request_id"))
-        .distinct()
-        .groupBy("fetch_id")
-        .count()
+def quota_usage(outcomes: DataFrame, pages: Tables) -> DataFrame:
+    """Per channel, the requests that its fetches cost, retries included, and those on fetches that weren't kept."""
+    attempts = "1 + coalesce(array_size(retried_statuses), 0) AS attempts"
+    logged = (
+        pages.read(table).selectExpr(f"'{endpoint}' AS endpoint", "fetch_id", f"{request} AS request", attempts)
+        for endpoint, (table, request) in ENDPOINTS.items()
     )
-    # Every fetch starts with one request for its channel page.
-    cost, kept = 1 + F.coalesce("count", F.lit(0)), F.col("outcome") == "ok"
+    requests = reduce(DataFrame.union, logged).distinct().groupBy("fetch_id").agg(F.sum("attempts").alias("cost"))
+    cost, kept = F.col("cost"), F.col("outcome") == "ok"
     return (
         outcomes.join(requests, "fetch_id", "left")
         .groupBy("channel_id")

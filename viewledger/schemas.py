@@ -52,7 +52,8 @@ class Table:
 
 CHANNEL_SCOPE = Table("channel_scope", {"channel_id": "string", "channel_name": "string"}, required=("channel_id",))
 
-_RESPONSE = {"fetched_at": "timestamp", "http_status": "int", "body": "string"}
+# A request's last attempt, and the statuses of those before it. Logs without that column have it as null.
+_RESPONSE = {"fetched_at": "timestamp", "http_status": "int", "body": "string", "retried_statuses": "array<int>"}
 
 CHANNEL_PAGES = Table(
     "api_channel_pages",

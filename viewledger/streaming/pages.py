@@ -102,16 +102,21 @@ def _merge_pages(store: Store, batch: DataFrame, scratch: Scratch) -> list[Draft
 
 
 def watch_error_rates(spark: SparkSession, landing: str, root: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `api_error_rates`: the requests, timeouts and errors of each endpoint per minute."""
+    """Keep `api_error_rates`: the requests, timeouts and errors of each endpoint per minute.
+
+    Attempts that were retried count too, in the minute of their request's last attempt.
+    """
+    statuses = "array_append(coalesce(retried_statuses, array()), http_status)"
     responses = (
         read_landing(spark, landing, table, pace).selectExpr(
-            f"'{endpoint}' AS endpoint", f"{request} AS request", "fetched_at", "http_status"
+            f"'{endpoint}' AS endpoint", f"{request} AS request", "fetched_at", f"{statuses} AS statuses"
         )
         for endpoint, (table, request) in ENDPOINTS.items()
     )
     minutes = (
         reduce(DataFrame.union, responses)
         .dropDuplicates(["endpoint", "request"])
+        .withColumn("http_status", F.explode("statuses"))
         .groupBy("endpoint", F.window("fetched_at", "1 minute"))
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _MINUTE_COUNTS.items()))
         .selectExpr("endpoint", "window.start AS window_start", *_MINUTE_COUNTS)
