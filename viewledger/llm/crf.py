@@ -32,12 +32,13 @@ class ChainModel:
 def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each row's features, then those of the rows before and after it.
 
-    At a chain's ends, a row is its own neighbour.
+    At a chain's ends a row is its own neighbour, and two more columns say so: their weights score how chains start and
+    end, which is most of what is known about a text of one short line.
     """
     rows, sizes = np.arange(len(features)), np.diff(offsets)
     before = np.maximum(rows - 1, np.repeat(offsets[:-1], sizes))
     after = np.minimum(rows + 1, np.repeat(offsets[1:] - 1, sizes))
-    return np.hstack([features, features[before], features[after]])
+    return np.column_stack([features, features[before], features[after], before == rows, after == rows])
 
 
 def forward_backward(
