@@ -25,8 +25,9 @@ def fit_line_model(
     """Fit the model to `labels` (`doc_id`, `quality`: 1 for good, 0 for bad), on a sample chosen by hash.
 
     The sample has at most `max_documents` labelled documents and `max_lines` of their lines; only those lines' features
-    leave the executors. Lines inherit their document's label. Splicing runs of different documents into one chain shows
-    the model changes of label, which whole documents never would.
+    leave the executors. Splicing runs of different documents into one chain shows the model changes of label, which
+    whole documents never would. Lines inherit their document's label. But a bad document can have sound lines, so its
+    shorter ones are relabelled if a first model finds them good on their own, and the model is fitted again.
 
     Labels that are null, neither 0 nor 1, contradictory or without a document are ignored, and repeated ones count
     once. With no label left, the model gives every line the probability one half.
@@ -40,19 +41,22 @@ def fit_line_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    described = batch_function(_feature_lists, "array<array<double>>")(whole_text())
+    described = batch_function(_described, "array<struct<features: array<double>, shorter: boolean>>")(whole_text())
     lines = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select(F.xxhash64("doc_id", "text").alias("row"), "quality", described.alias("lines"))
-        .select("row", "quality", F.posexplode("lines").alias("line", "features"))
+        .select("row", "quality", F.posexplode("lines").alias("line", "described"))
         .orderBy(F.xxhash64("row", F.floor(F.col("line") / RUN_LINES)), "line")
         .limit(max_lines)
+        .select("quality", "described.*")
         .toArrow()
     )
     features = lines["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     chains = np.append(np.arange(0, len(lines), CHAIN_LINES), len(lines))
-    return fit(features, lines["quality"].to_numpy().astype(np.int64), chains)
+    inherited = lines["quality"].to_numpy().astype(np.int64)
+    good_alone = fit(features, inherited, chains).marginals(features, np.arange(len(lines) + 1)) > 0.5
+    return fit(features, inherited | (good_alone & lines["shorter"].to_numpy()), chains)
 
 
 def score_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.7) -> DataFrame:
@@ -67,11 +71,13 @@ def score_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.7) ->
     return with_fields(docs, scored).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
+def _described(texts: pa.Array) -> pa.Array:
+    """Each line's `features`, and whether it is `shorter` than the mean line of its text."""
     lines = describe_lines(texts)
-    return list_array(
-        list_array(lines.features.ravel(), len(FEATURES) * np.arange(len(lines.sizes) + 1)), lines.offsets
-    )
+    owners = owners_of(lines.offsets)
+    features = pa.FixedSizeListArray.from_arrays(lines.features.ravel(), len(FEATURES))
+    shorter = lines.sizes * np.diff(lines.offsets)[owners] < np.bincount(owners, lines.sizes)[owners]
+    return list_array(struct_array(features=features, shorter=shorter), lines.offsets)
 
 
 def _score(model: ChainModel, texts: pa.Array) -> pa.Array:
