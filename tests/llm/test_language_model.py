@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, clashing, documents, prose
-from viewledger.llm import language_model, queries
+from viewledger.llm import count_exchange, language_model, queries
 from viewledger.llm.language_model import score_documents
 
 END = None
@@ -48,10 +48,11 @@ def by_formula(rows, is_training, order, strength):
     ]
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_the_sharded_automaton_gives_the_scores_of_the_formula(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 3), (3, 2), (4, 512)])
+def test_the_sharded_automaton_gives_the_scores_of_the_formula(spark, monkeypatch, order, fan_out):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 3000)
-    monkeypatch.setattr(language_model, "SHARD_NGRAMS", 5000)
+    monkeypatch.setattr(count_exchange, "SHARD_KEYS", 5000)
+    monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
     rows = [(n, prose(20 * n, n, vocabulary=25)) for n in range(30)] + ODD_ROWS
     docs = documents(spark, rows, **clashing("block", "training", "score"))
     scores = score_documents(docs, F.col("doc_id") % 4 != 1, order, strength=2.0)

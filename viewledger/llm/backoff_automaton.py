@@ -50,6 +50,7 @@ class Ngrams(NamedTuple):
     @classmethod
     def locate(cls, block: Block, n: int, counts: np.ndarray) -> "Ngrams":
         places, hashes = block.ngrams(n)
+        # Words repeat so much that hashing them first beats sorting them all.
         numbers = pd.factorize(hashes, sort=True)[0] if n == 1 else np.unique(hashes, return_inverse=True)[1]
         ends, ending_at = np.empty(len(counts), np.int32), np.full(len(block.tokens), -1, np.int32)
         ends[numbers], ending_at[places] = places, numbers

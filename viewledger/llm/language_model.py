@@ -1,29 +1,27 @@
 """Scoring documents with an n-gram language model that is learnt from the corpus itself.
 
 The model keeps every n-gram, so it is as large as the corpus and no machine ever holds it. Texts are tokenized once
-into blocks. Order by order, each block sends its distinct n-grams with its own counts to shards chosen by hash, and
-gets back their counts in the whole corpus. From these it builds the part of the backoff automaton that its texts can
-reach. A frequent word or phrase costs a shard one entry per block, so there are no hot keys.
+into blocks. Order by order, each block learns the corpus counts of its own n-grams (see `count_exchange`). From these
+it builds the part of the backoff automaton that its texts can reach, and walks them through it.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import even_slices, flat_bytes, hash_each, list_array, offsets_of, owners_of, pack, unpack
 from viewledger.llm.backoff_automaton import BOUNDARY, BackoffAutomaton, Block, Ngrams, Unigrams, left_out_likelihoods
+from viewledger.llm.count_exchange import exchange_counts, read_answers
 from viewledger.llm.frames import whole_text, written_steps
 from viewledger.llm.words import split_words
-from viewledger.sources.scratch import keep
+from viewledger.sources.scratch import Scratch, keep
 
 BLOCK_BYTES = 4 << 20
-SHARD_NGRAMS = 1_000_000
 # The smoothing strengths among which the best is chosen.
 STRENGTHS = tuple(4.0**power for power in range(10))
 
@@ -54,12 +52,10 @@ def score_documents(
         blocks, corpus = scratch.keep_measured(
             blocks.withColumn("block", F.monotonically_increasing_id()), {"tokens": "coalesce(sum(size), 0)"}
         )
-        shards = corpus["tokens"] // SHARD_NGRAMS + 1
-        totals = {"total": "coalesce(sum(total), 0)", "distinct": "coalesce(sum(first_seen), 0)"}
-        answers = [scratch.keep_measured(_corpus_counts(blocks, n, shards), totals) for n in range(1, order + 1)]
-        unigrams = Unigrams(pseudocount=pseudocount, **answers[0][1])
-        counts = reduce(DataFrame.union, (table.select("block", "n", "shard", "counts") for table, _ in answers))
-        counted_blocks = blocks.groupBy("block").cogroup(counts.groupBy("block"))
+        answers = [_corpus_counts(blocks, n, corpus["tokens"], scratch) for n in range(1, order + 1)]
+        total, distinct = answers[0].agg(F.sum("total"), F.sum("counted_keys")).first()
+        unigrams = Unigrams(total or 0, distinct or 0, pseudocount)
+        counted_blocks = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("asker"))
         strength = strength or _best_strength(counted_blocks, unigrams)
         return keep(
             counted_blocks.applyInArrow(
@@ -91,55 +87,22 @@ def _unpack_block(row: pa.RecordBatch | pa.Table) -> Block:
     return Block(**{name: unpack(row[name][0].as_py(), dtype) for name, dtype in types.items()})
 
 
-def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """Per block and shard, the corpus `counts` of the block's n-grams in the shard's range of hashes, by hash."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            block = _unpack_block(row)
-            places, hashes = block.ngrams(n)
-            distinct, counts = np.unique(hashes, return_counts=True)
-            np.subtract.at(counts, np.searchsorted(distinct, np.sort(hashes[~block.in_training()[places]])), 1)
-            asked, starts = np.unique((distinct >> 32) * np.uint64(shards) >> 32, return_index=True)
-            parts = [slice(*bounds) for bounds in pairwise([*starts, len(distinct)])]
-            if parts:
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(row["block"][0], len(parts)),
-                        "shard": asked.astype(np.int64),
-                        "gaps": [pack(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts],
-                        "counts": [pack(counts[part]) for part in parts],
-                    }
-                )
-
-    questions = blocks.drop("doc_ids").mapInArrow(ask, "block long, shard long, gaps binary, counts binary")
-    answer_columns = "block long, shard long, counts binary, total long, first_seen long"
-    return questions.groupBy("shard").applyInArrow(_answer, answer_columns).withColumn("n", F.lit(n))
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Add up one shard's counts. The first answer also carries the shard's totals."""
-    hashes = [np.cumsum(unpack(gaps, np.uint64)) for gaps in questions["gaps"].to_pylist()]
-    numbers, distinct = pd.factorize(np.concatenate(hashes))
-    counts = np.zeros(len(distinct), np.int64)
-    np.add.at(counts, numbers, np.concatenate([unpack(own) for own in questions["counts"].to_pylist()]))
-    offsets, is_first = offsets_of(np.array([len(part) for part in hashes])), np.arange(len(hashes)) == 0
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "counts": [pack(counts[numbers[start:end]]) for start, end in pairwise(offsets)],
-            "total": is_first * counts.sum(),
-            "first_seen": is_first * np.count_nonzero(counts),
-        }
-    )
+def _corpus_counts(blocks: DataFrame, n: int, tokens: int, scratch: Scratch) -> DataFrame:
+    def own_counts(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        block = _unpack_block(row)
+        places, hashes = block.ngrams(n)
+        distinct, counts = np.unique(hashes, return_counts=True)
+        np.subtract.at(counts, np.searchsorted(distinct, np.sort(hashes[~block.in_training()[places]])), 1)
+        return distinct, counts
+
+    with Scratch(blocks.sparkSession) as briefly:
+        return scratch.keep(exchange_counts(blocks, own_counts, tokens, briefly).withColumn("n", F.lit(n)))
 
 
 def _with_counts(row: pa.Table, answers: pa.Table) -> tuple[Block, list[Ngrams]]:
     """A block and its n-grams by order, up to the highest order that its texts are long enough for."""
-    block = _unpack_block(row)
-    by_order = answers.to_pandas().sort_values("shard").groupby("n")["counts"]
-    return block, [Ngrams.locate(block, n, np.concatenate([unpack(part) for part in parts])) for n, parts in by_order]
+    block, orders = _unpack_block(row), sorted(answers["n"].unique().to_pylist())
+    return block, [Ngrams.locate(block, n, read_answers(answers.filter(pc.equal(answers["n"], n)))) for n in orders]
 
 
 def _best_strength(counted_blocks: PandasCogroupedOps, unigrams: Unigrams) -> float:
