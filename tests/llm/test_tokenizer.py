@@ -69,9 +69,15 @@ def test_odd_rows_survive_the_round_trip(spark, model, library):
     assert_passed_through(result)
 
 
-def test_an_empty_table_and_a_null_list(spark, model):
+def test_an_empty_table_and_odd_ids(spark, model):
     assert tokenizer.encode(documents(spark, []), model).collect() == []
-    assert tokenizer.decode(spark.sql("SELECT CAST(NULL AS array<int>) AS ids"), model).first().decoded == ""
+    odd = spark.sql("FROM VALUES (NULL), (array(NULL, -1, 32000)) AS lists(ids)")
+    assert [row.decoded for row in tokenizer.decode(odd, model).collect()] == ["", " ⁇ " * 3]
+
+
+def test_texts_are_encoded_once_however_often_the_ids_are_used(spark, model):
+    used = tokenizer.decode(tokenizer.encode(documents(spark, ODD_ROWS), model).where("n_tokens > 2"), model)
+    assert used._jdf.queryExecution().executedPlan().toString().count("coalesce(text") == 1
 
 
 def test_a_model_with_other_rules_is_refused(tmp_path):

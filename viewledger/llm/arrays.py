@@ -60,7 +60,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of lists of numbers. Null is empty."""
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

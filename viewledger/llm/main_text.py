@@ -14,7 +14,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from viewledger.llm.frames import batch_function, whole_text
+from viewledger.llm.arrays import struct_array
+from viewledger.llm.frames import batch_function, whole_text, with_fields
 from viewledger.llm.html_blocks import HEADINGS, TagPath, TextBlock, read_blocks
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？؟،।]")
@@ -38,12 +39,12 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     Paths that tie are kept alike. Every row is read on its own, repeated or not. A column `text` is replaced, and an
     empty table gives no rows.
     """
-    return pages.withColumn("text", batch_function(partial(_extract_all, threshold), "string")(whole_text("html")))
+    return with_fields(pages, batch_function(partial(_extract_all, threshold), "text string")(whole_text("html")))
 
 
 def _extract_all(threshold: float, pages: pa.Array) -> pa.Array:
     sources = (page.decode(errors="replace") for page in pages.cast(pa.large_binary()).to_pylist())
-    return pa.array([main_text(html, threshold) for html in sources], pa.string())
+    return struct_array(text=pa.array([main_text(html, threshold) for html in sources], pa.string()))
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:

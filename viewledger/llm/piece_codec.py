@@ -161,14 +161,14 @@ class Decoder:
             return (model.unknown_text if kind == UNKNOWN else piece.replace(SPACE_MARK, " ")).encode()
 
         self._surfaces = pa.array(map(surface, model.pieces, model.kinds), pa.large_binary())
+        self._unknown_id = model.kinds.index(UNKNOWN)
         self._is_control = np.array(model.kinds) == CONTROL
         self._opens_word = np.array([piece.startswith(SPACE_MARK) for piece in model.pieces])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids, without the dummy space."""
         ids, offsets = flat_values(id_lists)
-        if not ((0 <= ids) & (ids < len(self._surfaces))).all():
-            raise ValueError(f"ids must lie between 0 and {len(self._surfaces) - 1}")
+        ids = np.where((0 <= ids) & (ids < len(self._surfaces)), ids, self._unknown_id).astype(np.int32)
         visible = np.flatnonzero(~self._is_control[ids])
         texts, firsts = np.unique(owners_of(offsets)[visible], return_index=True)
         has_dummy = np.zeros(len(id_lists), bool)

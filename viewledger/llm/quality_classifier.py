@@ -45,8 +45,7 @@ def fit_line_model(
     lines = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select(F.xxhash64("doc_id", "text").alias("row"), "quality", described.alias("lines"))
-        .select("row", "quality", F.posexplode("lines").alias("line", "described"))
+        .select(F.xxhash64("doc_id", "text").alias("row"), "quality", F.posexplode(described).alias("line", "described"))
         .orderBy(F.xxhash64("row", F.floor(F.col("line") / RUN_LINES)), "line")
         .limit(max_lines)
         .select("quality", "described.*")

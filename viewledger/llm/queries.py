@@ -3,18 +3,12 @@
 Where an operator's output is bulky, the query reports its SHA-256 digest, by which two runs can be compared.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.llm import tokenizer
-from viewledger.llm.arrays import flat_values
 from viewledger.llm.crf import ChainModel
 from viewledger.llm.decontamination import decontaminate
-from viewledger.llm.frames import batch_function
 from viewledger.llm.language_model import score_documents
 from viewledger.llm.line_templates import drop_template_lines
 from viewledger.llm.main_text import extract_main_text
@@ -89,18 +83,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    model = tokenizer.load_model()
-    return tokenizer.decode(tokenizer.encode(_texts(spark, data_dir), model), model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
-
-
-def _digest_ids(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_values(id_lists)
-    return pa.array([hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in pairwise(offsets)])
+    checked = tokenizer.round_trip(_texts(spark, data_dir), tokenizer.load_model())
+    return checked.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

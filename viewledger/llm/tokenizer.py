@@ -1,11 +1,15 @@
 """Encoding documents to SentencePiece ids and back, exactly as the sentencepiece library does. Nothing is shuffled."""
 
+import hashlib
 import os
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from viewledger.llm.frames import batch_function, whole_text
+from viewledger.llm.arrays import flat_values, struct_array
+from viewledger.llm.frames import batch_function, whole_text, with_fields
 from viewledger.llm.piece_codec import Decoder, Encoder
 from viewledger.llm.piece_model import PieceModel
 
@@ -19,18 +23,43 @@ def load_model(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add `ids`: the pieces of the whole text between the begin and end ids, without sampling.
+    """Add `ids`, the pieces of the whole text between the begin and end ids, and their number, `n_tokens`.
 
     A null or empty text has just those two. Of equally ranked merges the leftmost goes first. Every row is encoded on
-    its own, repeated or not. A column `ids` is replaced, and an empty table gives no rows.
+    its own, repeated or not. Columns of the added names are replaced, and an empty table gives no rows.
     """
-    return docs.withColumn("ids", batch_function(Encoder(model).encode, "array<int>")(whole_text()))
+    encoder = Encoder(model)
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return struct_array(ids=ids, n_tokens=ids.value_lengths())
+
+    return with_fields(docs, batch_function(encoded, "ids array<int>, n_tokens long")(whole_text()))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add `decoded`: the text of `ids`. Control ids give nothing, and each byte that forms no character gives U+FFFD.
 
-    A null or empty list gives an empty text; a null id or one outside the vocabulary is an error. A column `decoded` is
-    replaced, and an empty table gives no rows.
+    A null or empty list gives an empty text. An id that is null or outside the vocabulary is decoded as unknown. A
+    column `decoded` is replaced, and an empty table gives no rows.
+    """
+    decoder = Decoder(model)
+    decoded = batch_function(lambda ids: struct_array(decoded=decoder.decode(ids)), "decoded string")
+    return with_fields(rows, decoded("ids"))
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like `encode` and then `decode`, to check a corpus in one pass. Only a digest of the ids leaves the task.
+
+    Adds `n_tokens`, `ids_sha256` (of the ids as little-endian 32-bit integers) and `decoded`.
     """
-    return rows.withColumn("decoded", batch_function(Decoder(model).decode, "string")("ids"))
+    encoder, decoder = Encoder(model), Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        flat, offsets = flat_values(ids)
+        digests = [hashlib.sha256(flat[start:end].astype("<u4")).hexdigest() for start, end in pairwise(offsets)]
+        return struct_array(n_tokens=ids.value_lengths(), ids_sha256=pa.array(digests), decoded=decoder.decode(ids))
+
+    columns = "n_tokens long, ids_sha256 string, decoded string"
+    return with_fields(docs, batch_function(there_and_back, columns)(whole_text()))
