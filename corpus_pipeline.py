@@ -48,7 +48,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's `ids` and their number, `n_tokens`."""
-    return tokenizer.encode(docs, tokenizer.load_model()).withColumn("n_tokens", F.size("ids").cast("long"))
+    return tokenizer.encode(docs, tokenizer.load_model())
 
 
 STAGES = [
