@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.arrays import list_array, owners_of, struct_array
+from viewledger.llm.arrays import list_array, owners_of, ranges, scramble, struct_array
 from viewledger.llm.crf import ChainModel, fit
 from viewledger.llm.frames import batch_function, whole_text, with_fields
 from viewledger.llm.line_features import FEATURES, describe_lines
@@ -41,14 +41,13 @@ def fit_line_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    described = batch_function(_described, "array<struct<features: array<double>, shorter: boolean>>")(whole_text())
+    described = batch_function(_described, "array<struct<turn: long, features: array<double>, shorter: boolean>>")
     lines = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select(F.xxhash64("doc_id", "text").alias("row"), "quality", F.posexplode(described).alias("line", "described"))
-        .orderBy(F.xxhash64("row", F.floor(F.col("line") / RUN_LINES)), "line")
+        .select("quality", F.inline(described(whole_text(), F.xxhash64("doc_id", "text"))))
+        .orderBy("turn")
         .limit(max_lines)
-        .select("quality", "described.*")
         .toArrow()
     )
     features = lines["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
@@ -70,13 +69,15 @@ def score_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.7) ->
     return with_fields(docs, scored).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _described(texts: pa.Array) -> pa.Array:
-    """Each line's `features`, and whether it is `shorter` than the mean line of its text."""
+def _described(texts: pa.Array, row_hashes: pa.Array) -> pa.Array:
+    """Each line's `features`, whether it is `shorter` than its text's mean line, and its `turn` to be sampled."""
     lines = describe_lines(texts)
     owners = owners_of(lines.offsets)
     features = pa.FixedSizeListArray.from_arrays(lines.features.ravel(), len(FEATURES))
     shorter = lines.sizes * np.diff(lines.offsets)[owners] < np.bincount(owners, lines.sizes)[owners]
-    return list_array(struct_array(features=features, shorter=shorter), lines.offsets)
+    runs, within_run = np.divmod(ranges(0, np.diff(lines.offsets)), RUN_LINES)
+    turns = scramble((row_hashes.to_numpy()[owners] + runs).view(np.uint64)).view(np.int64) + within_run
+    return list_array(struct_array(turn=turns, features=features, shorter=shorter), lines.offsets)
 
 
 def _score(model: ChainModel, texts: pa.Array) -> pa.Array:
