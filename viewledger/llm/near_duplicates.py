@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import flat_values, list_array, offsets_of, struct_array
@@ -123,19 +123,18 @@ def _links(keyed: DataFrame, texts: DataFrame, similarity: Similarity, scratch:
         members = scratch.keep(members.join(nodes, "node"))
         if sets is None:
             sets = scratch.keep(_full_sets(keyed, texts.join(members, "member", "left_semi"), similarity))
-        # The small nodes with the same least member hold much the same documents, and are compared as one bundle.
-        bundle = f"xxhash64({depth}, least) AS bundle"
-        bundles.append(members.where(f"NOT {is_crowded}").selectExpr(bundle, "member", "member AS class"))
+        small = members.where(f"NOT {is_crowded}")
+        bundles.append(small.select(_bundle(depth, "least"), "member", F.col("member").alias("class")))
         if not found["crowded"]:
             break
-        crowds = members.join(scratch.keep(_pivots(members.where(is_crowded))), "node")
+        crowds = members.where(is_crowded)
+        crowds = scratch.keep(crowds.join(scratch.keep(_pivots(crowds)), "node"))
         links.append(inside := scratch.keep(_linked_to_pivot(crowds, sets, similarity)))
         outside, found = scratch.keep_measured(_weight_outside(crowds, inside), {"open": f"any({has_many_outside})"})
-        crowds = crowds.join(outside, "node").join(inside.withColumn("inside", F.lit(True)), ["member", "pivot"], "left")
-        bundles.append(_slices(crowds.where(f"NOT {has_many_outside}"), depth))
+        bundles.append(_slices(crowds.join(outside.where(f"NOT {has_many_outside}"), "node", "left_semi"), inside, depth))
         if not found["open"]:
             break
-        members = scratch.keep(_branch(crowds.where(has_many_outside), sets, similarity))
+        members = scratch.keep(_branch(crowds.join(outside.where(has_many_outside), "node", "left_semi"), sets, similarity))
     compared = _compare_bundles(reduce(DataFrame.union, bundles), sets, similarity)
     return reduce(DataFrame.union, links, compared)
 
@@ -180,12 +179,21 @@ def _weight_outside(crowds: DataFrame, inside: DataFrame) -> DataFrame:
     return crowds.join(inside, ["member", "pivot"], "left_anti").groupBy("node").agg(F.sum("weight").alias("outside"))
 
 
-def _slices(crowds: DataFrame, depth: int) -> DataFrame:
-    """Bundles of a slice of a node's insiders and all its outsiders. Similar nodes of one pivot share their bundles."""
+def _bundle(depth: int, *alike: str) -> Column:
+    """Nodes with the same least member or pivot hold much the same documents, so they are compared as one bundle.
+
+    A member can lie in `FAN_OUT` times as many nodes at each depth, and as many bundles keep those from growing.
+    """
+    return F.xxhash64(F.lit(depth), F.pmod("node", F.lit(FAN_OUT**depth)), *alike).alias("bundle")
+
+
+def _slices(crowds: DataFrame, inside: DataFrame, depth: int) -> DataFrame:
+    """Bundles of a slice of a node's insiders, which are one class already, and all its outsiders."""
     return (
-        crowds.withColumn("slices", F.expr(f"shiftleft(1L, CAST(ceil(log2(load / {LEAF_WEIGHT})) AS int))"))
+        crowds.join(inside.withColumn("inside", F.lit(True)), ["member", "pivot"], "left")
+        .withColumn("slices", F.expr(f"shiftleft(1L, CAST(ceil(log2(load / {LEAF_WEIGHT})) AS int))"))
         .withColumn("slice", F.expr("explode(IF(inside, array(pmod(xxhash64(member), slices)), sequence(0, slices - 1)))"))
-        .selectExpr(f"xxhash64({depth}, pivot, slices, slice) AS bundle", "member", "IF(inside, pivot, member) AS class")
+        .select(_bundle(depth, "pivot", "slices", "slice"), "member", F.expr("IF(inside, pivot, member) AS class"))
     )
 
 
