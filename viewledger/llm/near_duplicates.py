@@ -36,7 +36,8 @@ FAN_OUT, TOGETHER = 4, 0.4
 class Similarity:
     """Documents are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `min_percent`.
 
-    A pair right at the threshold is found with probability `recall` however deep the trees grow, closer pairs more often.
+    A pair right at the threshold is found with probability `recall` however deep the trees grow, closer pairs more
+    often.
     """
 
     shingle_words: int = 5
@@ -45,7 +46,9 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 100 * TOGETHER <= self.min_percent <= 100 or not 0 < self.recall < 1:
-            raise ValueError(f"needs shingles of a word or more, {100 * TOGETHER:.0f} to 100 percent and a recall below 1")
+            raise ValueError(
+                f"needs shingles of a word or more, {100 * TOGETHER:.0f} to 100 percent and a recall below 1"
+            )
 
     @property
     def tokens_per_branch(self) -> int:
@@ -107,7 +110,9 @@ def _plant_trees(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         sizes, filled = np.diff(offsets), np.unique(offsets)
         roots = [np.full(len(filled) - 1, tree, np.uint64) for tree in range(trees)]
         nodes = np.hstack([children(shingles, filled, root, FAN_OUT, tokens) for root in roots]).view(np.int64)
-        return struct_array(n_shingles=sizes, nodes=list_array(nodes.ravel(), offsets_of((sizes > 0) * trees * FAN_OUT)))
+        return struct_array(
+            n_shingles=sizes, nodes=list_array(nodes.ravel(), offsets_of((sizes > 0) * trees * FAN_OUT))
+        )
 
     return with_fields(keyed, batch_function(first_nodes, "n_shingles long, nodes array<long>")("text")).drop("text")
 
@@ -131,10 +136,12 @@ def _links(keyed: DataFrame, texts: DataFrame, similarity: Similarity, scratch:
         crowds = scratch.keep(crowds.join(scratch.keep(_pivots(crowds)), "node"))
         links.append(inside := scratch.keep(_linked_to_pivot(crowds, sets, similarity)))
         outside, found = scratch.keep_measured(_weight_outside(crowds, inside), {"open": f"any({has_many_outside})"})
-        bundles.append(_slices(crowds.join(outside.where(f"NOT {has_many_outside}"), "node", "left_semi"), inside, depth))
+        nearly_settled = crowds.join(outside.where(f"NOT {has_many_outside}"), "node", "left_semi")
+        bundles.append(_slices(nearly_settled, inside, depth))
         if not found["open"]:
             break
-        members = scratch.keep(_branch(crowds.join(outside.where(has_many_outside), "node", "left_semi"), sets, similarity))
+        still_open = crowds.join(outside.where(has_many_outside), "node", "left_semi")
+        members = scratch.keep(_branch(still_open, sets, similarity))
     compared = _compare_bundles(reduce(DataFrame.union, bundles), sets, similarity)
     return reduce(DataFrame.union, links, compared)
 
@@ -189,10 +196,11 @@ def _bundle(depth: int, *alike: str) -> Column:
 
 def _slices(crowds: DataFrame, inside: DataFrame, depth: int) -> DataFrame:
     """Bundles of a slice of a node's insiders, which are one class already, and all its outsiders."""
+    own_slices = F.expr("IF(inside, array(pmod(xxhash64(member), slices)), sequence(0, slices - 1))")
     return (
         crowds.join(inside.withColumn("inside", F.lit(True)), ["member", "pivot"], "left")
         .withColumn("slices", F.expr(f"shiftleft(1L, CAST(ceil(log2(load / {LEAF_WEIGHT})) AS int))"))
-        .withColumn("slice", F.expr("explode(IF(inside, array(pmod(xxhash64(member), slices)), sequence(0, slices - 1)))"))
+        .withColumn("slice", F.explode(own_slices))
         .select(_bundle(depth, "pivot", "slices", "slice"), "member", F.expr("IF(inside, pivot, member) AS class"))
     )
 
