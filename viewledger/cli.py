@@ -27,7 +27,7 @@ from viewledger.plans.daily import StepResult, failed_step, replay_date, run_dai
 from viewledger.plans.rebuild import rebuild_core
 from viewledger.quality.gates import ExpectedSize
 from viewledger.quality.settings import ExtraChecks, GateSettings
-from viewledger.schemas import CHANNEL_SCOPE, CORE_TABLES, QUALITY_RULES, Table
+from viewledger.schemas import CHANNEL_SCOPE, CORE_TABLES, NAMED_RULES, Table
 from viewledger.session import build_session
 from viewledger.sources.array_files import read_array_files
 from viewledger.sources.files import Files
@@ -193,7 +193,7 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run_settings(spark: SparkSession, options: Namespace, size: ExpectedSize | None = None) -> dict:
-    rules = _read_list(spark, options.rules, QUALITY_RULES) if options.rules else None
+    rules = _read_list(spark, options.rules, NAMED_RULES) if options.rules else None
     by_gate = json.loads(Files(spark, options.gates).read_text(options.gates)) if options.gates else {}
     gates = {gate: GateSettings.from_json(settings) for gate, settings in by_gate.items()}
     return {"raw": options.raw, "warehouse": options.warehouse, "checks": ExtraChecks(size, rules, **gates)}

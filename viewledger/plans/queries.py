@@ -25,7 +25,7 @@ from viewledger.plans.rebuild import rebuild_core
 from viewledger.quality.checks import Check
 from viewledger.quality.custom import VANISHED_SHARE
 from viewledger.quality.settings import ExtraChecks, GateSettings
-from viewledger.schemas import CORE_TABLES, DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS, QUALITY_RULES
+from viewledger.schemas import CORE_TABLES, DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS, NAMED_RULES
 from viewledger.session import small_frame
 from viewledger.sources.folder import Folder
 from viewledger.sources.raw_archive import RawArchive, current_files
@@ -98,23 +98,23 @@ def replay_raw_date(spark: SparkSession, data_dir: str, run_date: date = STAGED_
 
 def user_checks_gate_run(spark: SparkSession, data_dir: str, run_date: date = STAGED_DATE) -> DataFrame:
     """A drill: replay a date under a bound, a SQL check and a mart rule of the caller's, easing one after the other."""
-    source, rule_id = Folder(spark, data_dir), 1
+    source = Folder(spark, data_dir)
     places = {
         "raw": _archived(source.read(EXTRACTS, [run_date])),
         "warehouse": Store.sandbox(source, *CORE_TABLES).root,
     }
 
-    def attempt(min_volume_ratio: float, max_vanished_share: float, longest_silence: int) -> tuple:
-        rule = (rule_id, channel_latest_videos.name, "max", "days_since_last_video", "<=", longest_silence)
+    def attempt(min_volume_ratio: float, max_vanished_share: float, max_silence: int) -> tuple:
+        rule = (1, channel_latest_videos.name, "max", "days_since_last_video", "<=", max_silence, "longest_silence")
         checks = ExtraChecks(
-            rules=small_frame(spark, [rule], QUALITY_RULES.ddl),
+            rules=small_frame(spark, [rule], NAMED_RULES.ddl),
             staging=GateSettings(bounds={"volume_ratio": min_volume_ratio}),
             core=GateSettings(queries=[Check("vanished_share", VANISHED_SHARE, "<", max_vanished_share)]),
         )
         steps = replay_date(spark, run_date, checks=checks, **places)
         failure, stock = failed_step(steps), take_stock(Store(spark, places["warehouse"]), run_date)
         measured = {name: value for step in steps for name, value in step.measured.items()}
-        values = map(measured.get, ("volume_ratio", "vanished_share", str(rule_id)))
+        values = map(measured.get, ("volume_ratio", "vanished_share", "longest_silence"))
         return failure and failure.step, *values, stock.fact_rows, stock.active_videos, stock.mart_rows
 
     bounds = [(1.2, 0.005, 30), (0.9, 0.005, 30), (0.9, 0.05, 30), (0.9, 0.05, 10_000)]

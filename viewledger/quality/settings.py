@@ -15,7 +15,7 @@ from viewledger.quality.checks import Check, enforce
 from viewledger.quality.custom import run_query_checks
 from viewledger.quality.declared import scan_rules
 from viewledger.quality.gates import Bounds, ExpectedSize, core_gate, marts_gate, staging_gate, stored_fact_profile
-from viewledger.schemas import STAGING, WAREHOUSE_TABLES
+from viewledger.schemas import NAMED_RULES, STAGING, WAREHOUSE_TABLES
 from viewledger.sources.store import Store
 
 _CHECKED_TABLES = (*WAREHOUSE_TABLES, *(mart.table for mart in MARTS))
@@ -71,7 +71,8 @@ class ExtraChecks:
     def _enforce(self, layer: str, settings: GateSettings, report: DataFrame, warehouse: Store, run_date: date) -> dict:
         reports = [report]
         if self.rules is not None:
-            reports.append(scan_rules(self.rules.where(_layer_of_rule() == layer), warehouse, _CHECKED_TABLES))
+            rules = NAMED_RULES.conform(self.rules).withColumn("rule_id", F.expr("nvl(rule_name, string(rule_id))"))
+            reports.append(scan_rules(rules.where(_layer_of_rule() == layer), warehouse, _CHECKED_TABLES))
         if settings.queries:
             tables = {table.name: warehouse.read(table) for table in _CHECKED_TABLES}
             reports.append(run_query_checks(warehouse.spark, settings.queries, tables, {"run_date": run_date}))

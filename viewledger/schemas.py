@@ -170,3 +170,5 @@ QUALITY_RULES = Table(
     },
     required=("rule_id",),
 )
+# The rules that a run is given may have a name, which its verdicts then use in place of the id.
+NAMED_RULES = replace(QUALITY_RULES, columns={**QUALITY_RULES.columns, "rule_name": "string"})
