@@ -37,9 +37,12 @@ class Files:
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def stamp(self, path: str) -> str:
-        """A file's or folder's place, size and time of change, by which one can tell that it was written again."""
-        changed_at = self._system.getFileStatus(self._path(path)).getModificationTime()
-        return f"{self.absolute(path)} {self.size(path)} {changed_at}"
+        """The size of a file or folder and its first file's name and time, which tell that it was written again."""
+        files = self._system.listFiles(self._path(path), True)
+        if not files.hasNext():
+            return self.absolute(path)
+        first = files.next()
+        return f"{first.getPath().toString()} {first.getModificationTime()} {self.size(path)}"
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
