@@ -72,6 +72,15 @@ def test_odd_pages(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_the_ratios_alone_find_the_articles_when_no_name_gives_a_hint(sample_dir):
+    def nameless(page):
+        page = re.sub("<(nav|article|footer)>", lambda tag: f"<div class=x{len(tag[1])}>", page.replace('"ad"', "x"))
+        return re.sub("</(nav|article|footer)>", "</div>", page)
+
+    pages = [page["html"] for page in read_table(sample_dir, "pages")]
+    assert sum(main_text(nameless(page)) == main_text(page) for page in pages) >= 0.9 * len(pages)
+
+
 def test_the_query_gives_exactly_the_articles(spark, sample_dir):
     def expected(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
