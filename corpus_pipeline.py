@@ -4,8 +4,12 @@ A stage takes `(spark, docs, sf_dir)`: the documents that the stage before it ke
 and `benchmark.parquet`. All but the last return the columns of `docs`, extra ones included; where they shorten a text,
 they correct `n_chars`. Texts that are null or have no words go in the first stage, rows repeated in id and text in the
 third. Nulls in other columns pass through, and an empty table stays empty.
+
+As a job: `spark-submit corpus_pipeline.py FOLDER OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from viewledger.llm.line_templates import drop_template_lines
 from viewledger.llm.near_duplicates import drop_near_duplicates
 from viewledger.llm.quality_classifier import score_quality
 from viewledger.llm.queries import fit_quality_model, read_table
+from viewledger.session import build_session
 from viewledger.sources.scratch import Scratch
 
 
@@ -84,3 +89,11 @@ def _unboxed(rows: DataFrame, docs: DataFrame, shortened: Column | None = None)
             if name in columns:
                 columns[name] = F.when(shortened, value.cast(docs.schema[name].dataType)).otherwise(columns[name])
     return rows.select(*(value.alias(name) for name, value in columns.items()))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="location of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the kept documents and their ids")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
