@@ -72,7 +72,7 @@ def _repeated_runs(texts: DataFrame, width: int, choices: int, scratch: Scratch)
     with Scratch(texts.sparkSession) as briefly:
         places = briefly.keep(texts.select(*_TEXT, "copies", F.inline(cut("data"))))
         shared = places.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) AS times")).where("times > 1")
-        places = scratch.keep(places.join(shared, "anchor", "left_semi"))
+        places = scratch.keep(places.join(briefly.keep(shared), "anchor", "left_semi"))
     pieces, measured = scratch.keep_measured(_distinct_pieces(texts, places), {"bytes": "coalesce(sum(size), 0)"})
     loads = pieces.groupBy("anchor").agg((F.sum("size") - F.max("size")).alias("load"))
     crowded, found = scratch.keep_measured(loads.where(F.col("load") > ANCHOR_BYTES), {"anchors": "count(*)"})
