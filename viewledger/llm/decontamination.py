@@ -45,7 +45,7 @@ def decontaminate(
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. A window is `window`
     consecutive words of an item, or all of a shorter item. A word inside any occurrence of a window is hit. At most
-    `part_bytes` of items, or one item, are held by the driver and the tasks at a time.
+    `part_bytes` of items, or one item, are held in any one process at a time.
 
     Adds `n_words`, `n_hit`, `longest_match` (in words; 0 without hits), `item_ids` (distinct, as sorted strings),
     `spans` (the byte ranges of the runs of hit words), `clean_text` (without them) and `contaminated`: whether there

@@ -1,9 +1,9 @@
 """Removing every long byte string that occurs more than once in a corpus.
 
-No suffix array of a whole corpus fits a machine, so the windows are dealt out to many small ones in such a way that equal
-windows meet. A window's anchor is the least hash of the shorter strings inside it, and neighbouring windows with the same
-anchor travel together as a piece. A piece whose anchor occurs only once can't hold a repeat and stays behind; equal
-pieces travel once, with their number. The rest is indexed shard by shard (see `burrows_wheeler`).
+No suffix array of a whole corpus fits a machine, so the windows are dealt out to many small ones in such a way that
+equal windows meet. A window's anchor is the least hash of the shorter strings inside it, and neighbouring windows with
+the same anchor travel together as a piece. A piece whose anchor occurs only once can't hold a repeat and stays behind;
+equal pieces travel once, with their number. The rest is indexed shard by shard (see `burrows_wheeler`).
 
 An anchor with too many different pieces, such as the edge of a popular passage, is dealt out again by longer anchors.
 This ends at the latest when the anchor is the whole window, as all its pieces are then equal.
@@ -141,7 +141,9 @@ def _merged(runs: Column) -> Column:
     """Join the runs that touch. They are sorted and come from different windows, so their ends are sorted too."""
     opening = F.filter(runs, lambda run, i: F.coalesce(run.start > F.get(runs, i - 1).end, F.lit(True)))
     closing = F.filter(runs, lambda run, i: F.coalesce(run.end < F.get(runs, i + 1).start, F.lit(True)))
-    spans = F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
+    spans = F.zip_with(
+        opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end"))
+    )
     return F.coalesce(spans, F.array())
 
 
@@ -149,10 +151,11 @@ def _cut_out(text: Column, runs: Column) -> Column:
     def fields(data: Column, spans: Column) -> Column:
         starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
         kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
         return F.struct(
             F.length(data).cast("long").alias("n_bytes"),
             spans.alias("spans"),
-            F.aggregate(spans, F.lit(0).cast("long"), lambda sofar, span: sofar + span.end - span.start).alias("n_removed"),
+            removed.alias("n_removed"),
             F.array_join(kept, "").cast("binary").alias("kept_bytes"),
         )
 
