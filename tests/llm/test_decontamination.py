@@ -1,5 +1,6 @@
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +14,10 @@ from tests.llm.corpus import (
     documents,
     prose,
 )
-from viewledger.llm import queries, sql
+from viewledger.llm import decontamination, queries, sql
 from viewledger.llm.decontamination import decontaminate
 from viewledger.llm.suffix_automaton import SuffixAutomaton
+from viewledger.llm.window_filter import WindowFilter
 
 few_words = st.lists(st.integers(0, 2), max_size=12)
 
@@ -43,8 +45,34 @@ def test_the_automaton_finds_every_window_and_the_longest_matches(items, text, w
     assert [length for _, length in automaton.matches(text)] == longest
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 400], ids=["one automaton", "in parts"])
-def test_hits_equal_those_of_comparing_every_window(spark, part_bytes):
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(few_words, max_size=5), st.lists(few_words, max_size=5), st.integers(1, 6), st.sampled_from([3, 9999]))
+def test_the_filter_misses_no_window_and_judges_each_text_alone(items, texts, window, n_bytes):
+    def spelled(sequences):
+        return pa.array([" ".join(map(str, words)) for words in sequences], pa.string())
+
+    windows = WindowFilter(window, n_bytes)
+    windows.add(spelled(items))
+    suspect = windows.may_occur_in(spelled(texts)).to_pylist()
+    matching = [any(occurrences(enumerate(items), text, window)) for text in texts]
+    assert all(found for found, matches in zip(suspect, matching) if matches)
+    assert suspect == [windows.may_occur_in(spelled([text]))[0].as_py() for text in texts]
+    assert n_bytes == 3 or suspect == matching
+
+
+def test_a_benchmark_in_parts_writes_only_the_suspects(spark):
+    items = [(number, prose(30, f"item {number}")) for number in range(12)]
+    rows = [(number, prose(50, number)) for number in range(100, 300)] + [(1, " ".join(text for _, text in items))]
+    result = decontaminate(documents(spark, rows), benchmark(spark, items), part_bytes=1000)
+    assert [row.doc_id for row in spark.read.parquet(*result.inputFiles()).collect()] == [1]
+    assert sorted((row.n_hit, len(row.item_ids)) for row in result.collect()) == [(0, 0)] * 200 + [(360, 12)]
+
+
+@pytest.mark.parametrize(
+    "part_bytes, filter_bytes", [(1 << 20, 9999), (400, 9999), (400, 1)], ids=["one automaton", "parts", "full filter"]
+)
+def test_hits_equal_those_of_comparing_every_window(spark, monkeypatch, part_bytes, filter_bytes):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BYTES", filter_bytes)
     item = prose(30, "item")
     items = [
         (10, item),

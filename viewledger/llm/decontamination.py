@@ -1,7 +1,8 @@
 """Finding and removing the passages that training documents share with test items.
 
 Documents are never shuffled: the items go to them, as a suffix automaton of bounded size. A benchmark that is too large
-for one automaton is split into parts, and the documents pass through each part in turn.
+for one automaton is split into parts. All documents are streamed through the last part, and through the others only
+those that a filter of their windows can't clear. So the corpus is read at most twice, and only suspects are written.
 """
 
 from collections.abc import Iterator
@@ -27,9 +28,13 @@ from viewledger.llm.arrays import (
 )
 from viewledger.llm.frames import batch_function, unused_name, whole_text, with_fields
 from viewledger.llm.suffix_automaton import SuffixAutomaton
+from viewledger.llm.window_filter import WindowFilter
 from viewledger.llm.words import LETTERS_AND_DIGITS, Words, split_words
 from viewledger.sources.scratch import Scratch
 
+# The most that is sent to the executors as a filter. A larger benchmark makes more suspects, not other results.
+MAX_FILTER_BYTES = 1 << 26
+
 # What a document has gathered from the parts so far: the numbers of its hit words, its longest match, and its items.
 _FINDINGS = "struct<hits: array<long>, longest_match: long, item_ids: array<string>>"
 _REPORT = (
@@ -55,19 +60,32 @@ def decontaminate(
     matches but isn't listed. Repeated items count once, and repeated documents get the same result each. Columns of the
     added names are replaced. An empty benchmark hits nothing, and an empty table gives no rows.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
+    if window < 1 or part_bytes < 1:
+        raise ValueError("window and part_bytes must be positive")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")).distinct()
-    name, passes = unused_name(docs, "_findings"), Scratch(docs.sparkSession)
+    name = unused_name(docs, "_findings")
     docs = docs.withColumn(name, F.lit(None).cast(_FINDINGS))
     *earlier, last = _parts(items, part_bytes)
-    for part in earlier:
-        gather = batch_function(partial(_gather, _Matcher(part.toArrow(), window)), _FINDINGS)
-        docs = passes.replace(docs.withColumn(name, gather(whole_text(), name)))
+    if earlier:
+        docs = _with_findings(docs, name, earlier, window, min(len(earlier) * part_bytes, MAX_FILTER_BYTES))
     report = batch_function(partial(_report, _Matcher(last.toArrow(), window)), _REPORT)
     return with_fields(docs, report(whole_text(), name)).drop(name).withColumn("contaminated", _exceeds(max_percent))
 
 
+def _with_findings(docs: DataFrame, name: str, parts: list[DataFrame], window: int, filter_bytes: int) -> DataFrame:
+    """Gather in the column `name` what the automata of `parts` find. It stays null where they can find nothing."""
+    windows = WindowFilter(window, filter_bytes)
+    for part in parts:
+        windows.add(part.toArrow()["text"].combine_chunks())
+    is_suspect = batch_function(windows.may_occur_in, "boolean")(whole_text())
+    passes = Scratch(docs.sparkSession)
+    suspects = passes.keep(docs.where(is_suspect))
+    for part in parts:
+        gather = batch_function(partial(_gather, _Matcher(part.toArrow(), window)), _FINDINGS)
+        suspects = passes.replace(suspects.withColumn(name, gather(whole_text(), name)))
+    return docs.where(~is_suspect).union(suspects)
+
+
 def _exceeds(max_percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_percent * F.col("n_words"))
 
