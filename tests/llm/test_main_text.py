@@ -30,6 +30,15 @@ LAYOUTS = {
         {BODY}</p>
         <p hidden>{CHATTER}</p><div style="display: none">{CHATTER}</div><!-- <p>{CHATTER}</p> --><div>Imprint</div>""",
     "one form around all": f"<form><div>{MENU}</div><div><h1>Title</h1>{BODY}</div><input name=q></form>",
+    "a form around all but a line": f"<div>Skip this</div><form><div><h1>Title</h1>{BODY}</div></form>",
+    "a wrapper named after a part": f"""<div>Welcome</div><div class=content-sidebar-wrap><div><h1>Title</h1>{BODY}
+        </div><div class=sidebar><p>{CHATTER}</div><div id=comments><p>{CHATTER * 5}</div></div>""",
+    "an article named after its state": f"""<div class=masthead><h1>Site</h1><p>Our motto.</div>
+        <article class="post comments-open"><h1>Title</h1>{BODY}<div class=comment>{CHATTER}</div></article>""",
+    "inline furniture": f"""<article><h1>Title</h1><span class=ad><b>Buy</b> now, pay later.</span>{BODY}
+        <p><a class=share href=/s>Pass it on.</a> <span class=copyright>Ours, 2026.</span></article>""",
+    "comments marked by type": f"""<article><h1>Title</h1>{BODY}</p><div itemprop=comment><p>{CHATTER}</div>
+        <div role=comment>{CHATTER}</div></article>""",
 }
 
 
@@ -38,6 +47,19 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == ARTICLE
 
 
+def test_a_name_takes_no_words_out_of_a_sentence():
+    assert main_text("<p>See <a class=related href=x>this</a> first.") == "See this first."
+
+
+@pytest.mark.parametrize("article", ["<h1>Short.</h1>", "<article>Short.</article>"])
+def test_a_wordy_box_with_a_headline_does_not_replace_a_short_article(article):
+    assert main_text(f"<div class=sidebar><h1>More</h1><p>{CHATTER}</div>{article}") == "Short."
+
+
+def test_a_masthead_alone_is_no_article():
+    assert main_text("<div class=masthead><h1>Site</h1><p>Our motto.</div>") == ""
+
+
 def test_inline_markup_references_and_white_space():
     page = "<p> Fish&nbsp;&amp;\n <b>ch</b>ips, <a href=x>&#8364;5</a>.<br>Or &lt;less&gt;.<br> <br>"
     page += "Next <i>one.<p>Last</i> one."

@@ -20,7 +20,9 @@ SILENT_TAGS = frozenset(
 )
 # What surrounds an article: its elements, its ARIA roles, and the words that its classes and ids are made of.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner comment complementary contentinfo dialog menu navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs byline comment comments consent cookie cookies "
     "copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
@@ -45,7 +47,11 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(eq=False)
 class TagPath:
-    """A way from the root through block elements. Siblings of the same tag and class share one."""
+    """A way from the root through block elements. Siblings of the same tag and class share one.
+
+    It `is_furniture` if a tag or role on the way says so. Names are less sure, as a wrapper may be named after a part
+    that it holds, so the path only notes its `named_box`: the innermost element that is named like furniture.
+    """
 
     tag: str
     parent: "TagPath | None" = None
@@ -53,28 +59,31 @@ class TagPath:
     in_article: bool = False
     in_header: bool = False
     in_form: bool = False
+    named_box: "TagPath | None" = None
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> "TagPath":
         role, classes = attributes.get("role"), attributes.get("class") or ""
         is_main = tag == "main" or role == "main"
-        is_named = tag not in ("html", "body") and _names_furniture(f"{classes} {attributes.get('id') or ''}")
+        is_named = tag not in ("html", "body") and _names_furniture(attributes)
         is_page_header = tag == "header" and not self.in_article
-        is_own = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_named or is_page_header
+        is_own = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_page_header
         traits = (
             not is_main and (self.is_furniture or is_own),
             self.in_article or is_main or tag == "article",
             not is_main and (self.in_header or tag == "header"),
             not is_main and (self.in_form or tag == "form"),
         )
-        key = (tag, classes, traits)
+        key = (tag, classes, traits, is_main, is_named)
         if key not in self.children:
-            self.children[key] = TagPath(tag, self, *traits)
+            self.children[key] = path = TagPath(tag, self, *traits)
+            if not is_main:
+                path.named_box = path if is_named else self.named_box
         return self.children[key]
 
 
-def _names_furniture(names: str) -> bool:
-    for name in names.split():
+def _names_furniture(attributes: dict[str, str | None]) -> bool:
+    for name in " ".join(filter(None, map(attributes.get, ("class", "id", "itemprop")))).split():
         words = {word.lower() for word in _NAME_WORDS.findall(name)}
         if words & FURNITURE_WORDS and not words & DESCRIBING_WORDS:
             return True
@@ -92,6 +101,7 @@ class _Open(NamedTuple):
     path: TagPath
     is_silent: bool
     is_link: bool
+    is_inline_furniture: bool
 
 
 def read_blocks(html: str) -> tuple[TagPath, list[TextBlock]]:
@@ -108,10 +118,10 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.root, self.blocks = TagPath(""), []
-        self._open = [_Open("", self.root, False, False)]
+        self._open = [_Open("", self.root, False, False, False)]
         self._depths: dict[str, list[int]] = {}
         self._texts: list[str] = []
-        self._link_chars, self._after_break = 0, False
+        self._link_chars, self._after_break, self._has_own_text = 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -131,6 +141,7 @@ class _BlockReader(HTMLParser):
                     around.path.child(tag, attributes) if tag in BLOCK_TAGS else around.path,
                     around.is_silent or tag in SILENT_TAGS or bool(is_hidden and tag not in ("html", "body")),
                     around.is_link or (tag == "a" and "href" in attributes),
+                    tag not in BLOCK_TAGS and (around.is_inline_furniture or _names_furniture(attributes)),
                 )
             )
 
@@ -144,12 +155,14 @@ class _BlockReader(HTMLParser):
         if not self._open[-1].is_silent:
             self._texts.append(data)
             self._after_break &= data.isspace()
+            self._has_own_text |= not (self._open[-1].is_inline_furniture or data.isspace())
             self._link_chars += len(data.strip()) if self._open[-1].is_link else 0
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._texts).split()):
+        """Inline furniture is left out where it makes up a whole block, and kept as part of a sentence."""
+        if self._has_own_text and (text := " ".join("".join(self._texts).split())):
             self.blocks.append(TextBlock(self._open[-1].path, text, min(self._link_chars, len(text))))
-        self._texts, self._link_chars, self._after_break = [], 0, False
+        self._texts, self._link_chars, self._after_break, self._has_own_text = [], 0, False, False
 
     def _line_break(self) -> None:
         """One break is white space, and two in a row part paragraphs."""

@@ -27,6 +27,8 @@ SPREAD = 0.1
 MAX_LINK_SHARE = 0.8
 # The share of the best ratio that a path needs after smoothing.
 THRESHOLD = 0.3
+# A box that is named like furniture is taken for the article's wrapper only if it has this much text outside links.
+WRAPPER_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -63,11 +65,39 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 
 def _without_furniture(blocks: list[TextBlock]) -> list[TextBlock]:
-    """Of an article's header only the headline stays, and a form only if it wraps the whole page, headline and all."""
+    """Of an article's header only the headline stays, and a form or a named box only if it wraps the article."""
     blocks = [block for block in blocks if not block.path.is_furniture]
     blocks = [block for block in blocks if block.path.tag in HEADINGS or not block.path.in_header]
-    outside_forms = [block for block in blocks if not block.path.in_form]
-    return blocks if not outside_forms and any(block.path.tag == "h1" for block in blocks) else outside_forms
+    blocks = _without_named_boxes(blocks)
+    inside = [block for block in blocks if block.path.in_form]
+    outside = [block for block in blocks if not block.path.in_form]
+    return blocks if _wraps_article(inside, outside) else outside
+
+
+def _without_named_boxes(blocks: list[TextBlock]) -> list[TextBlock]:
+    """Drop the boxes that are named like furniture, but for the largest that wraps the article in spite of its name."""
+    by_box = defaultdict(list)
+    for block in blocks:
+        by_box[block.path.named_box].append(block)
+    outside = by_box.pop(None, [])
+    largest = max(filter(_has_headline, by_box.values()), key=_unlinked_chars, default=[])
+    if _unlinked_chars(largest) < WRAPPER_CHARS or not _wraps_article(largest, outside):
+        return outside
+    return [block for block in blocks if block.path.named_box in (None, largest[0].path.named_box)]
+
+
+def _wraps_article(inside: list[TextBlock], outside: list[TextBlock]) -> bool:
+    """Whether the headline and most of the text lie inside, and nothing outside is marked as the article."""
+    is_elsewhere = _has_headline(outside) or any(block.path.in_article for block in outside)
+    return _has_headline(inside) and not is_elsewhere and _unlinked_chars(inside) >= _unlinked_chars(outside)
+
+
+def _has_headline(blocks: list[TextBlock]) -> bool:
+    return any(block.path.tag == "h1" for block in blocks)
+
+
+def _unlinked_chars(blocks: list[TextBlock]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks)
 
 
 def _is_mostly_links(blocks: list[TextBlock]) -> bool:
@@ -76,7 +106,7 @@ def _is_mostly_links(blocks: list[TextBlock]) -> bool:
 
 def _fused_ratio(blocks: list[TextBlock]) -> float:
     """The geometric mean of a path's text and punctuation per block, weighted by its number of blocks."""
-    text_ratio = sum(len(block.text) - block.link_chars for block in blocks) / len(blocks)
+    text_ratio = _unlinked_chars(blocks) / len(blocks)
     punctuation_ratio = (1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)) / len(blocks)
     return len(blocks) * math.sqrt(text_ratio * punctuation_ratio)
 
