@@ -110,3 +110,9 @@ def test_empty_tables(spark):
 
 def test_the_query_matches_its_statement(spark, sample_dir):
     assert_matches_sql(queries.url_verdicts(spark, sample_dir), sql.URL_RULES_THAT_FIT, sample_dir)
+
+
+def test_a_very_deep_reference_is_resolved(spark):
+    reference = F.concat(F.repeat(F.lit("a/"), 100_000), F.lit("./b/../../c"))
+    resolved = spark.range(1).select(resolve(F.lit("http://example.org/"), reference)).first()[0]
+    assert resolved == f"http://example.org/{'a/' * 99_999}c"

@@ -53,13 +53,14 @@ def resolve(base: Column, reference: Column) -> Column:
 
 
 def _without_dot_segments(url: Column) -> Column:
-    def step(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+    """The path is cut only at `..`, so a deep one costs a step for each of those, not one for each segment."""
+
+    def up_and_on(kept: Column, onward: Column) -> Column:
+        return F.concat(F.regexp_extract(kept, "(?s)^(.*)/", 1), onward)
 
     origin, path, rest = (F.regexp_extract(url, "(?s)^([^:]*://[^/?#]*)([^?#]*)(.*)", part) for part in (1, 2, 3))
-    segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
-    plain = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    moves = F.regexp_replace(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), r"/\.(?=/)", "")
+    plain = F.aggregate(F.split(moves, r"/\.\.(?=/)"), F.lit(""), up_and_on)
     return F.when(path.contains("/."), F.concat(origin, plain, rest)).otherwise(url)
 
 
