@@ -60,6 +60,12 @@ def test_a_masthead_alone_is_no_article():
     assert main_text("<div class=masthead><h1>Site</h1><p>Our motto.</div>") == ""
 
 
+@pytest.mark.parametrize("unfinished", ["<a href='/x", "<a ", "<!--", "</p", "<?"])
+@pytest.mark.parametrize("times", [1, 100_000])
+def test_markup_that_is_cut_off_is_no_text(unfinished, times):
+    assert main_text("<p>Fish <!-->& chips, 1 < 2. " + unfinished * times) == "Fish & chips, 1 < 2."
+
+
 def test_inline_markup_references_and_white_space():
     page = "<p> Fish&nbsp;&amp;\n <b>ch</b>ips, <a href=x>&#8364;5</a>.<br>Or &lt;less&gt;.<br> <br>"
     page += "Next <i>one.<p>Last</i> one."

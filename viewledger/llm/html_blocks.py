@@ -42,6 +42,8 @@ IMPLIED_ENDS = {
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+_EMPTY_COMMENT = re.compile("<!---?>")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -108,8 +110,11 @@ def read_blocks(html: str) -> tuple[TagPath, list[TextBlock]]:
     """The root of the tag paths, and the visible blocks in order, with references decoded and spaces squeezed."""
     reader = _BlockReader()
     # Marked sections other than in SVG and MathML are bogus comments to a browser, but errors to some parser versions.
-    reader.feed(_OVERLONG_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<! [")))
-    reader.close()
+    html = _EMPTY_COMMENT.sub("<!---->", html.replace("<![", "<! ["))
+    reader.feed(_OVERLONG_REFERENCE.sub("&#xFFFD;", html))
+    # A tag or comment that never ends takes the rest of the page. Closing would read it as text, in quadratic time.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.root, reader.blocks
 
