@@ -67,6 +67,15 @@ def test_the_first_text_and_its_copies_can_keep_the_lines(spark):
     assert sorted(row.doc_id for row in cleaned.where("n_dropped_lines = 0").collect()) == [1, 9]
 
 
+def test_near_copies_of_the_first_text_stay_whole_but_for_the_lines_of_others(spark, as_if_huge):
+    article, notice = prose(400, "article"), "A notice under many texts."
+    own = {n: f"{article}\n{prose(8, n)}" for n in range(1, 7)} | {7: prose(400, 7)}
+    rows = [(0, notice), *((n, f"{text}\n{notice}") for n, text in own.items()), (8, f"{article}\n{prose(900, 8)}")]
+    cleaned = drop_template_lines(documents(spark, rows + ODD_ROWS), keep_first=True)
+    expected = [(0, notice), *own.items(), (8, prose(900, 8)), *((n, text or "") for n, text in ODD_ROWS)]
+    assert_same(cleaned.select("doc_id", "clean_text").collect(), expected)
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(0, 50, 2)])
 def test_random_lines_and_odd_rows_are_parsed_like_by_hand(spark, as_if_huge, tree):
     pick = random.Random(0)

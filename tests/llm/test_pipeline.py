@@ -30,6 +30,7 @@ def planted(spark, tmp_path_factory):
         (120, f"{prose(80, 120)}\n{ITEM}"),
         (121, f"{prose(800, 121)}\n{ITEM}"),
         (122, prose(400, "popular")),
+        (123, prose(80, "popular")),
     ]
     labels = [(n, int(n < 30)) for n in range(50)]
     return write_inputs(
@@ -46,8 +47,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, planted,
         removed[name] = {row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()}
     assert removed == {
         "quality_classifier": {*range(30, 50), 9001, 9002, 9003},
-        "line_dedup": {122},
-        "near_dedup": {101, 102, 9006},
+        "line_dedup": {123},
+        "near_dedup": {101, 102, *range(111, 118), 122, 9006},
         "decontamination": {120},
     }
     result = docs.collect()

@@ -20,6 +20,8 @@ from viewledger.sources.scratch import Scratch, keep
 FIELD = "<*>"
 # Tokens that are variable wherever they stand: those with a digit, mail addresses and links.
 VARIABLE_TOKEN = r"[0-9@]|://"
+# A text's sketch is so many of the least hashes of its word triples. Texts are much the same if they share this part.
+SKETCH_SIZE, SAME_PERCENT = 32, 70
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     """Add `clean_text`, the text without the lines of recurring templates, with `n_lines` and `n_dropped_lines`.
 
     Lines end at line feeds, and tokens lie between ASCII white space. With `keep_first`, a template's lines stay in the
-    text that has the least id, so that an article with many near copies isn't lost along with them.
+    text that has the least id, so that an article with many near copies isn't lost along with them. They also stay in
+    the texts that are much the same as that one, so that document deduplication still knows those for its copies.
 
     A null text is empty and has no lines. Lines without tokens stay. Equal texts get the same result whatever their
     ids, and repeats within one text count once. With `keep_first`, texts that tie for the least id all keep the lines,
@@ -59,11 +62,38 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
         lines = _parsed_lines(docs, tree, scratch)
         dropped = lines.join(scratch.keep(_recurring(lines, tree)), "template")
         if keep_first:
-            dropped = dropped.where("coalesce(doc_id != first_id, true)")
+            dropped = _outside_first_texts(scratch.keep(dropped), docs, scratch)
         dropped = keep(dropped.groupBy("text_key").agg(F.collect_list("line_no")))
     return with_lookup(docs, text_key(), dropped, lambda numbers: _without(F.coalesce(numbers, F.array())))
 
 
+def _outside_first_texts(lines: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines that stand neither in their template's first text nor in a text that is much the same."""
+    firsts = lines.where("doc_id = first_id").groupBy("template").agg(F.min("text_key").alias("first_key"))
+    later = scratch.keep(
+        lines.where("coalesce(doc_id != first_id, true)")
+        .join(scratch.keep(firsts), "template", "left")
+        .select("text_key", "line_no", "first_key")
+    )
+    sketched = scratch.keep(docs.select(text_key().alias("text_key"), _sketch().alias("sketch")))
+    sketches = scratch.keep(sketched.join(lines, "text_key", "left_semi").dropDuplicates(["text_key"]))
+    copies = (
+        scratch.keep(later.select("text_key", "first_key").distinct())
+        .join(sketches, "text_key")
+        .join(sketches.toDF("first_key", "other"), "first_key")
+        .where(f"100 * size(array_intersect(sketch, other)) >= {SAME_PERCENT} * greatest(size(sketch), size(other))")
+    )
+    return later.join(scratch.keep(copies.select("text_key", "first_key")), ["text_key", "first_key"], "left_anti")
+
+
+def _sketch() -> Column:
+    def least_triples(words: Column) -> Column:
+        triples = F.transform(words, lambda word, i: F.hash(word, F.get(words, i + 1), F.get(words, i + 2)))
+        return F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH_SIZE)
+
+    return let(F.split(F.lower(whole_text()), r"\s+"), least_triples)
+
+
 def _without(numbers: Column) -> Column:
     def fields(lines: Column) -> Column:
         staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda n: lines[n])
