@@ -32,8 +32,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines of recurring templates, and the documents that had nothing else.
 
-    The first text with a template keeps it: else an article with many near copies would be gone before the next stage
-    could keep one of them.
+    The first text with a template keeps it, and so do that text's near copies. Else an article with many near copies
+    would be gone, or cut into fragments that no longer look alike, before the next stage could keep one of them.
     """
     cleaned = drop_template_lines(_boxed(docs), keep_first=True)
     shortened = F.col("n_dropped_lines") > 0
