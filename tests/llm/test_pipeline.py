@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, assert_passed_through, clashing, documents, prose
+from tests.llm.corpus import ODD_ROWS, assert_passed_through, clashing, documents, prose, words
 from viewledger.llm import tokenizer
 from viewledger.session import small_frame
 
@@ -59,6 +59,34 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, planted,
     assert_passed_through(result, "score", "clean_text", "others")
 
 
+def test_recurring_lines_are_spared_only_in_copies_that_the_next_stage_removes(spark, as_if_huge):
+    def line(count, seed):
+        return " ".join(words(count, seed))
+
+    def copies(start, shared, own_words):
+        return {n: f"{shared}\n{line(own_words, n)}" for n in range(start, start + 6)}
+
+    notice = line(200, "notice")
+    # These share 84 of 120 shingles, which is 0.7.
+    edited = copies(10, line(88, "edited"), 18)
+    # The last of each group has 80 of the first one's shingles, of 100 and of 101.
+    truncated = copies(20, f"{line(82, 'cut')}\nThe end", 20) | {26: f"{line(82, 'cut')}\nTHE END"}
+    too_short = copies(30, f"{line(82, 'short')}\nSo long", 21) | {36: f"{line(82, 'short')}\nSO LONG"}
+    alike_by_notice = copies(40, f"{notice}\n{line(40, 'brief')}", 15)
+    unlike_by_notice = copies(50, line(100, "plain"), 2)
+    unlike_by_notice |= {n: f"{unlike_by_notice[n]}\n{notice}" for n in (50, 51)}
+    texts = {0: notice} | edited | truncated | too_short | alike_by_notice | unlike_by_notice
+
+    cleaned = corpus_pipeline.drop_recurring_lines(spark, documents(spark, list(texts.items())), "")
+    assert dict(corpus_pipeline.keep_one_of_each(spark, cleaned, "").collect()) == {
+        **{n: texts[n] for n in (0, 10, 20, 30)},
+        **{n: texts[n].rpartition("\n")[2] for first in (10, 20, 30, 40) for n in range(first + 1, first + 6)},
+        36: "SO LONG",
+        40: texts[40].removeprefix(f"{notice}\n"),
+        50: texts[50].removesuffix(f"\n{notice}"),
+    }
+
+
 def test_a_run_ends_with_ids_that_decode_to_the_kept_texts(spark, small_dir):
     result = tokenizer.decode(corpus_pipeline.run(spark, small_dir), tokenizer.load_model()).collect()
     assert len({row.text for row in result}) == len(result) > 100

@@ -10,18 +10,20 @@ Only built-in expressions are used. Every count is pre-aggregated, and equal lin
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.frames import let, text_key, whole_text, with_lookup, written_steps
+from viewledger.llm.near_duplicates import Similarity
 from viewledger.sources.scratch import Scratch, keep
 
 FIELD = "<*>"
 # Tokens that are variable wherever they stand: those with a digit, mail addresses and links.
 VARIABLE_TOKEN = r"[0-9@]|://"
-# A text's sketch is so many of the least hashes of its word triples. Texts are much the same if they share this part.
-SKETCH_SIZE, SAME_PERCENT = 32, 70
+# A text, and the first text of a template that it has a line of.
+_PAIR = ["text_key", "first_key"]
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,18 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         return keep(_recurring(_parsed_lines(docs, tree, scratch), tree))
 
 
-def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
+def drop_template_lines(
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = False,
+    similarity: Similarity = Similarity(),
+) -> DataFrame:
     """Add `clean_text`, the text without the lines of recurring templates, with `n_lines` and `n_dropped_lines`.
 
     Lines end at line feeds, and tokens lie between ASCII white space. With `keep_first`, a template's lines stay in the
     text that has the least id, so that an article with many near copies isn't lost along with them. They also stay in
-    the texts that are much the same as that one, so that document deduplication still knows those for its copies.
+    that text's near copies, but only if the two clean texts have the `similarity` on their full sets of shingles, so
+    that document deduplication with the same setting removes the copy.
 
     A null text is empty and has no lines. Lines without tokens stay. Equal texts get the same result whatever their
     ids, and repeats within one text count once. With `keep_first`, texts that tie for the least id all keep the lines,
@@ -62,36 +70,120 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
         lines = _parsed_lines(docs, tree, scratch)
         dropped = lines.join(scratch.keep(_recurring(lines, tree)), "template")
         if keep_first:
-            dropped = _outside_first_texts(scratch.keep(dropped), docs, scratch)
+            dropped = _outside_first_texts(scratch.keep(dropped), docs, similarity, scratch)
         dropped = keep(dropped.groupBy("text_key").agg(F.collect_list("line_no")))
     return with_lookup(docs, text_key(), dropped, lambda numbers: _without(F.coalesce(numbers, F.array())))
 
 
-def _outside_first_texts(lines: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines that stand neither in their template's first text nor in a text that is much the same."""
+def _outside_first_texts(lines: DataFrame, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The lines that stand neither in their template's first text nor in a near copy of it."""
     firsts = lines.where("doc_id = first_id").groupBy("template").agg(F.min("text_key").alias("first_key"))
     later = scratch.keep(
         lines.where("coalesce(doc_id != first_id, true)")
         .join(scratch.keep(firsts), "template", "left")
         .select("text_key", "line_no", "first_key")
     )
-    sketched = scratch.keep(docs.select(text_key().alias("text_key"), _sketch().alias("sketch")))
-    sketches = scratch.keep(sketched.join(lines, "text_key", "left_semi").dropDuplicates(["text_key"]))
-    copies = (
-        scratch.keep(later.select("text_key", "first_key").distinct())
-        .join(sketches, "text_key")
-        .join(sketches.toDF("first_key", "other"), "first_key")
-        .where(f"100 * size(array_intersect(sketch, other)) >= {SAME_PERCENT} * greatest(size(sketch), size(other))")
+    pairs = scratch.keep(later.select(_PAIR).dropna().distinct())
+    by_text = scratch.keep(later.groupBy("text_key").agg(F.expr("collect_list(struct(line_no, first_key)) AS later")))
+    texts = scratch.keep(
+        docs.select(text_key().alias("text_key"), whole_text().alias("text"))
+        .dropDuplicates(["text_key"])
+        .join(scratch.keep(_members(pairs)), "text_key", "left_semi")
+        .join(by_text, "text_key", "left")
     )
-    return later.join(scratch.keep(copies.select("text_key", "first_key")), ["text_key", "first_key"], "left_anti")
+    copies = _likely_copies(_of_fitting_size(pairs, texts, similarity, scratch), texts, similarity, scratch)
+    return later.join(_confirmed_copies(copies, texts, similarity, scratch), _PAIR, "left_anti")
 
 
-def _sketch() -> Column:
-    def least_triples(words: Column) -> Column:
-        triples = F.transform(words, lambda word, i: F.hash(word, F.get(words, i + 1), F.get(words, i + 2)))
-        return F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH_SIZE)
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array(*_PAIR)).alias("text_key")).distinct()
 
-    return let(F.split(F.lower(whole_text()), r"\s+"), least_triples)
+
+def _of_fitting_size(pairs: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The pairs but those whose numbers of shingles are too far apart for the similarity, whichever lines go."""
+    width, percent = similarity.shingle_words, similarity.min_percent
+    # A line that is put back parts fewer than `width` shingles, and no text has more shingles than words.
+    least = F.size(_shingles(_sparing(F.array()), width)) - width * F.coalesce(F.array_size("later"), F.lit(0))
+    sizes = scratch.keep(texts.select("text_key", least.alias("least"), F.size(_tokens("text")).alias("most")))
+    return scratch.keep(
+        pairs.join(sizes, "text_key")
+        .join(sizes.toDF("first_key", "first_least", "first_most"), "first_key")
+        .where(f"100L * most >= {percent}L * first_least AND 100L * first_most >= {percent}L * least")
+        .select(_PAIR)
+    )
+
+
+def _likely_copies(pairs: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The pairs that are similar as they stand, or once both have lost the lines that other texts have first."""
+    whole, bare, spared = (
+        _shingles(text, similarity.shingle_words)
+        for text in (F.col("text"), _sparing(F.array()), _sparing(F.array("first_key")))
+    )
+    firsts = scratch.keep(
+        texts.withColumnRenamed("text_key", "first_key")
+        .join(pairs.select("first_key").distinct(), "first_key", "left_semi")
+        .select("first_key", whole.alias("whole"), bare.alias("bare"))
+    )
+    similar = _similar(whole, F.col("whole"), similarity) | _similar(spared, F.col("bare"), similarity)
+    return scratch.keep(pairs.join(texts, "text_key").join(firsts, "first_key").where(similar).select(_PAIR))
+
+
+def _confirmed_copies(copies: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Give up pairs until all that remain are similar in their clean texts.
+
+    That changes a clean text, so its other pairs are compared again. A text gives up one pair at a time, the one that
+    spares the fewest lines.
+    """
+    texts, unsure = scratch.keep(texts.join(_members(copies), "text_key", "left_semi")), copies
+    shingles = _shingles(_sparing(F.col("spared")), similarity.shingle_words).alias("shingles")
+    while True:
+        spared = copies.groupBy("text_key").agg(F.collect_list("first_key").alias("spared"))
+        compared = texts.join(_members(unsure), "text_key", "left_semi").join(spared, "text_key", "left")
+        sets = scratch.keep(compared.select("text_key", "later", shingles))
+        unlike, found = scratch.keep_measured(
+            unsure.join(sets, "text_key")
+            .join(sets.selectExpr("text_key AS first_key", "shingles AS other"), "first_key")
+            .where(~_similar(F.col("shingles"), F.col("other"), similarity))
+            .selectExpr(*_PAIR, "size(filter(later, line -> line.first_key = first_key)) AS n_lines")
+            .groupBy("text_key")
+            .agg(F.expr("min_by(first_key, (n_lines, first_key)) AS first_key")),
+            {"pairs": "count(*)"},
+        )
+        if not found["pairs"]:
+            return copies
+        copies = scratch.keep(copies.join(unlike, _PAIR, "left_anti"))
+        own, first = (copies.join(unlike.select(F.col("text_key").alias(key)), key, "left_semi") for key in _PAIR)
+        unsure = scratch.keep(own.unionByName(first).distinct())
+        if unsure.isEmpty():
+            return copies
+
+
+def _sparing(first_keys: Column) -> Column:
+    """The text without its `later` lines, but for those that one of `first_keys` has first."""
+    going = F.filter("later", lambda line: ~F.coalesce(F.array_contains(first_keys, line.first_key), F.lit(False)))
+    return _without(F.coalesce(going.line_no, F.array())).clean_text
+
+
+def _shingles(text: Column, width: int) -> Column:
+    """The hashes of a text's distinct shingles, which are those of `shingles.shingle_sets`."""
+
+    def of_words(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda word, i: F.xxhash64(word, *(F.get(words, i + n) for n in range(1, width))))
+
+    return F.array_distinct(let(_tokens(F.translate(text, ascii_uppercase, ascii_lowercase)), of_words))
+
+
+def _similar(shingles: Column, other: Column, similarity: Similarity) -> Column:
+    def with_other(own: Column) -> Column:
+        def enough(common: Column) -> Column:
+            union = F.size(own).cast("long") + F.size(other) - common
+            return 100 * common.cast("long") >= similarity.min_percent * union
+
+        smaller = F.least(F.size(own), F.size(other))
+        return (smaller > 0) & enough(smaller) & let(F.size(F.array_intersect(own, other)), enough)
+
+    return let(shingles, with_other)
 
 
 def _without(numbers: Column) -> Column:
@@ -106,7 +198,7 @@ def _without(numbers: Column) -> Column:
     return let(F.split(whole_text(), "\n"), fields)
 
 
-def _tokens(line: str) -> Column:
+def _tokens(line: Column | str) -> Column:
     return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
 
 
