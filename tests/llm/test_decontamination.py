@@ -68,6 +68,24 @@ def test_a_benchmark_in_parts_writes_only_the_suspects(spark):
     assert sorted((row.n_hit, len(row.item_ids)) for row in result.collect()) == [(0, 0)] * 200 + [(360, 12)]
 
 
+def test_a_benchmark_in_parts_stays_on_the_executors_and_gives_the_same_rows(spark, as_if_huge, monkeypatch):
+    items = [(number, prose(30, f"item {number}")) for number in range(12)]
+    rows = [(n, f"{items[n % 12][1]} {prose(50, n)} {items[n % 5][1]}") for n in range(60)] + ODD_ROWS
+    docs, table = documents(spark, rows + rows[:3]), benchmark(spark, items)
+    expected = decontaminate(docs, table).collect()
+    fetched, to_arrow = [], type(docs).toArrow
+
+    def fetch(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", fetch)
+    monkeypatch.setattr(decontamination, "GROUP_BYTES", 1000)
+    assert_same(decontaminate(docs, table, part_bytes=1000).collect(), expected)
+    assert sum(part.num_rows for part in fetched) == 0
+    assert decontaminate(documents(spark, []), table, part_bytes=1000).collect() == []
+
+
 @pytest.mark.parametrize(
     "part_bytes, filter_bytes", [(1 << 20, 9999), (400, 9999), (400, 1)], ids=["one automaton", "parts", "full filter"]
 )

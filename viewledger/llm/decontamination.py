@@ -1,22 +1,24 @@
 """Finding and removing the passages that training documents share with test items.
 
-Documents are never shuffled: the items go to them, as a suffix automaton of bounded size. A benchmark that is too large
-for one automaton is split into parts. All documents are streamed through the last part, and through the others only
-those that a filter of their windows can't clear. So the corpus is read at most twice, and only suspects are written.
+A small benchmark goes to the documents as one suffix automaton, and they are never shuffled. One that is too large for
+that is split into parts, and stays on the executors. A filter of its windows clears most documents. The others are
+routed by the hashes of their windows to the parts that have those, and each task builds the automaton that it needs.
+So the corpus is read at most twice, and only suspects are written or shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import (
     binary_array,
+    even_slices,
     flat_bytes,
     flat_values,
     list_array,
@@ -26,16 +28,26 @@ from viewledger.llm.arrays import (
     struct_array,
     true_runs,
 )
-from viewledger.llm.frames import batch_function, unused_name, whole_text, with_fields
+from viewledger.llm.frames import (
+    SLICE_BYTES,
+    batch_function,
+    text_key,
+    unused_name,
+    whole_text,
+    with_fields,
+    written_steps,
+)
 from viewledger.llm.suffix_automaton import SuffixAutomaton
-from viewledger.llm.window_filter import WindowFilter
+from viewledger.llm.window_filter import WindowFilter, item_windows
 from viewledger.llm.words import LETTERS_AND_DIGITS, Words, split_words
-from viewledger.sources.scratch import Scratch
+from viewledger.sources.scratch import Scratch, keep
 
 # The most that is sent to the executors as a filter. A larger benchmark makes more suspects, not other results.
 MAX_FILTER_BYTES = 1 << 26
+# A part's suspects are dealt into groups of about this size, each of which builds the part's automaton for itself.
+GROUP_BYTES = 1 << 24
 
-# What a document has gathered from the parts so far: the numbers of its hit words, its longest match, and its items.
+# What a document has gathered from the parts: the numbers of its hit words, its longest match, and its items.
 _FINDINGS = "struct<hits: array<long>, longest_match: long, item_ids: array<string>>"
 _REPORT = (
     "n_words long, n_hit long, longest_match long, item_ids array<string>, "
@@ -64,43 +76,107 @@ def decontaminate(
         raise ValueError("window and part_bytes must be positive")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")).distinct()
     name = unused_name(docs, "_findings")
-    docs = docs.withColumn(name, F.lit(None).cast(_FINDINGS))
-    *earlier, last = _parts(items, part_bytes)
-    if earlier:
-        docs = _with_findings(docs, name, earlier, window, min(len(earlier) * part_bytes, MAX_FILTER_BYTES))
-    report = batch_function(partial(_report, _Matcher(last.toArrow(), window)), _REPORT)
+    if items.agg(_ways(part_bytes)).first().ways == 1:
+        docs, unmatched = docs.withColumn(name, F.lit(None).cast(_FINDINGS)), items
+    else:
+        docs, unmatched = _with_findings(docs, name, items, window, part_bytes), items.limit(0)
+    report = batch_function(partial(_report, _Matcher(unmatched.toArrow(), window)), _REPORT)
     return with_fields(docs, report(whole_text(), name)).drop(name).withColumn("contaminated", _exceeds(max_percent))
 
 
-def _with_findings(docs: DataFrame, name: str, parts: list[DataFrame], window: int, filter_bytes: int) -> DataFrame:
-    """Gather in the column `name` what the automata of `parts` find. It stays null where they can find nothing."""
-    windows = WindowFilter(window, filter_bytes)
-    for part in parts:
-        windows.add(part.toArrow()["text"].combine_chunks())
-    is_suspect = batch_function(windows.may_occur_in, "boolean")(whole_text())
-    passes = Scratch(docs.sparkSession)
-    suspects = passes.keep(docs.where(is_suspect))
-    for part in parts:
-        gather = batch_function(partial(_gather, _Matcher(part.toArrow(), window)), _FINDINGS)
-        suspects = passes.replace(suspects.withColumn(name, gather(whole_text(), name)))
-    return docs.where(~is_suspect).union(suspects)
+def _with_findings(docs: DataFrame, name: str, items: DataFrame, window: int, part_bytes: int) -> DataFrame:
+    """Add the column `name` with what the automata of all parts find. It is null where they can find nothing."""
+    with written_steps(docs.sparkSession) as scratch:
+        items = _in_parts(items, part_bytes, scratch)
+        windows = _window_filter(items, window, part_bytes)
+        is_suspect = batch_function(windows.may_occur_in, "boolean")(whole_text())
+        suspects = scratch.keep(docs.where(is_suspect))
+        texts = suspects.select(text_key().alias("text_key"), whole_text().alias("text"))
+        texts = scratch.keep(texts.dropDuplicates(["text_key"]))
+        found = _search_parts(texts, _routes(texts, items, windows, window, scratch), items, window, scratch)
+        key = unused_name(docs, "_key")
+        suspects = keep(suspects.withColumn(key, text_key()).join(found.toDF(key, name), key, "left").drop(key))
+    return docs.where(~is_suspect).withColumn(name, F.lit(None).cast(_FINDINGS)).union(suspects)
 
 
 def _exceeds(max_percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_percent * F.col("n_words"))
 
 
-def _parts(items: DataFrame, part_bytes: int, seed: int = 0) -> Iterator[DataFrame]:
-    """Split the items by hash until each part is measured to be small enough."""
-    size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    count, total = items.agg(F.count("*"), F.sum(size)).first()
-    if count <= 1 or total <= part_bytes:
-        yield items
-        return
-    ways = min(count, 5 * total // (4 * part_bytes) + 1)
-    for way in range(ways):
-        part = items.where(F.pmod(F.xxhash64(F.lit(seed), "item_id", "text"), F.lit(ways)) == way)
-        yield from _parts(part, part_bytes, seed + 1)
+def _ways(part_bytes: int) -> Column:
+    """Into how many parts a group of items is to be split: 1 if it is small enough, or a single item."""
+    total = "sum(octet_length(text) + coalesce(octet_length(item_id), 0))"
+    return F.expr(f"IF({total} > {part_bytes}, least(count(*), 5 * {total} DIV {4 * part_bytes} + 1), 1) AS ways")
+
+
+def _in_parts(items: DataFrame, part_bytes: int, scratch: Scratch) -> DataFrame:
+    """Give each item a `part`, splitting by hash until every part is measured to be small enough."""
+    items = scratch.keep(items.withColumn("part", F.lit(0).cast("long")))
+    for seed in count():
+        large = items.groupBy("part").agg(_ways(part_bytes)).where("ways > 1")
+        large, found = scratch.keep_measured(large, {"parts": "count(*)"})
+        if not found["parts"]:
+            return items
+        part = f"IF(ways IS NULL, part, xxhash64(part, pmod(xxhash64({seed}, item_id, text), ways))) AS part"
+        items = scratch.keep(items.join(large, "part", "left").selectExpr("item_id", "text", part))
+
+
+def _window_filter(items: DataFrame, window: int, part_bytes: int) -> WindowFilter:
+    """The filter of all parts, filled and merged on the executors."""
+    n_bytes = min(items.agg(F.sum(F.octet_length("text"))).first()[0] + part_bytes, MAX_FILTER_BYTES)
+
+    def fill(parts: Iterable[Row]) -> Iterator[tuple[int, WindowFilter]]:
+        windows = WindowFilter(window, n_bytes)
+        for part in parts:
+            windows.add(pa.array(part.texts, pa.large_binary()))
+        yield 0, windows
+
+    parts = items.groupBy("part").agg(F.collect_list("text").alias("texts"))
+    return parts.rdd.mapPartitions(fill).reduceByKey(WindowFilter.merge, 1).values().collect()[0]
+
+
+def _routes(texts: DataFrame, items: DataFrame, windows: WindowFilter, window: int, scratch: Scratch) -> DataFrame:
+    """Each `text_key`, with its size and each `part` that has the hash of one of its windows."""
+
+    def hashes(part: pa.Table) -> pa.Table:
+        found = [keys for _, keys in item_windows(part["text"].combine_chunks(), window)]
+        keys = np.unique(np.concatenate([np.empty(0, np.uint64), *found])).view(np.int64)
+        return pa.table({"hash": keys, "part": np.full(len(keys), part["part"][0].as_py(), np.int64)})
+
+    owned = scratch.keep(items.groupBy("part").applyInArrow(hashes, "hash long, part long"))
+    candidates = F.array_distinct(batch_function(windows.candidates_in, "array<long>")("text"))
+    asked = texts.select("text_key", F.octet_length("text").alias("n_bytes"), candidates.alias("hashes"))
+    asked = asked.select("text_key", "n_bytes", F.explode_outer("hashes").alias("hash"))
+    return scratch.keep(asked.join(owned, "hash").drop("hash").distinct())
+
+
+def _search_parts(texts: DataFrame, routes: DataFrame, items: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """Each routed `text_key`, with the findings of all its parts together."""
+
+    def search(routed: pa.Table, part: pa.Table) -> pa.Table:
+        matcher, own = _Matcher(part, window), routed["text"].combine_chunks()
+        earlier = routed["findings"].combine_chunks()
+        slices = even_slices(pc.binary_length(own).to_numpy(), SLICE_BYTES)
+        found = [_gather(matcher, own[rows], earlier[rows]).cast(earlier.type) for rows in slices]
+        return pa.table({"text_key": routed["text_key"], "findings": pa.chunked_array(found, earlier.type)})
+
+    groups = scratch.keep(routes.groupBy("part").agg(F.ceil(F.sum("n_bytes") / GROUP_BYTES).alias("groups")))
+    salted = routes.join(groups, "part").selectExpr("text_key", "part", "pmod(xxhash64(text_key), groups) AS salt")
+    routed = scratch.keep(salted).join(texts, "text_key").withColumn("findings", F.lit(None).cast(_FINDINGS))
+    copied = items.join(groups, "part").withColumn("salt", F.expr("explode(sequence(0, groups - 1))"))
+    return scratch.keep(
+        routed.groupBy("part", "salt")
+        .cogroup(copied.groupBy("part", "salt"))
+        .applyInArrow(search, f"text_key binary, findings {_FINDINGS}")
+        .groupBy("text_key")
+        .agg(
+            F.struct(
+                F.array_distinct(F.flatten(F.collect_set("findings.hits"))).alias("hits"),
+                F.max("findings.longest_match").alias("longest_match"),
+                F.array_distinct(F.flatten(F.collect_list("findings.item_ids"))).alias("item_ids"),
+            ).alias("findings")
+        )
+    )
 
 
 class _Matcher:

@@ -1,9 +1,13 @@
 """A Bloom filter of the windows of test items, which proves for most texts that they hold none."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from viewledger.llm.arrays import hash_each, ranges, scramble, window_hashes
+from viewledger.llm.arrays import hash_each, list_array, ranges, scramble, window_hashes
 from viewledger.llm.words import LETTERS_AND_DIGITS, split_words
 
 # With a byte of filter per byte of prose, this many bits per window give under one false alarm in a million words.
@@ -19,36 +23,60 @@ class WindowFilter:
 
     def add(self, items: pa.Array) -> None:
         """Enter every `window` consecutive words of each item, or all of a shorter item."""
-        words, offsets = _hashed_words(items)
-        lengths = np.diff(offsets)
-        widths = np.minimum(lengths, self._window)
-        for width in set(widths.tolist()) - {0}:
+        for width, keys in item_windows(items, self._window):
             self._widths.add(width)
-            own = widths == width
-            keys = window_hashes(words, width)[ranges(offsets[:-1][own], lengths[own] - width + 1)]
             for _ in range(PROBES):
                 np.bitwise_or.at(self._bits, *self._places(keys))
                 keys = scramble(keys)
 
+    def merge(self, other: WindowFilter) -> WindowFilter:
+        """Enter the windows of another filter of the same size."""
+        self._bits = self._bits | other._bits
+        self._widths |= other._widths
+        return self
+
     def may_occur_in(self, texts: pa.Array) -> pa.Array:
         """For each text, whether it may hold a window. The answer doesn't depend on the texts around it."""
-        words, offsets = _hashed_words(texts)
         suspect = np.zeros(len(texts), bool)
+        for owners, _ in self._passing(texts):
+            suspect[owners] = True
+        return pa.array(suspect)
+
+    def candidates_in(self, texts: pa.Array) -> pa.Array:
+        """For each text, the hashes of its runs of words that may be windows."""
+        nothing = np.empty(0, np.int64), np.empty(0, np.uint64)
+        owners, keys = map(np.concatenate, zip(nothing, *self._passing(texts)))
+        order = np.argsort(owners)
+        return list_array(keys[order].view(np.int64), np.searchsorted(owners[order], np.arange(len(texts) + 1)))
+
+    def _passing(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each width, the text and the hash of the runs of words that the filter can't clear."""
+        words, offsets = _hashed_words(texts)
         for width in self._widths:
-            keys = window_hashes(words, width)
+            keys = hashes = window_hashes(words, width)
             starts = np.arange(len(keys))
             for _ in range(PROBES):
                 byte, bit = self._places(keys)
                 present = (self._bits[byte] & bit) > 0
                 keys, starts = scramble(keys[present]), starts[present]
             owners = np.searchsorted(offsets, starts, "right") - 1
-            suspect[owners[starts + width <= offsets[owners + 1]]] = True
-        return pa.array(suspect)
+            within = starts + width <= offsets[owners + 1]
+            yield owners[within], hashes[starts[within]]
 
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return ((keys >> 3) % len(self._bits)).view(np.int64), (1 << (keys & 7)).astype(np.uint8)
 
 
+def item_windows(items: pa.Array, window: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width that the items' windows have, with the hashes of those windows."""
+    words, offsets = _hashed_words(items)
+    lengths = np.diff(offsets)
+    widths = np.minimum(lengths, window)
+    for width in set(widths.tolist()) - {0}:
+        own = widths == width
+        yield width, window_hashes(words, width)[ranges(offsets[:-1][own], lengths[own] - width + 1)]
+
+
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, LETTERS_AND_DIGITS)
     return hash_each(words.distinct)[words.codes], words.offsets
