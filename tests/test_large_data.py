@@ -8,7 +8,18 @@ import pytest
 from pyspark import TaskContext
 
 from tests import by_hand
-from tests.helpers import DAY, assert_matches_sql, assert_same_rows, record, response, rows_of, utc, write_tables
+from tests.helpers import (
+    DAY,
+    assert_matches_sql,
+    assert_same_rows,
+    fact,
+    record,
+    response,
+    rows_of,
+    utc,
+    video,
+    write_tables,
+)
 from tests.test_against_sql import NEEDING_ROWS, STATEMENTS
 from viewledger.analytics.channels import top_videos
 from viewledger.analytics.queries import raw_day_changes
@@ -17,11 +28,12 @@ from viewledger.core.keys import VIDEO_KEYS
 from viewledger.extract.queries import playlist_token_chain
 from viewledger.marts.definitions import MARTS, channel_top_views, video_top_views
 from viewledger.marts.star import StarDay
-from viewledger.operators import lookup
+from viewledger.models.queries import forecast_video_views
+from viewledger.operators import lookup, partitions
 from viewledger.operators.keys import assign_keys
 from viewledger.operators.upsert import upsert
 from viewledger.plans.queries import rebuild_core_from_raw
-from viewledger.schemas import DIM_CHANNEL, EXTRACTS, FACTS, PLAYLIST_PAGES, STAGING
+from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, EXTRACTS, FACTS, PLAYLIST_PAGES, STAGING
 from viewledger.sources.folder import Folder
 from viewledger.sources.scratch import Scratch
 from viewledger.sources.store import Store
@@ -126,6 +138,42 @@ def test_a_top_list_reads_the_facts_once_and_does_not_join_back_to_them(
     assert "SinglePartition" not in "".join(plans)
 
 
+def write_histories(folder, videos):
+    """Twenty facts per video, with tied gains, a spike and a fall. Videos are in the dimension up to twice."""
+    facts = [
+        fact(key, key % 4, DAY - timedelta(19 - n), views=n * (key % 13) + 5000 * (n == key % 20))
+        for key in range(videos)
+        for n in range(20)
+    ]
+    dimension = [video(key) for key in range(videos) for _ in range(key % 3)]
+    return write_tables(folder, {FACTS: facts, DIM_VIDEO: dimension})
+
+
+def with_history_plan(monkeypatch, query, spark, folder):
+    """The query's result, and the plan of its step that has windows over each video's facts."""
+    keep, plans = Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(plan_of(rows)) or keep(scratch, rows))
+    result = query(spark, folder)
+    (plan,) = (plan for plan in [*plans, plan_of(result)] if "windowspecdefinition(video_key" in plan)
+    return result, plan
+
+
+def partitions_by_video(plan):
+    return [int(count) for count in re.findall(r"Exchange hashpartitioning\(video_key#\d+L, (\d+)\)", plan)]
+
+
+def test_a_forecast_sorts_the_facts_once_in_as_many_tasks_as_they_need(spark, tmp_path, as_if_huge, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    folder = write_histories(tmp_path, videos=2 * tasks)
+    expected = rows_of(forecast_video_views(spark, folder))
+    # Of a video's facts, a forecast needs the thirteen up to its origin and the one a week later.
+    monkeypatch.setattr(partitions, "TASK_ROWS", 2 * 14)
+    result, plan = with_history_plan(monkeypatch, forecast_video_views, spark, folder)
+    assert partitions_by_video(plan) == [tasks, tasks]
+    assert plan.count("Window [") == 1
+    assert_same_rows(rows_of(result), expected)
+
+
 def test_an_upsert_is_one_join_of_target_and_source(spark, messy_dir, as_if_huge):
     facts = Folder(spark, messy_dir).read
     plan = plan_of(upsert(facts(FACTS, [DAY]), facts(FACTS, [DAY - timedelta(1)]), "video_key", ["video_views"]))

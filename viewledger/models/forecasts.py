@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import utc_date
 from viewledger.operators.ordered import counted_median, with_running_totals
+from viewledger.operators.partitions import in_bounded_partitions
 from viewledger.sources.scratch import keep
 
 # A class's factor is drawn towards that of all classes, and that one towards a prior, as if by this many examples.
@@ -59,12 +60,11 @@ def _with_views_around(facts: DataFrame, days: int) -> DataFrame:
     history, views = Window.partitionBy("video_key").orderBy(F.unix_date("snapshot_date")), F.col("video_views")
     earliest = F.min(F.when(views >= 0, F.struct("snapshot_date", views))).over(history.rangeBetween(-days, -1))
     pace = F.expr("(double(video_views) - earliest.video_views) / datediff(snapshot_date, earliest.snapshot_date)")
-    return facts.withColumn("earliest", earliest).select(
-        "video_key",
-        "snapshot_date",
-        views.alias("base_views"),
-        pace.alias("pace"),
-        F.max(views).over(history.rangeBetween(days, days)).alias("actual_views"),
+    return (
+        in_bounded_partitions(facts, "video_key")
+        # Added in one step, the two windows share a sort.
+        .withColumns({"earliest": earliest, "actual_views": F.max(views).over(history.rangeBetween(days, days))})
+        .select("video_key", "snapshot_date", views.alias("base_views"), pace.alias("pace"), "actual_views")
     )
 
 
