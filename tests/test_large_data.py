@@ -174,6 +174,28 @@ def test_a_forecast_sorts_the_facts_once_in_as_many_tasks_as_they_need(spark, tm
     assert_same_rows(rows_of(result), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("trending_videos", 2),
+        ("video_view_spikes", 1),
+        ("channel_weekly_growth", 1),
+        ("channel_rolling_views", 1),
+        ("video_daily_gains", 1),
+        ("video_presence_spells", 1),
+        ("snapshot_gap_fill", 1),
+        ("counter_regressions", 1),
+    ],
+)
+def test_histories_are_sorted_in_as_many_tasks_as_they_need(spark, tmp_path, as_if_huge, monkeypatch, name, shuffles):
+    query, tasks = ready_made_queries()[name], spark.sparkContext.defaultParallelism + 9
+    folder = write_histories(tmp_path, videos=2 * tasks)
+    monkeypatch.setattr(partitions, "TASK_ROWS", 2 * 20)
+    result, plan = with_history_plan(monkeypatch, query, spark, folder)
+    assert partitions_by_video(plan) == [tasks] * shuffles
+    assert_matches_sql(result, STATEMENTS[query], folder)
+
+
 def test_an_upsert_is_one_join_of_target_and_source(spark, messy_dir, as_if_huge):
     facts = Folder(spark, messy_dir).read
     plan = plan_of(upsert(facts(FACTS, [DAY]), facts(FACTS, [DAY - timedelta(1)]), "video_key", ["video_views"]))

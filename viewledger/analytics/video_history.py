@@ -1,6 +1,7 @@
 """Each video's counters over time.
 
-A video has at most one fact per day, so a window over one video is bounded by the calendar.
+A video has at most one fact per day, so a window over one video is bounded by the calendar. The facts are
+dealt out by video in partitions of bounded size, so the sort before a window is bounded too.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,6 +11,7 @@ from viewledger.functions.buckets import DURATION_BUCKETS
 from viewledger.functions.dates import utc_date
 from viewledger.functions.scores import COUNTERS
 from viewledger.operators.ordered import SO_FAR, counted_median, top_candidates, top_values, with_running_totals
+from viewledger.operators.partitions import in_bounded_partitions, partition_count
 from viewledger.operators.run_dates import run_calendar
 from viewledger.sources.scratch import keep
 
@@ -17,7 +19,8 @@ from viewledger.sources.scratch import keep
 def snapshot_gains(facts: DataFrame) -> DataFrame:
     """What each counter gained since the video's previous fact, however many days ago that was."""
     return (
-        facts.select(
+        in_bounded_partitions(facts, "video_key")
+        .select(
             "video_key",
             "snapshot_date",
             "channel_key",
@@ -30,10 +33,11 @@ def snapshot_gains(facts: DataFrame) -> DataFrame:
     )
 
 
-def view_gains(facts: DataFrame) -> DataFrame:
+def view_gains(facts: DataFrame, partitions: int | None = None) -> DataFrame:
     """Views gained since the video's previous known views. A first fact is no gain, and vanishing is no loss."""
     return (
-        facts.where("video_views IS NOT NULL")
+        in_bounded_partitions(facts, "video_key", partitions)
+        .where("video_views IS NOT NULL")
         .select("video_key", "snapshot_date", "channel_key", "video_views", _gained("views"), _days_since_previous())
         .where("views_gained IS NOT NULL")
     )
@@ -41,7 +45,10 @@ def view_gains(facts: DataFrame) -> DataFrame:
 
 def trending(facts: DataFrame, dim_video: DataFrame, places: int = 10) -> DataFrame:
     """For every date, the videos with the greatest gains since the day before; equal gains share a rank."""
-    gains = view_gains(facts).where("days_between = 1 AND views_gained > 0").join(dim_video, "video_key", "left_semi")
+    partitions = partition_count(facts)
+    # Spark would move a semi join ahead of the bounded partitions, and sort all facts for it there.
+    known = in_bounded_partitions(dim_video.select("video_key"), "video_key", partitions).distinct()
+    gains = view_gains(facts, partitions).where("days_between = 1 AND views_gained > 0").join(known, "video_key")
     candidates = keep(top_candidates(gains, ["snapshot_date"], F.desc("views_gained"), places))
     # At most `places` rows per calendar day.
     leaders = F.broadcast(top_values(candidates, ["snapshot_date"], "views_gained", places, "gain_rank"))
@@ -68,7 +75,8 @@ def presence_spells(facts: DataFrame) -> DataFrame:
     """Each video's unbroken stretches of run dates. A day on which nothing at all was loaded interrupts none."""
     spells = Window.partitionBy("video_key").orderBy("first_date")
     return (
-        facts.join(F.broadcast(run_calendar(facts)), "snapshot_date")
+        in_bounded_partitions(facts, "video_key")
+        .join(F.broadcast(run_calendar(facts)), "snapshot_date")
         # The number of runs that a video has missed so far is the same throughout a spell.
         .withColumn("missed", F.col("run_no") - F.row_number().over(_history()))
         .groupBy("video_key", "missed")
@@ -96,7 +104,8 @@ def fill_gaps(facts: DataFrame) -> DataFrame:
     last_known = {name: F.last(name, ignorenulls=True).over(_history().rowsBetween(*SO_FAR)) for name in counters}
     days_missing = F.coalesce(F.datediff(F.lead("snapshot_date").over(_history()), "snapshot_date") - 1, F.lit(0))
     return (
-        facts.withColumns({**last_known, "days_missing": days_missing})
+        in_bounded_partitions(facts, "video_key")
+        .withColumns({**last_known, "days_missing": days_missing})
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), "days_missing")))
         .select(
             "video_key",

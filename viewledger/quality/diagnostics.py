@@ -7,6 +7,7 @@ from viewledger.functions.dates import utc_date
 from viewledger.functions.parsing import parse_duration
 from viewledger.functions.scores import COUNTERS
 from viewledger.operators.lookup import lookup_join
+from viewledger.operators.partitions import in_bounded_partitions
 from viewledger.quality.gates import MIN_VOLUME_RATIO
 from viewledger.sources.scratch import Scratch
 from viewledger.staging.screening import screen_channels, screen_videos
@@ -89,7 +90,8 @@ def regressions(facts: DataFrame) -> DataFrame:
         )
 
     return (
-        facts.withColumn("readings", F.array(*map(reading, COUNTERS)))
+        in_bounded_partitions(facts, "video_key")
+        .withColumn("readings", F.array(*map(reading, COUNTERS)))
         .select("video_key", "snapshot_date", F.inline("readings"))
         .where("value < previous_value")
         .withColumn("decrease", F.col("previous_value") - F.col("value"))
