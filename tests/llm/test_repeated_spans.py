@@ -1,5 +1,6 @@
 import hashlib
 import os
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, assert_same, clashing, documents, prose, read_table
-from viewledger.llm import queries, repeated_spans
+from viewledger.llm import burrows_wheeler, queries, repeated_spans
 from viewledger.llm.burrows_wheeler import SEPARATOR, common_prefixes, suffix_array
 from viewledger.llm.repeated_spans import remove_repeated_spans
 
@@ -27,6 +28,26 @@ def by_counting_windows(texts, width):
         yield [(run[0], run[-1] + 1) for run in runs], bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def by_counting_word_windows(texts, width):
+    """Each text's runs of bytes within repeated windows of words, and their total length."""
+    windows = []
+    for text in texts:
+        found = list(re.finditer(rb"\S+", (text or "").encode().lower()))
+        chunks = (found[at : at + width] for at in range(len(found) - width + 1))
+        windows.append([(b" ".join(word[0] for word in chunk), chunk[0].start(), chunk[-1].end()) for chunk in chunks])
+    counts = Counter(window for own in windows for window, _, _ in own)
+    for own in windows:
+        covered = {at for window, start, end in own if counts[window] > 1 for at in range(start, end)}
+        edges = sorted(covered ^ {at + 1 for at in covered})
+        yield list(zip(edges[::2], edges[1::2])), len(covered)
+
+
+def assert_passages_like_counting(result, rows, width):
+    counted = by_counting_word_windows([text for _, text in rows], width)
+    found = [(row.doc_id, list(map(tuple, row.passages)), row.n_passage_bytes) for row in result]
+    assert_same(found, [(doc_id, *passages) for (doc_id, _), passages in zip(rows, counted)])
+
+
 def assert_like_counting(result, rows, width):
     expected = [
         (doc_id, len((text or "").encode()), spans, sum(end - start for start, end in spans), kept)
@@ -47,6 +68,20 @@ def test_common_prefixes_equal_those_of_the_sorted_suffixes(strings, threshold):
     assert common_prefixes(np.array(symbols)[order - 1], threshold).tolist() == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([2, 511, 512, 514, 70_000, 2**31 - 1]), max_size=40))
+def test_suffixes_are_sorted_whatever_the_size_of_the_alphabet(string):
+    symbols = [*string, SEPARATOR]
+    order = suffix_array(np.array(symbols, np.int32))
+    assert order.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+
+
+def test_suffixes_are_sorted_in_a_shard_too_large_to_pack_them_into_their_keys(monkeypatch):
+    monkeypatch.setattr(burrows_wheeler, "_KEY_BITS", 18)
+    symbols = [*(prose(40, 1) * 3).encode(), SEPARATOR]
+    assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+
+
 def test_repeats_within_and_across_documents_go_and_nothing_else(spark):
     exact, short = "x" + prose(200, 1).encode("ascii", "ignore").decode()[:398] + "y", prose(50, 2)[:300]
     rows = [
@@ -77,12 +112,59 @@ def test_crowded_anchors_are_dealt_out_again_to_the_same_result(spark, as_if_hug
     assert_like_counting(remove_repeated_spans(documents(spark, rows), width).collect(), rows, width)
 
 
+def test_repeated_passages_are_marked_and_the_removal_stays_the_same(spark):
+    shared = prose(50, "shared")
+    rows = [
+        (1, f"{prose(30, 1)} {shared} {prose(30, 2)}"),
+        (2, "\t" + shared.lower().replace(" ", " \r\n") + " "),
+        (3, shared.rsplit(" ", 1)[0]),
+        (4, "a " * 50),
+        (5, "b " * 51),
+        (6, "c d e " * 2000),
+        (7, f"{prose(60, 3)} and again {prose(60, 3)}"),
+        *ODD_ROWS,
+    ]
+    docs = documents(spark, rows, **clashing("id", "data", "passages"))
+    result = remove_repeated_spans(docs, passage_words=50).collect()
+    assert_passages_like_counting(result, rows, 50)
+    assert_like_counting(result, rows, 400)
+    assert_passed_through(result, "id", "data")
+
+
+@pytest.mark.parametrize("width", [1, 12])
+def test_crowded_anchors_of_words_are_dealt_out_again_to_the_same_result(spark, as_if_huge, monkeypatch, width):
+    monkeypatch.setattr(repeated_spans, "ANCHOR_BYTES", 100)
+    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 2000)
+    rows = [(n, f"{prose(8, n)} {prose(8 + n % 9, 'shared')} {prose(8, f'after {n}')}") for n in range(1, 90)]
+    result = remove_repeated_spans(documents(spark, rows), passage_words=width).collect()
+    assert_passages_like_counting(result, rows, width)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_a_corpus_without_words_has_no_passages(spark, rows):
+    assert_passages_like_counting(remove_repeated_spans(documents(spark, rows), passage_words=50).collect(), rows, 50)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
 
+def test_the_query_reports_a_shared_passage_that_is_too_short_to_be_removed(spark, tmp_path):
+    # The passage is made up for the test: 51 words that take fewer than 400 bytes.
+    passage = " ".join(f"w{n}" for n in range(51))
+    rows = [(1, f"{prose(80, 1)} {passage}"), (2, f"{passage} {prose(80, 2)}"), (3, prose(131, 3))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_span_removal(spark, tmp_path)
+    assert_same(
+        result.select("doc_id", "n_removed", "n_passage_bytes", "n_passages").collect(),
+        [(1, 0, len(passage), 1), (2, 0, len(passage), 1), (3, 0, 0, 0)],
+    )
+
+
 def test_the_query_reports_what_counting_windows_leaves(spark, sample_dir):
     docs = read_table(sample_dir, "documents")
+    texts = [doc["text"] for doc in docs]
+    counted = zip(docs, by_counting_windows(texts, 400), by_counting_word_windows(texts, 50))
     expected = [
         (
             doc["doc_id"],
@@ -90,7 +172,9 @@ def test_the_query_reports_what_counting_windows_leaves(spark, sample_dir):
             size - len(kept),
             len(spans),
             hashlib.sha256(kept).hexdigest(),
+            covered,
+            len(passages),
         )
-        for doc, (spans, kept) in zip(docs, by_counting_windows([doc["text"] for doc in docs], 400))
+        for doc, (spans, kept), (passages, covered) in counted
     ]
     assert_same(queries.repeated_span_removal(spark, sample_dir).collect(), expected)

@@ -1,4 +1,4 @@
-"""Finding the repeated windows in one shard of byte strings, from its Burrows-Wheeler transform.
+"""Finding the repeated windows in one shard of strings of bytes or word codes, from its Burrows-Wheeler transform.
 
 Common prefixes are derived as in Beller, Gog, Ohlebusch and Schnattinger, "Computing the Longest Common Prefix Array
 Based on the Burrows-Wheeler Transform" (2013). They come in increasing order, so the search can stop at a threshold.
@@ -6,34 +6,47 @@ Based on the Burrows-Wheeler Transform" (2013). They come in increasing order, s
 
 import numpy as np
 
-from viewledger.llm.arrays import owners_of, ranges, true_runs
+from viewledger.llm.arrays import owners_of, true_runs
 
-# Symbols: 0 lies beyond the end, 1 closes a string, and the bytes follow. Seven of them fit in one sort key.
+# Symbols: 0 lies beyond the end, 1 closes a string, and the bytes or codes follow. Up to seven fit in one sort key.
 SEPARATOR = 1
-_SYMBOL_BITS, _KEY_SYMBOLS = 9, 7
+_MIN_SYMBOL_BITS, _KEY_BITS = 9, 63
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling. Each pass sorts only what is still tied."""
-    size = len(symbols)
-    padded, keys = np.append(symbols, np.zeros(_KEY_SYMBOLS, np.int64)), np.zeros(size, np.int64)
-    for ahead in range(_KEY_SYMBOLS):
-        keys = keys << _SYMBOL_BITS | padded[ahead : ahead + size]
-    order, tied, rank, compared = np.arange(size), np.arange(size), np.zeros(size + 1, np.int64), _KEY_SYMBOLS
+    size, symbol_bits = len(symbols), max(int(symbols.max(initial=0)).bit_length(), _MIN_SYMBOL_BITS)
+    key_symbols = _KEY_BITS // symbol_bits
+    padded, keys = np.append(symbols, np.zeros(key_symbols, np.int64)), np.zeros(size, np.int64)
+    for ahead in range(key_symbols):
+        keys = keys << symbol_bits | padded[ahead : ahead + size]
+    suffixes, tied, rank, compared = np.argsort(keys), np.arange(size), np.zeros(size + 1, np.int32), key_symbols
+    keys, rank_bits = keys[suffixes], size.bit_length()
     while len(tied):
-        by_key = np.argsort(keys)
-        order[tied] = suffixes = order[tied][by_key]
-        opens = np.diff(keys[by_key], prepend=-1) != 0
-        rank[suffixes] = np.maximum.accumulate(np.where(opens, tied, 0)) + 1
-        undecided = ~(opens & np.append(opens[1:], True))
+        opens = np.concatenate(([True], keys[1:] != keys[:-1], [True]))
+        rank[suffixes] = ranks = np.maximum.accumulate(tied * opens[:-1]) + 1
+        undecided = np.flatnonzero(~(opens[:-1] & opens[1:]))
         tied, suffixes = tied[undecided], suffixes[undecided]
-        keys = rank[suffixes] * (size + 1) + rank[np.minimum(suffixes + compared, size)]
+        keys = ranks[undecided] << rank_bits | rank.take(suffixes + compared, mode="clip")
+        keys, suffixes = _sorted_by_key(keys, suffixes, rank_bits)
         compared *= 2
+    order = np.empty(size, np.int64)
+    order[rank[:-1] - 1] = np.arange(size)
     return order
 
 
+def _sorted_by_key(keys: np.ndarray, suffixes: np.ndarray, rank_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys of two ranks with their suffixes: as single numbers if all three fit, which is several times faster."""
+    if 3 * rank_bits > _KEY_BITS:
+        by_key = np.argsort(keys)
+        return keys[by_key], suffixes[by_key]
+    packed = keys << rank_bits | suffixes
+    packed.sort()
+    return packed >> rank_bits, packed & ((1 << rank_bits) - 1)
+
+
 def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
-    """For each sorted suffix, how many bytes it shares with the one before, or `threshold` if at least that many.
+    """For each sorted suffix, how many symbols it shares with the one before, or `threshold` if at least that many.
 
     The suffixes that start with one string are an interval. Each pass extends the intervals of the last pass backward
     by every symbol that precedes them. Where a new interval ends for the first time, the common prefix is as long as
@@ -41,38 +54,41 @@ def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
     """
     size = len(transform)
     by_symbol = np.argsort(transform, kind="stable")
-    backward = np.empty(size, np.int32)
-    backward[by_symbol] = np.arange(size)
+    counting, (backward, previous_same, next_same) = np.arange(size), np.empty((3, size), np.int32)
+    backward[by_symbol] = counting
     first_symbols = transform[by_symbol]
     # Every separator is an interval of its own, so that no match runs across it.
     opens = (np.diff(first_symbols, prepend=0) != 0) | (first_symbols == SEPARATOR)
-    previous_same = np.where(opens, -1, np.roll(by_symbol, 1)).astype(np.int32)[backward]
-    next_same = np.where(np.roll(opens, -1), size, np.roll(by_symbol, -1)).astype(np.int32)[backward]
-
     edges = np.append(np.flatnonzero(opens), size).astype(np.int32)
+    previous_same[by_symbol[1:]], next_same[by_symbol[:-1]] = by_symbol[:-1], by_symbol[1:]
+    previous_same[by_symbol[edges[:-1]]], next_same[by_symbol[edges[1:] - 1]] = -1, size
+
     lows, highs, lengths = edges[:-1], edges[1:], np.full(size + 1, threshold, np.int32)
     lengths[edges] = 0
     for length in range(1, threshold):
-        widths = highs - lows
-        rows = ranges(lows, widths)
-        lows = np.sort(backward[rows[previous_same[rows] < np.repeat(lows, widths)]])
-        highs = np.sort(backward[rows[next_same[rows] >= np.repeat(highs, widths)]]) + 1
-        new = lengths[highs] == threshold
-        lows, highs = lows[new], highs[new]
+        widths = np.subtract(highs, lows, dtype=np.int64)
+        rows = (highs - widths.cumsum()).repeat(widths)
+        rows += counting[: len(rows)]
+        lows = backward.take(rows.compress(previous_same[rows] < lows.repeat(widths)))
+        highs = backward.take(rows.compress(next_same[rows] >= highs.repeat(widths))) + 1
+        lows.sort()
+        highs.sort()
+        new = lengths.take(highs) == threshold
+        lows, highs = lows.compress(new), highs.compress(new)
         if not len(highs):
             break
-        lengths[highs] = length
+        lengths.put(highs, length)
     return lengths[:-1]
 
 
 def repeated_windows(
     data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of windows of `width` bytes that occur twice or more, when string `i` stands for `copies[i]` strings.
+    """The runs of windows of `width` symbols that occur twice or more, when string `i` stands for `copies[i]` strings.
 
     Gives each run's string, the start of its first window and the end of its last.
     """
-    symbols = np.insert(data.astype(np.int16) + SEPARATOR + 1, offsets[1:], SEPARATOR)
+    symbols = np.insert(data.astype(np.promote_types(data.dtype, np.int16)) + SEPARATOR + 1, offsets[1:], SEPARATOR)
     offsets = offsets + np.arange(len(offsets))
     strings, order = owners_of(offsets), suffix_array(symbols)
     intervals = np.cumsum(common_prefixes(symbols[order - 1], width) < width)

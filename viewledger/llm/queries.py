@@ -52,9 +52,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur more than once."""
-    return remove_repeated_spans(_texts(spark, data_dir)).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "CAST(size(spans) AS long) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    """What is left of every document without the 400-byte strings that occur more than once.
+
+    The last two columns measure its repeated passages of 50 words or more, whether they were removed or not.
+    """
+    return remove_repeated_spans(_texts(spark, data_dir), passage_words=50).selectExpr(
+        *("doc_id", "n_bytes", "n_removed"),
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+        "n_passage_bytes",
+        "CAST(size(passages) AS long) AS n_passages",
     )
 
 

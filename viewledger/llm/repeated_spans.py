@@ -7,9 +7,13 @@ equal pieces travel once, with their number. The rest is indexed shard by shard
 
 An anchor with too many different pieces, such as the edge of a popular passage, is dealt out again by longer anchors.
 This ends at the latest when the anchor is the whole window, as all its pieces are then equal.
+
+Repeated passages are found in the same way, with words as the symbols. Offsets and sizes are in bytes either way.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ from viewledger.llm.arrays import (
 )
 from viewledger.llm.burrows_wheeler import repeated_windows
 from viewledger.llm.frames import batch_function, let, whole_text, with_lookup, written_steps
+from viewledger.llm.words import split_words
 from viewledger.sources.scratch import Scratch, keep
 
 # The usual size of one suffix array, and the most that a single anchor may add to it.
@@ -41,31 +46,78 @@ NARROWING = 7
 _TEXT, _PIECE = ["id", "digest"], ["anchor", "piece"]
 
 
-def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, passage_words: int | None = None) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` UTF-8 bytes that also starts anywhere else in the corpus.
 
     Matches never cross documents, but may overlap and lie in the same document. All occurrences go, the first too.
     Adds `n_bytes`, `spans` (the maximal removed runs as `start` and exclusive `end`, in bytes), `n_removed` and
     `kept_bytes`. The last is binary, as a run may end inside a character.
 
+    A copied passage stays if its words are short or were wrapped anew. With `passage_words`, a second search marks
+    every sequence of so many words that also starts anywhere else, whatever the white space and the case of A-Z. It
+    removes nothing more, but adds `passages` (the maximal marked runs, in the form of `spans`) and `n_passage_bytes`.
+
     A null text is empty, and a text shorter than `min_bytes` stays whole. Every row is a document whatever its id, so
     repeated rows remove each other. Columns of the added names are replaced. An empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    searches = {"spans": (_as_bytes, min_bytes)}
+    if passage_words is not None:
+        if passage_words < 1:
+            raise ValueError("passage_words must be positive")
+        searches["passages"] = (_as_words, passage_words)
     data = whole_text().cast("binary")
     identity = [F.xxhash64("doc_id").alias("id"), F.xxhash64(data).alias("digest")]
     with written_steps(docs.sparkSession) as scratch:
         texts = docs.select(*identity, F.lit(1).cast("long").alias("copies"), data.alias("data"))
-        runs = _repeated_runs(texts, min_bytes, min_bytes - min_bytes // 4, scratch)
-        runs = keep(runs.groupBy(_TEXT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs")))
-    return with_lookup(docs, F.struct(*identity), runs.select(F.struct(*_TEXT), "runs"), partial(_cut_out, data))
+        found = []
+        for name, (read, width) in searches.items():
+            runs = _repeated_runs(texts, read, width, width - width // 4, scratch)
+            found.append(runs.select(*_TEXT, F.struct("start", "end").alias(name)))
+        runs = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
+        runs = keep(runs.groupBy(_TEXT).agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in searches)))
+
+    def fields(own: Column) -> Column:
+        return _cut_out(data, own.spans, _passage_fields(own.passages) if passage_words else [])
+
+    return with_lookup(docs, F.struct(*identity), runs.select(F.struct(*_TEXT), F.struct(*searches)), fields)
+
+
+class _Symbols(NamedTuple):
+    """The bytes or words of a batch of texts. Their `codes` are small, while their `values` hold across batches.
+
+    `in_bytes` turns the starts and exclusive ends of runs of symbols into byte ranges in the joined texts.
+    """
+
+    codes: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+    in_bytes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+_Reader = Callable[[pa.Array], _Symbols]
 
 
-def _repeated_runs(texts: DataFrame, width: int, choices: int, scratch: Scratch) -> DataFrame:
+def _as_bytes(texts: pa.Array) -> _Symbols:
+    data, offsets = flat_bytes(texts)
+    return _Symbols(data, data, offsets, lambda starts, ends: (starts, ends))
+
+
+def _as_words(texts: pa.Array) -> _Symbols:
+    words = split_words(texts)
+    return _Symbols(
+        words.codes,
+        hash_each(words.distinct)[words.codes],
+        words.offsets,
+        lambda starts, ends: (words.starts[starts], words.ends[ends - 1]),
+    )
+
+
+def _repeated_runs(texts: DataFrame, read: _Reader, width: int, choices: int, scratch: Scratch) -> DataFrame:
     """The `start` and `end` of the runs of repeated windows in each text. Anchors are the least of `choices` hashes."""
     cut = batch_function(
-        partial(_cut_into_pieces, width, choices),
+        partial(_cut_into_pieces, read, width, choices),
         "array<struct<anchor: long, piece: long, offset: int, size: int, periodic: boolean>>",
         SHARD_BYTES,
     )
@@ -80,25 +132,25 @@ def _repeated_runs(texts: DataFrame, width: int, choices: int, scratch: Scratch)
     shards = measured["bytes"] // SHARD_BYTES + 1
     if found["anchors"] and choices > 1:
         again = pieces.join(crowded, "anchor", "left_semi").withColumnsRenamed(dict(zip(_PIECE, _TEXT)))
-        runs = _search_shards(pieces.join(crowded, "anchor", "left_anti"), width, shards).union(
-            _repeated_runs(again, width, max(choices // NARROWING, 1), scratch)
+        runs = _search_shards(pieces.join(crowded, "anchor", "left_anti"), read, width, shards).union(
+            _repeated_runs(again, read, width, max(choices // NARROWING, 1), scratch)
         )
     else:
-        runs = _search_shards(pieces, width, shards)
+        runs = _search_shards(pieces, read, width, shards)
     return places.join(runs, _PIECE).selectExpr(*_TEXT, "offset + start AS start", "offset + end AS end")
 
 
-def _cut_into_pieces(width: int, choices: int, texts: pa.Array) -> pa.Array:
-    data, offsets = flat_bytes(texts)
-    windows = np.maximum(np.diff(offsets) - width + 1, 0)
-    places, first_windows = ranges(offsets[:-1], windows), offsets_of(windows)
-    hashes = window_hashes(data, width - choices + 1)
+def _cut_into_pieces(read: _Reader, width: int, choices: int, texts: pa.Array) -> pa.Array:
+    (data, offsets), symbols = flat_bytes(texts), read(texts)
+    windows = np.maximum(np.diff(symbols.offsets) - width + 1, 0)
+    places, first_windows = ranges(symbols.offsets[:-1], windows), offsets_of(windows)
+    hashes = window_hashes(symbols.values, width - choices + 1)
     anchors = window_minima(hashes, choices)[places]
     edges = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, first_windows)
     # In periodic text one anchor goes on for ever, so long runs are cut.
     _, firsts, counts = chop(edges[:-1], np.diff(edges), choices)
-    starts, sizes, raw = places[firsts], counts + width - 1, data.tobytes()
-    contents = pa.array([raw[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
+    (starts, ends), raw = symbols.in_bytes(places[firsts], places[firsts] + counts + width - 1), data.tobytes()
+    contents = pa.array([raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
     by_text = np.searchsorted(firsts, first_windows)
     # Two windows of one piece can be equal only if the anchor comes up again as the window slides.
     arrivals = np.flatnonzero(hashes[places + choices - 1] == anchors)
@@ -106,7 +158,7 @@ def _cut_into_pieces(width: int, choices: int, texts: pa.Array) -> pa.Array:
         anchor=anchors[firsts].view(np.int64),
         piece=hash_each(contents).view(np.int64),
         offset=starts - np.repeat(offsets[:-1], np.diff(by_text)),
-        size=sizes,
+        size=ends - starts,
         periodic=np.searchsorted(arrivals, firsts + counts) > np.searchsorted(arrivals, firsts + 1),
     )
     return list_array(pieces, by_text)
@@ -127,10 +179,13 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
     return texts.dropDuplicates(_TEXT).join(wanted, _TEXT).select(F.inline(let(F.col("data"), filled))).drop("offset")
 
 
-def _search_shards(pieces: DataFrame, width: int, shards: int) -> DataFrame:
+def _search_shards(pieces: DataFrame, read: _Reader, width: int, shards: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
-        data, offsets = flat_bytes(shard["data"].combine_chunks())
-        found, starts, ends = repeated_windows(data, offsets, shard["copies"].to_numpy(), width)
+        contents = shard["data"].combine_chunks()
+        (_, offsets), symbols = flat_bytes(contents), read(contents)
+        found, starts, ends = repeated_windows(symbols.codes, symbols.offsets, shard["copies"].to_numpy(), width)
+        firsts = symbols.offsets[found]
+        starts, ends = (edges - offsets[found] for edges in symbols.in_bytes(firsts + starts, firsts + ends))
         return shard.select(_PIECE).take(found).append_column("start", [starts]).append_column("end", [ends])
 
     dealt = pieces.select(*_PIECE, "copies", "data", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
@@ -147,16 +202,25 @@ def _merged(runs: Column) -> Column:
     return F.coalesce(spans, F.array())
 
 
-def _cut_out(text: Column, runs: Column) -> Column:
+def _covered(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+
+def _passage_fields(runs: Column) -> list[Column]:
+    passages = _merged(runs)
+    return [passages.alias("passages"), _covered(passages).alias("n_passage_bytes")]
+
+
+def _cut_out(text: Column, runs: Column, more: list[Column]) -> Column:
     def fields(data: Column, spans: Column) -> Column:
         starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
         kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-        removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
         return F.struct(
             F.length(data).cast("long").alias("n_bytes"),
             spans.alias("spans"),
-            removed.alias("n_removed"),
+            _covered(spans).alias("n_removed"),
             F.array_join(kept, "").cast("binary").alias("kept_bytes"),
+            *more,
         )
 
     return let(text, lambda data: let(_merged(runs), lambda spans: fields(data, spans)))
