@@ -20,6 +20,7 @@ from viewledger.extract.snapshot import extract_snapshot
 from viewledger.functions.dates import scheduled_time
 from viewledger.marts.definitions import MARTS
 from viewledger.marts.publish import publish_marts
+from viewledger.quality.gates import fact_profile_by_date
 from viewledger.quality.settings import NO_EXTRA_CHECKS, ExtraChecks
 from viewledger.schemas import CHANNEL_SCOPE, PAGE_TABLES, QUALITY_RULES, WAREHOUSE_TABLES
 from viewledger.sources.folder import Tables
@@ -166,6 +167,7 @@ class DateRun:
             self.run_time,
             strict=True,
             on_merged=lambda name: self.on_progress("transform_core", name),
+            fact_summaries=fact_profile_by_date,
         )
         return {"row_count": facts.row_count, "total_views": facts.measures["total_views"]}
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.core.constraints import repeated
+from viewledger.core.keys import key_maxima
 from viewledger.core.summaries import summaries_by_date
 from viewledger.quality.checks import Check, row_count, run_checks, with_bounds
 from viewledger.schemas import DIM_CHANNEL, DIM_VIDEO, FACTS, STAGING
@@ -75,16 +76,22 @@ def staging_gate(tables: Tables, run_date: date, bounds: Bounds = USUAL_BOUNDS)
     return run_checks(staged, with_bounds(checks, bounds))
 
 
-def fact_profile(facts: DataFrame) -> DataFrame:
-    """What the core gate needs to know about the facts, in one row per date."""
-    days = facts.groupBy("snapshot_date").agg(*(F.expr(f"{sql} AS {name}") for name, sql in _DAY_MEASURES.items()))
+def fact_profile(facts: DataFrame, *further: Column) -> DataFrame:
+    """What the core gate needs to know about the facts, and any `further` aggregates, in one row per date."""
+    measures = (F.expr(f"{sql} AS {name}") for name, sql in _DAY_MEASURES.items())
+    days = facts.groupBy("snapshot_date").agg(*measures, *further)
     duplicates = repeated(facts, "snapshot_date", "video_key").groupBy("snapshot_date").count()
     return days.join(duplicates.withColumnRenamed("count", "duplicate_keys"), "snapshot_date", "left")
 
 
+def fact_profile_by_date(warehouse: Store) -> dict[date, dict]:
+    """Each stored date's `fact_profile` with its highest keys, so that a merge and the core gate share one summary."""
+    return summaries_by_date(warehouse, "fact_profile_and_keys", lambda facts: fact_profile(facts, *key_maxima()))
+
+
 def stored_fact_profile(warehouse: Store) -> DataFrame:
     """The `fact_profile` of a warehouse, reading only the dates that were written since it was last taken."""
-    days = summaries_by_date(warehouse, "fact_profile", fact_profile)
+    days = fact_profile_by_date(warehouse)
     rows = [(day, *(summary[name] for name in _PROFILE_COLUMNS)) for day, summary in days.items()]
     columns = ", ".join(f"{name} bigint" for name in _PROFILE_COLUMNS)
     return small_frame(warehouse.spark, rows, f"snapshot_date date, {columns}")
