@@ -10,7 +10,7 @@ from viewledger.operators.lookup import lookup_join
 from viewledger.operators.partitions import in_bounded_partitions
 from viewledger.quality.gates import MIN_VOLUME_RATIO
 from viewledger.sources.scratch import Scratch
-from viewledger.staging.screening import screen_channels, screen_videos
+from viewledger.staging.screening import screen_channels, screen_videos, staged_channels
 from viewledger.staging.values import COUNTER_COLUMNS, CUT_CHANNEL_ID, CUT_VIDEO_ID, with_values
 
 COUNTER_RULES = {
@@ -127,7 +127,8 @@ def video_changes(staged: DataFrame, dim_channel: DataFrame, dim_video: DataFram
     As in a merge, the staged channels enter first, and a video is known by its cut id. A merge applies all changes but
     'moved': the dimension keeps the first channel, and only the facts get the new one.
     """
-    entering = screen_channels(staged).where("reason IS NULL").selectExpr(f"{CUT_CHANNEL_ID} AS channel_id")
+    screened = screen_channels(staged_channels(staged, scratch))
+    entering = screened.where("reason IS NULL").selectExpr(f"{CUT_CHANNEL_ID} AS channel_id")
     # Screening only asks whether a channel has a key, so none needs to be given out here.
     channels = scratch.keep(
         entering.union(dim_channel.select("channel_id")).distinct().selectExpr("*", "0 AS channel_key")

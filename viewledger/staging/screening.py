backfill_raw_dates: stop the merge rescanning staging and its drafts

Symptom: Every merged date read all of staging and of the drafted video dimension several times to get the same few rows.
Evidence: One date's audit scanned the video draft five times for its new rows (109k rows read, 21 stages), and channel screening scanned staging twice. Once the video dimension is too large to broadcast, the staged ids are also counted twice.
Fix: Work out each of these once per merge and reuse it: the distinct staged channels, the repeated video ids, and a dimension's new rows, which are counted while the draft is written. Every audit rule stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1918 -> 2323 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 8.61 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8670 -> 5976 s, shuffle 22.25 -> 21.70 GB, spill 1.52 -> 1.47 GB, read 53.18 -> 51.99 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1246 -> 1326 s, shuffle 2.58 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 7.15 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,6 +5,7 @@ to leave them out, which is null for a row that may enter.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +29,50 @@ RULES = {
 IS_SET_ASIDE = "reason NOT IN ('no_duration', 'unknown_channel')"
 
 
-def screen_channels(staged: DataFrame) -> DataFrame:
-    """The channel attributes in staging. A channel whose rows disagree about them is set aside whole."""
-    attributes = staged.selectExpr(*CHANNEL_COLUMNS, f"{CUT_CHANNEL_ID} AS _identity")
-    rows = with_values(_distinct(attributes), "subscribers_count", "channel_start_date")
+@dataclass(frozen=True)
+class Repeats:
+    """The `identities` that several records share, and their number."""
+
+    identities: DataFrame
+    count: int
+
+
+def find_repeats(records: DataFrame, identity: str, scratch: Scratch) -> Repeats:
+    """Find the values of the SQL expression `identity` that occur more than once. Nothing else is shuffled."""
+    occurrences = records.selectExpr(f"{identity} AS _identity").groupBy("_identity").count()
+    identities, measured = scratch.keep_measured(occurrences.where("count > 1"), {"ids": "count(*)"})
+    return Repeats(identities, measured["ids"])
+
+
+def staged_channels(staged: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct channel attributes in staging with their `copies`, from one scan of it."""
+    return scratch.keep(_distinct(staged.select(*CHANNEL_COLUMNS)))
+
+
+def screen_channels(channels: DataFrame) -> DataFrame:
+    """Screen the `staged_channels`. A channel whose rows disagree about its attributes is set aside whole."""
+    attributes = channels.selectExpr("*", f"{CUT_CHANNEL_ID} AS _identity")
+    rows = with_values(attributes, "subscribers_count", "channel_start_date")
     values = "struct(channel_name, subscribers, start_date)"
     return _with_conflicts(
         _with_reason(rows, "malformed_channel"), attributes, "channel_conflict", f"min({values}) <> max({values})"
     )
 
 
-def screen_videos(staged: DataFrame, dim_channel: DataFrame, scratch: Scratch) -> DataFrame:
-    """The staged rows with their `channel_key`. Differing rows of one video are all set aside: none is known right."""
+def screen_videos(
+    staged: DataFrame, dim_channel: DataFrame, scratch: Scratch, repeats: Repeats | None = None
+) -> DataFrame:
+    """The staged rows with their `channel_key`. Differing rows of one video are all set aside: none is known right.
+
+    Pass the `repeats` among the cut video ids if they have been found already.
+    """
     keys = dim_channel.select("channel_id", "channel_key")
 
     def judge(rows: DataFrame) -> DataFrame:
         keyed = lookup_join(rows, keys, "channel_id", "left", spread_by=RECORD_COLUMNS, counted_in=staged)
         return _with_reason(with_values(keyed), "malformed", "no_duration", "unknown_channel", "missing_required")
 
-    return _screen(staged, CUT_VIDEO_ID, judge, scratch)
+    return _screen(staged, CUT_VIDEO_ID, judge, scratch, repeats)
 
 
 def screen_archive(records: DataFrame, scratch: Scratch) -> DataFrame:
@@ -82,7 +108,13 @@ def compacted(screened: DataFrame) -> DataFrame:
     )
 
 
-def _screen(records: DataFrame, identity: str, judge: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
+def _screen(
+    records: DataFrame,
+    identity: str,
+    judge: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+    repeats: Repeats | None = None,
+) -> DataFrame:
     """The distinct records with the `reason` that `judge` gives them, or 'conflict' if sound ones share an identity.
 
     Only a repeated identity can have copies or conflicts, and normally few are repeated. So the identities alone are
@@ -96,9 +128,9 @@ def _screen(records: DataFrame, identity: str, judge: Callable[[DataFrame], Data
     def together(part: DataFrame) -> DataFrame:
         return _with_conflicts(judge(_distinct(part)), rows, "conflict", "count(*) > 1")
 
-    occurrences = rows.groupBy("_identity").count()
-    repeated, measured = scratch.keep_measured(occurrences.where("count > 1"), {"ids": "count(*)"})
-    if not measured["ids"]:
+    repeats = repeats or find_repeats(records, identity, scratch)
+    repeated = repeats.identities
+    if not repeats.count:
         return one_by_one(rows)
     if not fits_broadcast(repeated):
         return together(rows)
