@@ -55,6 +55,7 @@ _COUNTER_EXCESSES = {
 }
 _DAY_MEASURES = {"fact_rows": "count(*)", **_COUNTER_MINIMA, **_COUNTER_EXCESSES}
 _PROFILE_COLUMNS = (*_DAY_MEASURES, "duplicate_keys")
+_PROFILE_NOTE = "fact_profile_and_keys"
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,9 @@ class ExpectedSize:
 
 def staging_gate(tables: Tables, run_date: date, bounds: Bounds = USUAL_BOUNDS) -> DataFrame:
     """Check staging for volume, completeness and duplicates."""
-    staged, yesterday = tables.read(STAGING), tables.read(FACTS, [run_date - timedelta(1)])
+    staged = tables.read(STAGING)
     checks = [
-        _volume_check(F.count("*"), row_count(yesterday)),
+        _volume_check(F.count("*"), _fact_rows_on(tables, run_date - timedelta(1))),
         *(Check(f"missing_{name}", f"count_if({name} IS NULL)", "=", 0) for name in ALWAYS_SENT),
         Check("duplicate_video_id", row_count(repeated(staged, "video_id")), "=", 0),
     ]
@@ -86,7 +87,7 @@ def fact_profile(facts: DataFrame, *further: Column) -> DataFrame:
 
 def fact_profile_by_date(warehouse: Store) -> dict[date, dict]:
     """Each stored date's `fact_profile` with its highest keys, so that a merge and the core gate share one summary."""
-    return summaries_by_date(warehouse, "fact_profile_and_keys", lambda facts: fact_profile(facts, *key_maxima()))
+    return summaries_by_date(warehouse, _PROFILE_NOTE, lambda facts: fact_profile(facts, *key_maxima()))
 
 
 def stored_fact_profile(warehouse: Store) -> DataFrame:
@@ -146,6 +147,13 @@ def marts_gate(marts: Mapping[str, DataFrame], bounds: Bounds = USUAL_BOUNDS) ->
     return _check_each("mart", {name: (rows, checks(rows.columns)) for name, rows in marts.items()}, bounds)
 
 
+def _fact_rows_on(tables: Tables, day: date) -> Column:
+    """A warehouse that keeps a profile knows the number. Starting one would read all history, so others count it."""
+    if isinstance(tables, Store) and tables.note(_PROFILE_NOTE):
+        return F.lit(fact_profile_by_date(tables).get(day, {}).get("fact_rows", 0))
+    return row_count(tables.read(FACTS, [day]))
+
+
 def _volume_check(today: Column, yesterday: Column) -> Check:
     """Without rows yesterday there is nothing to fall short of, and the ratio counts as 1."""
     return Check("volume_ratio", F.coalesce(F.try_divide(today, yesterday), F.lit(1)), ">", MIN_VOLUME_RATIO)
